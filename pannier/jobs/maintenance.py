@@ -1,0 +1,90 @@
+"""Keeping a stored basket table and its pattern table in step with a feed of corrections."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pannier.functions.items import as_set
+from pannier.mining.itemsets import frequent_itemsets
+from pannier.operators.changes import PUT, is_usable, winning_changes
+from pannier.operators.patterns import compare_patterns
+from pannier.operators.thresholds import Threshold
+from pannier.runtime.scratch import materialize
+from pannier.sources.stored import DELETED, KeyedTable
+
+
+class BasketStore:
+    """The current set of items of every basket, and the change that last set it.
+
+    A deleted basket stays as a row with null ``items``. Its ``changed_at`` is what keeps an older
+    change that arrives later from bringing it back.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.table = KeyedTable(spark, f"{folder}/baskets", ["basket_id"])
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["change_id"])
+
+    def load(self, baskets: DataFrame, version: int | None = None) -> None:
+        """Start from a snapshot of ``basket_id`` and ``items``, which any change overrides."""
+        rows = baskets.select(
+            "basket_id",
+            F.sort_array(as_set("items")).alias("items"),
+            F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+            F.lit(None).cast("bigint").alias("change_id"),
+        )
+        self.table.replace(rows, version)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The baskets that exist now, or did before the given version."""
+        return self.table.read(before).where(F.col("items").isNotNull())
+
+    def apply(self, changes: DataFrame, version: int | None = None) -> DataFrame:
+        """Merge puts and deletes into the table, and quarantine changes of any other kind.
+
+        Only a change newer than the stored one takes effect, so repeating a feed changes nothing.
+        Returns those baskets with their ``old_items`` and ``items``, null where there is none.
+        """
+        self.quarantine.upsert(changes.where(~is_usable()).dropDuplicates(["change_id"]), version)
+        stamp = F.struct("changed_at", "change_id")
+        winners = materialize(winning_changes(changes))
+        stored = (
+            self.table.read(version)
+            .join(winners, "basket_id", "semi")
+            .select("basket_id", F.col("items").alias("old_items"), stamp.alias("old_stamp"))
+        )
+        new_items = F.when(F.col("kind") == PUT, F.sort_array(as_set("items")))
+        effective = materialize(
+            winners.join(stored, "basket_id", "left")
+            .where(F.col("old_stamp").isNull() | (stamp > F.col("old_stamp")))
+            .select("basket_id", new_items.alias("items"), "changed_at", "change_id", "old_items")
+        )
+        self.table.upsert(effective.drop("old_items"), version)
+        return effective
+
+
+class PatternStore:
+    """A stored table of the frequent itemsets of a changing basket table."""
+
+    def __init__(self, spark: SparkSession, folder: str, threshold: Threshold) -> None:
+        self.table = KeyedTable(spark, f"{folder}/patterns", ["items"])
+        self.threshold = threshold
+
+    def build(self, baskets: DataFrame) -> None:
+        """Store the patterns of ``baskets``."""
+        self.table.replace(frequent_itemsets(baskets, self.threshold))
+
+    def refresh(self, baskets: DataFrame) -> DataFrame:
+        """Write just the rows that differ for the new ``baskets``, and return the comparison.
+
+        The new state is mined afresh, since a single added basket can lift an itemset over the
+        threshold that the stored table knows nothing about.
+        """
+        fresh = frequent_itemsets(baskets, self.threshold)
+        comparison = materialize(compare_patterns(self.table.read(), fresh))
+        differences = comparison.where(F.col("change_kind") != "same").select(
+            "items", F.col("new_support").alias("support"), F.isnull("new_support").alias(DELETED)
+        )
+        if not differences.isEmpty():
+            self.table.upsert(differences)
+        return comparison
