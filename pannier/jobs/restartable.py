@@ -12,15 +12,9 @@ from pyspark.sql import functions as F
 
 from pannier.functions.items import as_set
 from pannier.functions.ratios import exact
-from pannier.mining.growth import Search, grow
-from pannier.mining.itemsets import (
-    decode_itemsets,
-    encode_rows,
-    frequent_dictionary,
-    require_groups,
-    weighted_baskets,
-)
-from pannier.mining.projection import project_baskets
+from pannier.mining.growth import RankedBaskets, Search, grow
+from pannier.mining.itemsets import decode_itemsets, frequent_dictionary, one_segment, require_groups
+from pannier.mining.projection import as_conditional
 from pannier.operators.items import ItemDictionary
 from pannier.operators.thresholds import Threshold
 from pannier.sources.stored import StoredTable
@@ -47,9 +41,8 @@ class RestartableMining:
         identity = f"{n_baskets}:{checksum}:{min_count}:{n_parts}"
         self.fingerprint = hashlib.sha256(identity.encode()).hexdigest()[:32]
         self._work = f"{folder}/work/{self.fingerprint}"
-        self._rows = weighted_baskets(baskets, min_count)
+        self._rows = one_segment(baskets.select("items", F.lit(1).alias("support")), min_count)
         self._parts = [f"part-{number}" for number in range(n_parts)]
-        self._search = Search()
 
     def run(self, max_steps: int | None = None) -> list[str]:
         """Do the missing steps, at most ``max_steps`` of them, and return their names.
@@ -58,7 +51,7 @@ class RestartableMining:
         """
         steps: dict[str, Callable[[], DataFrame]] = {
             "dictionary": lambda: frequent_dictionary(self._rows).ranks,
-            "encoded": lambda: encode_rows(self._rows, self._dictionary, self._search.sums),
+            "encoded": lambda: as_conditional(self._dictionary.to_ranks(self._rows), ["support"]),
             **{name: partial(self._mine_part, number) for number, name in enumerate(self._parts)},
         }
         missing = [name for name in steps if not self._step(name).exists()]
@@ -81,11 +74,13 @@ class RestartableMining:
     def _dictionary(self) -> ItemDictionary:
         return ItemDictionary.from_ranks(self._step("dictionary").read())
 
+    @cached_property
+    def _encoded(self) -> RankedBaskets:
+        return RankedBaskets.from_stored(self._step("encoded").read())
+
     def _mine_part(self, number: int) -> DataFrame:
         """The itemsets whose rarest member falls to this part; ranks are dealt out in turn."""
-        encoded = self._step("encoded").read()
-        conditional = project_baskets(encoded, self._search.sums, self._dictionary.n_items)
-        return grow(conditional.where(F.col("prefix")[0] % len(self._parts) == number), self._search)
+        return grow(self._encoded, Search(), roots=F.col("prefix")[0] % len(self._parts) == number)
 
     def _publish(self) -> None:
         found = reduce(DataFrame.unionByName, (self._step(name).read() for name in self._parts))

@@ -1,110 +1,128 @@
 """Estimating how many itemsets are frequent, without listing them.
 
-Every frequent itemset of size k + 1 extends exactly k + 1 frequent itemsets of size k. So the
-number of the larger ones is the number of the smaller ones, times their mean number of frequent
-extensions, over k + 1. That mean is measured on a uniform sample of the smaller ones, and a sample
-of their extensions is in turn a uniform sample of the larger ones. One pass over the baskets per
-size is all it takes, however many itemsets there are.
+Every frequent itemset of size k extends exactly k frequent itemsets of size k - 1. So if a weighted
+sample stands for all the smaller ones, their frequent extensions, each at a k-th of the weight, stand
+for all the larger ones, and a sample of those carries on. One pass over the baskets per size is all
+it takes, however many itemsets there are. All supports are exact; only itemsets are sampled.
 """
 
 from __future__ import annotations
 
-import itertools
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pannier.operators.baskets import collapse_baskets, dedupe_items
+from pannier.functions.hashing import uniform_hash
 from pannier.operators.items import ItemDictionary
 from pannier.operators.thresholds import Threshold
-from pannier.runtime.scratch import materialize
+from pannier.runtime.scratch import Measured, materialize, measure, small_table
 
-#: The itemsets sampled per size and threshold.
-N_PROBES = 1_500
+#: The itemsets sampled per size, which gives a standard error of about 3% on dense data.
+N_PROBES = 2_000
 
-#: Baskets are multiplied with the probes in blocks of this many rows.
-BLOCK_ROWS = 512
+#: An estimate stops growing at the largest 64-bit integer.
+MAX_ESTIMATE = 2**63 - 1
 
 
 def estimate_pattern_counts(
     baskets: DataFrame, thresholds: Mapping[str, Threshold], n_probes: int = N_PROBES
 ) -> DataFrame:
     """Per named ``threshold``, its ``min_count`` and ``est_patterns`` of two or more items."""
-    baskets = dedupe_items(baskets.select("items"))
     n_baskets = baskets.count()
     min_counts = {name: threshold.min_count(n_baskets) for name, threshold in thresholds.items()}
     dictionary = ItemDictionary.from_baskets(baskets, min(min_counts.values()))
-    encoded = materialize(collapse_baskets(dictionary.to_ranks(baskets)))
+    blocks = materialize(_as_bitmaps(dictionary.to_ranks(baskets.select("items"))))
+
+    totals = dict.fromkeys(min_counts.values(), 0.0)
+    probes = pd.DataFrame({"ranks": [np.empty(0, np.int64)], "weight": [1.0]})
+    while len(probes) and (bars := [bar for bar in totals if totals[bar] < MAX_ESTIMATE]):
+        larger = _frequent_extensions(blocks, probes, bars)
+        if len(probes["ranks"][0]):
+            totals |= {bar: totals[bar] + larger.figures[f"count_{bar}"] for bar in bars}
+        probes = _sample(larger, bars, n_probes)
 
-    estimates = _walk_sizes(encoded, sorted(set(min_counts.values())), n_probes)
     # What is frequent at a higher threshold is frequent at a lower one too.
-    rows = [
-        (name, count, int(0.5 + max(n for other, n in estimates.items() if other >= count)))
-        for name, count in min_counts.items()
-    ]
+    estimates = {bar: max(n for other, n in totals.items() if other >= bar) for bar in totals}
+    rows = [(k, bar, min(MAX_ESTIMATE, int(estimates[bar] + 0.5))) for k, bar in min_counts.items()]
     schema = "threshold string, min_count bigint, est_patterns bigint"
-    return baskets.sparkSession.createDataFrame(rows, schema)
-
-
-def _walk_sizes(encoded: DataFrame, min_counts: list[int], n_probes: int) -> dict[int, float]:
-    """The estimated number of frequent itemsets of two or more items, per minimum count."""
-    totals = dict.fromkeys(min_counts, 0.0)
-    of_last_size = dict.fromkeys(min_counts, 1.0)
-    probes, bars = np.empty((len(min_counts), 0), np.int64), np.array(min_counts)
-    for size in itertools.count(1):
-        sample = _sample_extensions(encoded, probes, bars, n_probes).toPandas()
-        if sample.empty:
-            return totals
-        for bar, n_extensions in sample.groupby("min_count")["n_extensions"].first().items():
-            of_last_size[bar] *= n_extensions / np.count_nonzero(bars == bar) / size
-            totals[bar] += of_last_size[bar] if size > 1 else 0.0
-        sample = sample.sort_values(["probe", "item"])
-        probes = np.column_stack([probes[sample["probe"]], sample["item"]])
-        bars = sample["min_count"].to_numpy()
-
-
-def _sample_extensions(
-    encoded: DataFrame, probes: np.ndarray, bars: np.ndarray, n_probes: int
-) -> DataFrame:
-    """Per minimum count, the number of frequent extensions and up to ``n_probes`` of them."""
-    frequent = (
-        _extension_supports(encoded, probes, bars)
-        .groupBy("min_count", "probe", "item")
-        .agg(F.sum("support").alias("support"))
-        .where(F.col("support") >= F.col("min_count"))
-    )
-    shuffled = Window.partitionBy("min_count").orderBy(
-        F.xxhash64(F.lit(probes.shape[1]), "probe", "item")
+    return small_table(baskets.sparkSession, rows, schema)
+
+
+def _frequent_extensions(blocks: DataFrame, probes: pd.DataFrame, bars: list[int]) -> Measured:
+    """The ``ranks``, ``support`` and ``weight`` of the probes' extensions, with sums per bar."""
+    ranks = np.stack(probes["ranks"])
+    schema = "probe long, ranks array<long>, weight double"
+    parents = small_table(blocks.sparkSession, list(probes.itertuples()), schema)
+    support, weight = F.col("support"), F.col("weight")
+    extensions = (
+        _extension_supports(blocks, ranks)
+        .groupBy("probe", "rank")
+        .agg(F.sum(support).alias("support"))
+        .where(support >= min(bars))
+        .join(F.broadcast(parents), "probe")
+        .groupBy(F.sort_array(F.array_append("ranks", F.col("rank"))).alias("ranks"), support)
+        .agg((F.sum(weight) / (ranks.shape[1] + 1)).alias("weight"))
     )
-    sample = frequent.withColumn("draw", F.row_number().over(shuffled))
-    sizes = frequent.groupBy("min_count").agg(F.count("*").alias("n_extensions"))
-    return sample.where(F.col("draw") <= n_probes).join(sizes, "min_count")
+    counts = {f"count_{bar}": F.sum(F.when(support >= bar, weight)) for bar in bars}
+    masses = {f"mass_{bar}": F.sum(F.when(support >= bar, weight * support)) for bar in bars}
+    return measure(extensions, **counts, **masses)
 
 
-def _extension_supports(encoded: DataFrame, probes: np.ndarray, bars: np.ndarray) -> DataFrame:
-    """Partial supports of each probe with each further item, as products of 0/1 matrices."""
-    shipped = encoded.sparkSession.sparkContext.broadcast((probes, bars))
+def _sample(itemsets: Measured, bars: list[int], n_probes: int) -> pd.DataFrame:
+    """At most ``n_probes`` itemsets, reweighted to stand for all.
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        probes, bars = shipped.value
+    Every bar gets an equal part of the sample, and within it itemsets with more support, which
+    have more extensions, get a better chance (Duffield, Lund and Thorup, "Priority sampling for
+    estimation of arbitrary subset sums", 2007).
+    """
+    support, share = F.col("support"), F.lit(0.0)
+    for bar in bars:
+        mass = itemsets.figures[f"mass_{bar}"] or 1
+        share += F.when(support >= bar, F.col("weight") * support / mass).otherwise(0.0)
+    drawn = itemsets.frame.withColumns({"share": share, "priority": share / uniform_hash("ranks")})
+    best = drawn.orderBy(F.desc("priority")).limit(n_probes + 1).toArrow().to_pandas()
+    cutoff = best["priority"].get(n_probes, 0.0)
+    best["weight"] *= np.maximum(1.0, cutoff / best["share"])
+    return best[["ranks", "weight"]].head(n_probes)
+
+
+def _as_bitmaps(encoded: DataFrame) -> DataFrame:
+    """One row per batch of baskets: the ranks in it, and for each a bit per basket that holds it."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists, weight = batch["items"], batch["weight"].to_numpy()
-            cells = lists.flatten().to_numpy()
-            items = np.union1d(cells, probes)
-            members = np.searchsorted(items, probes)
-            holds = np.zeros((len(items), len(batch)), bool)
-            holds[np.searchsorted(items, cells), lists.value_parent_indices()] = True
-            support = np.zeros((len(probes), len(items)))
-            for low in range(0, len(batch), BLOCK_ROWS):
-                block = holds[:, low : low + BLOCK_ROWS]
-                weighted = block * weight[low : low + BLOCK_ROWS].astype(float)
-                support += block[members].all(axis=1) @ weighted.T
-            np.put_along_axis(support, members, 0, axis=1)
-            probe, place = np.nonzero(support)
-            columns = [bars[probe], probe, items[place], support[probe, place].astype(np.int64)]
-            yield pa.record_batch(columns, ["min_count", "probe", "item", "support"])
-
-    return encoded.mapInArrow(count, "min_count long, probe long, item long, support long")
+            ranks, row = np.unique(batch["items"].flatten().to_numpy(), return_inverse=True)
+            word, bit = np.divmod(batch["items"].value_parent_indices().to_numpy(), 64)
+            bitmaps = np.zeros((len(ranks), len(batch) // 64 + 1), np.int64)
+            np.bitwise_or.at(bitmaps, (row, word), 1 << bit)
+            if len(ranks):
+                yield pa.record_batch([[ranks], [bitmaps.tobytes()]], ["ranks", "bitmaps"])
+
+    return encoded.mapInArrow(pack, "ranks array<long>, bitmaps binary")
+
+
+def _extension_supports(blocks: DataFrame, probes: np.ndarray) -> DataFrame:
+    """Each task's count of the baskets that hold a probe together with a further item."""
+    shipped = blocks.sparkSession.sparkContext.broadcast(probes)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        probes = shipped.value
+        supports = defaultdict(lambda: np.zeros(len(probes), np.int64))
+        for block in (row for batch in batches for row in batch.to_pylist()):
+            ranks = block["ranks"]
+            bitmaps = np.frombuffer(block["bitmaps"], np.uint64).reshape(len(ranks), -1)
+            present = np.isin(probes, ranks).all(axis=1)
+            holders = np.bitwise_and.reduce(bitmaps[np.searchsorted(ranks, probes[present])], axis=1)
+            for rank, bitmap in zip(ranks, bitmaps, strict=True):
+                supports[rank][present] += np.bitwise_count(holders & bitmap).sum(1, np.int64)
+        for rank, support in supports.items():
+            probe = np.flatnonzero((support > 0) & (probes != rank).all(axis=1))
+            columns = [probe, np.full(len(probe), rank), support[probe]]
+            yield pa.record_batch(columns, ["probe", "rank", "support"])
+
+    return blocks.mapInArrow(count, "probe long, rank long, support long")

@@ -1,122 +1,154 @@
 """The itemsets that describe a basket table most briefly, by minimum description length.
 
-Each basket is written as a list of codes, and a code that is used with probability p costs
-``-log2(p)`` bits. At first every item is its own code. Two codes that are often used together are
-then merged into one wherever both occur, as long as that saves more bits than the new entry of the
-code table costs. The idea follows Smets and Vreeken, "Slim: Directly Mining Descriptive Patterns"
-(2012); here each pass applies many merges at once.
+Each basket is covered by codes, and the table is described by saying for each code which baskets
+use it: ``N * H(usage / N)`` bits, with the binary entropy H. At first every item is its own code.
+Two codes are then merged into one wherever both occur, as long as that saves more bits than the new
+entry of the code table costs; for independent items it never does. The search follows Smets and
+Vreeken, "Slim: Directly Mining Descriptive Patterns" (2012), but applies many merges per pass.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pannier.mining.pairs import frequent_pairs
+from pannier.mining.growth import RankedBaskets, Search, grow
+from pannier.mining.itemsets import one_segment
+from pannier.mining.pairs import pairs_with_counts
+from pannier.mining.projection import as_conditional
 from pannier.operators.baskets import dedupe_items
 from pannier.operators.elements import ElementLookup
-from pannier.operators.items import ItemDictionary, item_counts
+from pannier.operators.items import ItemDictionary, frequent_items, item_counts
 from pannier.operators.matching import count_supports
-from pannier.operators.ordering import number_rows
-from pannier.runtime.scratch import Measured, materialize, measure
+from pannier.runtime.scratch import Measured, measure, small_table, spread
 
-#: A merge must save at least this share of the original description to be worth a further pass.
+#: The search has converged when no merge saves this share of the original description. That also
+#: bounds the code table, to about ``1 / TOLERANCE`` entries.
 TOLERANCE = 1e-4
 
+#: The best merges that a pass looks at. Others get their turn in a later pass.
+SHORTLIST = 5_000
+
+#: A common code may enter further merges of a pass until they have this share of its uses.
+MAX_SHARE_TAKEN = 0.25
+
 
 def compressing_patterns(baskets: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """The itemsets of the final code table.
 
     ``usage`` counts the baskets that are described with an itemset's code, and ``support`` all that
-    hold it. ``bits_saved`` is what those uses save against the original codes of the single items,
-    less the cost of spelling the itemset out once.
+    hold it. ``bits_saved`` is how much longer the description would be if those baskets named the
+    items one by one. Codes that no longer pay for their entry are left out.
     """
     baskets = dedupe_items(baskets.select("items"))
-    dictionary = ItemDictionary.from_baskets(baskets, 1)
-    n_cells = dictionary.ranks.agg(F.sum("occurrences")).first()[0] or 1
-    item_bits = F.log2(n_cells / F.col("occurrences"))
-    plain_bits = dictionary.ranks.agg(F.sum(item_bits * F.col("occurrences"))).first()[0] or 0.0
-    codes = dictionary.ranks.select(
-        F.col("rank").alias("code"), F.array("item").alias("items"), item_bits.alias("plain_bits")
-    )
-
-    covers = materialize(dictionary.to_ranks(baskets))
-    n_codes, n_uses = dictionary.n_items, n_cells
-    while (merges := _best_merges(covers, n_codes, n_uses, tolerance * plain_bits)).n_rows:
-        covers = materialize(_apply(merges, covers))
-        codes = materialize(codes.unionByName(_merged_codes(merges.frame, codes)))
-        n_codes += merges.n_rows
-        n_uses -= merges.frame.agg(F.sum("support")).first()[0]
-
-    usage = F.col("usage")
-    code_bits = F.log2(n_uses / usage)
-    bits_saved = (usage - 1) * F.col("plain_bits") - (usage + 1) * code_bits
-    table = (
-        codes.where(F.size("items") > 1)
-        .join(item_counts(covers).toDF("code", "usage"), "code")
-        .select("items", "usage", bits_saved.alias("bits_saved"))
-    )
-    return count_supports(baskets, table)
-
-
-def _best_merges(covers: DataFrame, n_codes: int, n_uses: int, least_gain: float) -> Measured:
-    """The pairs of codes, as ``parts``, that are each other's best partner, with a new ``code``."""
-    # One use of a merged code saves fewer bits than this, which bounds the pairs worth counting.
-    most_per_use = math.log2(n_uses) + 1
-    pairs = frequent_pairs(covers, max(2, math.floor(least_gain / most_per_use)))
-    entry_bits = 2 * math.log2(max(2, n_codes)) + math.log2(n_uses)
-    parts = F.array("item_a", "item_b")
-    best_first = Window.partitionBy("part").orderBy(F.desc("gain"), "parts")
-    mutual = (
-        pairs.select(parts.alias("parts"), "support", (_saving(n_uses) - entry_bits).alias("gain"))
-        .where(F.col("gain") > least_gain)
-        .withColumn("part", F.explode("parts"))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") == 1)
-        .groupBy("parts", "support")
-        .count()
-        .where(F.col("count") == 2)
+    n_baskets = max(1, baskets.count())
+    counts = measure(item_counts(baskets), bits=F.sum(_bits(F.col("occurrences"), n_baskets)))
+    # An entry of the code table names its two parts and its usage.
+    entry_bits = 2 * math.log2(counts.n_rows + 1) + math.log2(n_baskets)
+    least_saving = entry_bits + tolerance * counts.figures["bits"]
+    # One use of a merged code saves at most log2(e * N) bits, so rarer items can be left alone.
+    min_count = max(2, math.floor(least_saving / math.log2(math.e * n_baskets)))
+    dictionary = ItemDictionary.from_counts(frequent_items(counts.frame, min_count))
+
+    weighted = dictionary.to_ranks(baskets).withColumn("support", F.lit(1))
+    covers = _measure_covers(one_segment(weighted, min_count))
+    members: dict[int, list[int]] = {}
+    while chosen := _choose_merges(covers, n_baskets, least_saving):
+        merges = dict(enumerate(chosen, start=dictionary.n_items + len(members)))
+        for code, parts in merges.items():
+            members[code] = [rank for part in parts for rank in members.get(part, [part])]
+        covers = _measure_covers(_apply(merges, covers.frame))
+    return count_supports(baskets, _code_table(members, covers, dictionary, n_baskets, entry_bits))
+
+
+def _bits(usage: Column, n_baskets: int) -> Column:
+    """The bits that it takes to say which ``usage`` of the baskets use a code."""
+    parts = (usage, n_baskets - usage)
+    return sum(part * F.log2(n_baskets / F.greatest(part, F.lit(1))) for part in parts)
+
+
+def _measure_covers(covers: DataFrame) -> Measured:
+    """The distinct covers as conditional rows, with their sizes."""
+    size = F.size("rest")
+    return measure(as_conditional(covers, ["support"]), n_cells=F.sum(size), longest=F.max(size))
+
+
+def _choose_merges(covers: Measured, n_baskets: int, least_saving: float) -> list[tuple[int, int]]:
+    """The pairs of codes to merge next, best first."""
+    found = grow(RankedBaskets(covers.frame, **covers.figures), Search(max_size=2))
+    both, a, b = F.col("support"), F.col("n_a"), F.col("n_b")
+    before = sum(_bits(usage, n_baskets) for usage in (a, b))
+    after = sum(_bits(usage, n_baskets) for usage in (a - both, b - both, both))
+    best_first = (
+        pairs_with_counts(found.select(F.col("prefix").alias("items"), "support"))
+        .where(before - after > least_saving)
+        .orderBy(after - before, "item_a", "item_b")
     )
-    merges = number_rows(measure(mutual), ["parts"], "code")
-    return merges.narrowed(merges.frame.withColumn("code", F.col("code") + n_codes))
+    return _compatible(best_first.take(SHORTLIST))
 
 
-def _saving(n_uses: int) -> Column:
-    """The exact fall in the bits of all baskets if a pair's joint uses become one code's."""
-    both, a, b = F.col("support"), F.col("n_a"), F.col("n_b")
-    before = _n_log_n(F.lit(n_uses)) - _n_log_n(a) - _n_log_n(b)
-    after = _n_log_n(n_uses - both) - _n_log_n(a - both) - _n_log_n(b - both) - _n_log_n(both)
-    return before - after
+def _compatible(shortlist: Sequence[Row]) -> list[tuple[int, int]]:
+    """Skip the merges whose joint uses the better ones may largely have taken away."""
+    taken: Counter[int] = Counter()
+    chosen = []
+    for a, b, support, n_a, n_b in shortlist:
+        rarer, commoner = (a, b) if n_a <= n_b else (b, a)
+        if not taken[rarer] and taken[commoner] <= MAX_SHARE_TAKEN * max(n_a, n_b):
+            chosen.append((rarer, commoner))
+            taken.update({a: support, b: support})
+    return chosen
 
 
-def _n_log_n(count: Column) -> Column:
-    return count * F.log2(F.greatest(count, F.lit(1)))
+def _apply(merges: dict[int, tuple[int, int]], covers: DataFrame) -> DataFrame:
+    """Add ``items``: each cover after the merges, in the order of their codes."""
 
+    def merged(cover: Column, merge: Column) -> Column:
+        others = F.array_except(cover, merge["parts"])
+        has_both = F.size(others) == F.size(cover) - 2
+        return F.when(has_both, F.array_append(others, merge["code"])).otherwise(cover)
 
-def _apply(merges: Measured, covers: DataFrame) -> DataFrame:
-    """Replace both parts of a merge by its code in every cover that has both."""
-    by_first_part = merges.frame.select(
-        F.col("parts")[0].alias("first"), F.struct("parts", "code").alias("merge")
+    table = small_table(covers.sparkSession, list(merges.items()), "code long, parts array<long>")
+    offers = table.groupBy(F.col("parts")[0].alias("part")).agg(
+        F.collect_list(F.struct("code", "parts")).alias("merges")
     )
-    offered = ElementLookup(merges.narrowed(by_first_part)).translate(
-        covers.withColumn("merges", F.col("items")), "merges", "first", "merge"
+    offered = ElementLookup(measure(offers)).translate(
+        spread(covers).withColumn("offers", F.col("rest")), "offers", "part", "merges"
     )
-    complete = F.filter("merges", lambda merge: F.array_contains("items", merge["parts"][1]))
-    unmerged = F.array_except("items", F.flatten("merges.parts"))
-    return offered.withColumn("merges", complete).select(
-        F.concat(unmerged, "merges.code").alias("items")
+    return offered.withColumn("items", F.aggregate(F.sort_array(F.flatten("offers")), "rest", merged))
+
+
+def _code_table(
+    members: dict[int, list[int]],
+    covers: Measured,
+    dictionary: ItemDictionary,
+    n_baskets: int,
+    entry_bits: float,
+) -> DataFrame:
+    """The ``items``, ``usage`` and ``bits_saved`` of each merged code that is worth its entry."""
+    usages = (
+        covers.frame.select(F.explode("rest").alias("code"), "support")
+        .groupBy("code")
+        .agg(F.sum("support").alias("usage"))
     )
-
-
-def _merged_codes(merges: DataFrame, codes: DataFrame) -> DataFrame:
-    parts = merges.select(F.col("code").alias("merged"), F.explode("parts").alias("code"))
-    return (
-        parts.join(codes, "code")
-        .groupBy(F.col("merged").alias("code"))
-        .agg(
-            F.sort_array(F.flatten(F.collect_list("items"))).alias("items"),
-            F.sum("plain_bits").alias("plain_bits"),
-        )
+    codes = small_table(usages.sparkSession, list(members.items()), "code long, ranks array<long>")
+    # Different orders of merging can arrive at the same itemset.
+    itemsets = (
+        codes.join(usages, "code")
+        .groupBy(F.sort_array("ranks").alias("items"))
+        .agg(F.sum("usage").alias("usage"))
+    )
+    usage, alone = F.col("usage"), F.coalesce("alone", F.lit(0))
+    as_singles = F.sum(_bits(alone + usage, n_baskets) - _bits(alone, n_baskets))
+    bits_saved = as_singles - _bits(usage, n_baskets) - (F.size("items") - 1) * entry_bits
+    table = (
+        itemsets.withColumn("rank", F.explode("items"))
+        .join(usages.toDF("rank", "alone"), "rank", "left")
+        .groupBy("items", "usage")
+        .agg(bits_saved.alias("bits_saved"))
+        .where(F.col("bits_saved") > 0)
     )
+    return dictionary.to_items(table).withColumn("items", F.sort_array("items"))

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pannier.operators.baskets import collapse_baskets
+from pannier.operators.items import ItemDictionary
 from pannier.operators.matching import ItemsetIndex
 from pannier.operators.patterns import label_patterns
-from pannier.runtime.scratch import materialize
+from pannier.runtime.scratch import materialize, small_table, spread
 
 #: Per pick wanted, this many of the best candidates are inspected after each pass.
 SHORTLIST_FACTOR = 20
@@ -29,31 +30,36 @@ def greedy_cover(baskets: DataFrame, patterns: DataFrame, k: int) -> DataFrame:
     its present gain. The result equals that of picking one at a time.
     """
     index = ItemsetIndex(label_patterns(patterns.select("items", "support")))
-    holdings = materialize(
-        index.match(collapse_baskets(baskets)).select("itemset_id", "itemset", "items", "weight")
-    )
+    members = ItemDictionary.from_baskets(index.itemsets, 1)
+    distinct = spread(materialize(collapse_baskets(members.keep_ranked(baskets))))
     picks: list[Row] = []
     while True:
-        uncovered = F.size(F.array_except("itemset", _covered_items(picks)))
-        gains = holdings.groupBy("itemset_id").agg(F.sum(uncovered * F.col("weight")).alias("gain"))
-        ranked = index.itemsets.join(gains.where(F.col("gain") > 0), "itemset_id").drop("itemset_id")
-        shortlist = ranked.orderBy(F.desc("gain"), "pattern", "items").take(SHORTLIST_FACTOR * k)
+        gains = _gains(index, distinct, picks)
+        shortlist = gains.orderBy(F.desc("gain"), "pattern", "items").take(SHORTLIST_FACTOR * k)
         settled = sorted([*picks, *_unrivalled(shortlist)], key=_pick_order)[:k]
         if settled == picks:
             break
         picks = settled
-    schema = T.StructType([T.StructField("pick_no", T.IntegerType()), *ranked.schema])
+    schema = T.StructType([T.StructField("pick_no", T.IntegerType()), *gains.schema])
     numbered = [(pick_no, *pick) for pick_no, pick in enumerate(picks, start=1)]
-    return baskets.sparkSession.createDataFrame(numbered, schema)
+    return small_table(baskets.sparkSession, numbered, schema)
 
 
-def _covered_items(picks: Sequence[Row]) -> Column:
-    """The items of a basket that the picked patterns within it cover."""
-    if not picks:
-        return F.array()
-    picked = F.lit([pick["items"] for pick in picks])
-    held = F.filter(picked, lambda pick: F.forall(pick, lambda x: F.array_contains("items", x)))
-    return F.flatten(held)
+def _gains(index: ItemsetIndex, baskets: DataFrame, picks: Sequence[Row]) -> DataFrame:
+    """The patterns that would still add cells, each with its ``gain``."""
+    candidates = index.itemsets.withColumn("gain", F.size("items") * F.col("support"))
+    if picks:
+        held = F.filter(
+            F.lit([pick["items"] for pick in picks]),
+            lambda pick: F.forall(pick, lambda item: F.array_contains("items", item)),
+        )
+        lost = F.sum(F.size(F.array_intersect("itemset", "covered")) * F.col("weight"))
+        touched = baskets.withColumn("covered", F.flatten(held)).where(F.size("covered") > 0)
+        losses = index.match(touched).groupBy("itemset_id").agg(lost.alias("lost"))
+        candidates = candidates.join(losses, "itemset_id", "left").withColumn(
+            "gain", F.col("gain") - F.coalesce("lost", F.lit(0))
+        )
+    return candidates.where(F.col("gain") > 0).select("items", "pattern", "support", "gain")
 
 
 def _unrivalled(shortlist: Sequence[Row]) -> list[Row]:

@@ -9,7 +9,9 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from fractions import Fraction
+from itertools import pairwise
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pandas as pd
@@ -24,11 +26,11 @@ BLOCK_CELLS = 200_000
 
 
 class Itemsets(NamedTuple):
-    """Itemsets of one size: their group, its minimum count, and the items added to it so far."""
+    """Itemsets of one size, as a matrix of ranks with a segment and minimum count for each."""
 
-    group: np.ndarray
+    segment: np.ndarray
     min_count: np.ndarray
-    added: np.ndarray
+    prefix: np.ndarray
 
 
 class Rows(NamedTuple):
@@ -40,16 +42,20 @@ class Rows(NamedTuple):
     weights: np.ndarray
 
 
+Columns = TypeVar("Columns", Itemsets, Rows)
+
+
 @dataclass(frozen=True)
 class GroupFinisher:
-    """A ``mapInArrow`` function that lists the frequent extensions of every group.
+    """A ``mapInArrow`` function that lists each frequent prefix and its frequent extensions.
 
-    It reads ``group``, ``min_count``, ``rest``, ``support`` and the columns in ``least_totals``,
-    sorted by group. It yields ``group``, the ``added`` items and their sums.
+    It reads conditional rows whose prefixes have one size, sorted by the hash ``group`` of segment
+    and prefix. It yields ``segment``, ``prefix`` and the sums. The fields are those of ``Search``.
     """
 
+    max_size: int | None
     least_totals: dict[str, int]
-    max_added: int | None
+    rarest_share: Fraction
     apart: Broadcast[pd.MultiIndex] | None
 
     @property
@@ -58,15 +64,16 @@ class GroupFinisher:
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_groups(batches):
-            group, first_row, owner = np.unique(
-                batch["group"].to_numpy(), return_index=True, return_inverse=True
-            )
-            nothing = np.empty((len(group), 0), np.int64)
-            roots = Itemsets(group, batch["min_count"].to_numpy()[first_row], nothing)
-            length = batch["rest"].value_lengths().to_numpy()
-            weights = np.column_stack([batch[name].to_numpy() for name in self.sums])
-            rows = Rows(owner, np.cumsum(length) - length, length, weights)
-            yield from self._extend_all(roots, rows, batch["rest"].flatten().to_numpy())
+            roots, rows = _read_groups(batch, self.sums)
+            sums = _sum_by(rows.owner, rows.weights, len(roots.prefix))
+            if roots.prefix.shape[1] == 1:
+                part, whole = self.rarest_share.as_integer_ratio()
+                np.maximum(roots.min_count, -(-sums[:, 0] * part // whole), out=roots.min_count)
+            frequent = self._is_frequent(sums, roots.min_count)
+            yield self._as_batch(_take(roots, frequent), sums[frequent])
+            open_rows = _take(rows, frequent[rows.owner] & (rows.length > 0))
+            if roots.prefix.shape[1] != self.max_size:
+                yield from self._extend_all(roots, open_rows, batch["rest"].flatten().to_numpy())
 
     def _extend_all(
         self, itemsets: Itemsets, rows: Rows, items: np.ndarray
@@ -74,9 +81,8 @@ class GroupFinisher:
         """Go depth first through blocks of whole itemsets, which keeps memory bounded."""
         cells_before = np.cumsum(rows.length) - rows.length
         block = cells_before[_run_starts(rows.owner)] // BLOCK_CELLS
-        edges = np.flatnonzero(np.diff(block, prepend=-1, append=-1))
-        for low, high in zip(edges[:-1], edges[1:], strict=True):
-            yield from self._extend(itemsets, Rows(*(part[low:high] for part in rows)), items)
+        for low, high in pairwise(np.flatnonzero(np.diff(block, prepend=-1, append=-1))):
+            yield from self._extend(itemsets, _take(rows, slice(low, high)), items)
 
     def _extend(self, parents: Itemsets, rows: Rows, items: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Count each item within each parent's baskets, and grow the frequent ones further."""
@@ -88,26 +94,44 @@ class GroupFinisher:
         parent, item = np.divmod(keys, width)
         sums = _sum_by(cell_key, rows.weights[cell_row], len(keys))
 
-        frequent = sums[:, 0] >= parents.min_count[parent]
-        frequent &= (sums[:, 1:] >= list(self.least_totals.values())).all(axis=1)
-        if self.apart is not None and parents.added.shape[1]:
-            pairs = pd.MultiIndex.from_arrays([parents.added[parent, -1], item])
+        frequent = self._is_frequent(sums, parents.min_count[parent])
+        if self.apart is not None:
+            pairs = pd.MultiIndex.from_arrays([parents.prefix[parent, -1], item])
             frequent &= self.apart.value.get_indexer(pairs) < 0
         parent = parent[frequent]
-        added = np.column_stack([parents.added[parent], item[frequent]])
-        children = Itemsets(parents.group[parent], parents.min_count[parent], added)
+        children = _take(parents, parent)
+        children = children._replace(prefix=np.column_stack([children.prefix, item[frequent]]))
         yield self._as_batch(children, sums[frequent])
 
-        if added.shape[1] != self.max_added:
+        if children.prefix.shape[1] != self.max_size:
             kept = frequent[cell_key]
             cell_child = (np.cumsum(frequent) - 1)[cell_key[kept]]
             conditional = _conditional_rows(cell_row[kept], cell_child, parent, rows.weights)
             yield from self._extend_all(children, conditional, cell_item[kept])
 
+    def _is_frequent(self, sums: np.ndarray, min_count: np.ndarray) -> np.ndarray:
+        reaches_totals = (sums[:, 1:] >= list(self.least_totals.values())).all(axis=1)
+        return (sums[:, 0] >= min_count) & reaches_totals
+
     def _as_batch(self, itemsets: Itemsets, sums: np.ndarray) -> pa.RecordBatch:
-        count, size = itemsets.added.shape
-        added = pa.ListArray.from_arrays(np.arange(count + 1) * size, itemsets.added.ravel())
-        return pa.record_batch([itemsets.group, added, *sums.T], ["group", "added", *self.sums])
+        count, size = itemsets.prefix.shape
+        prefix = pa.ListArray.from_arrays(np.arange(count + 1) * size, itemsets.prefix.ravel())
+        names = ["segment", "prefix", *self.sums]
+        return pa.record_batch([itemsets.segment, prefix, *sums.T], names)
+
+
+def _read_groups(batch: pa.RecordBatch, sums: list[str]) -> tuple[Itemsets, Rows]:
+    """Group the rows by segment and prefix themselves, so that equal hashes do no harm."""
+    prefix = batch["prefix"].flatten().to_numpy().reshape(len(batch), -1)
+    per_row = Itemsets(batch["segment"].to_numpy(), batch["min_count"].to_numpy(), prefix)
+    keys = np.column_stack([per_row.segment, prefix])
+    order = np.lexsort(keys.T)
+    is_first = np.diff(keys[order], axis=0, prepend=-1).any(axis=1)
+    length = batch["rest"].value_lengths().to_numpy()
+    start = np.cumsum(length) - length
+    weights = np.column_stack([batch[name].to_numpy() for name in sums])
+    rows = Rows(np.cumsum(is_first) - 1, start[order], length[order], weights[order])
+    return _take(per_row, order[is_first]), rows
 
 
 def _conditional_rows(
@@ -147,6 +171,10 @@ def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.concat_batches(held)
 
 
+def _take(columns: Columns, index: np.ndarray | slice) -> Columns:
+    return columns._make(column[index] for column in columns)
+
+
 def _run_starts(values: np.ndarray) -> np.ndarray:
     """For each position, where its run of equal non-negative values begins."""
     begins = np.diff(values, prepend=-1) != 0

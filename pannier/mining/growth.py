@@ -1,29 +1,31 @@
 """Pattern growth as a loop of Spark jobs.
 
 Each pass sums the conditional baskets per itemset. That yields the frequent itemsets of one size
-and, for each, the exact size of its baskets. Itemsets whose baskets fit a task are shuffled once
-and finished there. The baskets of the others stay spread over the cluster and are split by one more
-item in the next pass, so no task ever receives a group of unchecked size.
+and, for each, the exact size of its baskets. Light itemsets, whose baskets fit a task, are shuffled
+once and finished there. The baskets of heavy ones stay spread over the cluster: they lose the items
+that cannot extend their itemset, merge where that makes them equal, and are split by one more item
+in the next pass. So no task ever receives a group of unchecked size.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from fractions import Fraction
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pannier.functions.ratios import ceil_share
 from pannier.mining.finish import GroupFinisher
-from pannier.mining.projection import merge_equal, project
-from pannier.operators.joins import broadcast_if_small, join_lookup
+from pannier.mining.projection import merge_equal, project, project_long_baskets
+from pannier.operators.joins import join_lookup
 from pannier.runtime.scratch import Measured, materialize, measure
-from pannier.runtime.settings import TASK_CELLS
+from pannier.runtime.settings import LONG_BASKET_ITEMS, TASK_CELLS
 
 ITEMSET_KEY = ["segment", "prefix"]
 
@@ -32,6 +34,21 @@ PARTITION_CELLS = 8_000_000
 MAX_PARTITIONS = 200_000
 
 
+@dataclass(frozen=True)
+class RankedBaskets:
+    """The conditional ``rows`` of the empty itemset, with upper bounds on their size."""
+
+    rows: DataFrame
+    n_cells: int
+    longest: int
+
+    @classmethod
+    def from_stored(cls, rows: DataFrame) -> RankedBaskets:
+        """Take the bounds from the rows themselves."""
+        n_cells, longest = rows.agg(F.sum(F.size("rest")), F.max(F.size("rest"))).first()
+        return cls(rows, n_cells or 0, longest or 0)
+
+
 @dataclass(frozen=True)
 class Search:
     """What bounds the search besides the minimum count; see ``frequent_itemsets``.
@@ -41,7 +58,7 @@ class Search:
 
     max_size: int | None = None
     least_totals: dict[str, int] = field(default_factory=dict)
-    rarest_share: Fraction | None = None
+    rarest_share: Fraction = Fraction(0)
     apart: Measured | None = None
     num_groups: int | None = None
 
@@ -51,37 +68,62 @@ class Search:
         return ["support", *self.least_totals]
 
 
-def grow(conditional: DataFrame, search: Search) -> DataFrame:
-    """All frequent itemsets, as ``segment``, ``prefix`` and sums, from the rows of single items."""
-    found = []
-    fits_task = F.col("group_cells") <= _task_cells(conditional, search)
+def grow(baskets: RankedBaskets, search: Search, roots: Column | None = None) -> DataFrame:
+    """All frequent itemsets, single items too, as ``segment``, ``prefix`` and their sums.
+
+    A prefix starts with its rarest rank. ``roots``, a condition on that first entry, restricts the
+    search to a part of the itemsets.
+    """
+    rows, spark = baskets.rows, baskets.rows.sparkSession
+    # Tasks can only finish a group if the pairs to keep apart can be shipped to them.
+    task_cells = TASK_CELLS.of(spark) if search.apart is None or search.apart.is_small else 0
+    long_items = LONG_BASKET_ITEMS.of(spark)
+    if baskets.longest > long_items:
+        conditional = project_long_baskets(materialize(rows), search.sums, long_items)
+    else:
+        is_read_again = baskets.n_cells > task_cells
+        conditional = project(materialize(rows) if is_read_again else rows, search.sums)
+    if roots is not None:
+        conditional = conditional.where(roots)
+    found = _grow_by_size(conditional, baskets.n_cells, task_cells, search)
+    return reduce(DataFrame.union, (part.select(*ITEMSET_KEY, *search.sums) for part in found))
+
+
+def _grow_by_size(
+    conditional: DataFrame, n_cells: int, task_cells: int, search: Search
+) -> Iterator[DataFrame]:
+    """Yield the itemsets in parts. No group of ``conditional`` has more than ``n_cells`` cells."""
+    is_light = F.col("group_cells") <= task_cells
     for size in itertools.count(1):
-        groups = measure(_frequent_groups(conditional, search, size))
-        found.append(groups.frame.select(*ITEMSET_KEY, *search.sums))
+        if 0 < n_cells <= task_cells:
+            yield _finish(conditional, n_cells, search)
+            return
         if size == search.max_size:
-            break
-        light_cells, n_heavy = groups.frame.agg(
-            F.sum(F.when(fits_task, F.col("group_cells"))), F.count_if(~fits_task)
-        ).first()
-        rows = _rows_of(groups, conditional, search)
-        if light_cells:
-            found.append(_finish(rows.where(fits_task), groups, light_cells, search, size))
-        if not n_heavy:
-            break
-        heavy = materialize(merge_equal(rows.where(~fits_task), search.sums))
+            yield _frequent_groups(conditional, search, size)
+            return
+
+        groups = measure(
+            _frequent_groups(conditional, search, size),
+            light_cells=F.sum(F.when(is_light, F.col("group_cells"))),
+            n_heavy=F.sum((~is_light).cast("long")),
+        )
+        details = groups.narrowed(groups.frame.drop(*search.sums))
+        rows = join_lookup(conditional.drop("min_count"), details, ITEMSET_KEY)
+        yield groups.frame.where(~is_light)
+        if groups.figures["light_cells"]:
+            yield _finish(rows.where(is_light), groups.figures["light_cells"], search)
+        if not groups.figures["n_heavy"]:
+            return
+
+        heavy = rows.where(~is_light & (F.col("cells") > 1))
+        if size + 1 != search.max_size:
+            pruned = measure(_pruned(heavy, search, size), n_cells=F.sum(F.size("rest")))
+            heavy, n_cells = pruned.frame, pruned.figures["n_cells"]
         conditional = project(heavy, search.sums)
-    return reduce(DataFrame.unionByName, found)
-
-
-def _task_cells(conditional: DataFrame, search: Search) -> int:
-    """Tasks can only finish a group if the pairs to keep apart can be shipped to them."""
-    if search.apart is not None and not search.apart.is_small:
-        return 0
-    return TASK_CELLS.of(conditional.sparkSession)
 
 
 def _frequent_groups(conditional: DataFrame, search: Search, size: int) -> DataFrame:
-    """One numbered row per frequent prefix, with its sums and the size of its baskets."""
+    """One row per frequent prefix of ``size`` items, with its sums and its ``group_cells``."""
     groups = (
         conditional.groupBy(*ITEMSET_KEY, "min_count")
         .agg(F.sum("cells").alias("group_cells"), *(F.sum(s).alias(s) for s in search.sums))
@@ -89,45 +131,43 @@ def _frequent_groups(conditional: DataFrame, search: Search, size: int) -> DataF
     )
     for name, least in search.least_totals.items():
         groups = groups.where(F.col(name) >= least)
-    if size == 1 and search.rarest_share is not None:
+    if size == 1:
         needed = ceil_share("support", search.rarest_share)
-        groups = groups.withColumn("min_count", F.greatest("min_count", needed))
-    if search.apart is not None:
-        barred = search.apart.frame.groupBy("item").agg(F.collect_list("other").alias("barred"))
-        groups = groups.join(barred, F.element_at("prefix", -1) == F.col("item"), "left")
-    return groups.withColumn("group", F.monotonically_increasing_id())
-
-
-def _rows_of(groups: Measured, conditional: DataFrame, search: Search) -> DataFrame:
-    """The conditional rows that can extend a frequent prefix, each with its group's details."""
-    open_groups = groups.narrowed(groups.frame.where(F.col("group_cells") > 0).drop(*search.sums))
-    open_rows = conditional.where(F.col("cells") > 0).drop("min_count")
-    rows = join_lookup(open_rows, open_groups, ITEMSET_KEY)
+        return groups.withColumn("min_count", F.greatest("min_count", needed))
     if search.apart is None:
-        return rows
-    allowed = F.array_except("rest", F.coalesce("barred", F.array()))
-    return rows.withColumn("rest", allowed).where(F.size("rest") > 0)
+        return groups
+    last_two = {"item": F.col("prefix")[size - 2], "other": F.col("prefix")[size - 1]}
+    return groups.withColumns(last_two).join(search.apart.frame, list(last_two), "anti").drop(*last_two)
 
 
-def _finish(
-    rows: DataFrame, groups: Measured, n_cells: int, search: Search, size: int
-) -> DataFrame:
-    """Send each group to one task and list all its frequent extensions there."""
+def _pruned(rows: DataFrame, search: Search, size: int) -> DataFrame:
+    """Keep only the items that frequently extend a row's prefix, and merge the rows that then agree.
+
+    A prefix has few such items, so most of its rows merge before they are shuffled.
+    """
+    extensions = (
+        _frequent_groups(project(rows, search.sums), search, size + 1)
+        .groupBy("segment", F.slice("prefix", 1, size).alias("stem"))
+        .agg(F.sort_array(F.collect_list(F.col("prefix")[size])).alias("extensions"))
+        .withColumnRenamed("stem", "prefix")
+    )
+    kept = join_lookup(rows, measure(extensions), ITEMSET_KEY)
+    return merge_equal(kept.withColumn("rest", F.array_intersect("extensions", "rest")), search.sums)
+
+
+def _finish(rows: DataFrame, n_cells: int, search: Search) -> DataFrame:
+    """Send each group to one task, and list its itemset and all frequent extensions there."""
     context = rows.sparkSession.sparkContext
     apart = None
-    if search.apart is not None:
+    if search.apart is not None and search.apart.n_rows:
         apart = context.broadcast(pd.MultiIndex.from_frame(search.apart.frame.toPandas()))
-    max_added = None if search.max_size is None else search.max_size - size
+    finisher = GroupFinisher(search.max_size, search.least_totals, search.rarest_share, apart)
     by_volume = min(MAX_PARTITIONS, math.ceil(n_cells / PARTITION_CELLS))
-    n_partitions = max(by_volume, search.num_groups or context.defaultParallelism)
-    schema = ", ".join(["group long", "added array<long>", *(f"`{s}` long" for s in search.sums)])
-    extensions = (
-        rows.select("group", "min_count", "rest", *search.sums)
-        .repartition(n_partitions, "group")
+    group = F.xxhash64(*ITEMSET_KEY).alias("group")
+    schema = ["segment long", "prefix array<long>", *(f"`{name}` long" for name in search.sums)]
+    return (
+        rows.select(group, *ITEMSET_KEY, "min_count", "rest", *search.sums)
+        .repartition(max(by_volume, search.num_groups or context.defaultParallelism), "group")
         .sortWithinPartitions("group")
-        .mapInArrow(GroupFinisher(search.least_totals, max_added, apart), schema)
-    )
-    prefixes = groups.narrowed(groups.frame.select("group", *ITEMSET_KEY))
-    return extensions.join(broadcast_if_small(prefixes), "group").select(
-        "segment", F.concat("prefix", "added").alias("prefix"), *search.sums
+        .mapInArrow(finisher, ", ".join(schema))
     )

@@ -8,13 +8,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pannier.functions.items import as_set
-from pannier.mining.growth import Search, grow
-from pannier.mining.projection import merge_equal, project_baskets
+from pannier.mining.growth import RankedBaskets, Search, grow
+from pannier.mining.projection import as_conditional
+from pannier.operators.baskets import dedupe_items
 from pannier.operators.items import ItemDictionary
-from pannier.operators.joins import join_lookup
-from pannier.operators.thresholds import Threshold, resolve_min_count
-from pannier.runtime.scratch import Measured, materialize, measure
+from pannier.operators.joins import broadcast_if_small, join_lookup
+from pannier.operators.thresholds import Threshold, as_threshold, resolve_min_count
+from pannier.runtime.scratch import Measured, measure
 
 
 def frequent_itemsets(
@@ -26,7 +26,7 @@ def frequent_itemsets(
     max_size: int | None = None,
     weight: str | None = None,
     totals: Mapping[str, int] | None = None,
-    rarest_share: Fraction | None = None,
+    rarest_share: Fraction = Fraction(0),
     apart: DataFrame | None = None,
     num_groups: int | None = None,
 ) -> DataFrame:
@@ -52,18 +52,40 @@ def frequent_itemsets(
     """
     if min_size < 1 or (max_size is not None and max_size < min_size):
         raise ValueError(f"sizes must satisfy 1 <= min_size <= max_size: {min_size}, {max_size}")
+    if not 0 <= rarest_share <= 1:
+        raise ValueError(f"rarest_share must lie between 0 and 1, got {rarest_share}")
     require_groups(num_groups)
     totals = dict(totals or {})
+    if rarest_share:
+        # Which member is the rarest is read off the ranks, so these must not count repeats.
+        baskets = dedupe_items(baskets)
+
+    sums = [
+        (F.col(weight) if weight else F.lit(1)).cast("long").alias("support"),
+        *(F.coalesce(F.col(name).cast("long"), F.lit(0)).alias(name) for name in totals),
+    ]
+    if by:
+        # A struct makes null a segment like any other, in joins as well as in groupings.
+        keyed = baskets.select(F.struct(*by).alias("key"), "items", *sums)
+        segments = _number_segments(keyed, as_threshold(threshold))
+        rows = join_lookup(keyed, segments, ["key"]).drop("key")
+    else:
+        min_count = resolve_min_count(threshold, baskets, weight)
+        rows = one_segment(baskets.select("items", *sums), min_count)
 
-    rows = weighted_baskets(baskets, threshold, by, weight, list(totals))
     dictionary = frequent_dictionary(rows)
     apart_ranks = None if apart is None else _ranked_pairs(apart, dictionary)
     search = Search(max_size, totals, rarest_share, apart_ranks, num_groups)
-    encoded = materialize(encode_rows(rows, dictionary, search.sums))
-    found = grow(project_baskets(encoded, search.sums, dictionary.n_items), search)
-    return decode_itemsets(found, dictionary, min_size).select(
-        *(F.col("segment")[name].alias(name) for name in by), "items", *search.sums
+    bounds = dictionary.table.figures
+    ranked = RankedBaskets(
+        as_conditional(dictionary.to_ranks(rows), search.sums),
+        n_cells=bounds["n_cells"],
+        longest=min(bounds["longest"], dictionary.n_items),
     )
+    found = decode_itemsets(grow(ranked, search), dictionary, min_size)
+    if by:
+        found = found.join(broadcast_if_small(segments), "segment")
+    return found.select(*(F.col("key")[name].alias(name) for name in by), "items", *search.sums)
 
 
 def itemsets_by_key(baskets: DataFrame, key: str, min_count: int) -> DataFrame:
@@ -77,43 +99,31 @@ def require_groups(num_groups: int | None) -> None:
         raise ValueError(f"the number of groups must be at least 1, got {num_groups}")
 
 
-def weighted_baskets(
-    baskets: DataFrame,
-    threshold: Threshold | int,
-    by: Sequence[str] = (),
-    weight: str | None = None,
-    totals: Sequence[str] = (),
-) -> DataFrame:
-    """Each basket as a set of ``items`` with its ``segment``, ``min_count`` and sums."""
-    # A struct makes null a segment like any other, in joins as well as in groupings.
-    rows = baskets.select(
-        (F.struct(*by) if by else F.lit(0)).alias("segment"),
-        as_set("items").alias("items"),
-        (F.col(weight) if weight else F.lit(1)).cast("long").alias("support"),
-        *(F.coalesce(F.col(name).cast("long"), F.lit(0)).alias(name) for name in totals),
-    )
-    if isinstance(threshold, Threshold) and (by or weight):
-        min_count = threshold.min_count_column(F.sum("support")).alias("min_count")
-        return join_lookup(rows, measure(rows.groupBy("segment").agg(min_count)), ["segment"])
-    return rows.withColumn("min_count", F.lit(resolve_min_count(threshold, baskets)).cast("long"))
+def one_segment(baskets: DataFrame, min_count: int) -> DataFrame:
+    """Put all baskets into the same ``segment``, with the given ``min_count``."""
+    constants = {"segment": 0, "min_count": min_count}
+    return baskets.withColumns({name: F.lit(n).cast("long") for name, n in constants.items()})
 
 
 def frequent_dictionary(rows: DataFrame) -> ItemDictionary:
-    """Rank the items of ``weighted_baskets`` that can be frequent in some segment."""
-    return ItemDictionary.from_counts(
-        rows.select(F.explode_outer("items").alias("item"), "support", "min_count")
+    """Rank the ``items`` whose summed ``support`` reaches the ``min_count`` of some segment.
+
+    Repeats within a basket are counted too. That only admits a few items more, and removing
+    repeats is much cheaper once the items are ranks. The same pass finds the ``n_cells`` entries of
+    these items and the ``longest`` basket.
+    """
+    counts = (
+        rows.select("*", F.size("items").alias("length"), F.explode_outer("items").alias("item"))
         .groupBy("item")
-        .agg(F.sum("support").alias("occurrences"), F.min("min_count").alias("min_count"))
+        .agg(
+            F.sum("support").alias("occurrences"),
+            F.min("min_count").alias("min_count"),
+            F.count("*").alias("n_cells"),
+            F.max("length").alias("longest"),
+        )
         .where(F.col("item").isNotNull() & (F.col("occurrences") >= F.col("min_count")))
-        .drop("min_count")
     )
-
-
-def encode_rows(rows: DataFrame, dictionary: ItemDictionary, sums: Sequence[str]) -> DataFrame:
-    """The distinct baskets of ranks, as the conditional rows of the empty itemset."""
-    ranked = dictionary.to_ranks(rows).where(F.size("items") > 0)
-    start = {"prefix": F.array().cast("array<long>"), "rest": F.sort_array("items")}
-    return merge_equal(ranked.withColumns(start), sums)
+    return ItemDictionary.from_counts(counts, n_cells=F.sum("n_cells"), longest=F.max("longest"))
 
 
 def decode_itemsets(found: DataFrame, dictionary: ItemDictionary, min_size: int) -> DataFrame:
@@ -122,6 +132,13 @@ def decode_itemsets(found: DataFrame, dictionary: ItemDictionary, min_size: int)
     return dictionary.to_items(large).withColumn("items", F.sort_array("items"))
 
 
+def _number_segments(keyed: DataFrame, threshold: Threshold) -> Measured:
+    """Each distinct ``key`` with a ``segment`` number and its ``min_count``."""
+    min_count = threshold.min_count_column(F.sum("support")).alias("min_count")
+    segments = keyed.groupBy("key").agg(min_count)
+    return measure(segments.withColumn("segment", F.monotonically_increasing_id()))
+
+
 def _ranked_pairs(pairs: DataFrame, dictionary: ItemDictionary) -> Measured:
     ranked = dictionary.to_ranks(pairs.select(F.array("item", "other").alias("items")))
     return measure(

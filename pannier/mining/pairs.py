@@ -22,12 +22,17 @@ from pannier.runtime.scratch import materialize, measure
 
 
 def frequent_pairs(
-    baskets: DataFrame, min_count: int, rarest_share: Fraction | None = None
+    baskets: DataFrame, min_count: int, rarest_share: Fraction = Fraction(0)
 ) -> DataFrame:
     """Pairs ``item_a < item_b`` with their ``support`` and each one's own, ``n_a`` and ``n_b``."""
-    found = materialize(
+    return pairs_with_counts(
         frequent_itemsets(baskets, min_count, min_size=1, max_size=2, rarest_share=rarest_share)
     )
+
+
+def pairs_with_counts(frequent: DataFrame) -> DataFrame:
+    """The pairs among frequent itemsets of one and two items, with their members' supports."""
+    found = materialize(frequent)
     first, second = F.col("items")[0], F.col("items")[1]
     singles = measure(found.where(F.size("items") == 1).select(first.alias("item"), "support"))
     pairs = found.where(F.size("items") == 2).select(

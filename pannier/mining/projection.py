@@ -15,17 +15,26 @@ from pyspark.sql import functions as F
 
 from pannier.operators.joins import join_lookup
 from pannier.runtime.scratch import materialize, measure
-from pannier.runtime.settings import LONG_BASKET_ITEMS
+
+
+def as_conditional(baskets: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """Baskets whose ``items`` are ranks, as the distinct conditional rows of the empty itemset."""
+    prefix, rest = F.array().cast("array<long>"), F.sort_array(F.array_distinct("items"))
+    filled = baskets.where(F.size("items") > 0)
+    return merge_equal(filled.withColumns({"prefix": prefix, "rest": rest}), sums)
 
 
 def project(rows: DataFrame, sums: Sequence[str]) -> DataFrame:
-    """Move each item of ``rest`` in turn into ``prefix``; the ``cells`` items before it remain."""
-    return rows.select("*", F.posexplode("rest").alias("cells", "item")).select(
+    """Move each item of ``rest`` in turn into ``prefix``, and keep the items before it.
+
+    ``cells`` is the size of the new row: the moved item and those that are kept.
+    """
+    return rows.select("*", F.posexplode("rest").alias("position", "item")).select(
         "segment",
         "min_count",
         F.concat("prefix", F.array("item")).alias("prefix"),
-        F.slice("rest", 1, F.col("cells")).alias("rest"),
-        "cells",
+        F.slice("rest", 1, F.col("position")).alias("rest"),
+        (F.col("position") + 1).alias("cells"),
         *sums,
     )
 
@@ -37,16 +46,13 @@ def merge_equal(rows: DataFrame, sums: Sequence[str]) -> DataFrame:
     )
 
 
-def project_baskets(baskets: DataFrame, sums: Sequence[str], n_items: int) -> DataFrame:
+def project_long_baskets(baskets: DataFrame, sums: Sequence[str], long_items: int) -> DataFrame:
     """``project`` for whole baskets, at a cost that is not quadratic in a giant basket's length.
 
     Baskets that together weigh less than the minimum count cannot make an itemset frequent on
     their own. The longest ones, up to that weight, therefore keep only the combinations that some
     ordinary basket shows too. No support changes.
     """
-    long_items = LONG_BASKET_ITEMS.of(baskets.sparkSession)
-    if n_items <= long_items:
-        return project(baskets, sums)
     limits = measure(_giant_lengths(baskets.where(F.size("rest") > long_items)))
     if not limits.n_rows:
         return project(baskets, sums)
@@ -94,7 +100,7 @@ def _project_onto(giants: DataFrame, ordinary: DataFrame, sums: Sequence[str]) -
             "min_count",
             F.array("item").alias("prefix"),
             rest.alias("rest"),
-            F.size(rest).alias("cells"),
+            (F.size(rest) + 1).alias("cells"),
             *sums,
         )
     )

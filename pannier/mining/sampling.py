@@ -9,13 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pannier.functions.hashing import uniform_hash
 from pannier.mining.itemsets import frequent_itemsets
 from pannier.runtime.scratch import measure
 
 logger = logging.getLogger(__name__)
 
-HASH_RANGE = 2**53
-
 #: The accepted chance that one itemset's estimate is off by more than the error. It leaves room
 #: for a million itemsets near the threshold at an overall risk of one in a thousand.
 RISK_PER_ITEMSET = 1e-9
@@ -39,12 +38,8 @@ def sample_size(min_share: float, error: float) -> int:
 
 
 def sample_baskets(baskets: DataFrame, id_col: str, fraction: float, seed: int = 0) -> DataFrame:
-    """Keep each basket with the same chance, by a hash of its id.
-
-    The sample does not depend on row order or partitioning, so reruns and retried tasks agree.
-    """
-    draw = F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(HASH_RANGE))
-    return baskets.where(draw < math.ceil(fraction * HASH_RANGE))
+    """Keep each basket with the same chance, whatever the row order and partitioning."""
+    return baskets.where(uniform_hash(id_col, seed) <= fraction)
 
 
 def sampled_itemsets(

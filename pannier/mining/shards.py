@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pannier.functions.ratios import floor_div
 from pannier.mining.itemsets import itemsets_by_key, require_groups
-from pannier.operators.baskets import encode_baskets
+from pannier.operators.baskets import decode_baskets, encode_baskets
 from pannier.operators.items import ItemDictionary
 from pannier.operators.patterns import merge_patterns
 
@@ -23,15 +23,15 @@ def shard_baskets(baskets: DataFrame, dictionary: ItemDictionary, num_groups: in
     """
     require_groups(num_groups)
     width = max(1, math.ceil(dictionary.n_items / num_groups))
-    touched = F.array_distinct(F.transform("item_ranks", lambda rank: floor_div(rank, width)))
-    group_end = (F.col("group_id") + 1) * width
-    shards = (
-        encode_baskets(baskets, dictionary)
-        .withColumn("group_id", F.explode(touched))
-        .withColumn("items", F.filter("item_ranks", lambda rank: rank < group_end))
-        .drop("item_ranks")
+    group = floor_div(F.col("_rank"), width)
+    next_group = floor_div(F.get("item_ranks", F.col("_position") + 1), width)
+    return (
+        decode_baskets(encode_baskets(baskets, dictionary), dictionary)
+        .select("*", F.posexplode("item_ranks").alias("_position", "_rank"))
+        .where(~group.eqNullSafe(next_group))
+        .withColumns({"group_id": group, "items": F.slice("items", 1, F.col("_position") + 1)})
+        .drop("item_ranks", "_position", "_rank")
     )
-    return dictionary.to_items(shards)
 
 
 def mine_shards(shards: DataFrame, min_count: int) -> DataFrame:

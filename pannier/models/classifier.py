@@ -65,7 +65,7 @@ def train_classifier(
     if not chosen.n_rows or base_rate in (0.0, 1.0):
         return PatternClassifier(features, None, base_rate)
     training = materialize(_with_features(labelled, id_col, features).select("features", "label"))
-    regression = LogisticRegression(regParam=regularization, maxIter=50, tol=1e-4).fit(training)
+    regression = LogisticRegression(regParam=regularization, maxIter=30, tol=1e-4).fit(training)
     return PatternClassifier(features, regression, base_rate)
 
 
@@ -76,7 +76,7 @@ def _with_features(baskets: DataFrame, id_col: str, features: ItemsetIndex) -> D
         .groupBy(id_col)
         .agg(F.collect_list("feature").alias("held"))
     )
-    names = [str(number) for number in range(features.table.n_rows)]
+    names = [str(number) for number in range(features.itemsets.count())]
     return CountVectorizerModel.from_vocabulary(names, "held", "features").transform(
         baskets.join(held, id_col, "left").withColumn("held", F.coalesce("held", F.array()))
     )

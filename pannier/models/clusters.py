@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pannier.operators.baskets import collapse_baskets, dedupe_items
 from pannier.operators.items import ItemDictionary
-from pannier.runtime.scratch import materialize
+from pannier.runtime.scratch import materialize, measure, spread
 
 
 def cluster_baskets(baskets: DataFrame, min_count: int, k: int, seed: int = 0) -> DataFrame:
@@ -21,16 +21,19 @@ def cluster_baskets(baskets: DataFrame, min_count: int, k: int, seed: int = 0) -
     """
     baskets = dedupe_items(baskets)
     dictionary = ItemDictionary.from_baskets(baskets, min_count)
-    if not dictionary.n_items:
-        return baskets.drop("items").withColumn("cluster_id", F.lit(None).cast("int"))
     encoded = dictionary.to_ranks(baskets)
-    distinct = collapse_baskets(encoded.where(F.size("items") > 0))
-    training = materialize(_with_vectors(distinct, dictionary.n_items).select("features", "weight"))
-    model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=100).fit(training)
+    distinct = measure(collapse_baskets(encoded.where(F.size("items") > 0)))
+    k = min(k, distinct.n_rows)
+    if k < 2:
+        assigned = encoded.withColumn("prediction", F.lit(0))
+    else:
+        # Among a handful of points, the parallel start may find fewer than k centres and then fail.
+        start = "k-means||" if distinct.n_rows >= 10 * k else "random"
+        k_means = KMeans(k=k, seed=seed, initMode=start, weightCol="weight", maxIter=100)
+        model = k_means.fit(materialize(_with_vectors(spread(distinct.frame), dictionary.n_items)))
+        assigned = model.transform(_with_vectors(encoded, dictionary.n_items))
     cluster = F.when(F.size("items") > 0, F.col("prediction"))
-    return model.transform(_with_vectors(encoded, dictionary.n_items)).select(
-        *baskets.drop("items").columns, cluster.alias("cluster_id")
-    )
+    return assigned.select(*baskets.drop("items").columns, cluster.alias("cluster_id"))
 
 
 def _with_vectors(encoded: DataFrame, n_items: int) -> DataFrame:
@@ -39,4 +42,4 @@ def _with_vectors(encoded: DataFrame, n_items: int) -> DataFrame:
     counted = CountVectorizerModel.from_vocabulary(names, "names", "ones").transform(
         encoded.withColumn("names", F.col("items").cast("array<string>"))
     )
-    return Normalizer(inputCol="ones", outputCol="features").transform(counted)
+    return Normalizer(inputCol="ones", outputCol="features").transform(counted).drop("names", "ones")

@@ -32,19 +32,20 @@ class CompletionModel:
         """For each basket the best ``k`` known items that it lacks, with ``place`` from 1."""
         visible = self.dictionary.to_ranks(dedupe_items(baskets.select(id_col, "items")))
         # Partitioned by basket up front, the many votes are added and ranked where they arise.
-        visible = visible.repartition(id_col)
-        voters = visible.withColumn("item", F.explode_outer("items"))
-        is_new = ~F.array_contains("items", F.col("related"))
-        best_first = F.when(is_new, F.struct(-F.col("vote"), "related"))
+        n_partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        visible = visible.repartition(n_partitions, id_col)
+        best_first = F.sort_array(F.collect_list(F.struct(-F.col("vote"), "related")))["related"]
         favourites = (
-            join_lookup(voters, self.votes, ["item"], "left")
-            .groupBy(id_col, "items", "related")
+            join_lookup(visible.withColumn("item", F.explode_outer("items")), self.votes, ["item"])
+            .where(~F.array_contains("items", F.col("related")))
+            .groupBy(id_col, "related")
             .agg(F.sum("vote").alias("vote"))
-            .groupBy(id_col, "items")
-            .agg(F.slice(F.sort_array(F.collect_list(best_first))["related"], 1, k).alias("voted"))
+            .groupBy(id_col)
+            .agg(F.slice(best_first, 1, k).alias("voted"))
         )
         popular = F.array_except(F.sequence(F.lit(0), F.size("items") + k), "items")
-        listed = favourites.select(id_col, F.slice(F.array_union("voted", popular), 1, k).alias("items"))
+        ranking = F.array_union(F.coalesce("voted", F.array()), popular)
+        listed = visible.join(favourites, id_col, "left").withColumn("items", F.slice(ranking, 1, k))
         return (
             self.dictionary.to_items(listed)
             .select(id_col, F.posexplode("items").alias("place", "item"))

@@ -21,6 +21,13 @@ def group_into_baskets(
     return rows.groupBy(*key).agg(F.collect_set(item).alias("items"), *aggregates)
 
 
+def basket_entries(baskets: DataFrame, id_col: str) -> DataFrame:
+    """One row per entry of ``items``: the basket's id, the ``position`` from 0, and the ``item``."""
+    # An inner explode would make Spark compute ``items`` twice more, for a filter that it infers.
+    entries = baskets.select(id_col, F.posexplode_outer("items").alias("position", "item"))
+    return entries.where(F.col("position").isNotNull())
+
+
 def attribute_baskets(rows: DataFrame, attributes: Mapping[str, Column]) -> DataFrame:
     """Table rows as baskets of ``name=value`` items, with the ``weight`` of rows that are alike.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pannier.functions.items import as_set
@@ -14,7 +14,7 @@ from pannier.runtime.scratch import Measured, measure
 def item_counts(baskets: DataFrame) -> DataFrame:
     """``item`` and its ``occurrences``, repeats included. Dedupe first to count baskets."""
     return (
-        baskets.select(F.explode("items").alias("item"))
+        baskets.select(F.explode_outer("items").alias("item"))
         .where(F.col("item").isNotNull())
         .groupBy("item")
         .agg(F.count("*").alias("occurrences"))
@@ -26,7 +26,7 @@ def item_statistics(baskets: DataFrame) -> DataFrame:
     # Each list is followed by its own distinct items; the position tells which part an entry is in.
     entries = baskets.select(
         F.size("items").alias("length"),
-        F.posexplode(F.concat("items", as_set("items"))).alias("position", "item"),
+        F.posexplode_outer(F.concat("items", as_set("items"))).alias("position", "item"),
     )
     in_list = F.col("position") < F.col("length")
     return (
@@ -59,9 +59,10 @@ class ItemDictionary:
         return cls(measure(ranks))
 
     @classmethod
-    def from_counts(cls, counts: DataFrame) -> ItemDictionary:
-        """Rank a table of ``item`` and ``occurrences``."""
-        return cls(number_rows(measure(counts), [F.desc("occurrences"), "item"], "rank"))
+    def from_counts(cls, counts: DataFrame, **figures: Column) -> ItemDictionary:
+        """Rank a table of ``item`` and ``occurrences``, measuring ``figures`` on the way."""
+        table = measure(counts, **figures)
+        return cls(number_rows(table, [F.desc("occurrences"), "item"], "rank"))
 
     @classmethod
     def from_baskets(cls, baskets: DataFrame, min_count: int) -> ItemDictionary:
@@ -82,6 +83,10 @@ class ItemDictionary:
         """Replace items by their ranks in place, dropping the entries that have none."""
         return self._lookup.translate(frame, column, "item", "rank")
 
+    def keep_ranked(self, frame: DataFrame, column: str = "items") -> DataFrame:
+        """Drop the entries that have no rank, and leave the others as they are."""
+        return self._lookup.translate(frame, column, "item", "item")
+
     def to_items(self, frame: DataFrame, column: str = "items") -> DataFrame:
         """Replace ranks by their items in place."""
         return self._lookup.translate(frame, column, "rank", "item")

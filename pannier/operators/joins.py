@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pannier.runtime.scratch import Measured, measure
+from pannier.runtime.settings import HOT_KEY_ROWS
 
-HOT_KEYS = 1_000
+MAX_HOT_KEYS = 1_000
+
+#: Hot keys are spotted in this share of the facts. That steers the plan, never the result.
+PROBE_SHARE = 0.01
 
 
 def join_lookup(
@@ -17,23 +21,30 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` without gathering the facts of a hot key in one task.
 
-    A small lookup is broadcast. Of a large one, only the rows of the ``HOT_KEYS`` commonest keys
-    are, so their facts stay where they lie; all other keys, none of which can hold more than
-    ``1 / HOT_KEYS`` of the facts, go through a shuffle. ``how`` is inner, left, semi or anti.
+    A small lookup is broadcast. Of a large one, only the rows of the hottest keys are, so their
+    facts stay where they lie, and all other keys go through a shuffle. ``how`` is inner, left, semi
+    or anti.
     """
     keys = list(keys)
-    if lookup.is_small or facts.isStreaming:
+    key_hash = F.xxhash64(*keys)
+    hot_hashes = [] if lookup.is_small or facts.isStreaming else _hot_values(facts, key_hash)
+    if not hot_hashes:
         return facts.join(broadcast_if_small(lookup), keys, how)
 
-    key_hash = F.xxhash64(*keys)
-    commonest = facts.groupBy(key_hash).count().orderBy(F.desc("count")).take(HOT_KEYS)
-    is_hot = key_hash.isin([row[0] for row in commonest])
-    hot_rows = measure(lookup.frame.where(is_hot))
+    # Equal keys of different numeric types would not hash alike.
+    as_in_facts = (F.col(key).try_cast(facts.schema[key].dataType) for key in keys)
+    hot_rows = measure(lookup.frame.where(F.xxhash64(*as_in_facts).isin(hot_hashes)))
+    is_hot = key_hash.isin(hot_hashes)
     hot = facts.where(is_hot).join(broadcast_if_small(hot_rows), keys, how)
-    cold = facts.where(~is_hot).join(lookup.frame.where(~is_hot).hint("merge"), keys, how)
-    return hot.unionByName(cold)
+    return hot.unionByName(facts.where(~is_hot).join(broadcast_if_small(lookup), keys, how))
 
 
 def broadcast_if_small(table: Measured) -> DataFrame:
     """Mark a table for broadcast if it fits, or else for a sort-merge join that AQE can split."""
     return F.broadcast(table.frame) if table.is_small else table.frame.hint("merge")
+
+
+def _hot_values(facts: DataFrame, value: Column) -> list[int]:
+    counts = facts.sample(PROBE_SHARE, seed=0).groupBy(value).count()
+    hot = counts.where(F.col("count") >= PROBE_SHARE * HOT_KEY_ROWS.of(facts.sparkSession))
+    return [row[0] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

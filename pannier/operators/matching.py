@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pannier.operators.joins import join_lookup
-from pannier.runtime.scratch import measure
+from pannier.runtime.scratch import materialize, measure
 
 #: This many members are checked one by one, which rejects most baskets without building a set.
 QUICK_CHECKS = 5
@@ -23,29 +23,27 @@ class ItemsetIndex:
     """
 
     def __init__(self, itemsets: DataFrame) -> None:
-        self.columns = itemsets.columns
-        self.table = measure(itemsets.withColumn("itemset_id", F.monotonically_increasing_id()))
-        members = self.itemsets.select("itemset_id", F.explode("items").alias("item"))
-        sharing = members.groupBy("item").agg(F.count("*").alias("n_itemsets"))
-        rarest_first = F.sort_array(F.collect_list(F.struct("n_itemsets", "item")))["item"]
-        filed = members.join(sharing, "item").groupBy("itemset_id").agg(rarest_first.alias("_members"))
+        #: The indexed rows, each with its ``itemset_id``.
+        self.itemsets = materialize(
+            itemsets.withColumn("itemset_id", F.monotonically_increasing_id())
+        )
+        members = self.itemsets.withColumn("_member", F.explode("items"))
+        sharing = members.groupBy("_member").agg(F.count("*").alias("_n_itemsets"))
+        rarest_first = F.sort_array(F.collect_list(F.struct("_n_itemsets", "_member")))["_member"]
         self._filed = measure(
-            self.itemsets.withColumnRenamed("items", "itemset")
-            .join(filed, "itemset_id")
+            members.join(sharing, "_member")
+            .groupBy(*self.itemsets.columns)
+            .agg(rarest_first.alias("_members"))
+            .withColumnRenamed("items", "itemset")
             .withColumn("_filed_under", F.col("_members")[0])
         )
 
-    @property
-    def itemsets(self) -> DataFrame:
-        """The indexed rows, each with its ``itemset_id``."""
-        return self.table.frame
-
     def match(self, baskets: DataFrame) -> DataFrame:
         """One row per basket and non-empty itemset within it.
 
         It has the columns of both, the itemset's ``items`` as ``itemset``, and ``itemset_id``.
         """
-        entries = baskets.withColumn("_filed_under", F.explode("items"))
+        entries = baskets.withColumn("_filed_under", F.explode_outer("items"))
         return (
             join_lookup(entries, self._filed, ["_filed_under"])
             .where(_holds_all_but_first(F.col("items"), F.col("_members")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,7 +36,7 @@ def number_rows(table: Measured, order: Sequence[Column | str], name: str) -> Me
         numbered = ranges.join(F.broadcast(shifts), "_range").select(
             *table.frame.columns, (F.col(name) + F.col("_shift")).alias(name)
         )
-    return Measured(numbered, table.n_rows, table.n_bytes + WORD_BYTES * table.n_rows)
+    return replace(table, frame=numbered, n_bytes=table.n_bytes + WORD_BYTES * table.n_rows)
 
 
 def quantile_bin(frame: DataFrame, column: str, n_bins: int) -> Column:

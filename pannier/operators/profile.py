@@ -30,7 +30,8 @@ def profile_baskets(baskets: DataFrame, by: str) -> DataFrame:
         )
     )
     vocabulary = (
-        baskets.select(F.col(by).alias("_segment"), F.explode("items").alias("item"))
+        baskets.select(F.col(by).alias("_segment"), F.explode_outer("items").alias("item"))
+        .where(F.col("item").isNotNull())
         .groupBy("_segment", "item")
         .count()
         .groupBy("_segment")

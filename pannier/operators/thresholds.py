@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -37,13 +38,20 @@ class Threshold:
         return F.greatest(F.lit(max(1, self.at_least)), by_share)
 
 
-def resolve_min_count(threshold: Threshold | int, baskets: DataFrame) -> int:
+def as_threshold(threshold: Threshold | int) -> Threshold:
+    """An absolute count as a threshold. A bare float is refused, since it could mean either."""
+    return threshold if isinstance(threshold, Threshold) else Threshold(0.0, operator.index(threshold))
+
+
+def resolve_min_count(
+    threshold: Threshold | int, baskets: DataFrame, weight: str | None = None
+) -> int:
     """The count that ``threshold`` means for ``baskets``, which are counted only if need be."""
-    if isinstance(threshold, Threshold):
-        return threshold.min_count(baskets.count())
-    if not isinstance(threshold, int):
-        raise TypeError(f"expected a count or a Threshold, got {threshold!r}")
-    return Threshold(0.0, threshold).min_count(0)
+    threshold = as_threshold(threshold)
+    if not threshold.share:
+        return threshold.min_count(0)
+    n_baskets = baskets.agg(F.sum(weight)).first()[0] if weight else baskets.count()
+    return threshold.min_count(n_baskets or 0)
 
 
 def support_threshold(

@@ -20,7 +20,7 @@ from pannier.sources.tables import Tables
 
 def lapse_subgroups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trait combinations whose shoppers give up their card at least 1.5 times as often."""
-    profiles = Tables(spark, data_dir).profiles()
+    profiles = Tables(spark, data_dir).trait_lists()
     found = outcome_subgroups(profiles, "lapsed", Threshold(0.05, NOISE_FLOOR), Fraction(3, 2))
     return listing(found, "support", F.col("n_positive").alias("n_lapsed"), "lift")
 

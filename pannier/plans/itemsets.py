@@ -21,14 +21,14 @@ from pannier.sources.text import PLAIN, TUPLE, read_patterns, write_patterns_pla
 
 def mine_string_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trait combinations that a tenth of the shoppers share: dense data with long patterns."""
-    profiles = Tables(spark, data_dir).profiles()
+    profiles = Tables(spark, data_dir).trait_lists()
     min_count = resolve_min_count(Threshold(0.1, NOISE_FLOOR), profiles)
     return listing(frequent_itemsets(profiles, min_count), n_items(), "support")
 
 
 def short_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs and triples of traits at a threshold far too low for listing all lengths."""
-    profiles = Tables(spark, data_dir).profiles()
+    profiles = Tables(spark, data_dir).trait_lists()
     found = frequent_itemsets(profiles, Threshold(0.0002, NOISE_FLOOR), max_size=3)
     return listing(found, n_items(), "support")
 
@@ -42,7 +42,7 @@ def mine_till_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mine_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine the purchases in two sittings, the second of which resumes the stored work."""
-    purchases = Tables(spark, data_dir).purchases()
+    purchases = Tables(spark, data_dir).product_lists()
     threshold, folder = Threshold(0.001, NOISE_FLOOR), new_folder(spark, "restartable")
     RestartableMining(purchases, threshold, folder, n_parts=2).run(max_steps=3)
     resumed = RestartableMining(purchases, threshold, folder, n_parts=2)
@@ -69,7 +69,7 @@ def watched_set_extensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def itemsets_by_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outlet's own patterns at one absolute count; baskets without an outlet form one more."""
-    purchases = Tables(spark, data_dir).purchases()
+    purchases = Tables(spark, data_dir).product_lists()
     min_count = resolve_min_count(Threshold(0.0002, at_least=3), purchases)
     found = label_patterns(itemsets_by_key(purchases, "outlet_id", min_count))
     return found.select("outlet_id", "pattern", "support")
@@ -77,12 +77,12 @@ def itemsets_by_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_tag_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many patterns the recipe posts hold at the standard threshold."""
-    return count_patterns(frequent_itemsets(Tables(spark, data_dir).posts(), STANDARD))
+    return count_patterns(frequent_itemsets(Tables(spark, data_dir).tag_lists(), STANDARD))
 
 
 def purchase_pattern_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the patterns of the purchases as ``(pattern,support)`` lines, and return those."""
-    found = frequent_itemsets(Tables(spark, data_dir).purchases(), STANDARD)
+    found = frequent_itemsets(Tables(spark, data_dir).product_lists(), STANDARD)
     folder = new_folder(spark, "purchase-patterns")
     write_patterns_tuple(label_patterns(found), folder)
     return read_patterns(spark, folder, TUPLE)
@@ -90,7 +90,7 @@ def purchase_pattern_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_pattern_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the patterns of the recipe posts as ``pattern support`` lines, and return those."""
-    found = frequent_itemsets(Tables(spark, data_dir).posts(), STANDARD)
+    found = frequent_itemsets(Tables(spark, data_dir).tag_lists(), STANDARD)
     folder = new_folder(spark, "tag-patterns")
     write_patterns_plain(label_patterns(found), folder)
     return read_patterns(spark, folder, PLAIN)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pannier.functions.items import spaced
 from pannier.functions.tokens import COMMA, SPACES_AND_TABS
 from pannier.jobs.text_files import load_id_lines, mine_per_file
+from pannier.operators.baskets import basket_entries
 from pannier.operators.items import frequent_items, item_counts, item_statistics, rank_items
 from pannier.operators.lines import check_item_ids, split_items
 from pannier.operators.patterns import label_patterns
@@ -22,27 +23,27 @@ PER_FILE = Threshold(0.005, NOISE_FLOOR)
 
 def split_tag_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of every recipe post, by position, exactly as the string mining job sees it."""
-    posts = split_items(Tables(spark, data_dir).read("tag_lines"), COMMA, keep_empty=True)
-    return posts.select("line_id", F.posexplode("items").alias("token_no", "token"))
+    posts = split_items(Tables(spark, data_dir).lines("tag_lines"), COMMA, keep_empty=True)
+    return basket_entries(posts, "line_id").toDF("line_id", "token_no", "token")
 
 
 def split_id_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported line with its separators normalized to single spaces, and its token count."""
-    lines = split_items(Tables(spark, data_dir).read("id_lines"), SPACES_AND_TABS)
+    lines = split_items(Tables(spark, data_dir).lines("id_lines"), SPACES_AND_TABS)
     return lines.select("line_id", spaced("items").alias("tokens"), F.size("items").alias("n_tokens"))
 
 
 def parse_id_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exported lines into a typed table, and show which would fail a run and why."""
-    lines = Tables(spark, data_dir).read("id_lines")
+    lines = Tables(spark, data_dir).lines("id_lines")
     loaded = load_id_lines(lines, SPACES_AND_TABS, new_folder(spark, "id-lines"))
     return loaded.select("line_id", "status", spaced("items").alias("ids"), "bad_token")
 
 
 def line_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of all valid exported lines as typed rows, ready to join to the catalogue."""
-    ids = _id_baskets(spark, data_dir)
-    return ids.select("line_id", F.posexplode("items").alias("id_no", "item_id"))
+    entries = basket_entries(_id_baskets(spark, data_dir), "line_id")
+    return entries.toDF("line_id", "id_no", "item_id")
 
 
 def exported_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def file_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mine_each_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine every exported file with its own line count, threshold and result folder."""
-    lines = Tables(spark, data_dir).read("id_lines")
+    lines = Tables(spark, data_dir).lines("id_lines")
     patterns = mine_per_file(lines, PER_FILE, SPACES_AND_TABS, new_folder(spark, "per-file"))
     return patterns.select("file_name", "pattern", "support", "n_lines")
 
@@ -69,7 +70,7 @@ def profile_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_tag_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tag, however rare, with its occurrences and the number of posts that carry it."""
-    return item_statistics(split_items(Tables(spark, data_dir).read("tag_lines"), COMMA))
+    return item_statistics(Tables(spark, data_dir).tag_lists())
 
 
 def rank_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,4 +92,4 @@ def label_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _id_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_item_ids(split_items(Tables(spark, data_dir).read("id_lines"), SPACES_AND_TABS))
+    return check_item_ids(split_items(Tables(spark, data_dir).lines("id_lines"), SPACES_AND_TABS))

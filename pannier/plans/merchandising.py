@@ -28,7 +28,7 @@ def watched_set_supports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohesive_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that are together in at least 30% of the baskets of each of them, however rare."""
-    found = cohesive_itemsets(Tables(spark, data_dir).purchases(), NICHE, Fraction(3, 10))
+    found = cohesive_itemsets(Tables(spark, data_dir).product_lists(), NICHE, Fraction(3, 10))
     return listing(found, "support", "cohesion")
 
 
@@ -75,7 +75,7 @@ def category_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's ten closest companions, rare products included."""
-    related = related_items(Tables(spark, data_dir).purchases(), min_count=2, k=10)
+    related = related_items(Tables(spark, data_dir).product_lists(), min_count=2, k=10)
     return related.withColumnsRenamed({"item": "product_id", "related": "related_id"})
 
 
@@ -89,7 +89,7 @@ def rival_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of products that chains of strong co-purchase links connect."""
-    families = item_families(Tables(spark, data_dir).purchases(), NOISE_FLOOR, Fraction(1, 20))
+    families = item_families(Tables(spark, data_dir).product_lists(), NOISE_FLOOR, Fraction(1, 20))
     return families.select(F.col("item").alias("product_id"), "family_id", "family_size", "n_links")
 
 

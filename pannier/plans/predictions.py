@@ -11,8 +11,10 @@ from pannier.functions.dates import is_before
 from pannier.models.classifier import train_classifier
 from pannier.models.clusters import cluster_baskets
 from pannier.models.completion import hide_last_item, train_completion
+from pannier.operators.baskets import dedupe_items
 from pannier.operators.thresholds import Threshold, resolve_min_count
 from pannier.plans.common import NOISE_FLOOR, SPRING, STANDARD
+from pannier.runtime.scratch import spread
 from pannier.sources.tables import Tables
 
 #: Cards issued before this day have been held long enough to learn from.
@@ -21,7 +23,7 @@ SETTLED_BEFORE = datetime.date(2023, 1, 1)
 
 def lapse_pattern_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of giving up the card for every shopper that the model was not trained on."""
-    profiles = Tables(spark, data_dir).profiles()
+    profiles = dedupe_items(spread(Tables(spark, data_dir).trait_lists()))
     settled = F.coalesce(F.col("joined_on") < F.lit(SETTLED_BEFORE), F.lit(False))
     in_training = settled & F.col("lapsed").isNotNull()
     model = train_classifier(
@@ -33,7 +35,7 @@ def lapse_pattern_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve kinds of shopping trip by their frequent products, as segments to mine separately."""
     lists = Tables(spark, data_dir).product_lists().select("basket_id", "items")
-    return cluster_baskets(lists, resolve_min_count(STANDARD, lists), k=12)
+    return cluster_baskets(spread(lists), resolve_min_count(STANDARD, lists), k=12)
 
 
 def basket_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:

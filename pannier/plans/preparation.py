@@ -9,6 +9,7 @@ from pannier.functions.items import spaced
 from pannier.jobs.exports import export_encoded, export_shards
 from pannier.mining.core import dense_core
 from pannier.operators.baskets import (
+    basket_entries,
     collapse_baskets,
     conditional_baskets,
     dedupe_items,
@@ -42,7 +43,8 @@ def dedupe_basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_shopper_traits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per shopper and trait, with null and repeated answers removed."""
-    return Tables(spark, data_dir).profiles().select("shopper_id", F.explode("items").alias("trait"))
+    entries = basket_entries(dedupe_items(Tables(spark, data_dir).trait_lists()), "shopper_id")
+    return entries.select("shopper_id", F.col("item").alias("trait"))
 
 
 def rank_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:

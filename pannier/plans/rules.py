@@ -57,6 +57,6 @@ def basket_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _frequent_with_count(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     """All frequent itemsets of the purchases, single products too, and the number of baskets."""
-    purchases = Tables(spark, data_dir).purchases()
+    purchases = Tables(spark, data_dir).product_lists()
     n_baskets = purchases.count()
     return frequent_itemsets(purchases, STANDARD.min_count(n_baskets), min_size=1), n_baskets

@@ -20,32 +20,32 @@ SWEPT_SHARES = ("0.005", "0.01", "0.02", "0.05", "0.1", "0.5")
 
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trait patterns from which the support of every frequent one can be read off."""
-    found = frequent_itemsets(Tables(spark, data_dir).profiles(), Threshold(0.05, NOISE_FLOOR))
+    found = frequent_itemsets(Tables(spark, data_dir).trait_lists(), Threshold(0.05, NOISE_FLOOR))
     return listing(closed_patterns(materialize(found)), n_items(), "support")
 
 
 def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent trait patterns that no further trait can extend."""
-    found = frequent_itemsets(Tables(spark, data_dir).profiles(), Threshold(0.02, NOISE_FLOOR))
+    found = frequent_itemsets(Tables(spark, data_dir).trait_lists(), Threshold(0.02, NOISE_FLOOR))
     return listing(maximal_patterns(materialize(found)), n_items(), "support")
 
 
 def top_purchase_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 500 most common product combinations, with no threshold to choose."""
-    top = top_itemsets(Tables(spark, data_dir).purchases(), 500)
+    top = top_itemsets(Tables(spark, data_dir).product_lists(), 500)
     return top.select("place", "pattern", "support")
 
 
 def top_patterns_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag's five strongest patterns, as a lookup table for suggesting related tags."""
-    found = frequent_itemsets(Tables(spark, data_dir).posts(), Threshold(0.0005, NOISE_FLOOR))
+    found = frequent_itemsets(Tables(spark, data_dir).tag_lists(), Threshold(0.0005, NOISE_FLOOR))
     return top_patterns_per_item(found, 5).select("item", "place", "pattern", "support")
 
 
 def purchase_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minimum count and the number of patterns at six thresholds, to choose among them."""
     thresholds = {share: Threshold(float(share)) for share in SWEPT_SHARES}
-    return threshold_sweep(Tables(spark, data_dir).purchases(), thresholds)
+    return threshold_sweep(Tables(spark, data_dir).product_lists(), thresholds)
 
 
 def purchase_negative_border(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def purchase_negative_border(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def greedy_pattern_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty patterns that together explain the most purchased items, without near repeats."""
-    purchases = Tables(spark, data_dir).purchases()
+    purchases = Tables(spark, data_dir).product_lists()
     picks = greedy_cover(purchases, frequent_itemsets(purchases, STANDARD), 20)
     return picks.select("pick_no", "pattern", "support", "gain")
 

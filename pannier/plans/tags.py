@@ -14,7 +14,7 @@ from pannier.sources.tables import Tables
 
 def significant_tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tag pairs that occur together far more often than chance explains."""
-    return significant_pairs(Tables(spark, data_dir).posts(), NOISE_FLOOR, min_chi_square=30)
+    return significant_pairs(Tables(spark, data_dir).tag_lists(), NOISE_FLOOR, min_chi_square=30)
 
 
 def similar_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,5 +22,5 @@ def similar_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A threshold per tag makes the exact similarity affordable, so the estimate has no error.
     """
-    pairs = similar_pairs(Tables(spark, data_dir).posts(), Fraction(1, 2), min_item_count=NOISE_FLOOR)
+    pairs = similar_pairs(Tables(spark, data_dir).tag_lists(), Fraction(1, 2), min_item_count=NOISE_FLOOR)
     return pairs.select("item_a", "item_b", F.col("similarity").alias("est_similarity"))

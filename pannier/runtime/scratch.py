@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from pannier.runtime.settings import BROADCAST_BYTES
 
@@ -54,6 +59,23 @@ def materialize_as_table(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType | str) -> DataFrame:
+    """A few result rows as a DataFrame. Passing them through Arrow spares a Python job."""
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Give a scan or a checkpoint a partition per core, if it has fewer.
+
+    This is for small inputs that a lot of work per row follows. Large ones are left as they are.
+    """
+    n_cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(n_cores) if frame.rdd.getNumPartitions() < n_cores else frame
+
+
 @dataclass(frozen=True)
 class Measured:
     """A materialized table with its counted size, the evidence that a broadcast needs."""
@@ -61,6 +83,7 @@ class Measured:
     frame: DataFrame
     n_rows: int
     n_bytes: int
+    figures: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def is_small(self) -> bool:
@@ -72,12 +95,21 @@ class Measured:
         return Measured(part, self.n_rows, self.n_bytes)
 
 
-def measure(frame: DataFrame) -> Measured:
-    """Materialize ``frame`` and count its rows and uncompressed bytes."""
-    stored = materialize(frame)
-    row_bytes = sum(_bytes_of(stored[field.name], field.dataType) for field in stored.schema)
-    n_rows, n_bytes = stored.agg(F.count("*"), F.sum(row_bytes)).first()
-    return Measured(stored, n_rows, n_bytes or 0)
+def measure(frame: DataFrame, **figures: Column) -> Measured:
+    """Materialize ``frame``, counting its rows and uncompressed bytes in the same pass.
+
+    ``figures`` are further numeric aggregates to take on the way; each is 0 for an empty table.
+    """
+    row_bytes = sum(_bytes_of(F.col(column.name), column.dataType) for column in frame.schema)
+    aggregates = {"n_rows": F.count("*"), "n_bytes": F.sum(row_bytes), **figures}
+    name = f"measure-{uuid.uuid4().hex}"
+    observed = frame.observe(name, *(value.alias(key) for key, value in aggregates.items()))
+    stored = materialize(observed)
+    # An Observation would wait on the listener bus, which may drop events, and in Spark 4.1 it
+    # leaves the session in a state in which fitted MLlib models can no longer be serialized.
+    row = observed._jdf.queryExecution().observedMetrics().apply(name)
+    values = {key: value or 0 for key, value in json.loads(row.json()).items()}
+    return Measured(stored, values.pop("n_rows"), values.pop("n_bytes"), values)
 
 
 def _bytes_of(value: Column, data_type: T.DataType) -> Column:
@@ -87,7 +119,7 @@ def _bytes_of(value: Column, data_type: T.DataType) -> Column:
         case T.StringType() | T.BinaryType():
             content = F.octet_length(value)
         case T.StructType():
-            content = sum(_bytes_of(value[field.name], field.dataType) for field in data_type)
+            content = sum(_bytes_of(value[part.name], part.dataType) for part in data_type)
         case T.ArrayType(elementType=T.NumericType()):
             content = F.array_size(value) * word
         case T.ArrayType(elementType=element):

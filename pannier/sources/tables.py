@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pannier.functions.tokens import COMMA
 from pannier.operators.baskets import dedupe_items, group_into_baskets
 from pannier.operators.lines import split_items
-from pannier.runtime.scratch import materialize
+from pannier.runtime.scratch import materialize, spread
 
 #: The columns of the grocery tables. Other tables are read with the schema of their files.
 SCHEMAS = {
@@ -47,25 +47,33 @@ class Tables:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(f"{self.data_dir}/{name}.parquet")
 
+    def lines(self, name: str) -> DataFrame:
+        """A table of text lines, spread over all cores for parsing."""
+        return spread(self.read(name))
+
     def product_lists(self, name: str = "baskets") -> DataFrame:
         """A table with its ``product_ids`` as ``items``, nulls and repeats included."""
         return self.read(name).withColumnRenamed("product_ids", "items")
 
+    def trait_lists(self) -> DataFrame:
+        """One row per shopper, with their ``traits`` as ``items``, nulls and repeats included."""
+        return self.read("shoppers").withColumnRenamed("traits", "items")
+
+    def tag_lists(self) -> DataFrame:
+        """One row per recipe post, with its non-empty tags as ``items``, repeats included."""
+        return split_items(self.lines("tag_lines"), COMMA)
+
     def purchases(self) -> DataFrame:
-        """One row per purchase, with its set of products as ``items``."""
-        return dedupe_items(self.product_lists())
+        """One row per purchase with its set of products, spread over all cores for matching."""
+        return dedupe_items(spread(self.product_lists()))
 
     def watched_sets(self) -> DataFrame:
         """One row per combination that a buyer watches, with its set of products as ``items``."""
         return dedupe_items(self.product_lists("watched_sets"))
 
-    def profiles(self) -> DataFrame:
-        """One row per shopper, with their set of traits as ``items``."""
-        return dedupe_items(self.read("shoppers").withColumnRenamed("traits", "items"))
-
     def posts(self) -> DataFrame:
         """One row per recipe post, with its set of non-empty tags as ``items``."""
-        return dedupe_items(split_items(self.read("tag_lines"), COMMA))
+        return dedupe_items(self.tag_lists())
 
     def receipts(self) -> DataFrame:
         """One row per till receipt, with its set of readable products as ``items``."""

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pannier.sources.versions import VersionedFolder
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -55,12 +57,17 @@ def write_patterns_plain(patterns: DataFrame, path: str) -> None:
 
 
 def read_patterns(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """``pattern`` and ``support`` from a result folder. A line in another layout fails the job."""
+    """``pattern`` and ``support`` from a result folder, or from its newest published version.
+
+    A line in another layout fails the job.
+    """
+    folder = VersionedFolder(spark, path)
+    paths = [folder.path(version) for version in folder.current()] or [path]
     line = F.col("value")
     support = F.regexp_extract(line, layout.line_regex, 2).try_cast("bigint")
     complaint = F.concat(F.lit(f"not a pattern line in {layout.name} layout: "), line)
     return (
-        spark.read.text(path)
+        spark.read.text(paths)
         .where(F.assert_true(support.isNotNull(), complaint).isNull())
         .withColumns({"pattern": F.regexp_extract(line, layout.line_regex, 1), "support": support})
         .drop("value")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,44 +16,44 @@ from pannier.streaming.job import StreamJob
 class WindowItemsetStream(StreamJob):
     """Mines windows that start every Monday and span ``n_weeks`` of ``bought_at``.
 
-    Baskets are stored by week. A batch re-mines only the windows that it touches, however late it
-    is, and reads only their weeks.
+    Baskets are stored by week, as the day number of its Monday. A batch re-mines only the windows
+    that it touches, however late it is, and reads only their weeks.
     """
 
     def __init__(self, spark: SparkSession, folder: str, threshold: Threshold, n_weeks: int) -> None:
         super().__init__(spark, folder)
         self.threshold = threshold
-        self.lags = [timedelta(weeks=lag) for lag in range(n_weeks)]
+        self.lags = range(0, 7 * n_weeks, 7)
         self.baskets = StoredTable(spark, f"{folder}/baskets", partition_by=["week"])
         self.patterns = KeyedTable(spark, f"{folder}/patterns", ["window_start", "items"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         dated = stream.where(F.col("bought_at").isNotNull())
-        return dated.select(week_start("bought_at").alias("week"), "items")
+        return dated.select(F.unix_date(week_start("bought_at")).alias("week"), "items")
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self.baskets.append(collapse_baskets(batch, ["week"]).hint("rebalance", "week"), version)
+        self.baskets.append(batch, version)
         weeks = [row["week"] for row in batch.select("week").distinct().collect()]
         starts = sorted({week - lag for week in weeks for lag in self.lags})
-        fresh = self._mine(starts)
+        rows = self._mine(starts)
         if self.patterns.exists(version):
-            previous = self.patterns.read(version).where(F.col("window_start").isin(starts))
-            fresh = fresh.join(previous.select(*self.patterns.key), self.patterns.key, "full")
-        self.patterns.upsert(fresh.withColumn(DELETED, F.isnull("support")), version)
+            stored = self.patterns.read(version).where(F.unix_date("window_start").isin(starts))
+            rows = rows.join(stored.select(*self.patterns.key), self.patterns.key, "full")
+        self.patterns.upsert(rows.withColumn(DELETED, F.isnull("support")), version)
 
     def result(self) -> DataFrame:
         """``window_start``, ``items``, their ``support`` and the window's ``n_baskets``."""
         return self.patterns.read()
 
-    def _mine(self, starts: list[date]) -> DataFrame:
+    def _mine(self, starts: list[int]) -> DataFrame:
         weeks = sorted({start + lag for start in starts for lag in self.lags})
-        windows = F.array(*(F.date_sub("week", lag.days) for lag in self.lags))
         baskets = (
             self.baskets.read()
             .where(F.col("week").isin(weeks))
-            .withColumn("window_start", F.explode(windows))
-            .where(F.col("window_start").isin(starts))
+            .withColumn("start", F.explode(F.array(*(F.col("week") - lag for lag in self.lags))))
+            .where(F.col("start").isin(starts))
+            .select(F.date_from_unix_date("start").alias("window_start"), "items")
         )
-        sizes = baskets.groupBy("window_start").agg(F.sum("weight").alias("n_baskets"))
-        found = frequent_itemsets(baskets, self.threshold, by=["window_start"], weight="weight")
+        sizes = baskets.groupBy("window_start").agg(F.count("*").alias("n_baskets"))
+        found = frequent_itemsets(baskets, self.threshold, by=["window_start"])
         return found.join(sizes, "window_start")
