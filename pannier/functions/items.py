@@ -40,6 +40,11 @@ def text_label(items: ColumnOrName) -> Column:
     return F.array_join(F.sort_array(keyed)["item"], " ")
 
 
+def value_of(item: Column, items: ColumnOrName, values: ColumnOrName) -> Column:
+    """The entry of ``values`` at the position of ``item`` in ``items``; null if it is not there."""
+    return F.get(values, (F.array_position(items, item) - 1).cast("int"))
+
+
 def subsets_less_one(itemset: ColumnOrName) -> Column:
     """The sets that lack exactly one member of ``itemset``."""
     return F.transform(itemset, lambda member: F.array_remove(itemset, member))

@@ -10,7 +10,7 @@ from pannier.mining.itemsets import frequent_itemsets
 from pannier.operators.changes import PUT, is_usable, winning_changes
 from pannier.operators.patterns import compare_patterns
 from pannier.operators.thresholds import Threshold
-from pannier.runtime.scratch import materialize
+from pannier.runtime.scratch import materialize, measure
 from pannier.sources.stored import DELETED, KeyedTable
 
 
@@ -47,15 +47,16 @@ class BasketStore:
         """
         self.quarantine.upsert(changes.where(~is_usable()).dropDuplicates(["change_id"]), version)
         stamp = F.struct("changed_at", "change_id")
-        winners = materialize(winning_changes(changes))
+        winners = measure(winning_changes(changes), low=F.min("basket_id"), high=F.max("basket_id"))
         stored = (
-            self.table.read(version)
-            .join(winners, "basket_id", "semi")
+            self.table.look_up(winners, version)
+            # Ids tend to rise with time, so this range lets the scan skip most of the table.
+            .where(F.col("basket_id").between(winners.figures["low"], winners.figures["high"]))
             .select("basket_id", F.col("items").alias("old_items"), stamp.alias("old_stamp"))
         )
         new_items = F.when(F.col("kind") == PUT, F.sort_array(as_set("items")))
         effective = materialize(
-            winners.join(stored, "basket_id", "left")
+            winners.frame.join(stored, "basket_id", "left")
             .where(F.col("old_stamp").isNull() | (stamp > F.col("old_stamp")))
             .select("basket_id", new_items.alias("items"), "changed_at", "change_id", "old_items")
         )

@@ -5,16 +5,17 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pannier.functions.items import as_set
+from pannier.functions.items import as_set, value_of
 from pannier.functions.ratios import ratio_at_least
 from pannier.mining.itemsets import frequent_itemsets
 from pannier.operators.elements import ElementLookup
+from pannier.operators.joins import join_lookup
 from pannier.operators.matching import ItemsetIndex
 from pannier.operators.thresholds import Threshold
-from pannier.runtime.scratch import materialize, measure
+from pannier.runtime.scratch import materialize, measure, spread
 
 
 def cohesive_itemsets(
@@ -61,7 +62,7 @@ def priced_bundles(
     return bundles.select(
         "items",
         "support",
-        _total(F.col("price")).alias("total_price"),
+        F.aggregate("price", F.lit(0).cast("long"), lambda a, b: a + b).alias("total_price"),
         F.size(as_set("category")).alias("n_categories"),
     ).where((F.col("total_price") <= max_total) & (F.col("n_categories") >= min_categories))
 
@@ -77,29 +78,39 @@ def high_value_itemsets(
     Liao and Choudhary, "A Two-Phase Algorithm for Fast Discovery of High Utility Itemsets", 2005).
     The exact ``value`` of the survivors is then summed in one more pass.
     """
-    entry = F.when(F.col("item").isNotNull(), F.struct("item", "value"))
-    baskets = materialize(
-        entries.groupBy(basket, "item")
-        .agg(F.sum("value").alias("value"))
-        .groupBy(basket)
-        .agg(F.collect_list(entry).alias("entries"), F.sum(entry["value"]).alias("basket_value"))
-        .select(
-            F.col("entries.item").alias("items"),
-            F.col("entries.value").alias("values"),
-            "basket_value",
-        )
+    cells = measure(
+        entries.groupBy(basket, "item").agg(F.sum("value").alias("value")),
+        all_value=F.sum(F.when(F.col("item").isNotNull(), F.col("value"))),
     )
-    least = math.ceil((baskets.agg(F.sum("basket_value")).first()[0] or 0) * min_value_share)
+    least = math.ceil(cells.figures["all_value"] * min_value_share)
+    baskets = spread(materialize(_valued_baskets(cells.frame, basket)))
     candidates = frequent_itemsets(baskets, threshold, totals={"basket_value": least})
-    member_values = F.transform(
-        "itemset", lambda item: F.element_at("values", F.array_position("items", item).cast("int"))
-    )
+    index = ItemsetIndex(candidates.drop("basket_value"))
     return (
-        ItemsetIndex(candidates.drop("basket_value"))
-        .summarize(baskets, F.sum(_total(member_values)).alias("value"))
+        index.match(baskets)
+        .withColumn("member", F.explode("itemset"))
+        .groupBy("itemset_id")
+        .agg(F.sum(value_of(F.col("member"), "items", "values")).alias("value"))
         .where(F.col("value") >= least)
+        .join(index.itemsets, "itemset_id")
+        .select("items", "support", "value")
     )
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
+def _valued_baskets(cells: DataFrame, basket: str) -> DataFrame:
+    """Each basket's ``items``, their ``values`` and the whole ``basket_value``.
+
+    The commonest items come first, so that even in a giant basket most searches end early.
+    """
+    popularity = measure(cells.groupBy("item").agg(F.count("*").alias("n_baskets")))
+    entry = F.when(F.col("item").isNotNull(), F.struct("n_baskets", "item", "value"))
+    return (
+        join_lookup(cells, popularity, ["item"], "left")
+        .groupBy(basket)
+        .agg(
+            F.sort_array(F.collect_list(entry), asc=False).alias("entries"),
+            F.sum(entry["value"]).alias("basket_value"),
+        )
+        .select("entries.item", "entries.value", "basket_value")
+        .toDF("items", "values", "basket_value")
+    )

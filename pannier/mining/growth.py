@@ -22,7 +22,12 @@ from pyspark.sql import functions as F
 
 from pannier.functions.ratios import ceil_share
 from pannier.mining.finish import GroupFinisher
-from pannier.mining.projection import merge_equal, project, project_long_baskets
+from pannier.mining.projection import (
+    merge_equal,
+    project,
+    project_long_baskets,
+    project_with_giants,
+)
 from pannier.operators.joins import join_lookup
 from pannier.runtime.scratch import Measured, materialize, measure
 from pannier.runtime.settings import LONG_BASKET_ITEMS, TASK_CELLS
@@ -36,11 +41,15 @@ MAX_PARTITIONS = 200_000
 
 @dataclass(frozen=True)
 class RankedBaskets:
-    """The conditional ``rows`` of the empty itemset, with upper bounds on their size."""
+    """The conditional ``rows`` of the empty itemset, with upper bounds on their size.
+
+    ``giants`` are further baskets that are too large for one row; see ``project_with_giants``.
+    """
 
     rows: DataFrame
     n_cells: int
     longest: int
+    giants: DataFrame | None = None
 
     @classmethod
     def from_stored(cls, rows: DataFrame) -> RankedBaskets:
@@ -78,7 +87,9 @@ def grow(baskets: RankedBaskets, search: Search, roots: Column | None = None) ->
     # Tasks can only finish a group if the pairs to keep apart can be shipped to them.
     task_cells = TASK_CELLS.of(spark) if search.apart is None or search.apart.is_small else 0
     long_items = LONG_BASKET_ITEMS.of(spark)
-    if baskets.longest > long_items:
+    if baskets.giants is not None:
+        conditional = project_with_giants(materialize(rows), baskets.giants, search.sums)
+    elif baskets.longest > long_items:
         conditional = project_long_baskets(materialize(rows), search.sums, long_items)
     else:
         is_read_again = baskets.n_cells > task_cells

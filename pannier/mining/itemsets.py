@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from pannier.mining.growth import RankedBaskets, Search, grow
 from pannier.mining.projection import as_conditional
-from pannier.operators.baskets import dedupe_items
+from pannier.operators.baskets import dedupe_items, group_into_baskets
 from pannier.operators.items import ItemDictionary
-from pannier.operators.joins import broadcast_if_small, join_lookup
+from pannier.operators.joins import broadcast_if_small, hot_values, join_lookup
 from pannier.operators.thresholds import Threshold, as_threshold, resolve_min_count
-from pannier.runtime.scratch import Measured, measure
+from pannier.runtime.scratch import Measured, materialize, measure
 
 
 def frequent_itemsets(
@@ -93,6 +93,30 @@ def itemsets_by_key(baskets: DataFrame, key: str, min_count: int) -> DataFrame:
     return frequent_itemsets(baskets, min_count, by=[key])
 
 
+def itemsets_of_entries(entries: DataFrame, basket: str, item: str, min_count: int) -> DataFrame:
+    """Mine a table with a row per ``basket`` and ``item``, whose vocabulary has no bound.
+
+    One basket of such a table may hold more items than fit in a row. The largest, as long as they
+    are fewer than ``min_count``, are therefore never put together: their items stay single rows.
+    """
+    min_count = as_threshold(min_count).min_count(0)
+    keyed = entries.where(F.col(basket).isNotNull())
+    giant_keys = hot_values(keyed, F.col(basket))[: min_count - 1]
+    if not giant_keys:
+        return frequent_itemsets(materialize(group_into_baskets(keyed, [basket], item)), min_count)
+
+    is_giant = F.col(basket).isin(giant_keys)
+    piece = [basket, F.when(is_giant, F.col(item)).alias("piece")]
+    pieces = materialize(group_into_baskets(keyed, piece, item)).withColumn("support", F.lit(1))
+    rows = one_segment(pieces, min_count)
+    dictionary = frequent_dictionary(rows)
+    ordinary = as_conditional(dictionary.to_ranks(rows.where(~is_giant)), ["support"])
+    giants = dictionary.to_ranks(rows.where(is_giant))
+    giants = giants.withColumnsRenamed({basket: "giant", "items": "rest"})
+    found = grow(RankedBaskets(ordinary, giants=giants, **dictionary.table.figures), Search())
+    return decode_itemsets(found, dictionary, min_size=2).select("items", "support")
+
+
 def require_groups(num_groups: int | None) -> None:
     """Refuse a number of groups below one."""
     if num_groups is not None and num_groups < 1:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pannier.functions.ratios import exact, ratio_at_least
@@ -18,6 +18,7 @@ from pannier.operators.graph import connected_components
 from pannier.operators.items import item_counts
 from pannier.operators.joins import join_lookup
 from pannier.operators.matching import count_supports
+from pannier.operators.ordering import top_per_group
 from pannier.runtime.scratch import materialize, measure
 
 
@@ -65,25 +66,22 @@ def similar_pairs(
 
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each pair twice, as an ``item`` held by ``n_item`` baskets and its ``related`` item."""
-    forward = F.struct(
-        F.col("item_a").alias("item"), F.col("n_a").alias("n_item"), F.col("item_b").alias("related")
-    )
-    backward = F.struct(
-        F.col("item_b").alias("item"), F.col("n_b").alias("n_item"), F.col("item_a").alias("related")
+    directions = (
+        F.struct(
+            F.col(f"item_{one}").alias("item"),
+            F.col(f"n_{one}").alias("n_item"),
+            F.col(f"item_{other}").alias("related"),
+        )
+        for one, other in ("ab", "ba")
     )
-    directed = pairs.select("*", F.inline(F.array(forward, backward)))
-    return directed.drop("item_a", "item_b", "n_a", "n_b")
+    return pairs.select("*", F.inline(F.array(*directions))).drop("item_a", "item_b", "n_a", "n_b")
 
 
 def related_items(baskets: DataFrame, min_count: int, k: int) -> DataFrame:
     """For every ``item``, its ``k`` most similar ``related`` items, with ``place`` from 1."""
-    closest = Window.partitionBy("item").orderBy(F.desc("similarity"), "related")
-    return (
-        both_ways(similar_pairs(baskets, Fraction(0), min_count))
-        .withColumn("place", F.row_number().over(closest))
-        .where(F.col("place") <= k)
-        .select("item", "place", "related", "support", "similarity")
-    )
+    pairs = both_ways(similar_pairs(baskets, Fraction(0), min_count))
+    closest = top_per_group(pairs, ["item"], [F.desc("similarity"), "related"], k)
+    return closest.select("item", "place", "related", "support", "similarity")
 
 
 def significant_pairs(baskets: DataFrame, min_count: int, min_chi_square: float) -> DataFrame:

@@ -59,8 +59,34 @@ def project_long_baskets(baskets: DataFrame, sums: Sequence[str], long_items: in
 
     marked = join_lookup(baskets, limits, ["segment"], "left")
     is_giant = F.coalesce(F.size("rest") >= F.col("giant_length"), F.lit(False))
-    ordinary = project(marked.where(~is_giant), sums)
-    return ordinary.unionByName(_project_onto(marked.where(is_giant), ordinary, sums))
+    giants = marked.where(is_giant).withColumn("giant", F.monotonically_increasing_id())
+    return project_with_giants(marked.where(~is_giant), giants, sums)
+
+
+def project_with_giants(baskets: DataFrame, giants: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """Project ``baskets``, and add the ``giants`` cut down to the item pairs that those show.
+
+    The giants must weigh less than the minimum count together. Each may be spread over any number
+    of rows that agree in the column ``giant``.
+    """
+    ordinary = project(baskets, sums)
+    item = F.explode("rest").alias("item")
+    cells = measure(giants.select("giant", "segment", "min_count", item, *sums))
+    pairs = ordinary.select(
+        "segment", F.col("prefix")[0].alias("item"), F.explode("rest").alias("other")
+    )
+    members = cells.narrowed(cells.frame.select("giant", F.col("item").alias("other")))
+    begun = join_lookup(pairs.distinct(), cells, ["segment", "item"])
+    rests = (
+        join_lookup(begun, members, ["giant", "other"], "semi")
+        .groupBy("giant", "item")
+        .agg(F.sort_array(F.collect_list("other")).alias("rest"))
+    )
+    rest = F.coalesce("rest", F.array())
+    trimmed = cells.frame.join(rests, ["giant", "item"], "left").withColumns(
+        {"prefix": F.array("item"), "rest": rest, "cells": F.size(rest) + 1}
+    )
+    return ordinary.union(materialize(trimmed.select(*ordinary.columns)))
 
 
 def _giant_lengths(long_baskets: DataFrame) -> DataFrame:
@@ -74,33 +100,3 @@ def _giant_lengths(long_baskets: DataFrame) -> DataFrame:
         .groupBy("segment")
         .agg(F.min("length").alias("giant_length"))
     )
-
-
-def _project_onto(giants: DataFrame, ordinary: DataFrame, sums: Sequence[str]) -> DataFrame:
-    """The conditional rows of ``giants``, cut down to the item pairs found in ``ordinary``."""
-    cells = measure(
-        giants.withColumn("giant", F.monotonically_increasing_id()).select(
-            "giant", "segment", "min_count", F.explode("rest").alias("item"), *sums
-        )
-    )
-    pairs = ordinary.select(
-        "segment", F.col("prefix")[0].alias("item"), F.explode("rest").alias("other")
-    )
-    members = cells.frame.select("giant", F.col("item").alias("other"))
-    rests = (
-        join_lookup(pairs.distinct(), cells, ["segment", "item"])
-        .join(members, ["giant", "other"], "semi")
-        .groupBy("giant", "item")
-        .agg(F.sort_array(F.collect_list("other")).alias("rest"))
-    )
-    rest = F.coalesce("rest", F.array())
-    return materialize(
-        cells.frame.join(rests, ["giant", "item"], "left").select(
-            "segment",
-            "min_count",
-            F.array("item").alias("prefix"),
-            rest.alias("rest"),
-            (F.size(rest) + 1).alias("cells"),
-            *sums,
-        )
-    )

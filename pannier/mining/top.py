@@ -9,6 +9,7 @@ from pannier.functions.items import utf16_order
 from pannier.mining.itemsets import frequent_itemsets
 from pannier.operators.baskets import dedupe_items
 from pannier.operators.items import item_counts
+from pannier.operators.ordering import top_per_group
 from pannier.operators.patterns import label_patterns
 from pannier.runtime.scratch import materialize
 
@@ -32,13 +33,8 @@ def top_itemsets(baskets: DataFrame, k: int) -> DataFrame:
 
 def top_patterns_per_item(patterns: DataFrame, k: int) -> DataFrame:
     """For each ``item``, its ``k`` strongest patterns by falling support, then by label."""
-    strongest = Window.partitionBy("item").orderBy(F.desc("support"), utf16_order("pattern"))
-    return (
-        label_patterns(patterns)
-        .withColumn("item", F.explode("items"))
-        .withColumn("place", F.row_number().over(strongest))
-        .where(F.col("place") <= k)
-    )
+    members = label_patterns(patterns).withColumn("item", F.explode("items"))
+    return top_per_group(members, ["item"], [F.desc("support"), utf16_order("pattern")], k)
 
 
 def _best_pairs(baskets: DataFrame, k: int) -> tuple[DataFrame, int]:

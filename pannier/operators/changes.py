@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pannier.operators.ordering import top_per_group
+
 PUT = "put"
 DELETE = "delete"
 
@@ -15,15 +17,6 @@ def is_usable() -> Column:
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:
-    """Per basket, the usable change with the latest ``changed_at``, then the largest id.
-
-    Spark applies the limit of one row per basket before the shuffle, so a basket that changes very
-    often sends one row per task.
-    """
-    latest_first = Window.partitionBy("basket_id").orderBy(F.desc("changed_at"), F.desc("change_id"))
-    return (
-        changes.where(is_usable())
-        .withColumn("_place", F.row_number().over(latest_first))
-        .where(F.col("_place") == 1)
-        .drop("_place")
-    )
+    """Per basket, the usable change with the latest ``changed_at``, then the largest id."""
+    latest_first = [F.desc("changed_at"), F.desc("change_id")]
+    return top_per_group(changes.where(is_usable()), ["basket_id"], latest_first, 1).drop("place")

@@ -27,7 +27,7 @@ def join_lookup(
     """
     keys = list(keys)
     key_hash = F.xxhash64(*keys)
-    hot_hashes = [] if lookup.is_small or facts.isStreaming else _hot_values(facts, key_hash)
+    hot_hashes = [] if lookup.is_small or facts.isStreaming else hot_values(facts, key_hash)
     if not hot_hashes:
         return facts.join(broadcast_if_small(lookup), keys, how)
 
@@ -44,7 +44,8 @@ def broadcast_if_small(table: Measured) -> DataFrame:
     return F.broadcast(table.frame) if table.is_small else table.frame.hint("merge")
 
 
-def _hot_values(facts: DataFrame, value: Column) -> list[int]:
+def hot_values(facts: DataFrame, value: Column) -> list:
+    """Up to ``MAX_HOT_KEYS`` values that very many of the ``facts`` share, commonest first."""
     counts = facts.sample(PROBE_SHARE, seed=0).groupBy(value).count()
     hot = counts.where(F.col("count") >= PROBE_SHARE * HOT_KEY_ROWS.of(facts.sparkSession))
     return [row[0] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

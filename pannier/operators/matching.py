@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from pannier.operators.joins import join_lookup
 from pannier.runtime.scratch import materialize, measure
+from pannier.runtime.settings import LONG_BASKET_ITEMS
 
-#: This many members are checked one by one, which rejects most baskets without building a set.
-QUICK_CHECKS = 5
+#: Up to this many members are checked one by one, which stops at the first that a basket lacks.
+#: Many more would make the generated method too large for the JVM to compile.
+SINGLE_CHECKS = 6
 
 
 class ItemsetIndex:
@@ -42,19 +44,41 @@ class ItemsetIndex:
         """One row per basket and non-empty itemset within it.
 
         It has the columns of both, the itemset's ``items`` as ``itemset``, and ``itemset_id``.
+        Reduce a basket's arrays to what you need in the next ``select``, without lambda functions,
+        and Spark will not copy them for each match.
         """
-        entries = baskets.withColumn("_filed_under", F.explode_outer("items"))
-        return (
-            join_lookup(entries, self._filed, ["_filed_under"])
-            .where(_holds_all_but_first(F.col("items"), F.col("_members")))
-            .drop("_filed_under", "_members")
-        )
+        if self._filed.is_small or baskets.isStreaming:
+            candidates = self._candidates(baskets)
+        else:
+            is_long = F.size("items") > LONG_BASKET_ITEMS.of(baskets.sparkSession)
+            candidates = self._candidates(baskets.where(~is_long)).unionByName(
+                self._candidates_of_long(baskets.where(is_long))
+            )
+        return candidates.where(self._holds_the_others()).drop("_filed_under", "_members")
 
     def summarize(self, baskets: DataFrame, *aggregates: Column) -> DataFrame:
         """Every itemset with ``aggregates`` over the baskets that hold it, null if none does."""
         figures = self.match(baskets).groupBy("itemset_id").agg(*aggregates)
         return self.itemsets.join(figures, "itemset_id", "left").drop("itemset_id")
 
+    def _candidates(self, baskets: DataFrame) -> DataFrame:
+        entries = baskets.withColumn("_filed_under", F.explode_outer("items"))
+        return join_lookup(entries, self._filed, ["_filed_under"])
+
+    def _candidates_of_long(self, baskets: DataFrame) -> DataFrame:
+        """Join by a number first, so that no long basket is shuffled once for each of its items."""
+        numbered = measure(baskets.withColumn("_basket", F.monotonically_increasing_id()))
+        entries = measure(numbered.frame.select("_basket", F.explode("items").alias("_filed_under")))
+        met = join_lookup(self._filed.frame, entries, ["_filed_under"])
+        return join_lookup(met, numbered, ["_basket"]).drop("_basket")
+
+    def _holds_the_others(self) -> Column:
+        size, holds = F.size("_members"), F.lit(True)
+        for place in range(1, SINGLE_CHECKS):
+            holds &= (size <= place) | F.array_contains("items", F.get("_members", place))
+        n_held = F.size(F.array_intersect("items", "_members"))
+        return holds & ((size <= SINGLE_CHECKS) | (n_held == size))
+
 
 def count_supports(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
     """Add to each non-empty itemset the exact ``support`` it has in ``baskets``, 0 included."""
@@ -72,11 +96,3 @@ def support_shares(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
         .withColumn("support", support)
         .withColumn("share", F.try_divide("support", F.lit(n_baskets)))
     )
-
-
-def _holds_all_but_first(items: Column, members: Column) -> Column:
-    size = F.size(members)
-    holds = F.lit(True)
-    for place in range(1, QUICK_CHECKS):
-        holds &= (size <= place) | F.array_contains(items, F.get(members, place))
-    return holds & ((size <= QUICK_CHECKS) | (F.size(F.array_except(members, items)) == 0))

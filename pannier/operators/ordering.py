@@ -1,4 +1,4 @@
-"""Positions in a global order, without a window over a table of unknown size."""
+"""Positions in an order, without sorting a table or a group of unknown size in one task."""
 
 from __future__ import annotations
 
@@ -39,6 +39,17 @@ def number_rows(table: Measured, order: Sequence[Column | str], name: str) -> Me
     return replace(table, frame=numbered, n_bytes=table.n_bytes + WORD_BYTES * table.n_rows)
 
 
+def top_per_group(
+    frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, name: str = "place"
+) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in the column ``name``.
+
+    Spark applies the limit before the shuffle too, so a hot group sends ``k`` rows per task.
+    """
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return frame.withColumn(name, place).where(F.col(name) <= k)
+
+
 def quantile_bin(frame: DataFrame, column: str, n_bins: int) -> Column:
     """An expression for the exact equal-frequency bin, 1 to ``n_bins``, of a numeric column.
 

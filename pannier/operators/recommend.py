@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pannier.functions.ratios import exact
 from pannier.operators.matching import ItemsetIndex
+from pannier.operators.ordering import top_per_group
 
 
 def recommend(baskets: DataFrame, rules: DataFrame, id_col: str, limit: int) -> DataFrame:
@@ -17,16 +18,14 @@ def recommend(baskets: DataFrame, rules: DataFrame, id_col: str, limit: int) ->
     An item's ``confidence`` is the highest among the rules that apply. ``place`` counts from 1 by
     falling confidence, then by item.
     """
-    best_first = Window.partitionBy(id_col).orderBy(F.desc("confidence"), "item")
     index = ItemsetIndex(rules.select(F.col("antecedent").alias("items"), "item", "confidence"))
-    return (
+    suggested = (
         index.match(baskets.select(id_col, "items"))
         .where(~F.array_contains("items", F.col("item")))
         .groupBy(id_col, "item")
         .agg(F.max("confidence").alias("confidence"))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= limit)
     )
+    return top_per_group(suggested, [id_col], [F.desc("confidence"), "item"], limit)
 
 
 def evaluate_rules(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pannier.mining.itemsets import frequent_itemsets, itemsets_by_key
+from pannier.mining.itemsets import frequent_itemsets, itemsets_by_key, itemsets_of_entries
 from pannier.mining.shards import mine_shards, shard_baskets
 from pannier.operators.baskets import attribute_baskets, group_into_baskets
 from pannier.operators.items import ItemDictionary
@@ -35,8 +35,7 @@ def order_size_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_part_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every combination of parts that was ordered together more than once."""
     lines = Tables(spark, data_dir).read("lineitem")
-    orders = materialize(group_into_baskets(lines, ["l_orderkey"], "l_partkey"))
-    return listing(frequent_itemsets(orders, 2), "support")
+    return listing(itemsets_of_entries(lines, "l_orderkey", "l_partkey", min_count=2), "support")
 
 
 def brand_itemsets_by_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pannier.operators.joins import broadcast_if_small
+from pannier.operators.ordering import top_per_group
+from pannier.runtime.scratch import Measured, measure
 from pannier.sources.versions import DELTA, FULL, Version, VersionedFolder
 
 #: Rows of an upsert that have this column set to true remove their key.
@@ -85,14 +88,12 @@ class KeyedTable(StoredTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were before the given version."""
-        full, *deltas = self._current(before)
-        if not deltas:
-            return self._scan([full])
-        changes = self._scan(deltas)
-        if len(deltas) > 1:
-            place = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(VERSION)))
-            changes = changes.withColumn("_place", place).where("_place = 1").drop("_place")
-        return self._overlay(self._scan([full]), changes.drop(VERSION))
+        return self._merge_versions(before, lambda rows: rows)
+
+    def look_up(self, keys: Measured, before: int | None = None) -> DataFrame:
+        """The rows whose key occurs in ``keys``. If those are few, the table is not shuffled."""
+        wanted = broadcast_if_small(keys.narrowed(keys.frame.select(*self.key)))
+        return self._merge_versions(before, lambda rows: rows.join(wanted, self.key, "semi"))
 
     def upsert(self, rows: DataFrame, version: int | None = None, notes: Notes = None) -> None:
         """Insert or overwrite ``rows`` by key, and delete those that are marked ``DELETED``."""
@@ -110,11 +111,23 @@ class KeyedTable(StoredTable):
     def add(self, counts: DataFrame, version: int | None = None, notes: Notes = None) -> None:
         """Add the non-key columns of ``counts`` to the stored ones of the same key."""
         if self.exists(version):
-            touched = self.read(version).join(counts, self.key, "semi")
+            new = measure(counts)
             sums = (F.sum(name).alias(name) for name in counts.columns if name not in self.key)
-            counts = counts.unionByName(touched).groupBy(*self.key).agg(*sums)
+            counts = new.frame.unionByName(self.look_up(new, version)).groupBy(*self.key).agg(*sums)
         self.upsert(counts, version, notes)
 
+    def _merge_versions(
+        self, before: int | None, restrict: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        full, *deltas = self._current(before)
+        rows = restrict(self._scan([full]))
+        if not deltas:
+            return rows
+        changes = restrict(self._scan(deltas))
+        if len(deltas) > 1:
+            changes = top_per_group(changes, self.key, [F.desc(VERSION)], 1, "_place").drop("_place")
+        return self._overlay(rows, changes.drop(VERSION))
+
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes, self.key, "anti")
         return untouched.unionByName(changes.where(~F.col(DELETED)).drop(DELETED))

@@ -7,10 +7,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from pannier import Threshold, frequent_itemsets, itemsets_by_key, label_patterns
-from pannier.mining import growth
-from pannier.mining.itemsets import one_segment
+from pannier.mining import growth, itemsets
 from pannier.mining.projection import as_conditional, project_long_baskets
-from pannier.runtime.settings import TASK_CELLS
+from pannier.runtime.settings import HOT_KEY_ROWS, TASK_CELLS
 from pannier.sources.tables import Tables
 from tests.support import (
     GIANT_BASKETS,
@@ -172,11 +171,29 @@ def test_no_task_gets_a_group_above_the_limit(spark, configure, monkeypatch):
 def test_a_giant_basket_is_not_expanded_into_all_its_pairs(spark):
     lists = [list(range(5_000)), [1, 2, 3], [7, 4_000]]
     baskets = basket_table(spark, lists, "long")
-    rows = as_conditional(one_segment(baskets.withColumn("support", F.lit(1)), 2), ["support"])
+    weighted = itemsets.one_segment(baskets.withColumn("support", F.lit(1)), 2)
+    rows = as_conditional(weighted, ["support"])
     assert project_long_baskets(rows, ["support"], 100).agg(F.sum("cells")).first()[0] < 5_020
     assert by_itemset(frequent_itemsets(baskets, 2)) == dict.fromkeys(brute_force(lists[1:], 1), 2)
 
 
+def test_a_hot_key_of_an_entry_table_is_never_collected(spark, configure, monkeypatch):
+    configure({HOT_KEY_ROWS.key: 1_000})
+    longest, count_items = [], itemsets.frequent_dictionary
+
+    def record_and_count(rows):
+        longest.append(rows.agg(F.max(F.size("items"))).first()[0])
+        return count_items(rows)
+
+    monkeypatch.setattr(itemsets, "frequent_dictionary", record_and_count)
+    lists = random_lists(15)
+    ordinary = basket_table(spark, lists, "long").select("basket_id", F.explode_outer("items"))
+    giant = spark.range(9_000).selectExpr("-1L AS basket", "3 + id DIV 2 AS item")
+    found = itemsets.itemsets_of_entries(giant.union(ordinary), "basket", "item", 2)
+    assert by_itemset(found) == brute_force([*lists, range(3, 12)], 2)
+    assert longest == [max(len(clean(items)) for items in lists)]
+
+
 @pytest.mark.parametrize(
     "options",
     [{"num_groups": 0}, {"min_size": 0}, {"max_size": 1}, {"rarest_share": Fraction(3, 2)}],

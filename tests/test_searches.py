@@ -19,6 +19,7 @@ from pannier.operators.graph import ancestor_closure, connected_components
 from pannier.plans.summaries import greedy_pattern_cover
 from pannier.sources.tables import Tables
 from tests.support import (
+    GIANT_BASKETS,
     NO_BROADCAST,
     TEXTBOOK,
     basket_table,
@@ -50,11 +51,11 @@ def pick_one_at_a_time(lists, min_count, k):
     return picks
 
 
-@pytest.mark.parametrize("limits", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("limits", [{}, NO_BROADCAST | GIANT_BASKETS], ids=["small", "large"])
 def test_matching_equals_subset_tests(spark, configure, limits):
     configure(limits)
-    lists = [*random_lists(20, 200), list(range(9)), [*range(7), 8]]
-    itemsets = [sorted(clean(items)) for items in [*random_lists(21, 30), range(8), [0], [0]]]
+    lists = [*random_lists(20, 200), list(range(21)), [*range(19), 20]]
+    itemsets = [sorted(clean(items)) for items in [*random_lists(21, 30), range(20), [0], [0]]]
     index = ItemsetIndex(basket_table(spark, itemsets, "long").toDF("number", "items"))
     matches = index.match(dedupe_items(basket_table(spark, lists, "long")))
     assert sorted(matches.select("basket_id", "number").collect()) == [
