@@ -34,7 +34,9 @@ def export_shards(
     return table.read()
 
 
-def build_pattern_lookup(spark: SparkSession, folders: Mapping[str, Layout], output: str) -> DataFrame:
+def build_pattern_lookup(
+    spark: SparkSession, folders: Mapping[str, Layout], output: str
+) -> DataFrame:
     """Load result folders of integer patterns into a table with a row per pattern and ``item``.
 
     The files are sorted by item, so a lookup of one item skips most of them. A line that does not

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from pannier.functions.items import as_set
 from pannier.functions.ratios import exact
 from pannier.mining.growth import RankedBaskets, Search, grow
-from pannier.mining.itemsets import decode_itemsets, frequent_dictionary, one_segment, require_groups
+from pannier.mining.itemsets import (
+    decode_itemsets,
+    frequent_dictionary,
+    one_segment,
+    require_groups,
+)
 from pannier.mining.projection import as_conditional
 from pannier.operators.items import ItemDictionary
 from pannier.operators.thresholds import Threshold

@@ -89,13 +89,12 @@ def mine_per_file(lines: DataFrame, threshold: Threshold, regex: str, output: st
 
     A line with an invalid id counts as an empty basket. ``output/patterns`` gets a folder of
     pattern lines per file. The table ``output/report`` gets every file's ``n_lines``, ``min_count``
-    and ``n_patterns``, also if it has none. Returns the labelled patterns with their file's figures.
+    and ``n_patterns``, also if it has none. Returns the patterns with their file's figures.
     """
     spark = lines.sparkSession
     baskets = materialize(check_item_ids(split_items(lines, regex)).select("file_name", "items"))
-    files = measure(
-        support_threshold(baskets, threshold, ["file_name"]).withColumnRenamed("n_baskets", "n_lines")
-    )
+    sizes = support_threshold(baskets, threshold, ["file_name"])
+    files = measure(sizes.withColumnRenamed("n_baskets", "n_lines"))
     patterns = materialize(label_patterns(frequent_itemsets(baskets, threshold, by=["file_name"])))
     VersionedFolder(spark, f"{output}/patterns").publish(
         partial(write_patterns, patterns, layout=TUPLE, by="file_name")
@@ -115,7 +114,9 @@ def load_id_lines(lines: DataFrame, regex: str, output: str) -> DataFrame:
     spark = lines.sparkSession
     checked = materialize(check_item_ids(split_items(lines, regex)))
     is_valid = F.col("items").isNotNull()
-    StoredTable(spark, f"{output}/baskets").replace(checked.where(is_valid).select("line_id", "items"))
+    StoredTable(spark, f"{output}/baskets").replace(
+        checked.where(is_valid).select("line_id", "items")
+    )
     StoredTable(spark, f"{output}/quarantine").replace(rejected_lines(checked))
     status = F.when(~is_valid, "rejected").when(F.size("items") == 0, "blank").otherwise("ok")
     return checked.withColumn("status", status)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pannier.functions.items import subsets_less_one
 from pannier.mining.itemsets import frequent_itemsets
-from pannier.operators.items import ItemDictionary
+from pannier.operators.items import ItemDictionary, frequent_items, item_counts
 from pannier.operators.joins import join_lookup
 from pannier.operators.matching import count_supports
 from pannier.operators.thresholds import Threshold
@@ -49,8 +49,37 @@ def negative_border(baskets: DataFrame, threshold: Threshold | int) -> DataFrame
     item has become frequent, no other itemset can have. The baskets must hold sets.
     """
     frequent = measure(frequent_itemsets(baskets, threshold, min_size=1))
+    return count_supports(baskets, _just_outside(frequent))
+
+
+def audit_patterns(baskets: DataFrame, patterns: DataFrame, min_count: int) -> DataFrame:
+    """Check a pattern table against ``baskets`` by counting alone, without mining them again.
+
+    Returns the itemsets whose ``stored_support`` is not their ``support``, with the ``finding``
+    miscounted, infrequent or missing. Only the smallest missing itemsets are named; a larger one
+    cannot be missing without them, so an empty result proves the table right and complete.
+    """
+    stored = patterns.select(F.sort_array("items").alias("items"), "support")
+    singles = frequent_items(item_counts(baskets), min_count).select(F.array("item"), "occurrences")
+    claimed = measure(stored.union(singles))
+    suspects = (
+        claimed.frame.where(F.size("items") > 1)
+        .withColumnRenamed("support", "stored_support")
+        .unionByName(_just_outside(claimed), allowMissingColumns=True)
+    )
+    is_frequent = F.col("support") >= min_count
+    finding = (
+        F.when(F.isnull("stored_support"), F.when(is_frequent, "missing"))
+        .when(~is_frequent, "infrequent")
+        .when(F.col("stored_support") != F.col("support"), "miscounted")
+    )
+    return count_supports(baskets, suspects).withColumn("finding", finding).dropna(subset="finding")
+
+
+def _just_outside(frequent: Measured) -> DataFrame:
+    """The itemsets that are not in ``frequent`` although all their immediate subsets are."""
     candidates = _item_pairs(frequent).unionByName(_larger_candidates(frequent))
-    return count_supports(baskets, join_lookup(candidates, frequent, ["items"], "anti"))
+    return join_lookup(candidates, frequent, ["items"], "anti")
 
 
 def _item_pairs(frequent: Measured) -> DataFrame:

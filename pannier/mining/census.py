@@ -1,9 +1,9 @@
 """Estimating how many itemsets are frequent, without listing them.
 
 Every frequent itemset of size k extends exactly k frequent itemsets of size k - 1. So if a weighted
-sample stands for all the smaller ones, their frequent extensions, each at a k-th of the weight, stand
-for all the larger ones, and a sample of those carries on. One pass over the baskets per size is all
-it takes, however many itemsets there are. All supports are exact; only itemsets are sampled.
+sample stands for all the smaller ones, their frequent extensions, each at a k-th of the weight,
+stand for all the larger ones, and a sample of those carries on. One pass over the baskets per size
+is enough, however many itemsets there are. All supports are exact; only itemsets are sampled.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ def _sample(itemsets: Measured, bars: list[int], n_probes: int) -> pd.DataFrame:
 
 
 def _as_bitmaps(encoded: DataFrame) -> DataFrame:
-    """One row per batch of baskets: the ranks in it, and for each a bit per basket that holds it."""
+    """One row per batch of baskets: its ranks, and for each a bit per basket that holds it."""
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +117,9 @@ def _extension_supports(blocks: DataFrame, probes: np.ndarray) -> DataFrame:
             ranks = block["ranks"]
             bitmaps = np.frombuffer(block["bitmaps"], np.uint64).reshape(len(ranks), -1)
             present = np.isin(probes, ranks).all(axis=1)
-            holders = np.bitwise_and.reduce(bitmaps[np.searchsorted(ranks, probes[present])], axis=1)
+            holders = np.bitwise_and.reduce(
+                bitmaps[np.searchsorted(ranks, probes[present])], axis=1
+            )
             for rank, bitmap in zip(ranks, bitmaps, strict=True):
                 supports[rank][present] += np.bitwise_count(holders & bitmap).sum(1, np.int64)
         for rank, support in supports.items():

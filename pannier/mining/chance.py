@@ -33,11 +33,12 @@ def randomized_baskets(baskets: DataFrame, id_col: str, n_copies: int, seed: int
 
     def trade(owner: np.ndarray, item: np.ndarray, n: int, rng: np.random.Generator) -> None:
         pair = (rng.permutation(n) // 2)[owner]
-        _, twin, n_twins = np.unique(pair << 32 | item, return_inverse=True, return_counts=True)
-        free = np.flatnonzero(n_twins[twin] == 1)
-        seats = free[np.argsort(pair[free] << 32 | free)]
-        dealt = free[np.argsort(pair[free] << 32 | rng.permutation(len(free)))]
-        item[seats] = item[dealt]
+        key = pair << 32 | item
+        order = np.argsort(key)
+        differs = np.diff(key[order], prepend=-1, append=-1) != 0
+        unshared = order[differs[:-1] & differs[1:]]
+        dealt = np.argsort(pair[unshared] + rng.random(len(unshared)) / 2)
+        item[unshared] = item[unshared[dealt]]
 
     def randomize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):

@@ -118,7 +118,9 @@ def _apply(merges: dict[int, tuple[int, int]], covers: DataFrame) -> DataFrame:
     offered = ElementLookup(measure(offers)).translate(
         spread(covers).withColumn("offers", F.col("rest")), "offers", "part", "merges"
     )
-    return offered.withColumn("items", F.aggregate(F.sort_array(F.flatten("offers")), "rest", merged))
+    return offered.withColumn(
+        "items", F.aggregate(F.sort_array(F.flatten("offers")), "rest", merged)
+    )
 
 
 def _code_table(

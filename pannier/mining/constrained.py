@@ -27,7 +27,9 @@ def cohesive_itemsets(
     under each item can use a threshold of its own and best sellers never flood it.
     """
     found = measure(frequent_itemsets(baskets, threshold, min_size=1, rarest_share=min_cohesion))
-    singles = found.frame.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "support")
+    singles = found.frame.where(F.size("items") == 1).select(
+        F.col("items")[0].alias("item"), "support"
+    )
     larger = found.frame.where(F.size("items") > 1).withColumn("members", F.col("items"))
     largest = F.array_max("members")
     return (

@@ -28,7 +28,7 @@ from pannier.mining.projection import (
     project_long_baskets,
     project_with_giants,
 )
-from pannier.operators.joins import join_lookup
+from pannier.operators.joins import broadcast_if_small, join_lookup
 from pannier.runtime.scratch import Measured, materialize, measure
 from pannier.runtime.settings import LONG_BASKET_ITEMS, TASK_CELLS
 
@@ -147,12 +147,12 @@ def _frequent_groups(conditional: DataFrame, search: Search, size: int) -> DataF
         return groups.withColumn("min_count", F.greatest("min_count", needed))
     if search.apart is None:
         return groups
-    last_two = {"item": F.col("prefix")[size - 2], "other": F.col("prefix")[size - 1]}
-    return groups.withColumns(last_two).join(search.apart.frame, list(last_two), "anti").drop(*last_two)
+    is_apart = F.slice("prefix", -2, 2) == F.array("item", "other")
+    return groups.join(broadcast_if_small(search.apart), is_apart, "anti")
 
 
 def _pruned(rows: DataFrame, search: Search, size: int) -> DataFrame:
-    """Keep only the items that frequently extend a row's prefix, and merge the rows that then agree.
+    """Keep only the items that frequently extend a row's prefix, and merge rows that then agree.
 
     A prefix has few such items, so most of its rows merge before they are shuffled.
     """
@@ -163,7 +163,9 @@ def _pruned(rows: DataFrame, search: Search, size: int) -> DataFrame:
         .withColumnRenamed("stem", "prefix")
     )
     kept = join_lookup(rows, measure(extensions), ITEMSET_KEY)
-    return merge_equal(kept.withColumn("rest", F.array_intersect("extensions", "rest")), search.sums)
+    return merge_equal(
+        kept.withColumn("rest", F.array_intersect("extensions", "rest")), search.sums
+    )
 
 
 def _finish(rows: DataFrame, n_cells: int, search: Search) -> DataFrame:

@@ -53,12 +53,16 @@ def train_classifier(
     """
     labelled = baskets.select(id_col, "items", F.col(outcome).cast("long").alias("label"))
     labelled = labelled.where(F.col("label").isNotNull())
-    n_baskets, base_rate = labelled.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.5))).first()
+    n_baskets, base_rate = labelled.agg(
+        F.count("*"), F.coalesce(F.avg("label"), F.lit(0.5))
+    ).first()
     candidates = frequent_itemsets(
         labelled, threshold.min_count(n_baskets), min_size=1, max_size=max_size, totals={"label": 0}
     )
     support = F.col("support")
-    contrast = F.try_divide((F.col("label") - support * base_rate) ** 2 / support, n_baskets - support)
+    contrast = F.try_divide(
+        (F.col("label") - support * base_rate) ** 2 / support, n_baskets - support
+    )
     order = [F.size("items") > 1, F.desc(contrast), "items"]
     chosen = number_rows(measure(candidates.orderBy(*order).limit(n_features)), order, "feature")
     features = ItemsetIndex(chosen.frame.select("items", F.col("feature").cast("string")))

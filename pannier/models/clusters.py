@@ -42,4 +42,5 @@ def _with_vectors(encoded: DataFrame, n_items: int) -> DataFrame:
     counted = CountVectorizerModel.from_vocabulary(names, "names", "ones").transform(
         encoded.withColumn("names", F.col("items").cast("array<string>"))
     )
-    return Normalizer(inputCol="ones", outputCol="features").transform(counted).drop("names", "ones")
+    scaled = Normalizer(inputCol="ones", outputCol="features").transform(counted)
+    return scaled.drop("names", "ones")

@@ -11,6 +11,7 @@ from pannier.mining.pairs import both_ways, frequent_pairs
 from pannier.operators.baskets import dedupe_items
 from pannier.operators.items import ItemDictionary
 from pannier.operators.joins import join_lookup
+from pannier.operators.ordering import top_per_group
 from pannier.runtime.scratch import Measured, measure
 
 #: Votes are whole millionths, so that their sum does not depend on the order of adding.
@@ -34,18 +35,21 @@ class CompletionModel:
         # Partitioned by basket up front, the many votes are added and ranked where they arise.
         n_partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         visible = visible.repartition(n_partitions, id_col)
-        best_first = F.sort_array(F.collect_list(F.struct(-F.col("vote"), "related")))["related"]
-        favourites = (
-            join_lookup(visible.withColumn("item", F.explode_outer("items")), self.votes, ["item"])
+        voters = visible.withColumn("item", F.explode_outer("items"))
+        tallies = (
+            join_lookup(voters, self.votes, ["item"])
             .where(~F.array_contains("items", F.col("related")))
             .groupBy(id_col, "related")
             .agg(F.sum("vote").alias("vote"))
-            .groupBy(id_col)
-            .agg(F.slice(best_first, 1, k).alias("voted"))
         )
+        in_order = F.sort_array(F.collect_list(F.struct("place", "related")))["related"]
+        best = top_per_group(tallies, [id_col], [F.desc("vote"), "related"], k)
+        favourites = best.groupBy(id_col).agg(in_order.alias("voted"))
         popular = F.array_except(F.sequence(F.lit(0), F.size("items") + k), "items")
         ranking = F.array_union(F.coalesce("voted", F.array()), popular)
-        listed = visible.join(favourites, id_col, "left").withColumn("items", F.slice(ranking, 1, k))
+        listed = visible.join(favourites, id_col, "left").withColumn(
+            "items", F.slice(ranking, 1, k)
+        )
         return (
             self.dictionary.to_items(listed)
             .select(id_col, F.posexplode("items").alias("place", "item"))

@@ -22,7 +22,7 @@ def group_into_baskets(
 
 
 def basket_entries(baskets: DataFrame, id_col: str) -> DataFrame:
-    """One row per entry of ``items``: the basket's id, the ``position`` from 0, and the ``item``."""
+    """One row per entry of ``items``: the id, its ``position`` from 0 and its ``item``."""
     # An inner explode would make Spark compute ``items`` twice more, for a filter that it infers.
     entries = baskets.select(id_col, F.posexplode_outer("items").alias("position", "item"))
     return entries.where(F.col("position").isNotNull())
@@ -34,7 +34,9 @@ def attribute_baskets(rows: DataFrame, attributes: Mapping[str, Column]) -> Data
     A null value gives no item.
     """
     alike = rows.groupBy(*(value.alias(name) for name, value in attributes.items()))
-    items = F.array(*(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in attributes))
+    items = F.array(
+        *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in attributes)
+    )
     return alike.agg(F.count("*").alias("weight")).select(as_set(items).alias("items"), "weight")
 
 
@@ -61,7 +63,7 @@ def prune_baskets(baskets: DataFrame, dictionary: ItemDictionary) -> DataFrame:
 
 
 def collapse_baskets(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct set of ``items``, sorted, with the ``weight`` of baskets it stands for."""
+    """One row per distinct set of ``items``, sorted, with its number of baskets as ``weight``."""
     items = F.sort_array(as_set("items")).alias("items")
     return baskets.groupBy(*by, items).agg(F.count("*").alias("weight"))
 

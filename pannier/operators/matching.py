@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,7 +66,9 @@ class ItemsetIndex:
     def _candidates_of_long(self, baskets: DataFrame) -> DataFrame:
         """Join by a number first, so that no long basket is shuffled once for each of its items."""
         numbered = measure(baskets.withColumn("_basket", F.monotonically_increasing_id()))
-        entries = measure(numbered.frame.select("_basket", F.explode("items").alias("_filed_under")))
+        entries = measure(
+            numbered.frame.select("_basket", F.explode("items").alias("_filed_under"))
+        )
         met = join_lookup(self._filed.frame, entries, ["_filed_under"])
         return join_lookup(met, numbered, ["_basket"]).drop("_basket")
 

@@ -24,7 +24,9 @@ def number_rows(table: Measured, order: Sequence[Column | str], name: str) -> Me
         numbered = table.frame.coalesce(1).sortWithinPartitions(*order).withColumn(name, serial)
     else:
         ranges = materialize(
-            table.frame.orderBy(*order).withColumns({"_range": F.spark_partition_id(), name: serial})
+            table.frame.orderBy(*order).withColumns(
+                {"_range": F.spark_partition_id(), name: serial}
+            )
         )
         rows_before = F.sum("n_rows").over(Window.orderBy("_range")) - F.col("n_rows")
         # One row per partition, whatever the size of the table.

@@ -76,14 +76,13 @@ def basket_coverage(baskets: DataFrame, patterns: DataFrame, id_col: str) -> Dat
 
 def exact_reach(baskets: DataFrame, patterns: DataFrame, actor: str) -> DataFrame:
     """Add ``reach``: the distinct non-null values of ``actor`` among a pattern's baskets."""
-    reach = F.count_distinct(actor).alias("reach")
-    return ItemsetIndex(patterns).summarize(baskets.select(actor, "items"), reach).fillna({"reach": 0})
+    return _with_reach(baskets.select(actor, "items"), patterns, F.count_distinct(actor))
 
 
 def estimated_reach(baskets: DataFrame, patterns: DataFrame, actor: str) -> DataFrame:
     """``exact_reach`` from HyperLogLog sketches, whose size does not grow with the baskets."""
-    reach = F.hll_sketch_estimate(F.hll_sketch_agg(actor, SKETCH_BITS)).alias("reach")
-    return ItemsetIndex(patterns).summarize(baskets.select(actor, "items"), reach).fillna({"reach": 0})
+    reach = F.hll_sketch_estimate(F.hll_sketch_agg(actor, SKETCH_BITS))
+    return _with_reach(baskets.select(actor, "items"), patterns, reach)
 
 
 def estimated_quantiles(
@@ -97,3 +96,7 @@ def estimated_quantiles(
         .withColumns({name: F.col("_quantiles")[place] for place, name in enumerate(quantiles)})
         .drop("_quantiles")
     )
+
+
+def _with_reach(baskets: DataFrame, patterns: DataFrame, reach: Column) -> DataFrame:
+    return ItemsetIndex(patterns).summarize(baskets, reach.alias("reach")).fillna({"reach": 0})

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+FIGURES = ["n_baskets", "n_empty", "n_items", "n_rare_items", "mean_size", "p99_size", "max_size"]
+
 
 def profile_baskets(baskets: DataFrame, by: str) -> DataFrame:
     """Per value of ``by``: the numbers of baskets and items, and the spread of basket sizes.
@@ -40,7 +42,5 @@ def profile_baskets(baskets: DataFrame, by: str) -> DataFrame:
     return (
         sizes.join(vocabulary, F.col(by).eqNullSafe(F.col("_segment")), "left")
         .fillna({"n_items": 0, "n_rare_items": 0})
-        .select(
-            by, "n_baskets", "n_empty", "n_items", "n_rare_items", "mean_size", "p99_size", "max_size"
-        )
+        .select(by, *FIGURES)
     )

@@ -51,7 +51,10 @@ def evaluate_rules(
             F.size("items").alias("n_items"),
             F.array_contains("items", F.col("item")).alias("held"),
         )
-        .agg(F.max("percent").alias("best"), F.collect_list(F.struct("percent", "itemset")).alias("rules"))
+        .agg(
+            F.max("percent").alias("best"),
+            F.collect_list(F.struct("percent", "itemset")).alias("rules"),
+        )
     )
     per_level = F.array(*(_level_totals(level) for level in levels_pct))
     return suggestions.agg(per_level.alias("levels")).select(F.inline("levels")).select(

@@ -40,7 +40,9 @@ class Threshold:
 
 def as_threshold(threshold: Threshold | int) -> Threshold:
     """An absolute count as a threshold. A bare float is refused, since it could mean either."""
-    return threshold if isinstance(threshold, Threshold) else Threshold(0.0, operator.index(threshold))
+    return threshold if isinstance(threshold, Threshold) else Threshold(
+        0.0, operator.index(threshold)
+    )
 
 
 def resolve_min_count(

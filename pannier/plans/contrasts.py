@@ -27,10 +27,14 @@ def lapse_subgroups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_pattern_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every frequent itemset week by week, also in the weeks in which it is rare or absent."""
-    purchases = Tables(spark, data_dir).purchases().withColumn("week_start", week_start("bought_at"))
+    purchases = Tables(spark, data_dir).purchases().withColumn(
+        "week_start", week_start("bought_at")
+    )
     weekly = supports_by_segment(purchases, frequent_itemsets(purchases, STANDARD), "week_start")
     share = F.col("support") / F.col("n_baskets")
-    return listing(weekly, "week_start", F.col("support").alias("week_support"), share.alias("share"))
+    return listing(
+        weekly, "week_start", F.col("support").alias("week_support"), share.alias("share")
+    )
 
 
 def seasonal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pannier.functions.items import spaced
 from pannier.jobs.maintenance import BasketStore, PatternStore
-from pannier.plans.common import STANDARD, listing
-from pannier.runtime.scratch import new_folder
+from pannier.mining.border import audit_patterns
+from pannier.mining.itemsets import frequent_itemsets
+from pannier.operators.thresholds import Threshold, resolve_min_count
+from pannier.plans.common import NOISE_FLOOR, STANDARD, listing
+from pannier.runtime.scratch import materialize, new_folder, spread
 from pannier.sources.tables import Tables
 
 
 def apply_basket_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored basket table after all puts and deletes, with the change that set each row."""
-    tables = Tables(spark, data_dir)
-    store = BasketStore(spark, new_folder(spark, "basket-store"))
-    store.load(tables.product_lists())
-    store.apply(tables.product_lists("basket_changes"))
-    return store.read().select("basket_id", spaced("items").alias("products"), "change_id")
+    baskets = _corrected_baskets(Tables(spark, data_dir))
+    return baskets.select("basket_id", spaced("items").alias("products"), "change_id")
 
 
 def refresh_pattern_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +28,19 @@ def refresh_pattern_table(spark: SparkSession, data_dir: str) -> DataFrame:
     patterns.build(baskets.read())
     baskets.apply(tables.product_lists("basket_changes"))
     return listing(patterns.refresh(baskets.read()), "old_support", "new_support", "change_kind")
+
+
+def audit_stale_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where patterns mined before the corrections no longer hold, found by counting alone."""
+    tables, threshold = Tables(spark, data_dir), Threshold(0.005, NOISE_FLOOR)
+    stale = frequent_itemsets(tables.product_lists(), threshold)
+    baskets = spread(materialize(_corrected_baskets(tables).select("items")))
+    findings = audit_patterns(baskets, stale, resolve_min_count(threshold, baskets))
+    return listing(findings, "stored_support", "support", "finding")
+
+
+def _corrected_baskets(tables: Tables) -> DataFrame:
+    store = BasketStore(tables.spark, new_folder(tables.spark, "basket-store"))
+    store.load(tables.product_lists())
+    store.apply(tables.product_lists("basket_changes"))
+    return store.read()

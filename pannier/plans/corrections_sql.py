@@ -21,3 +21,21 @@ SELECT {label("items")} AS pattern,
             WHEN old_support <> new_support THEN 'update' ELSE 'same' END AS change_kind
 FROM patterns GROUP BY items
 """
+
+STALE_PATTERN_FINDINGS = f"""
+{mined(_BOTH_STATES, 0.005, segment="state")},
+stale AS (SELECT items, support AS stored_support FROM patterns WHERE segment = ['old']),
+fresh AS (SELECT items, support FROM patterns WHERE segment = ['new']),
+absent AS (SELECT * FROM fresh ANTI JOIN stale USING (items)),
+findings AS (
+    SELECT *, 'miscounted' AS finding FROM stale JOIN fresh USING (items)
+    WHERE stored_support <> support
+    UNION ALL
+    SELECT stale.*, count(basket), 'infrequent' FROM stale ANTI JOIN fresh USING (items)
+    LEFT JOIN sets ON state = 'new' AND list_has_all(sets.items, stale.items) GROUP BY ALL
+    UNION ALL
+    SELECT items, NULL, support, 'missing' FROM absent ANTI JOIN absent AS smaller
+      ON list_has_all(absent.items, smaller.items) AND absent.items <> smaller.items
+)
+SELECT {label("items")} AS pattern, stored_support, support, finding FROM findings
+"""

@@ -1,6 +1,6 @@
 """DuckDB statements of the reports in ``pannier.plans.habits``."""
 
-from pannier.plans.sql_parts import count_of, label, mined, spaced
+from pannier.plans.sql_parts import PURCHASES, count_of, label, mined, spaced
 
 _HISTORIES = """
 SELECT shopper_id AS basket, flatten(list(product_ids)) AS items
@@ -49,3 +49,16 @@ FROM firsts AS a JOIN firsts AS b USING (shopper_id) WHERE b.day - a.day BETWEEN
 GROUP BY a.item, b.item, a.n
 HAVING support >= {count_of("holders", 0.002)} AND 10 * support >= a.n
 """
+
+REPURCHASE_CYCLES = f"""
+{mined(PURCHASES, 0.002)},
+gaps AS (
+    SELECT *, day - lag(day) OVER (PARTITION BY items, shopper_id ORDER BY day) AS gap
+    FROM (SELECT DISTINCT holds.items, shopper_id, bought_at::DATE AS day
+          FROM holds JOIN sets USING (basket))
+    WHERE shopper_id IS NOT NULL AND day IS NOT NULL
+)
+SELECT {label("items")} AS pattern, support, count(DISTINCT shopper_id) AS n_buyers,
+       count(DISTINCT shopper_id) FILTER (gap > 0) AS n_repeaters, avg(gap) AS mean_days
+FROM patterns LEFT JOIN gaps USING (items) GROUP BY items, support
+"""

@@ -16,7 +16,13 @@ from pannier.plans.common import NOISE_FLOOR, STANDARD, listing, n_items
 from pannier.plans.preparation import N_SHARDS
 from pannier.runtime.scratch import materialize, new_folder
 from pannier.sources.tables import Tables
-from pannier.sources.text import PLAIN, TUPLE, read_patterns, write_patterns_plain, write_patterns_tuple
+from pannier.sources.text import (
+    PLAIN,
+    TUPLE,
+    read_patterns,
+    write_patterns_plain,
+    write_patterns_tuple,
+)
 
 
 def mine_string_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +61,9 @@ def merge_shard_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = Tables(spark, data_dir).product_lists().select("items")
     min_count = resolve_min_count(STANDARD, lists)
     shards = shard_baskets(lists, ItemDictionary.from_baskets(lists, min_count), N_SHARDS)
-    return listing(mine_shards(materialize(shards), min_count), "support", "least_support", "n_reports")
+    return listing(
+        mine_shards(materialize(shards), min_count), "support", "least_support", "n_reports"
+    )
 
 
 def watched_set_extensions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,9 @@ def split_tag_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_id_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported line with its separators normalized to single spaces, and its token count."""
     lines = split_items(Tables(spark, data_dir).lines("id_lines"), SPACES_AND_TABS)
-    return lines.select("line_id", spaced("items").alias("tokens"), F.size("items").alias("n_tokens"))
+    return lines.select(
+        "line_id", spaced("items").alias("tokens"), F.size("items").alias("n_tokens")
+    )
 
 
 def parse_id_lines(spark: SparkSession, data_dir: str) -> DataFrame:

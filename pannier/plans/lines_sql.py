@@ -63,7 +63,8 @@ sized AS (
 )
 SELECT file_name, count(*) AS n_baskets, count(*) FILTER (size = 0) AS n_empty,
        (SELECT count(*) FROM vocabulary WHERE file_name = sized.file_name) AS n_items,
-       (SELECT count(*) FROM vocabulary WHERE file_name = sized.file_name AND n = 1) AS n_rare_items,
+       (SELECT count(*) FROM vocabulary WHERE file_name = sized.file_name AND n = 1)
+           AS n_rare_items,
        avg(size) AS mean_size, (min(size) FILTER (covers))::INT AS p99_size,
        max(size)::INT AS max_size
 FROM sized GROUP BY file_name

@@ -68,8 +68,12 @@ def category_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.read("products").select(_node("p", "product_id"), "category_id")
     )
     known = categories.select(F.col("category_id").alias("parent_id"))
-    parents = below.join(known, "parent_id", "semi").select("node", _node("c", "parent_id").alias("parent"))
-    receipts = tables.receipts().select(F.transform("items", lambda id: _node("p", id)).alias("items"))
+    parents = below.join(known, "parent_id", "semi").select(
+        "node", _node("c", "parent_id").alias("parent")
+    )
+    receipts = tables.receipts().select(
+        F.transform("items", lambda id: _node("p", id)).alias("items")
+    )
     return listing(cross_level_itemsets(receipts, parents, Threshold(0.02, NOISE_FLOOR)), "support")
 
 
@@ -82,7 +86,8 @@ def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def rival_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs within a category that share at most half as many receipts as chance predicts."""
     tables = Tables(spark, data_dir)
-    categories = tables.read("products").select("product_id", "category_id").toDF("item", "category")
+    products = tables.read("products")
+    categories = products.select("product_id", "category_id").toDF("item", "category")
     rivals = substitute_pairs(tables.receipts(), categories, NOISE_FLOOR, Fraction(1, 2))
     return rivals.toDF("product_a", "product_b", "category_id", "support", "expected")
 

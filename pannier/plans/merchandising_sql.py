@@ -50,7 +50,8 @@ WITH RECURSIVE links AS (
 ),
 lineage AS (
     SELECT * FROM links
-    UNION SELECT lineage.node, links.ancestor FROM lineage JOIN links ON links.node = lineage.ancestor
+    UNION
+    SELECT lineage.node, links.ancestor FROM lineage JOIN links ON links.node = lineage.ancestor
 )
 SELECT * FROM lineage
 """

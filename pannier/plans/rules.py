@@ -28,8 +28,11 @@ def purchase_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def productive_purchase_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that predict a product at least 5% better than every simpler version of them."""
-    rules = productive_rules(*_frequent_with_count(spark, data_dir), MIN_CONFIDENCE, Fraction(21, 20))
-    return rules.withColumn("antecedent", id_label("antecedent")).withColumnRenamed("item", "product_id")
+    rules = productive_rules(
+        *_frequent_with_count(spark, data_dir), MIN_CONFIDENCE, Fraction(21, 20)
+    )
+    labelled = rules.withColumn("antecedent", id_label("antecedent"))
+    return labelled.withColumnRenamed("item", "product_id")
 
 
 def recommend_for_baskets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ suggestions AS (
     WHERE list_has_all(visible, antecedent) AND NOT list_contains(visible, item)
     GROUP BY basket_id, hidden, item
 )
-SELECT *, n_hits / nullif(n_suggested, 0) AS hit_precision, n_hits / nullif(n_cases, 0) AS hit_recall
+SELECT *, n_hits / nullif(n_suggested, 0) AS hit_precision,
+       n_hits / nullif(n_cases, 0) AS hit_recall
 FROM (
     SELECT level_pct, (SELECT count(*) FROM cases) AS n_cases, count(hit) AS n_suggested,
            count(*) FILTER (hit) AS n_hits
@@ -70,6 +71,7 @@ held AS (
     FROM holds JOIN patterns USING (items) GROUP BY basket
 )
 SELECT basket_id, coalesce(n, 0) AS n_patterns,
-       (len(items) - coalesce(n_explained, 0))::INT AS n_unexplained, coalesce(share, 0) AS typicality
+       (len(items) - coalesce(n_explained, 0))::INT AS n_unexplained,
+       coalesce(share, 0) AS typicality
 FROM sets LEFT JOIN held USING (basket)
 """

@@ -26,8 +26,9 @@ FROM tag_lines
 ID_LINES = r"""
 SELECT *, CASE WHEN bad_token IS NULL THEN TRY_CAST(tokens AS BIGINT[]) END AS ids
 FROM (
-    SELECT *, list_filter(tokens, lambda token: NOT regexp_full_match(token, '[+-]?[0-9]+')
-                                                OR TRY_CAST(token AS BIGINT) IS NULL)[1] AS bad_token
+    SELECT *, list_filter(tokens, lambda token:
+        NOT regexp_full_match(token, '[+-]?[0-9]+') OR TRY_CAST(token AS BIGINT) IS NULL
+    )[1] AS bad_token
     FROM (SELECT *, regexp_extract_all(line, '[^ \t]+') AS tokens FROM id_lines)
 )
 """
@@ -48,7 +49,8 @@ entries AS (
     FROM baskets
 ),
 ranks AS (
-    SELECT item, count(*) AS occurrences, row_number() OVER (ORDER BY count(*) DESC, item) - 1 AS rank
+    SELECT item, count(*) AS occurrences,
+           row_number() OVER (ORDER BY count(*) DESC, item) - 1 AS rank
     FROM entries WHERE item IS NOT NULL GROUP BY item
     HAVING count(*) >= (SELECT greatest(5, floor(count(*) * 0.002::DOUBLE)) FROM baskets)
 ),

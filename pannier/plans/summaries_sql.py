@@ -19,6 +19,16 @@ MAXIMAL_TRAIT_PATTERNS = f"""
 {mined(PROFILES, 0.02)}, {_SUBSETS} {_SIZED} FROM patterns ANTI JOIN subsets USING (items)
 """
 
+TRAIT_GENERATORS = f"""
+{mined(PROFILES, 0.05)},
+redundant AS (
+    SELECT whole.items FROM (SELECT *, unnest(items) AS item FROM patterns) AS whole
+    JOIN frequent AS part
+      ON part.items = list_filter(whole.items, lambda x: x <> item) AND part.support = whole.support
+)
+{_SIZED} FROM frequent ANTI JOIN redundant USING (items) WHERE support < (SELECT n FROM bars)
+"""
+
 _SUPPORT_OF_500TH_PAIR = f"""
 ({paired(PURCHASES)}
  SELECT support FROM pairs WHERE item_a < item_b ORDER BY support DESC LIMIT 1 OFFSET 499)
@@ -43,7 +53,8 @@ QUALIFY place <= 5
 THRESHOLD_SWEEP = f"""
 {mined(PURCHASES, 0.005, 1)},
 levels AS (
-    SELECT threshold, n_baskets, greatest(1, floor(n_baskets * threshold::DOUBLE))::BIGINT AS min_count
+    SELECT threshold, n_baskets,
+           greatest(1, floor(n_baskets * threshold::DOUBLE))::BIGINT AS min_count
     FROM (
         SELECT unnest(['0.005', '0.01', '0.02', '0.05', '0.1', '0.5']) AS threshold,
                (SELECT count(*) FROM baskets) AS n_baskets

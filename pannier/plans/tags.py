@@ -22,5 +22,7 @@ def similar_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A threshold per tag makes the exact similarity affordable, so the estimate has no error.
     """
-    pairs = similar_pairs(Tables(spark, data_dir).tag_lists(), Fraction(1, 2), min_item_count=NOISE_FLOOR)
+    pairs = similar_pairs(
+        Tables(spark, data_dir).tag_lists(), Fraction(1, 2), min_item_count=NOISE_FLOOR
+    )
     return pairs.select("item_a", "item_b", F.col("similarity").alias("est_similarity"))

@@ -59,7 +59,9 @@ def materialize_as_table(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def small_table(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Sequence[tuple], schema: T.StructType | str
+) -> DataFrame:
     """A few result rows as a DataFrame. Passing them through Arrow spares a Python job."""
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)

@@ -125,8 +125,8 @@ class KeyedTable(StoredTable):
             return rows
         changes = restrict(self._scan(deltas))
         if len(deltas) > 1:
-            changes = top_per_group(changes, self.key, [F.desc(VERSION)], 1, "_place").drop("_place")
-        return self._overlay(rows, changes.drop(VERSION))
+            changes = top_per_group(changes, self.key, [F.desc(VERSION)], 1, "_place")
+        return self._overlay(rows, changes.drop(VERSION, "_place"))
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes, self.key, "anti")

@@ -77,7 +77,9 @@ class Tables:
 
     def receipts(self) -> DataFrame:
         """One row per till receipt, with its set of readable products as ``items``."""
-        return materialize(group_into_baskets(self.read("till_scans"), ["receipt_id"], "product_id"))
+        return materialize(
+            group_into_baskets(self.read("till_scans"), ["receipt_id"], "product_id")
+        )
 
     def distinct_scans(self) -> DataFrame:
         """The receipt, product and amount of each till scan, without its repeated deliveries."""

@@ -45,7 +45,8 @@ class ChangedPairStream(StreamJob):
     def store(self, batch: DataFrame, version: int) -> None:
         moved = self.baskets.apply(batch, version)
         state = self.pairs.notes(version)
-        n_baskets = state["n_baskets"] + moved.agg(F.count("items") - F.count("old_items")).first()[0]
+        n_added = moved.agg(F.count("items") - F.count("old_items")).first()[0]
+        n_baskets = state["n_baskets"] + n_added
         margin = self.threshold.min_count(n_baskets) - state["ceiling"]
         tracked = self.pairs.read(version)
         gain = _largest_untracked_gain(moved, tracked, max(1, margin // MARGIN_PARTS))

@@ -48,7 +48,7 @@ class HeavyPairStream(StreamJob):
         self.summary.replace(kept, version, {"n_baskets": n_before + n_new})
 
     def result(self) -> DataFrame:
-        """Every pair that reaches ``share`` and none below ``share - error``, with ``est_support``."""
+        """``est_support`` of all pairs from ``share`` and none below ``share - error``."""
         least = math.ceil((self.share - self.error) * self.summary.notes().get("n_baskets", 0))
         heavy = self.summary.read().where(F.col("support") >= least)
         return heavy.select("items", F.col("support").alias("est_support"))

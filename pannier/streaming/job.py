@@ -28,7 +28,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume: at the interval ``every``, or else until the present input is used up."""
+        """Start or resume: at the interval ``every``, or else until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(stream)

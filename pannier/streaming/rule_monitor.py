@@ -55,5 +55,5 @@ class RuleMonitorStream(StreamJob):
         self.weeks.upsert(batch, version)
 
     def result(self) -> DataFrame:
-        """Per rule and ``week_start``: ``n_fired``, ``n_hit`` and whether the rule is ``failing``."""
+        """Per rule and ``week_start``: ``n_fired``, ``n_hit`` and whether it is ``failing``."""
         return self.weeks.read()

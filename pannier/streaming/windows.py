@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pannier.functions.dates import week_start
 from pannier.mining.itemsets import frequent_itemsets
-from pannier.operators.baskets import collapse_baskets
 from pannier.operators.thresholds import Threshold
 from pannier.sources.stored import DELETED, KeyedTable, StoredTable
 from pannier.streaming.job import StreamJob
@@ -20,7 +19,9 @@ class WindowItemsetStream(StreamJob):
     that it touches, however late it is, and reads only their weeks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, threshold: Threshold, n_weeks: int) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, threshold: Threshold, n_weeks: int
+    ) -> None:
         super().__init__(spark, folder)
         self.threshold = threshold
         self.lags = range(0, 7 * n_weeks, 7)

@@ -62,14 +62,19 @@ def _with_copies(rng, rows):
 
 def _lines(rng, make_line):
     names = ["big.txt"] * 5 + ["a/b=c%.txt", "_hidden", ""]
-    rows = [{"line_id": n, "file_name": rng.choice(names), "line": make_line(rng)} for n in range(400)]
+    rows = [
+        {"line_id": n, "file_name": rng.choice(names), "line": make_line(rng)} for n in range(400)
+    ]
     return [*rows, {"line_id": -1, "file_name": "blank.txt", "line": ""}]
 
 
 def _id_line(rng):
     tokens = [str(item) for item in _products(rng) or [] if item is not None]
-    tokens += rng.choice([[]] * 6 + [["007"], ["+7", "-0"], ["0" * 30 + "2"], rng.sample(BAD_IDS, 2)])
-    return rng.choice(["", " ", "\t"]) + rng.choice([" ", "\t", "  "]).join(tokens) + rng.choice(["", " "])
+    tokens += rng.choice(
+        [[]] * 6 + [["007"], ["+7", "-0"], ["0" * 30 + "2"], rng.sample(BAD_IDS, 2)]
+    )
+    before, between, after = map(rng.choice, (["", " ", "\t"], [" ", "\t", "  "], ["", " "]))
+    return before + between.join(tokens) + after
 
 
 def _tag_line(rng):
@@ -142,7 +147,12 @@ def _catalogue():
             for child, parent in parents.items()
         ],
         "products": [
-            {"product_id": item, "product_name": "any", "category_id": category, "price_cents": price}
+            {
+                "product_id": item,
+                "product_name": "any",
+                "category_id": category,
+                "price_cents": price,
+            }
             for item, category, price in zip(PRODUCTS, categories, prices)
         ],
         "outlets": [

@@ -41,11 +41,16 @@ def dictionary(request, spark, configure):
 
 @pytest.mark.parametrize(
     ("threshold", "n_baskets", "min_count"),
-    [(Threshold(0.5), 5, 2), (Threshold(0.29), 100, 28), (Threshold(0.1), 0, 1), (Threshold(0.1, 5), 9, 5)],
+    [
+        (Threshold(0.5), 5, 2),
+        (Threshold(0.29), 100, 28),
+        (Threshold(0.1), 0, 1),
+        (Threshold(0.1, 5), 9, 5),
+    ],
 )
 def test_shares_are_cut_off_as_doubles(spark, threshold, n_baskets, min_count):
     assert threshold.min_count(n_baskets) == min_count
-    assert support_threshold(spark.range(n_baskets), threshold).collect() == [(n_baskets, min_count)]
+    assert support_threshold(spark.range(n_baskets), threshold).first() == (n_baskets, min_count)
 
 
 @pytest.mark.parametrize("arguments", [(-0.1,), (math.nan,), (math.inf,), (0.1, -1)])
@@ -89,14 +94,17 @@ def test_decode_keeps_the_given_order(spark, dictionary):
 def test_conditional_baskets(spark, dictionary):
     rows = conditional_baskets(basket_table(spark, TEXTBOOK), dictionary).collect()
     shown = sorted(f"{item}:{''.join(prefix)}:{weight}" for item, prefix, weight in rows)
-    assert shown == "a:cf:3 b:c:1 b:cfa:1 b:f:1 c::4 f::1 f:c:3 m:cfa:2 m:cfab:1 p:cb:1 p:cfam:2".split()
+    expected = "a:cf:3 b:c:1 b:cfa:1 b:f:1 c::4 f::1 f:c:3 m:cfa:2 m:cfab:1 p:cb:1 p:cfam:2"
+    assert shown == expected.split()
 
 
 @pytest.mark.parametrize("num_groups", [3, 4])
 def test_six_items_make_three_shards(spark, num_groups):
     baskets = basket_table(spark, TEXTBOOK)
     shards = shard_baskets(baskets, ItemDictionary.from_baskets(baskets, 3), num_groups)
-    shown = sorted(f"{r['basket_id']}/{r['group_id']}{''.join(r['items'])}" for r in shards.collect())
+    shown = sorted(
+        f"{r['basket_id']}/{r['group_id']}{''.join(r['items'])}" for r in shards.collect()
+    )
     assert " ".join(shown) == (
         "0/0cf 0/1cfa 0/2cfamp 1/0cf 1/1cfab 1/2cfabm 2/0f 2/1fb "
         "3/0c 3/1cb 3/2cbp 4/0cf 4/1cfa 4/2cfamp"

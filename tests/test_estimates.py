@@ -24,7 +24,11 @@ PLANTED = [(100, 101, 102), (110, 111)]
 def planted_lists():
     """Independent items, among them a best seller, with two bundles planted in between."""
     rng = random.Random(30)
-    chances = {(0,): 0.6, **{(item,): 0.12 for item in range(1, 30)}, **dict.fromkeys(PLANTED, 0.08)}
+    chances = {
+        (0,): 0.6,
+        **{(item,): 0.12 for item in range(1, 30)},
+        **dict.fromkeys(PLANTED, 0.08),
+    }
     lists = [
         [item for items, chance in chances.items() if rng.random() < chance for item in items]
         for _ in range(2_000)
@@ -95,14 +99,17 @@ def test_spend_on_odd_rows(spark, odd_dir):
     rows = estimates.approx_pattern_spend(spark, odd_dir).collect()
     assert len(rows) == len(brute_force(products.values(), 5))
     for row in rows:
-        spent = sorted(totals[receipt] for receipt, held in products.items() if members(row) <= held)
+        spent = sorted(
+            totals[receipt] for receipt, held in products.items() if members(row) <= held
+        )
         assert row[1:] == (len(spent), *(spent[math.ceil(q * len(spent)) - 1] for q in (0.5, 0.9)))
 
 
 def test_sketches_stay_close_for_a_pattern_in_many_baskets(spark):
     baskets = spark.range(200_000).selectExpr("array(1L, 2L) AS items", "id DIV 2 AS who", "id")
     patterns = spark.sql("SELECT array(1L, 2L) AS items")
-    assert estimated_reach(baskets, patterns, "who").first()["reach"] == pytest.approx(1e5, rel=0.04)
+    reach = estimated_reach(baskets, patterns, "who").first()["reach"]
+    assert reach == pytest.approx(100_000, rel=0.04)
     high = estimated_quantiles(baskets, patterns, "id", {"high": 0.9}).first()["high"]
     assert high == pytest.approx(180_000, abs=400)
 

@@ -118,7 +118,9 @@ def test_changes_apply_once_and_never_backwards(spark, tmp_path):
         (15, 3, None, LATE, None),
     ]
     stale = [(20, 0, "delete", EARLY, None), (21, 1, "put", EARLY, [8])]
-    counts = [store.apply(spark.createDataFrame(rows, CHANGES)).count() for rows in (feed, stale, feed)]
+    counts = [
+        store.apply(spark.createDataFrame(rows, CHANGES)).count() for rows in (feed, stale, feed)
+    ]
     assert counts == [3, 0, 0]
     assert sorted(store.read().drop("changed_at").collect()) == [
         (0, [6, 7], 11),

@@ -49,7 +49,9 @@ def test_textbook_example(spark):
         pytest.param([[*"ab"]], 2, [], id="count above the number of baskets"),
         pytest.param([], Threshold(0.1), [], id="no baskets"),
         pytest.param([[*"ab"]] * 7 + [["z"]] * 93, 7, [("a b", 7)], id="exactly at the count"),
-        pytest.param([[*"ab"], [*"ab"], [*"cd"], None], Threshold(0.5), [("a b", 2)], id="empty counts"),
+        pytest.param(
+            [[*"ab"], [*"ab"], [*"cd"], None], Threshold(0.5), [("a b", 2)], id="empty counts"
+        ),
         pytest.param([["a b", "c"], ["a", "b c"]], 1, [("a b c", 1)] * 2, id="equal labels"),
         pytest.param([["a\0b", "x"], ["a\0c", "x"]], 2, [], id="items differ after a NUL"),
     ],
@@ -97,7 +99,11 @@ def test_size_limits(spark, configure, limits, size):
 @BOTH_PATHS
 def test_segments_have_their_own_thresholds(spark, configure, limits):
     configure(limits)
-    segments = {"big": random_lists(4, 200), "small": random_lists(5, 40), None: random_lists(6, 60)}
+    segments = {
+        "big": random_lists(4, 200),
+        "small": random_lists(5, 40),
+        None: random_lists(6, 60),
+    }
     rows = [(name, items) for name, lists in segments.items() for items in lists]
     baskets = spark.createDataFrame(rows, "shop string, items array<long>")
     found = frequent_itemsets(baskets, Threshold(0.05), by=["shop"]).collect()
@@ -141,7 +147,9 @@ def test_share_of_the_rarest_member(spark, configure, limits):
     }
 
 
-@pytest.mark.parametrize("limits", [{}, HEAVY_GROUPS, NO_BROADCAST], ids=["light", "heavy", "large"])
+@pytest.mark.parametrize(
+    "limits", [{}, HEAVY_GROUPS, NO_BROADCAST], ids=["light", "heavy", "large"]
+)
 def test_pairs_kept_apart(spark, configure, limits):
     configure(limits)
     lists, pairs = random_lists(9), [(0, 1), (4, 2), (3, 0), (0, 99)]
@@ -164,7 +172,8 @@ def test_no_task_gets_a_group_above_the_limit(spark, configure, monkeypatch):
 
     monkeypatch.setattr(growth, "_finish", record_and_finish)
     lists = [[0, 1, *(items or [])] for items in random_lists(10, n_baskets=600)]
-    assert by_itemset(frequent_itemsets(basket_table(spark, lists, "long"), 20)) == brute_force(lists, 20)
+    found = frequent_itemsets(basket_table(spark, lists, "long"), 20)
+    assert by_itemset(found) == brute_force(lists, 20)
     assert 0 < max(largest) <= HEAVY_GROUPS[TASK_CELLS.key]
 
 

@@ -20,7 +20,8 @@ LABELLED = "basket_id long, items array<string>, outcome boolean"
 
 def test_lapse_risks_rank_and_calibrate_on_held_out_shoppers(spark, medium_dir):
     risks = dict(predictions.lapse_pattern_classifier(spark, medium_dir).collect())
-    known = Tables(spark, medium_dir).read("shoppers").select("shopper_id", "lapsed").dropna().collect()
+    shoppers = Tables(spark, medium_dir).read("shoppers")
+    known = shoppers.select("shopper_id", "lapsed").dropna().collect()
     base_rate = np.mean([lapsed for shopper, lapsed in known if shopper not in risks])
     risk, lapsed = map(np.array, zip(*((risks[s], lapsed) for s, lapsed in known if s in risks)))
     area_under_curve = (np.sign(risk[lapsed, None] - risk[~lapsed]).mean() + 1) / 2
@@ -32,7 +33,9 @@ def test_the_classifier_learns_what_no_single_item_tells(spark):
     rng = random.Random(40)
     traits = [[rng.choice("ab"), rng.choice("xy")] for _ in range(200)]
     rows = [(n, items, items in (["a", "x"], ["b", "y"])) for n, items in enumerate(traits)]
-    model = train_classifier(spark.createDataFrame(rows, LABELLED), "basket_id", "outcome", Threshold(0.1))
+    model = train_classifier(
+        spark.createDataFrame(rows, LABELLED), "basket_id", "outcome", Threshold(0.1)
+    )
     unseen = basket_table(spark, [[*"ax"], ["x", "new", "a", "a", None], [*"ay"], None])
     risks = column_by_id(model.predict(dedupe_items(unseen), "basket_id"), "risk")
     assert risks[0] == risks[1] > 0.9 > risks[3] > 0.1 > risks[2]
@@ -40,7 +43,9 @@ def test_the_classifier_learns_what_no_single_item_tells(spark):
 
 @pytest.mark.parametrize(("rows", "risk"), [([], 0.5), ([(1, ["a"], True), (2, ["a"], None)], 1.0)])
 def test_the_classifier_falls_back_to_the_base_rate(spark, rows, risk):
-    model = train_classifier(spark.createDataFrame(rows, LABELLED), "basket_id", "outcome", Threshold(0.1))
+    model = train_classifier(
+        spark.createDataFrame(rows, LABELLED), "basket_id", "outcome", Threshold(0.1)
+    )
     assert column_by_id(model.predict(basket_table(spark, [["a"]]), "basket_id"), "risk") == [risk]
 
 
@@ -72,9 +77,13 @@ def test_fewer_distinct_baskets_than_clusters(spark):
 
 def test_completion_beats_popularity_on_later_baskets(spark, medium_dir):
     dated = Tables(spark, medium_dir).product_lists().dropna(subset="bought_at").collect()
-    history = Counter(x for r in dated if r["bought_at"] < datetime(2024, 3, 1) for x in clean(r["items"]))
+    history = Counter(
+        x for r in dated if r["bought_at"] < datetime(2024, 3, 1) for x in clean(r["items"])
+    )
     popular = sorted(history, key=lambda item: (-history[item], item))
-    cases = [r for r in dated if r["bought_at"] >= datetime(2024, 3, 1) and len(clean(r["items"])) > 1]
+    cases = [
+        r for r in dated if r["bought_at"] >= datetime(2024, 3, 1) and len(clean(r["items"])) > 1
+    ]
     listed = defaultdict(set)
     for basket_id, _, item in predictions.basket_completion_model(spark, medium_dir).collect():
         listed[basket_id].add(item)
@@ -86,7 +95,8 @@ def test_completion_beats_popularity_on_later_baskets(spark, medium_dir):
         visible, guesses = clean(case["items"]) - {hidden}, listed[case["basket_id"]]
         assert len(guesses) == 10 and not guesses & visible and guesses <= history.keys()
         model_hits += hidden in guesses
-        popularity_hits += hidden in [x for x in popular[: 10 + len(visible)] if x not in visible][:10]
+        best_sellers = [item for item in popular[: 10 + len(visible)] if item not in visible]
+        popularity_hits += hidden in best_sellers[:10]
     assert model_hits > 1.2 * popularity_hits
 
 

@@ -69,8 +69,10 @@ STATEMENTS = {
     warehouse.sharded_brand_itemsets: warehouse_sql.SHARDED_BRAND_PATTERNS,
     corrections.apply_basket_changes: corrections_sql.BASKETS_AFTER_CHANGES,
     corrections.refresh_pattern_table: corrections_sql.PATTERN_CHANGES,
+    corrections.audit_stale_patterns: corrections_sql.STALE_PATTERN_FINDINGS,
     summaries.closed_itemsets: summaries_sql.CLOSED_TRAIT_PATTERNS,
     summaries.maximal_itemsets: summaries_sql.MAXIMAL_TRAIT_PATTERNS,
+    summaries.trait_generators: summaries_sql.TRAIT_GENERATORS,
     summaries.top_purchase_itemsets: summaries_sql.TOP_PURCHASE_PATTERNS,
     summaries.top_patterns_per_tag: summaries_sql.TOP_PATTERNS_PER_TAG,
     summaries.purchase_threshold_sweep: summaries_sql.THRESHOLD_SWEEP,
@@ -97,6 +99,7 @@ STATEMENTS = {
     habits.shopper_itemsets: habits_sql.SHOPPER_PATTERNS,
     habits.purchase_sequences: habits_sql.PURCHASE_SEQUENCES,
     habits.product_follow_ups: habits_sql.PRODUCT_FOLLOW_UPS,
+    habits.pattern_repurchase_cycles: habits_sql.REPURCHASE_CYCLES,
 }
 
 #: Cross joins, and Python functions that are called row by row.

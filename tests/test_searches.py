@@ -9,6 +9,7 @@ from itertools import combinations, product
 import pytest
 
 from pannier import ItemsetIndex, anchored_itemsets, dedupe_items, frequent_itemsets
+from pannier.mining.border import audit_patterns
 from pannier.mining.constrained import high_value_itemsets
 from pannier.mining.cover import greedy_cover
 from pannier.mining.hierarchy import cross_level_itemsets
@@ -67,7 +68,7 @@ def test_matching_equals_subset_tests(spark, configure, limits):
 
 
 def test_anchors_get_their_strict_supersets(spark):
-    anchors = basket_table(spark, [["p"], ["p"], [], ["z"], ["m", "a", "f"]]).toDF("set_id", "items")
+    anchors = basket_table(spark, [["p"], ["p"], [], ["z"], [*"maf"]]).toDF("set_id", "items")
     found = anchored_itemsets(basket_table(spark, TEXTBOOK), anchors, 3)
     rows = found.select("set_id", "items", "support", "anchor_support").collect()
     assert sorted(rows) == [(0, [*"cp"], 3, 3), (1, [*"cp"], 3, 3), (4, [*"acfm"], 3, 3)]
@@ -100,8 +101,22 @@ def test_the_cover_report_on_odd_rows(spark, odd_dir):
     assert greedy_pattern_cover(spark, odd_dir).collect() == pick_one_at_a_time(lists, 5, 20)
 
 
+def test_an_audit_names_each_kind_of_flaw(spark):
+    claims = brute_force(TEXTBOOK, 3) | {("c", "p"): 4, ("c", "b"): 3}
+    del claims["a", "c", "f"], claims["a", "c", "f", "m"]
+    patterns = spark.createDataFrame(claims.items(), "items array<string>, support long")
+    assert sorted(audit_patterns(basket_table(spark, TEXTBOOK), patterns, 3).collect()) == [
+        ([*"acf"], None, 3, "missing"),
+        ([*"bc"], 3, 2, "infrequent"),
+        ([*"cp"], 4, 3, "miscounted"),
+    ]
+
+
 def test_an_itemset_can_be_valuable_although_its_subsets_are_not(spark):
-    rows = [(basket, item, 10) for basket in (1, 2) for item in "abc"] + [(3, "z", 40), (3, None, 99)]
+    rows = [(basket, item, 10) for basket in (1, 2) for item in "abc"] + [
+        (3, "z", 40),
+        (3, None, 99),
+    ]
     entries = spark.createDataFrame(rows, "basket int, item string, value long")
     found = high_value_itemsets(entries, "basket", 2, Fraction(3, 5))
     assert by_itemset(found, "value") == {("a", "b", "c"): 60}
@@ -124,10 +139,17 @@ def test_substitutes_equal_checking_every_pair(spark):
 
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(25).sample(range(100), 100)
-    links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(200, 260)), (700, 701), (701, 700)]
+    links = [
+        *zip(chain, chain[1:]),
+        *((500, leaf) for leaf in range(200, 260)),
+        (700, 701),
+        (701, 700),
+    ]
     components = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     expected = {0: chain, 200: [500, *range(200, 260)], 700: [700, 701]}
-    assert sorted(components) == sorted((n, root) for root, nodes in expected.items() for n in nodes)
+    assert sorted(components) == sorted(
+        (n, root) for root, nodes in expected.items() for n in nodes
+    )
 
 
 def test_ancestors_stop_at_a_cycle(spark):
@@ -152,7 +174,9 @@ def test_sequences_equal_listing_all_subsequences(spark, configure, limits):
     ]
     followers = Counter()
     for actor in range(25):
-        events = sorted({(at, x) for who, at, items in visits if who == actor for x in clean(items)})
+        events = sorted(
+            {(at, x) for who, at, items in visits if who == actor for x in clean(items)}
+        )
         chains = (chain for size in (2, 3) for chain in combinations(events, size))
         rising = (chain for chain in chains if len({at for at, _ in chain}) == len(chain))
         followers.update({tuple(item for _, item in chain) for chain in rising})

@@ -39,14 +39,16 @@ def inbox(tmp_path):
 
 @pytest.fixture
 def deliver(spark, inbox):
-    """Add rows of a table to the inbox, and let a job catch up with them from its saved progress."""
+    """Add rows of a table to the inbox, and let a job catch up from its saved progress."""
 
     def deliver_rows(job, table, rows):
         names = StructType.fromDDL(SCHEMAS[table]).names
         if rows:
             frame = small_table(spark, [tuple(map(row.get, names)) for row in rows], SCHEMAS[table])
             frame.write.mode("append").parquet(str(inbox))
-        job.catch_up(stream_table(spark, str(inbox), table).withColumnRenamed("product_ids", "items"))
+        job.catch_up(
+            stream_table(spark, str(inbox), table).withColumnRenamed("product_ids", "items")
+        )
 
     return deliver_rows
 
@@ -71,7 +73,11 @@ def crash_once(monkeypatch):
 
 
 def purchase(bought_at, *items, delay=timedelta(0)):
-    return {"bought_at": bought_at, "arrived_at": (bought_at or MONDAY) + delay, "product_ids": items}
+    return {
+        "bought_at": bought_at,
+        "arrived_at": (bought_at or MONDAY) + delay,
+        "product_ids": items,
+    }
 
 
 @pytest.mark.parametrize("table", ["quarantine", "counts"])
@@ -127,7 +133,9 @@ def test_a_rule_is_flagged_in_the_week_it_stops_holding(spark, folder, deliver):
     job = RuleMonitorStream(spark, folder, Fraction(1, 2))
     job.learn(basket_table(spark, [[1, 2]] * 2 + [[2]] * 3, "long"), Threshold(0.0, 2))
     job.learn(basket_table(spark, [[8, 9]] * 2, "long"), Threshold(0.0, 2))
-    deliver(job, "baskets", [purchase(MONDAY, 1), purchase(MONDAY + WEEK, 1, None), purchase(None, 1)])
+    deliver(
+        job, "baskets", [purchase(MONDAY, 1), purchase(MONDAY + WEEK, 1, None), purchase(None, 1)]
+    )
     deliver(job, "baskets", [purchase(MONDAY, 1, 1, 2), purchase(MONDAY, 8)])
     assert sorted(job.result().collect()) == [
         ([1], 2, MONDAY.date(), 2, 1, False),
@@ -166,6 +174,8 @@ def test_heavy_pairs_stay_within_the_error_in_a_small_summary(spark, folder, inb
     true, n = brute_force(lists, 1, max_size=2), len(lists)
     found = by_itemset(job.result(), "est_support")
     assert found.keys() >= {pair for pair, support in true.items() if support >= 0.03 * n}
-    assert all(true[pair] >= 0.02 * n and 0 <= true[pair] - found[pair] <= 0.01 * n for pair in found)
+    assert all(
+        true[pair] >= 0.02 * n and 0 <= true[pair] - found[pair] <= 0.01 * n for pair in found
+    )
     assert len(job.summary.folder.versions()) == 4
     assert job.summary.read().count() < len(true) / 10
