@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pannier.functions.items import utf16_order
 from pannier.mining.itemsets import frequent_itemsets
-from pannier.operators.baskets import dedupe_items
-from pannier.operators.items import item_counts
+from pannier.operators.baskets import collapse_baskets
+from pannier.operators.items import ItemDictionary, item_counts
 from pannier.operators.ordering import top_per_group
 from pannier.operators.patterns import label_patterns
 from pannier.runtime.scratch import materialize
@@ -25,8 +25,10 @@ def top_itemsets(baskets: DataFrame, k: int) -> DataFrame:
     bar, which keeps the final search of all sizes from exploding even on identical long baskets.
     """
     best, bar = _best_pairs(baskets, k)
-    for min_size, max_size in ((3, 3), (4, None)):
-        larger = frequent_itemsets(baskets, bar + 1, min_size=min_size, max_size=max_size)
+    # A larger itemset ranks behind all its pairs, so only the items of the best pairs still matter.
+    core = materialize(collapse_baskets(ItemDictionary.from_baskets(best, 1).keep_ranked(baskets)))
+    for low, high in ((3, 3), (4, None)):
+        larger = frequent_itemsets(core, bar + 1, min_size=low, max_size=high, weight="weight")
         best, bar = _keep_best(best.select(larger.columns).unionByName(larger), k)
     return best.withColumn("place", F.row_number().over(Window.orderBy(*_ranking())))
 
@@ -39,7 +41,7 @@ def top_patterns_per_item(patterns: DataFrame, k: int) -> DataFrame:
 
 def _best_pairs(baskets: DataFrame, k: int) -> tuple[DataFrame, int]:
     """Lower a trial threshold, starting below the ``k``-th item's count, until ``k`` pairs pass."""
-    commonest = item_counts(dedupe_items(baskets)).orderBy(F.desc("occurrences")).limit(k)
+    commonest = item_counts(baskets).orderBy(F.desc("occurrences")).limit(k)
     trial = commonest.agg(F.min("occurrences")).first()[0] or 1
     while True:
         trial = max(1, trial // THRESHOLD_STEP)

@@ -13,7 +13,7 @@ from pannier.operators.baskets import group_into_baskets
 from pannier.operators.pattern_stats import estimated_quantiles, estimated_reach
 from pannier.operators.thresholds import Threshold
 from pannier.plans.common import NOISE_FLOOR, STANDARD, listing
-from pannier.runtime.scratch import materialize, spread
+from pannier.runtime.scratch import materialize
 from pannier.sources.tables import Tables
 
 LOW_SHARES = ("0.05", "0.02", "0.01", "0.005")
@@ -29,7 +29,7 @@ def purchase_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def trait_pattern_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many trait patterns four low thresholds would yield, before a run explodes."""
     thresholds = {share: Threshold(float(share), NOISE_FLOOR) for share in LOW_SHARES}
-    return estimate_pattern_counts(spread(Tables(spark, data_dir).trait_lists()), thresholds)
+    return estimate_pattern_counts(Tables(spark, data_dir).trait_lists(), thresholds)
 
 
 def approx_pattern_reach(spark: SparkSession, data_dir: str) -> DataFrame:

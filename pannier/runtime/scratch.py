@@ -70,12 +70,12 @@ def small_table(
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give a scan or a checkpoint a partition per core, if it has fewer.
+    """Give a scan or a checkpoint a partition per core, if it would leave most cores idle.
 
     This is for small inputs that a lot of work per row follows. Large ones are left as they are.
     """
     n_cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(n_cores) if frame.rdd.getNumPartitions() < n_cores else frame
+    return frame.repartition(n_cores) if 2 * frame.rdd.getNumPartitions() < n_cores else frame
 
 
 @dataclass(frozen=True)

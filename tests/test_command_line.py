@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 
 from pannier import cli, read_transactions
 from pannier.jobs.exports import build_pattern_lookup
+from pannier.plans.__main__ import main as run_report
 from pannier.sources.stored import StoredTable
 from pannier.sources.text import PLAIN, TUPLE, read_patterns
 
@@ -96,3 +97,13 @@ def test_a_line_outside_its_layout_fails_the_reload(spark, tmp_path, layout, lin
     (tmp_path / "part-0").write_text(f"{line}\n")
     with pytest.raises(PySparkException, match="not a"):
         build_pattern_lookup(spark, {str(tmp_path / "part-0"): layout}, str(tmp_path / "lookup"))
+
+
+def test_reports_are_listed_with_their_purpose(capsys):
+    run_report(["list"])
+    assert "rules.recommend_for_baskets\n    Up to three products" in capsys.readouterr().out
+
+
+def test_a_report_is_stored_as_a_table(spark, odd_dir, tmp_path):
+    run_report(["run", "lines.file_thresholds", odd_dir, "--output", str(tmp_path)], spark)
+    assert ("blank.txt", 1, 5) in StoredTable(spark, str(tmp_path)).read().collect()
