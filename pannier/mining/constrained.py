@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pannier.functions.items import as_set, value_of
-from pannier.functions.ratios import ratio_at_least
 from pannier.mining.itemsets import frequent_itemsets
 from pannier.operators.elements import ElementLookup
 from pannier.operators.joins import join_lookup
@@ -23,20 +22,17 @@ def cohesive_itemsets(
 ) -> DataFrame:
     """Frequent itemsets whose ``cohesion``, support over the largest member's, is high enough.
 
-    Such an itemset holds at least that share of its rarest member's baskets too, so the search
-    under each item can use a threshold of its own and best sellers never flood it.
+    The search starts from each itemset's commonest member, with that share of its support as the
+    threshold. Rare products are thus searched deeply, and best sellers never flood the result.
     """
-    found = measure(frequent_itemsets(baskets, threshold, min_size=1, rarest_share=min_cohesion))
-    singles = found.frame.where(F.size("items") == 1).select(
-        F.col("items")[0].alias("item"), "support"
-    )
-    larger = found.frame.where(F.size("items") > 1).withColumn("members", F.col("items"))
-    largest = F.array_max("members")
+    found = measure(frequent_itemsets(baskets, threshold, min_size=1, commonest_share=min_cohesion))
+    is_single = F.size("items") == 1
+    singles = found.frame.where(is_single).select(F.col("items")[0].alias("item"), "support")
+    larger = found.frame.where(~is_single).withColumn("members", F.col("items"))
     return (
         ElementLookup(found.narrowed(singles))
         .translate(larger, "members", "item", "support")
-        .where(ratio_at_least("support", largest, min_cohesion))
-        .select("items", "support", (F.col("support") / largest).alias("cohesion"))
+        .select("items", "support", (F.col("support") / F.array_max("members")).alias("cohesion"))
     )
 
 

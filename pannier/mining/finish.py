@@ -55,7 +55,7 @@ class GroupFinisher:
 
     max_size: int | None
     least_totals: dict[str, int]
-    rarest_share: Fraction
+    root_share: Fraction
     apart: Broadcast[pd.MultiIndex] | None
 
     @property
@@ -67,7 +67,7 @@ class GroupFinisher:
             roots, rows = _read_groups(batch, self.sums)
             sums = _sum_by(rows.owner, rows.weights, len(roots.prefix))
             if roots.prefix.shape[1] == 1:
-                part, whole = self.rarest_share.as_integer_ratio()
+                part, whole = self.root_share.as_integer_ratio()
                 np.maximum(roots.min_count, -(-sums[:, 0] * part // whole), out=roots.min_count)
             frequent = self._is_frequent(sums, roots.min_count)
             yield self._as_batch(_take(roots, frequent), sums[frequent])

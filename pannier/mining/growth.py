@@ -62,12 +62,13 @@ class RankedBaskets:
 class Search:
     """What bounds the search besides the minimum count; see ``frequent_itemsets``.
 
+    An itemset must be in ``root_share`` of the baskets of its root, the member of highest rank.
     ``apart`` holds pairs of ranks, ``item`` above ``other``, that no itemset may hold together.
     """
 
     max_size: int | None = None
     least_totals: dict[str, int] = field(default_factory=dict)
-    rarest_share: Fraction = Fraction(0)
+    root_share: Fraction = Fraction(0)
     apart: Measured | None = None
     num_groups: int | None = None
 
@@ -80,8 +81,8 @@ class Search:
 def grow(baskets: RankedBaskets, search: Search, roots: Column | None = None) -> DataFrame:
     """All frequent itemsets, single items too, as ``segment``, ``prefix`` and their sums.
 
-    A prefix starts with its rarest rank. ``roots``, a condition on that first entry, restricts the
-    search to a part of the itemsets.
+    A prefix starts with its highest rank. ``roots``, a condition on that first entry, restricts
+    the search to a part of the itemsets.
     """
     rows, spark = baskets.rows, baskets.rows.sparkSession
     # Tasks can only finish a group if the pairs to keep apart can be shipped to them.
@@ -143,7 +144,7 @@ def _frequent_groups(conditional: DataFrame, search: Search, size: int) -> DataF
     for name, least in search.least_totals.items():
         groups = groups.where(F.col(name) >= least)
     if size == 1:
-        needed = ceil_share("support", search.rarest_share)
+        needed = ceil_share("support", search.root_share)
         return groups.withColumn("min_count", F.greatest("min_count", needed))
     if search.apart is None:
         return groups
@@ -174,7 +175,7 @@ def _finish(rows: DataFrame, n_cells: int, search: Search) -> DataFrame:
     apart = None
     if search.apart is not None and search.apart.n_rows:
         apart = context.broadcast(pd.MultiIndex.from_frame(search.apart.frame.toPandas()))
-    finisher = GroupFinisher(search.max_size, search.least_totals, search.rarest_share, apart)
+    finisher = GroupFinisher(search.max_size, search.least_totals, search.root_share, apart)
     by_volume = min(MAX_PARTITIONS, math.ceil(n_cells / PARTITION_CELLS))
     group = F.xxhash64(*ITEMSET_KEY).alias("group")
     schema = ["segment long", "prefix array<long>", *(f"`{name}` long" for name in search.sums)]

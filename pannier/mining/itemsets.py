@@ -13,6 +13,7 @@ from pannier.mining.projection import as_conditional
 from pannier.operators.baskets import dedupe_items, group_into_baskets
 from pannier.operators.items import ItemDictionary
 from pannier.operators.joins import broadcast_if_small, hot_values, join_lookup
+from pannier.operators.ordering import number_rows
 from pannier.operators.thresholds import Threshold, as_threshold, resolve_min_count
 from pannier.runtime.scratch import Measured, materialize, measure
 
@@ -27,6 +28,7 @@ def frequent_itemsets(
     weight: str | None = None,
     totals: Mapping[str, int] | None = None,
     rarest_share: Fraction = Fraction(0),
+    commonest_share: Fraction = Fraction(0),
     apart: DataFrame | None = None,
     num_groups: int | None = None,
 ) -> DataFrame:
@@ -44,6 +46,7 @@ def frequent_itemsets(
         totals: Non-negative integer columns to add up over the baskets of each itemset, each with
             the least total that an itemset must reach.
         rarest_share: The least share of its rarest member's baskets that an itemset must be in.
+        commonest_share: The same for its commonest member. Only one of the two can be given.
         apart: Pairs of items, as ``item`` and ``other``, that no itemset may hold together.
         num_groups: The least number of tasks to divide the search among. It changes no result.
 
@@ -52,12 +55,13 @@ def frequent_itemsets(
     """
     if min_size < 1 or (max_size is not None and max_size < min_size):
         raise ValueError(f"sizes must satisfy 1 <= min_size <= max_size: {min_size}, {max_size}")
-    if not 0 <= rarest_share <= 1:
-        raise ValueError(f"rarest_share must lie between 0 and 1, got {rarest_share}")
+    root_share = rarest_share or commonest_share
+    if not 0 <= root_share <= 1 or (rarest_share and commonest_share):
+        raise ValueError("give at most one of rarest_share and commonest_share, between 0 and 1")
     require_groups(num_groups)
     totals = dict(totals or {})
-    if rarest_share:
-        # Which member is the rarest is read off the ranks, so these must not count repeats.
+    if root_share:
+        # The member that the share refers to is read off the ranks, which must not count repeats.
         baskets = dedupe_items(baskets)
 
     sums = [
@@ -73,9 +77,9 @@ def frequent_itemsets(
         min_count = resolve_min_count(threshold, baskets, weight)
         rows = one_segment(baskets.select("items", *sums), min_count)
 
-    dictionary = frequent_dictionary(rows)
+    dictionary = frequent_dictionary(rows, commonest_first=not commonest_share)
     apart_ranks = None if apart is None else _ranked_pairs(apart, dictionary)
-    search = Search(max_size, totals, rarest_share, apart_ranks, num_groups)
+    search = Search(max_size, totals, root_share, apart_ranks, num_groups)
     bounds = dictionary.table.figures
     ranked = RankedBaskets(
         as_conditional(dictionary.to_ranks(rows), search.sums),
@@ -129,7 +133,7 @@ def one_segment(baskets: DataFrame, min_count: int) -> DataFrame:
     return baskets.withColumns({name: F.lit(n).cast("long") for name, n in constants.items()})
 
 
-def frequent_dictionary(rows: DataFrame) -> ItemDictionary:
+def frequent_dictionary(rows: DataFrame, commonest_first: bool = True) -> ItemDictionary:
     """Rank the ``items`` whose summed ``support`` reaches the ``min_count`` of some segment.
 
     Repeats within a basket are counted too. That only admits a few items more, and removing
@@ -147,7 +151,9 @@ def frequent_dictionary(rows: DataFrame) -> ItemDictionary:
         )
         .where(F.col("item").isNotNull() & (F.col("occurrences") >= F.col("min_count")))
     )
-    return ItemDictionary.from_counts(counts, n_cells=F.sum("n_cells"), longest=F.max("longest"))
+    table = measure(counts, n_cells=F.sum("n_cells"), longest=F.max("longest"))
+    by_count = F.desc("occurrences") if commonest_first else F.asc("occurrences")
+    return ItemDictionary(number_rows(table, [by_count, "item"], "rank"))
 
 
 def decode_itemsets(found: DataFrame, dictionary: ItemDictionary, min_size: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +11,9 @@ from pannier.operators.baskets import collapse_baskets, dedupe_items
 from pannier.operators.items import ItemDictionary
 from pannier.runtime.scratch import materialize, measure, spread
 
+#: Every task holds all centres. A larger vocabulary is therefore hashed into this many dimensions.
+MAX_DIMENSIONS = 2**17
+
 
 def cluster_baskets(baskets: DataFrame, min_count: int, k: int, seed: int = 0) -> DataFrame:
     """Replace ``items`` by a ``cluster_id`` from 0 to ``k - 1``, found by k-means.
@@ -38,9 +41,12 @@ def cluster_baskets(baskets: DataFrame, min_count: int, k: int, seed: int = 0) -
 
 def _with_vectors(encoded: DataFrame, n_items: int) -> DataFrame:
     """Add ``features``, the sparse unit vector of the ranks in ``items``."""
-    names = [str(rank) for rank in range(n_items)]
-    counted = CountVectorizerModel.from_vocabulary(names, "names", "ones").transform(
-        encoded.withColumn("names", F.col("items").cast("array<string>"))
-    )
+    if n_items <= MAX_DIMENSIONS:
+        names = [str(rank) for rank in range(n_items)]
+        vectorizer = CountVectorizerModel.from_vocabulary(names, "names", "ones")
+    else:
+        vectorizer = HashingTF(numFeatures=MAX_DIMENSIONS, inputCol="names", outputCol="ones")
+    named = encoded.withColumn("names", F.col("items").cast("array<string>"))
+    counted = vectorizer.transform(named)
     scaled = Normalizer(inputCol="ones", outputCol="features").transform(counted)
     return scaled.drop("names", "ones")

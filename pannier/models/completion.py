@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +59,10 @@ class CompletionModel:
 
 
 def train_completion(
-    baskets: DataFrame, min_count: int = 2, prior_baskets: int = 20, min_vote: float = 0.02
+    baskets: DataFrame,
+    min_count: int = 2,
+    prior_baskets: int = 20,
+    min_vote: Fraction = Fraction(1, 50),
 ) -> CompletionModel:
     """Learn the votes from the pairs that at least ``min_count`` baskets hold.
 
@@ -70,8 +74,8 @@ def train_completion(
     dictionary = ItemDictionary.from_baskets(baskets, 1)
     vote = F.col("support") / (F.col("n_item") + prior_baskets)
     votes = (
-        both_ways(frequent_pairs(dictionary.to_ranks(baskets), min_count))
-        .where(vote >= min_vote)
+        both_ways(frequent_pairs(dictionary.to_ranks(baskets), min_count, rarest_share=min_vote))
+        .where(vote >= float(min_vote))
         .select("item", "related", (vote * VOTE_SCALE).cast("long").alias("vote"))
     )
     return CompletionModel(dictionary, measure(votes))

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pannier.operators.joins import broadcast_if_small
 from pannier.operators.ordering import top_per_group
 from pannier.runtime.scratch import Measured, measure
-from pannier.sources.versions import DELTA, FULL, Version, VersionedFolder
+from pannier.sources.versions import DELTA, FULL, ROLLUP, Version, VersionedFolder
 
 #: Rows of an upsert that have this column set to true remove their key.
 DELETED = "_deleted"
@@ -75,16 +75,23 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per non-null key, in which an upsert writes only the changed rows.
 
-    Reading lays the changes over the last full version. After ``max_deltas`` upserts the next one
-    writes a full version again, so reads stay cheap however long a stream runs.
+    Reading lays the changes over the last full version. So that this stays cheap however long a
+    stream runs, ``max_deltas`` changes are rolled up into one. The whole table is only rewritten
+    once they have grown to ``rewrite_share`` of its size.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, key: Sequence[str], max_deltas: int = 16
+        self,
+        spark: SparkSession,
+        root: str,
+        key: Sequence[str],
+        max_deltas: int = 16,
+        rewrite_share: float = 0.25,
     ) -> None:
         super().__init__(spark, root)
         self.key = list(key)
         self.max_deltas = max_deltas
+        self.rewrite_share = rewrite_share
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were before the given version."""
@@ -99,14 +106,22 @@ class KeyedTable(StoredTable):
         """Insert or overwrite ``rows`` by key, and delete those that are marked ``DELETED``."""
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        current = self.folder.current(version)
-        if not current:
-            self.replace(rows.where(~F.col(DELETED)).drop(DELETED), version, notes)
-        elif len(current) > self.max_deltas:
-            self.replace(self._overlay(self.read(version), rows), version, notes)
+        if not (current := self.folder.current(version)):
+            self.replace(_surviving(rows), version, notes)
+            return
+
+        full, *deltas = current
+        number = current[-1].number + 1 if version is None else version
+        changes = rows.withColumn(VERSION, F.lit(number).cast("long"))
+        if len(deltas) < self.max_deltas:
+            self.append(changes, number, notes)
+            return
+
+        changes = self._latest(changes.unionByName(self._scan(deltas)))
+        if self.folder.n_bytes(deltas) < self.rewrite_share * self.folder.n_bytes([full]):
+            self._publish(changes, ROLLUP, number, notes)
         else:
-            number = current[-1].number + 1 if version is None else version
-            self.append(rows.withColumn(VERSION, F.lit(number).cast("long")), number, notes)
+            self.replace(self._overlay(self._scan([full]), changes), number, notes)
 
     def add(self, counts: DataFrame, version: int | None = None, notes: Notes = None) -> None:
         """Add the non-key columns of ``counts`` to the stored ones of the same key."""
@@ -124,10 +139,14 @@ class KeyedTable(StoredTable):
         if not deltas:
             return rows
         changes = restrict(self._scan(deltas))
-        if len(deltas) > 1:
-            changes = top_per_group(changes, self.key, [F.desc(VERSION)], 1, "_place")
-        return self._overlay(rows, changes.drop(VERSION, "_place"))
+        return self._overlay(rows, self._latest(changes) if len(deltas) > 1 else changes)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return top_per_group(changes, self.key, [F.desc(VERSION)], 1, "_place").drop("_place")
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, self.key, "anti")
-        return untouched.unionByName(changes.where(~F.col(DELETED)).drop(DELETED))
+        return rows.join(changes, self.key, "anti").unionByName(_surviving(changes))
+
+
+def _surviving(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(DELETED)).drop(DELETED, VERSION)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -17,13 +17,15 @@ from pyspark.sql import SparkSession
 
 from pannier.sources.filesystem import SharedPath
 
+#: A version holds the whole content, a change to it, or all changes since the last full version.
 FULL = "full"
 DELTA = "delta"
+ROLLUP = "rollup"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published write: the ``full`` content, or a ``delta`` to the versions before it."""
+    """One published write."""
 
     number: int
     kind: str
@@ -48,10 +50,17 @@ class VersionedFolder:
         return [Version(int(number), *rest) for number, *rest in (n.split("-") for n in names)]
 
     def current(self, before: int | None = None) -> list[Version]:
-        """The last full version and the deltas after it, among those numbered below ``before``."""
-        known = [v for v in self.versions() if before is None or v.number < before]
-        start = max((place for place, v in enumerate(known) if v.kind == FULL), default=0)
-        return known[start:]
+        """The versions that make up the content, now or before the given number."""
+        current: list[Version] = []
+        for version in self.versions():
+            if before is None or version.number < before:
+                n_kept = {FULL: 0, ROLLUP: 1, DELTA: len(current)}[version.kind]
+                current[n_kept:] = [version]
+        return current
+
+    def n_bytes(self, versions: Iterable[Version]) -> int:
+        """The size of the files of ``versions``."""
+        return sum(SharedPath(self.spark, self.path(version)).n_bytes() for version in versions)
 
     def path(self, version: Version) -> str:
         """The folder that holds the files of ``version``."""

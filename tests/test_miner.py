@@ -134,16 +134,17 @@ def test_weights_and_totals(spark, configure, limits):
 
 
 @BOTH_PATHS
-def test_share_of_the_rarest_member(spark, configure, limits):
+@pytest.mark.parametrize(("option", "pick"), [("rarest_share", min), ("commonest_share", max)])
+def test_share_of_a_members_baskets(spark, configure, limits, option, pick):
     configure(limits)
     # Repeats make 20 look commoner than 21, although far fewer baskets hold it.
     lists = [*random_lists(8), *[[20] * 30 + [21]] * 2, *[[21]] * 20]
     supports = brute_force(lists, 2, min_size=1)
-    found = frequent_itemsets(basket_table(spark, lists, "long"), 2, rarest_share=Fraction(1, 3))
+    found = frequent_itemsets(basket_table(spark, lists, "long"), 2, **{option: Fraction(1, 3)})
     assert by_itemset(found) == {
         itemset: support
         for itemset, support in brute_force(lists, 2).items()
-        if 3 * support >= min(supports[item,] for item in itemset)
+        if 3 * support >= pick(supports[item,] for item in itemset)
     }
 
 
@@ -205,7 +206,13 @@ def test_a_hot_key_of_an_entry_table_is_never_collected(spark, configure, monkey
 
 @pytest.mark.parametrize(
     "options",
-    [{"num_groups": 0}, {"min_size": 0}, {"max_size": 1}, {"rarest_share": Fraction(3, 2)}],
+    [
+        {"num_groups": 0},
+        {"min_size": 0},
+        {"max_size": 1},
+        {"rarest_share": Fraction(3, 2)},
+        {"rarest_share": Fraction(1, 2), "commonest_share": Fraction(1, 3)},
+    ],
 )
 def test_bad_options_are_refused(spark, options):
     with pytest.raises(ValueError):

@@ -75,6 +75,13 @@ def test_fewer_distinct_baskets_than_clusters(spark):
     assert ids[4:] == [None, None]
 
 
+def test_a_vocabulary_beyond_the_limit_is_hashed(spark, monkeypatch):
+    monkeypatch.setattr("pannier.models.clusters.MAX_DIMENSIONS", 16)
+    lists = [list(range(10)), list(range(50, 60))] * 2
+    ids = column_by_id(cluster_baskets(basket_table(spark, lists, "long"), 2, k=2), "cluster_id")
+    assert ids[0] == ids[2] != ids[1] == ids[3]
+
+
 def test_completion_beats_popularity_on_later_baskets(spark, medium_dir):
     dated = Tables(spark, medium_dir).product_lists().dropna(subset="bought_at").collect()
     history = Counter(

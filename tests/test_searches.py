@@ -10,7 +10,7 @@ import pytest
 
 from pannier import ItemsetIndex, anchored_itemsets, dedupe_items, frequent_itemsets
 from pannier.mining.border import audit_patterns
-from pannier.mining.constrained import high_value_itemsets
+from pannier.mining.constrained import cohesive_itemsets, high_value_itemsets
 from pannier.mining.cover import greedy_cover
 from pannier.mining.hierarchy import cross_level_itemsets
 from pannier.mining.pairs import substitute_pairs
@@ -112,6 +112,12 @@ def test_an_audit_names_each_kind_of_flaw(spark):
     ]
 
 
+def test_rare_cohesive_items_are_found_among_many_best_sellers(spark):
+    lists = [[100, 101, *range(40)]] * 2 + [[item] for item in range(40)] * 9
+    found = cohesive_itemsets(basket_table(spark, lists, "long"), 2, Fraction(3, 10))
+    assert found.collect() == [([100, 101], 2, 1.0)]
+
+
 def test_an_itemset_can_be_valuable_although_its_subsets_are_not(spark):
     rows = [(basket, item, 10) for basket in (1, 2) for item in "abc"] + [
         (3, "z", 40),

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from pannier.sources.stored import DELETED, KeyedTable, StoredTable
+from pannier.sources.versions import DELTA, FULL, ROLLUP
 
 
 @pytest.fixture
@@ -49,14 +50,17 @@ def test_partitions_are_pruned_across_versions(spark, tmp_path):
     assert all("part=1" in row[0] for row in odd.selectExpr("input_file_name()").collect())
 
 
-@pytest.mark.parametrize("max_deltas", [1, 16])
-def test_upserts_insert_update_and_delete(spark, tmp_path, rows, max_deltas):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_deltas)
+@pytest.mark.parametrize(
+    ("max_deltas", "rewrite_share", "kinds"),
+    [(16, 0.25, [FULL, DELTA, DELTA, DELTA]), (1, 100.0, [FULL, ROLLUP]), (2, 0.25, [FULL])],
+)
+def test_upserts_insert_update_and_delete(spark, tmp_path, rows, max_deltas, rewrite_share, kinds):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_deltas, rewrite_share)
     for batch in (rows(a=1, b=2, c=3), rows(a=-1, b=20), rows(b=21, d=4), rows(a=5, c=-1, z=-1)):
         table.upsert(batch)
     assert dict(table.read().collect()) == {"a": 5, "b": 21, "d": 4}
     assert dict(table.read(before=2).collect()) == {"b": 20, "c": 3}
-    assert len(table.folder.current()) <= max_deltas + 1
+    assert [version.kind for version in table.folder.current()] == kinds
 
 
 def test_a_version_is_added_only_once(spark, tmp_path, rows):
