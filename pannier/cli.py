@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from pannier.jobs.text_files import mine_text
 from pannier.operators.thresholds import Threshold
-from pannier.runtime.session import build_session
+from pannier.runtime.session import build_session, log_progress
 from pannier.sources.text import PLAIN, TUPLE
 
 #: Both methods run on the cluster. They differ in the kind of items and in the output.
@@ -54,6 +54,7 @@ def positive_integer(text: str) -> int:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job. Bad arguments end the process with status 2 before Spark is started."""
     args = build_parser().parse_args(argv)
+    log_progress()
     report = mine_text(
         spark or build_session(),
         args.input,

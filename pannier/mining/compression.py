@@ -26,16 +26,21 @@ from pannier.operators.items import ItemDictionary, frequent_items, item_counts
 from pannier.operators.matching import count_supports
 from pannier.runtime.scratch import Measured, measure, small_table, spread
 
-#: The search has converged when no merge saves this share of the original description. That also
-#: bounds the code table, to about ``1 / TOLERANCE`` entries.
+#: A merge must save this share of the original description. That bounds the code table, whatever
+#: the number of baskets, to about ``1 / TOLERANCE`` entries.
 TOLERANCE = 1e-4
 
+#: The search has converged once a pass adds less than this share to what was saved before.
+LEAST_PROGRESS = 0.01
+
 #: The best merges that a pass looks at. Others get their turn in a later pass.
 SHORTLIST = 5_000
 
 #: A common code may enter further merges of a pass until they have this share of its uses.
 MAX_SHARE_TAKEN = 0.25
 
+Parts = tuple[int, int]
+
 
 def compressing_patterns(baskets: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """The itemsets of the final code table.
@@ -57,11 +62,15 @@ def compressing_patterns(baskets: DataFrame, tolerance: float = TOLERANCE) -> Da
     weighted = dictionary.to_ranks(baskets).withColumn("support", F.lit(1))
     covers = _measure_covers(one_segment(weighted, min_count))
     members: dict[int, list[int]] = {}
+    saved = 0.0
     while chosen := _choose_merges(covers, n_baskets, least_saving):
         merges = dict(enumerate(chosen, start=dictionary.n_items + len(members)))
         for code, parts in merges.items():
             members[code] = [rank for part in parts for rank in members.get(part, [part])]
         covers = _measure_covers(_apply(merges, covers.frame))
+        if sum(chosen.values()) < LEAST_PROGRESS * saved:
+            break
+        saved += sum(chosen.values())
     return count_supports(baskets, _code_table(members, covers, dictionary, n_baskets, entry_bits))
 
 
@@ -77,33 +86,34 @@ def _measure_covers(covers: DataFrame) -> Measured:
     return measure(as_conditional(covers, ["support"]), n_cells=F.sum(size), longest=F.max(size))
 
 
-def _choose_merges(covers: Measured, n_baskets: int, least_saving: float) -> list[tuple[int, int]]:
-    """The pairs of codes to merge next, best first."""
+def _choose_merges(covers: Measured, n_baskets: int, least_saving: float) -> dict[Parts, float]:
+    """The pairs of codes to merge next, best first, with the bits that each saves."""
     found = grow(RankedBaskets(covers.frame, **covers.figures), Search(max_size=2))
     both, a, b = F.col("support"), F.col("n_a"), F.col("n_b")
     before = sum(_bits(usage, n_baskets) for usage in (a, b))
     after = sum(_bits(usage, n_baskets) for usage in (a - both, b - both, both))
     best_first = (
         pairs_with_counts(found.select(F.col("prefix").alias("items"), "support"))
-        .where(before - after > least_saving)
-        .orderBy(after - before, "item_a", "item_b")
+        .withColumn("saving", before - after)
+        .where(F.col("saving") > least_saving)
+        .orderBy(F.desc("saving"), "item_a", "item_b")
     )
     return _compatible(best_first.take(SHORTLIST))
 
 
-def _compatible(shortlist: Sequence[Row]) -> list[tuple[int, int]]:
+def _compatible(shortlist: Sequence[Row]) -> dict[Parts, float]:
     """Skip the merges whose joint uses the better ones may largely have taken away."""
     taken: Counter[int] = Counter()
-    chosen = []
-    for a, b, support, n_a, n_b in shortlist:
+    chosen = {}
+    for a, b, support, n_a, n_b, saving in shortlist:
         rarer, commoner = (a, b) if n_a <= n_b else (b, a)
         if not taken[rarer] and taken[commoner] <= MAX_SHARE_TAKEN * max(n_a, n_b):
-            chosen.append((rarer, commoner))
+            chosen[rarer, commoner] = saving
             taken.update({a: support, b: support})
     return chosen
 
 
-def _apply(merges: dict[int, tuple[int, int]], covers: DataFrame) -> DataFrame:
+def _apply(merges: dict[int, Parts], covers: DataFrame) -> DataFrame:
     """Add ``items``: each cover after the merges, in the order of their codes."""
 
     def merged(cover: Column, merge: Column) -> Column:

@@ -46,7 +46,8 @@ def frequent_itemsets(
         totals: Non-negative integer columns to add up over the baskets of each itemset, each with
             the least total that an itemset must reach.
         rarest_share: The least share of its rarest member's baskets that an itemset must be in.
-        commonest_share: The same for its commonest member. Only one of the two can be given.
+        commonest_share: The same for its commonest member. Both rely on one order of all items, so
+            they exclude each other and ``by``.
         apart: Pairs of items, as ``item`` and ``other``, that no itemset may hold together.
         num_groups: The least number of tasks to divide the search among. It changes no result.
 
@@ -56,8 +57,10 @@ def frequent_itemsets(
     if min_size < 1 or (max_size is not None and max_size < min_size):
         raise ValueError(f"sizes must satisfy 1 <= min_size <= max_size: {min_size}, {max_size}")
     root_share = rarest_share or commonest_share
-    if not 0 <= root_share <= 1 or (rarest_share and commonest_share):
-        raise ValueError("give at most one of rarest_share and commonest_share, between 0 and 1")
+    if not 0 <= root_share <= 1:
+        raise ValueError(f"the share of a member's baskets must lie in 0 to 1, got {root_share}")
+    if sum(map(bool, (by, rarest_share, commonest_share))) > 1:
+        raise ValueError("by, rarest_share and commonest_share exclude each other")
     require_groups(num_groups)
     totals = dict(totals or {})
     if root_share:

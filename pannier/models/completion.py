@@ -62,7 +62,7 @@ def train_completion(
     baskets: DataFrame,
     min_count: int = 2,
     prior_baskets: int = 20,
-    min_vote: Fraction = Fraction(1, 50),
+    min_vote: Fraction = Fraction(1, 25),
 ) -> CompletionModel:
     """Learn the votes from the pairs that at least ``min_count`` baskets hold.
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pannier import plans
-from pannier.runtime.session import build_session
+from pannier.runtime.session import build_session, log_progress
 from pannier.sources.stored import StoredTable
 
 Report = Callable[[SparkSession, str], DataFrame]
@@ -45,6 +45,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, report in reports.items():
             print(f"{name}\n    {inspect.getdoc(report).splitlines()[0]}")
     else:
+        log_progress()
         spark = spark or build_session()
         StoredTable(spark, args.output).replace(reports[args.report](spark, args.data_dir))
 

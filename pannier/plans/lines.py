@@ -66,7 +66,7 @@ def mine_each_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baskets, vocabulary and basket lengths of each tag file, to judge the cost of mining it."""
+    """Baskets, vocabulary and basket lengths of each tag file, to weigh the cost of mining it."""
     return profile_baskets(Tables(spark, data_dir).posts(), "file_name")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -33,3 +34,9 @@ def build_session(
     """Start a session, or join the running one. ``settings`` override the defaults."""
     options = {**DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+
+
+def log_progress() -> None:
+    """Show the jobs' progress messages on standard error, as the command lines do."""
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("pannier").setLevel(logging.INFO)

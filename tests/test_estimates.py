@@ -13,7 +13,7 @@ from pannier.mining.chance import compare_with_chance, randomized_baskets
 from pannier.mining.compression import compressing_patterns
 from pannier.mining.sampling import sample_baskets, sampled_itemsets
 from pannier.operators.pattern_stats import estimated_quantiles, estimated_reach
-from pannier.plans import estimates
+from pannier.plans import estimates, summaries
 from pannier.sources.tables import Tables
 from tests.support import basket_table, brute_force, by_itemset, clean, column_by_id, random_lists
 
@@ -55,9 +55,11 @@ def test_a_large_table_is_previewed_within_the_error(spark):
     assert by_itemset(preview.patterns, "est_share") == {(1, 2): pytest.approx(0.0125, abs=0.0025)}
 
 
-def test_a_small_table_is_previewed_whole(spark, odd_dir):
+def test_a_small_table_is_previewed_whole(spark, odd_dir, caplog):
+    caplog.set_level("INFO", "pannier")
     lists = column_by_id(Tables(spark, odd_dir).product_lists())
     rows = estimates.purchase_preview(spark, odd_dir).collect()
+    assert "a sample of 300 out of 300 baskets" in caplog.text
     assert {tuple(sorted(members(row))): row["est_share"] for row in rows} == {
         itemset: support / 300 for itemset, support in brute_force(lists, 3).items()
     }
@@ -70,6 +72,12 @@ def test_pattern_counts_are_forecast_on_dense_data(spark, medium_dir):
     assert [row["est_patterns"] for row in forecast] == pytest.approx(counts.first(), rel=0.15)
 
 
+def test_few_patterns_are_forecast_exactly(spark, odd_dir):
+    lists = [row["items"] for row in Tables(spark, odd_dir).trait_lists().collect()]
+    for row in estimates.trait_pattern_forecast(spark, odd_dir).collect():
+        assert row["est_patterns"] == len(brute_force(lists, row["min_count"]))
+
+
 def test_an_explosion_is_forecast_without_listing_it(spark):
     baskets = basket_table(spark, [list(range(100, 122))] * 3 + random_lists(31), "long")
     thresholds = {"low": Threshold(0.0, 3), "high": Threshold(0.0, 4), "none": Threshold(2.0)}
@@ -145,3 +153,13 @@ def test_overlapping_codes_never_describe_an_entry_twice(spark):
     lists = [[1, 2, 3]] * 60 + [[1, 2]] * 90 + [[3, 4]] * 80 + [[1, 2, 3, 4]] * 5 + noise
     usages = by_itemset(compressing_patterns(basket_table(spark, lists, "long")), "usage")
     assert usages == {(1, 2): 95, (3, 4): 85, (1, 2, 3): 60}
+
+
+@pytest.mark.parametrize(
+    "report", [estimates.patterns_beyond_chance, summaries.purchase_code_table]
+)
+def test_reported_supports_are_exact_on_odd_rows(spark, odd_dir, report):
+    supports = brute_force(column_by_id(Tables(spark, odd_dir).product_lists()), 1)
+    reported = {tuple(sorted(members(r))): r["support"] for r in report(spark, odd_dir).collect()}
+    assert (33, 34) in reported
+    assert reported.items() <= supports.items()

@@ -211,6 +211,7 @@ def test_a_hot_key_of_an_entry_table_is_never_collected(spark, configure, monkey
         {"min_size": 0},
         {"max_size": 1},
         {"rarest_share": Fraction(3, 2)},
+        {"rarest_share": Fraction(1, 2), "by": ["basket_id"]},
         {"rarest_share": Fraction(1, 2), "commonest_share": Fraction(1, 3)},
     ],
 )
