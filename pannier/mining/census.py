@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pannier.functions.hashing import uniform_hash
 from pannier.operators.items import ItemDictionary
 from pannier.operators.thresholds import Threshold
-from pannier.runtime.scratch import Measured, materialize, measure, small_table
+from pannier.runtime.frames import small_table
+from pannier.runtime.scratch import Measured, materialize, measure
 
 #: The itemsets sampled per size, which gives a standard error of about 3% on dense data.
 N_PROBES = 2_000

@@ -24,7 +24,8 @@ from pannier.operators.baskets import dedupe_items
 from pannier.operators.elements import ElementLookup
 from pannier.operators.items import ItemDictionary, frequent_items, item_counts
 from pannier.operators.matching import count_supports
-from pannier.runtime.scratch import Measured, measure, small_table, spread
+from pannier.runtime.frames import small_table, spread
+from pannier.runtime.scratch import Measured, measure
 
 #: A merge must save this share of the original description. That bounds the code table, whatever
 #: the number of baskets, to about ``1 / TOLERANCE`` entries.

@@ -14,7 +14,8 @@ from pannier.operators.elements import ElementLookup
 from pannier.operators.joins import join_lookup
 from pannier.operators.matching import ItemsetIndex
 from pannier.operators.thresholds import Threshold
-from pannier.runtime.scratch import materialize, measure, spread
+from pannier.runtime.frames import spread
+from pannier.runtime.scratch import materialize, measure
 
 
 def cohesive_itemsets(

@@ -12,7 +12,8 @@ from pannier.operators.baskets import collapse_baskets
 from pannier.operators.items import ItemDictionary
 from pannier.operators.matching import ItemsetIndex
 from pannier.operators.patterns import label_patterns
-from pannier.runtime.scratch import materialize, small_table, spread
+from pannier.runtime.frames import small_table, spread
+from pannier.runtime.scratch import materialize
 
 #: Per pick wanted, this many of the best candidates are inspected after each pass.
 SHORTLIST_FACTOR = 20

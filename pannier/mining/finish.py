@@ -68,7 +68,8 @@ class GroupFinisher:
             sums = _sum_by(rows.owner, rows.weights, len(roots.prefix))
             if roots.prefix.shape[1] == 1:
                 part, whole = self.root_share.as_integer_ratio()
-                np.maximum(roots.min_count, -(-sums[:, 0] * part // whole), out=roots.min_count)
+                needed = (sums[:, 0] * part + whole - 1) // whole
+                roots = roots._replace(min_count=np.maximum(roots.min_count, needed))
             frequent = self._is_frequent(sums, roots.min_count)
             yield self._as_batch(_take(roots, frequent), sums[frequent])
             open_rows = _take(rows, frequent[rows.owner] & (rows.length > 0))
@@ -86,6 +87,7 @@ class GroupFinisher:
 
     def _extend(self, parents: Itemsets, rows: Rows, items: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Count each item within each parent's baskets, and grow the frequent ones further."""
+        # A cell is one item of one row, and its key is that item together with the row's owner.
         cell_row = np.repeat(np.arange(len(rows.owner)), rows.length)
         shift = rows.start - (np.cumsum(rows.length) - rows.length)
         cell_item = items[np.arange(len(cell_row)) + shift[cell_row]]
@@ -146,6 +148,7 @@ def _conditional_rows(
     n_bits = 62 - len(parent).bit_length()
     sibling = (np.arange(len(parent)) - _run_starts(parent))[cell_child]
     bit = np.left_shift(1, np.minimum(sibling, n_bits))
+    # The running sum may wrap around, which leaves the differences within a row intact.
     bits_before = np.cumsum(bit) - bit
     content = np.where(sibling <= n_bits, bits_before - bits_before[start], cell_row)
 

@@ -84,23 +84,26 @@ def grow(baskets: RankedBaskets, search: Search, roots: Column | None = None) ->
     A prefix starts with its highest rank. ``roots``, a condition on that first entry, restricts
     the search to a part of the itemsets.
     """
-    rows, spark = baskets.rows, baskets.rows.sparkSession
     # Tasks can only finish a group if the pairs to keep apart can be shipped to them.
-    task_cells = TASK_CELLS.of(spark) if search.apart is None or search.apart.is_small else 0
-    long_items = LONG_BASKET_ITEMS.of(spark)
-    if baskets.giants is not None:
-        conditional = project_with_giants(materialize(rows), baskets.giants, search.sums)
-    elif baskets.longest > long_items:
-        conditional = project_long_baskets(materialize(rows), search.sums, long_items)
-    else:
-        is_read_again = baskets.n_cells > task_cells
-        conditional = project(materialize(rows) if is_read_again else rows, search.sums)
+    can_finish = search.apart is None or search.apart.is_small
+    task_cells = TASK_CELLS.of(baskets.rows.sparkSession) if can_finish else 0
+    conditional = _by_single_item(baskets, search.sums, is_read_again=baskets.n_cells > task_cells)
     if roots is not None:
         conditional = conditional.where(roots)
     found = _grow_by_size(conditional, baskets.n_cells, task_cells, search)
     return reduce(DataFrame.union, (part.select(*ITEMSET_KEY, *search.sums) for part in found))
 
 
+def _by_single_item(baskets: RankedBaskets, sums: list[str], is_read_again: bool) -> DataFrame:
+    """The conditional rows of every item, by the projection that suits the longest basket."""
+    long_items = LONG_BASKET_ITEMS.of(baskets.rows.sparkSession)
+    if baskets.giants is not None:
+        return project_with_giants(materialize(baskets.rows), baskets.giants, sums)
+    if baskets.longest > long_items:
+        return project_long_baskets(materialize(baskets.rows), sums, long_items)
+    return project(materialize(baskets.rows) if is_read_again else baskets.rows, sums)
+
+
 def _grow_by_size(
     conditional: DataFrame, n_cells: int, task_cells: int, search: Search
 ) -> Iterator[DataFrame]:
@@ -128,6 +131,7 @@ def _grow_by_size(
             return
 
         heavy = rows.where(~is_light & (F.col("cells") > 1))
+        # The last size is only counted, so pruning for it would not pay.
         if size + 1 != search.max_size:
             pruned = measure(_pruned(heavy, search, size), n_cells=F.sum(F.size("rest")))
             heavy, n_cells = pruned.frame, pruned.figures["n_cells"]
@@ -164,9 +168,8 @@ def _pruned(rows: DataFrame, search: Search, size: int) -> DataFrame:
         .withColumnRenamed("stem", "prefix")
     )
     kept = join_lookup(rows, measure(extensions), ITEMSET_KEY)
-    return merge_equal(
-        kept.withColumn("rest", F.array_intersect("extensions", "rest")), search.sums
-    )
+    shortened = kept.withColumn("rest", F.array_intersect("extensions", "rest"))
+    return merge_equal(shortened, search.sums)
 
 
 def _finish(rows: DataFrame, n_cells: int, search: Search) -> DataFrame:

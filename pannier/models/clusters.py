@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pannier.operators.baskets import collapse_baskets, dedupe_items
 from pannier.operators.items import ItemDictionary
-from pannier.runtime.scratch import materialize, measure, spread
+from pannier.runtime.frames import spread
+from pannier.runtime.scratch import materialize, measure
 
 #: Every task holds all centres. A larger vocabulary is therefore hashed into this many dimensions.
 MAX_DIMENSIONS = 2**17

@@ -57,7 +57,8 @@ def evaluate_rules(
         )
     )
     per_level = F.array(*(_level_totals(level) for level in levels_pct))
-    return suggestions.agg(per_level.alias("levels")).select(F.inline("levels")).select(
+    levels = suggestions.agg(per_level.alias("levels")).select(F.inline("levels"))
+    return levels.select(
         "level_pct",
         F.lit(n_cases).cast("long").alias("n_cases"),
         "n_suggested",

@@ -10,7 +10,8 @@ from pannier.mining.border import audit_patterns
 from pannier.mining.itemsets import frequent_itemsets
 from pannier.operators.thresholds import Threshold, resolve_min_count
 from pannier.plans.common import NOISE_FLOOR, STANDARD, listing
-from pannier.runtime.scratch import materialize, new_folder, spread
+from pannier.runtime.frames import spread
+from pannier.runtime.scratch import materialize, new_folder
 from pannier.sources.tables import Tables
 
 

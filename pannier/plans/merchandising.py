@@ -63,18 +63,10 @@ def high_revenue_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patterns among products (``p42``) and categories of any level (``c310``) on receipts."""
     tables = Tables(spark, data_dir)
-    categories = tables.read("categories")
-    below = categories.select(_node("c", "category_id").alias("node"), "parent_id").union(
-        tables.read("products").select(_node("p", "product_id"), "category_id")
-    )
-    known = categories.select(F.col("category_id").alias("parent_id"))
-    parents = below.join(known, "parent_id", "semi").select(
-        "node", _node("c", "parent_id").alias("parent")
-    )
-    receipts = tables.receipts().select(
-        F.transform("items", lambda id: _node("p", id)).alias("items")
-    )
-    return listing(cross_level_itemsets(receipts, parents, Threshold(0.02, NOISE_FLOOR)), "support")
+    products = F.transform("items", lambda product_id: _node("p", product_id))
+    receipts = tables.receipts().select(products.alias("items"))
+    found = cross_level_itemsets(receipts, _parent_links(tables), Threshold(0.02, NOISE_FLOOR))
+    return listing(found, "support")
 
 
 def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,5 +90,18 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return families.select(F.col("item").alias("product_id"), "family_id", "family_size", "n_links")
 
 
+def _parent_links(tables: Tables) -> DataFrame:
+    """Each product and category with the category above it, if that one exists."""
+    categories = tables.read("categories")
+    of_categories = categories.select(_node("c", "category_id"), "parent_id")
+    of_products = tables.read("products").select(_node("p", "product_id"), "category_id")
+    return (
+        of_categories.union(of_products)
+        .toDF("node", "category_id")
+        .join(categories.select("category_id"), "category_id", "semi")
+        .select("node", _node("c", "category_id").alias("parent"))
+    )
+
+
 def _node(kind: str, number: Column | str) -> Column:
     return F.concat(F.lit(kind), number)

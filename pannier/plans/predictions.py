@@ -14,7 +14,7 @@ from pannier.models.completion import hide_last_item, train_completion
 from pannier.operators.baskets import dedupe_items
 from pannier.operators.thresholds import Threshold, resolve_min_count
 from pannier.plans.common import NOISE_FLOOR, SPRING, STANDARD
-from pannier.runtime.scratch import spread
+from pannier.runtime.frames import spread
 from pannier.sources.tables import Tables
 
 #: Cards issued before this day have been held long enough to learn from.

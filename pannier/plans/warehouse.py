@@ -42,14 +42,10 @@ def brand_itemsets_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand patterns of each order status, at a count of 0.1% of all orders with lines."""
     tables = Tables(spark, data_dir)
     orders = _order_baskets(tables, "p_brand")
-    statuses = tables.read("orders").select(
-        F.col("o_orderkey").alias("l_orderkey"), "o_orderstatus"
-    )
-    keyed = materialize(orders.join(statuses, "l_orderkey", "left"))
-    found = itemsets_by_key(keyed, "o_orderstatus", resolve_min_count(Threshold(0.001, 2), keyed))
-    return label_patterns(found).select(
-        F.col("o_orderstatus").alias("status"), "pattern", "support"
-    )
+    statuses = tables.read("orders").select("o_orderkey", "o_orderstatus")
+    keyed = materialize(orders.join(statuses.toDF("l_orderkey", "status"), "l_orderkey", "left"))
+    found = itemsets_by_key(keyed, "status", resolve_min_count(Threshold(0.001, 2), keyed))
+    return label_patterns(found).select("status", "pattern", "support")
 
 
 def sharded_brand_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +68,8 @@ def order_attribute_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which status, priority, year, market segment and price quartile go together in orders."""
     tables = Tables(spark, data_dir)
     orders = tables.read("orders")
-    customers = tables.read("customer").select(
-        F.col("c_custkey").alias("o_custkey"), "c_mktsegment"
-    )
+    customers = tables.read("customer").withColumnRenamed("c_custkey", "o_custkey")
+    segments = measure(customers.select("o_custkey", "c_mktsegment"))
     attributes = {
         "status": F.col("o_orderstatus"),
         "priority": F.col("o_orderpriority"),
@@ -82,9 +77,7 @@ def order_attribute_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
         "segment": F.col("c_mktsegment"),
         "price": quantile_bin(orders, "o_totalprice", 4),
     }
-    baskets = attribute_baskets(
-        join_lookup(orders, measure(customers), ["o_custkey"], "left"), attributes
-    )
+    baskets = attribute_baskets(join_lookup(orders, segments, ["o_custkey"], "left"), attributes)
     found = frequent_itemsets(materialize(baskets), Threshold(0.005, NOISE_FLOOR), weight="weight")
     return listing(found, "support")
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pannier.functions.tokens import COMMA
 from pannier.operators.baskets import dedupe_items, group_into_baskets
 from pannier.operators.lines import split_items
-from pannier.runtime.scratch import materialize, spread
+from pannier.runtime.frames import spread
+from pannier.runtime.scratch import materialize
 
 #: The columns of the grocery tables. Other tables are read with the schema of their files.
 SCHEMAS = {

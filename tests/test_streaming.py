@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from pannier import Threshold, split_items
-from pannier.runtime.scratch import small_table
+from pannier.runtime.frames import small_table
 from pannier.sources.streams import stream_lines, stream_table
 from pannier.sources.tables import SCHEMAS
 from pannier.sources.versions import DELTA, FULL, VersionedFolder
