@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pannier.functions.items import as_set
 from pannier.mining.itemsets import frequent_itemsets
 from pannier.operators.joins import join_lookup
 from pannier.operators.matching import ItemsetIndex
@@ -15,12 +16,12 @@ def anchored_itemsets(baskets: DataFrame, anchors: DataFrame, min_count: int) ->
     """For each row of ``anchors``, the frequent itemsets that strictly extend its ``items``.
 
     Only the baskets that hold an anchor are mined, without the anchor's own items, and equal
-    anchors share that work. Both tables must hold sets; an empty anchor gives no rows.
+    anchors share that work. An empty anchor gives no rows.
 
     Returns the other columns of ``anchors``, the whole ``items``, ``support`` and
     ``anchor_support``.
     """
-    anchors = anchors.withColumn("anchor", F.sort_array("items")).drop("items")
+    anchors = anchors.withColumn("anchor", F.sort_array(as_set("items"))).drop("items")
     index = ItemsetIndex(anchors.select(F.col("anchor").alias("items")).distinct())
     remainders = materialize(
         index.match(baskets.select("items")).select(

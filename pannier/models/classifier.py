@@ -30,7 +30,7 @@ class PatternClassifier:
     base_rate: float
 
     def predict(self, baskets: DataFrame, id_col: str) -> DataFrame:
-        """``id_col`` and the ``risk`` of the outcome, from 0 to 1. The baskets must hold sets."""
+        """``id_col`` and the ``risk`` of the outcome, from 0 to 1."""
         if self.regression is None:
             return baskets.select(id_col, F.lit(self.base_rate).alias("risk"))
         scored = self.regression.transform(_with_features(baskets, id_col, self.features))

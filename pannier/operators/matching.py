@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pannier.operators.baskets import dedupe_items
 from pannier.operators.joins import join_lookup
 from pannier.runtime.scratch import materialize, measure
 from pannier.runtime.settings import LONG_BASKET_ITEMS
@@ -19,14 +20,12 @@ class ItemsetIndex:
 
     Each itemset is filed under the member that the fewest itemsets share, which is a good guess at
     its rarest. A basket then meets only the itemsets filed under one of its own items, through an
-    equi-join, and meets each of them once. On both sides ``items`` must be sets.
+    equi-join, and meets each of them once. Null and repeated items are ignored on both sides.
     """
 
     def __init__(self, itemsets: DataFrame) -> None:
-        #: The indexed rows, each with its ``itemset_id``.
-        self.itemsets = materialize(
-            itemsets.withColumn("itemset_id", F.monotonically_increasing_id())
-        )
+        numbered = dedupe_items(itemsets).withColumn("itemset_id", F.monotonically_increasing_id())
+        self.itemsets = materialize(numbered)
         members = self.itemsets.withColumn("_member", F.explode("items"))
         sharing = members.groupBy("_member").agg(F.count("*").alias("_n_itemsets"))
         rarest_first = F.sort_array(F.collect_list(F.struct("_n_itemsets", "_member")))["_member"]
@@ -60,15 +59,14 @@ class ItemsetIndex:
         return self.itemsets.join(figures, "itemset_id", "left").drop("itemset_id")
 
     def _candidates(self, baskets: DataFrame) -> DataFrame:
-        entries = baskets.withColumn("_filed_under", F.explode_outer("items"))
+        entries = baskets.withColumn("_filed_under", F.explode_outer(F.array_distinct("items")))
         return join_lookup(entries, self._filed, ["_filed_under"])
 
     def _candidates_of_long(self, baskets: DataFrame) -> DataFrame:
         """Join by a number first, so that no long basket is shuffled once for each of its items."""
         numbered = measure(baskets.withColumn("_basket", F.monotonically_increasing_id()))
-        entries = measure(
-            numbered.frame.select("_basket", F.explode("items").alias("_filed_under"))
-        )
+        item = F.explode(F.array_distinct("items")).alias("_filed_under")
+        entries = measure(numbered.frame.select("_basket", item))
         met = join_lookup(self._filed.frame, entries, ["_filed_under"])
         return join_lookup(met, numbered, ["_basket"]).drop("_basket")
 

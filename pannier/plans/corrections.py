@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pannier.functions.items import spaced
-from pannier.jobs.maintenance import BasketStore, PatternStore
+from pannier.jobs.basket_store import BasketStore
+from pannier.jobs.pattern_store import PatternStore
 from pannier.mining.border import audit_patterns
 from pannier.mining.itemsets import frequent_itemsets
 from pannier.operators.thresholds import Threshold, resolve_min_count
@@ -24,11 +25,12 @@ def apply_basket_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_pattern_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a stored pattern table up to date with the corrections, and show what changed."""
     tables, folder = Tables(spark, data_dir), new_folder(spark, "pattern-store")
-    baskets, patterns = BasketStore(spark, folder), PatternStore(spark, folder, STANDARD)
+    baskets = BasketStore(spark, folder)
+    patterns = PatternStore(baskets, folder, STANDARD)
     baskets.load(tables.product_lists())
-    patterns.build(baskets.read())
+    patterns.refresh()
     baskets.apply(tables.product_lists("basket_changes"))
-    return listing(patterns.refresh(baskets.read()), "old_support", "new_support", "change_kind")
+    return listing(patterns.refresh(), "old_support", "new_support", "change_kind")
 
 
 def audit_stale_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pannier.functions.dates import is_before
 from pannier.models.classifier import train_classifier
 from pannier.models.clusters import cluster_baskets
 from pannier.models.completion import hide_last_item, train_completion
-from pannier.operators.baskets import dedupe_items
 from pannier.operators.thresholds import Threshold, resolve_min_count
 from pannier.plans.common import NOISE_FLOOR, SPRING, STANDARD
 from pannier.runtime.frames import spread
@@ -23,7 +22,7 @@ SETTLED_BEFORE = datetime.date(2023, 1, 1)
 
 def lapse_pattern_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of giving up the card for every shopper that the model was not trained on."""
-    profiles = dedupe_items(spread(Tables(spark, data_dir).trait_lists()))
+    profiles = spread(Tables(spark, data_dir).trait_lists())
     settled = F.coalesce(F.col("joined_on") < F.lit(SETTLED_BEFORE), F.lit(False))
     in_training = settled & F.col("lapsed").isNotNull()
     model = train_classifier(

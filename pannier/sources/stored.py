@@ -37,6 +37,10 @@ class StoredTable:
         """Whether anything is published, or was before the given version."""
         return bool(self.folder.current(before))
 
+    def last_version(self) -> int:
+        """The number of the latest write, or -1 before the first."""
+        return max((version.number for version in self.folder.versions()), default=-1)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were before the given version."""
         return self._scan(self._current(before))

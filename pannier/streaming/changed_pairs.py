@@ -2,84 +2,44 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pannier.jobs.maintenance import BasketStore
-from pannier.mining.itemsets import frequent_itemsets
-from pannier.operators.matching import ItemsetIndex
+from pannier.jobs.basket_store import BasketStore
+from pannier.jobs.pattern_store import TrackedSupports
 from pannier.operators.thresholds import Threshold
-from pannier.sources.stored import KeyedTable
-from pannier.streaming.job import INITIAL_VERSION, StreamJob
-
-#: Gains that are too small to be counted may use up this part of the margin in one batch.
-MARGIN_PARTS = 16
+from pannier.streaming.job import StreamJob
 
 
 class ChangedPairStream(StreamJob):
     """Keeps the frequent pairs of a basket table right while changes to it stream in.
 
     Storing every pair that ever occurs would be quadratic in the vocabulary. Instead the pairs that
-    reach half the threshold are tracked exactly: a batch takes back what the old versions of its
-    baskets added and adds the new ones. All other pairs share one ``ceiling`` on their support,
-    which rises by the most that any of them can have gained. Only when it reaches the threshold are
-    the stored baskets counted again (Hong, Wang and Tao, "A new incremental data mining algorithm
-    using pre-large itemsets", 2001).
+    reach half the threshold are tracked: each batch takes back what the old versions of its baskets
+    added, and adds the new ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str, threshold: Threshold) -> None:
         super().__init__(spark, folder)
-        self.threshold = threshold
         self.baskets = BasketStore(spark, folder)
-        self.pairs = KeyedTable(spark, f"{folder}/pairs", ["items"])
+        self.pairs = TrackedSupports(
+            self.baskets, f"{folder}/pairs", threshold, reserve=Fraction(1, 2), max_size=2
+        )
 
     def load(self, baskets: DataFrame) -> None:
-        """Store the starting state, unless an earlier run has."""
-        if not self.pairs.exists():
-            self.baskets.load(baskets, INITIAL_VERSION)
-            self._recount(self.baskets.read().count(), INITIAL_VERSION)
+        """Store and count the starting state, as far as an earlier run has not."""
+        if not self.baskets.table.exists():
+            self.baskets.load(baskets)
+        self.pairs.update()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("change_id", "basket_id", "kind", "changed_at", "items")
 
     def store(self, batch: DataFrame, version: int) -> None:
-        moved = self.baskets.apply(batch, version)
-        state = self.pairs.notes(version)
-        n_added = moved.agg(F.count("items") - F.count("old_items")).first()[0]
-        n_baskets = state["n_baskets"] + n_added
-        margin = self.threshold.min_count(n_baskets) - state["ceiling"]
-        tracked = self.pairs.read(version)
-        gain = _largest_untracked_gain(moved, tracked, max(1, margin // MARGIN_PARTS))
-        if gain >= margin:
-            self._recount(n_baskets, version)
-        else:
-            notes = {"n_baskets": n_baskets, "ceiling": state["ceiling"] + gain}
-            self.pairs.upsert(_corrected(tracked, moved), version, notes)
+        self.baskets.apply(batch, version)
+        self.pairs.update()
 
     def result(self) -> DataFrame:
         """The pairs that are frequent now, as sorted ``items`` with their ``support``."""
-        min_count = self.threshold.min_count(self.pairs.notes()["n_baskets"])
-        return self.pairs.read().where(F.col("support") >= min_count)
-
-    def _recount(self, n_baskets: int, version: int) -> None:
-        ceiling = self.threshold.min_count(n_baskets) // 2
-        tracked = frequent_itemsets(self.baskets.read(), ceiling + 1, max_size=2)
-        self.pairs.replace(tracked, version, {"n_baskets": n_baskets, "ceiling": ceiling})
-
-
-def _largest_untracked_gain(moved: DataFrame, tracked: DataFrame, negligible: int) -> int:
-    """An upper bound on how many of the new basket versions hold any one untracked pair."""
-    rising = frequent_itemsets(moved, negligible + 1, max_size=2).join(tracked, "items", "anti")
-    return rising.agg(F.max("support")).first()[0] or negligible
-
-
-def _corrected(tracked: DataFrame, moved: DataFrame) -> DataFrame:
-    """The tracked pairs whose support differs between the old and new versions of the baskets."""
-    removed = moved.select(F.col("old_items").alias("items"), F.lit(-1).alias("sign"))
-    added = moved.select("items", F.lit(1).alias("sign"))
-    return (
-        ItemsetIndex(tracked)
-        .summarize(removed.unionByName(added), F.sum("sign").alias("difference"))
-        .where(F.col("difference") != 0)
-        .select("items", (F.col("support") + F.col("difference")).alias("support"))
-    )
+        return self.pairs.frequent()

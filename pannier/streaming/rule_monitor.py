@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pannier.functions.dates import week_start
 from pannier.functions.ratios import ratio_at_least
 from pannier.mining.itemsets import frequent_itemsets
-from pannier.operators.baskets import dedupe_items
 from pannier.operators.matching import ItemsetIndex
 from pannier.operators.rules import item_rules
 from pannier.operators.thresholds import Threshold
@@ -38,7 +37,7 @@ class RuleMonitorStream(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         index = ItemsetIndex(self.rules.read().select(F.col("antecedent").alias("items"), "item"))
         return (
-            index.match(dedupe_items(stream.where(F.col("bought_at").isNotNull())))
+            index.match(stream.where(F.col("bought_at").isNotNull()))
             .groupBy(
                 F.col("itemset").alias("antecedent"),
                 "item",

@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pannier.operators.baskets import dedupe_items
 from pannier.operators.matching import ItemsetIndex
 from pannier.sources.stored import KeyedTable, StoredTable
 from pannier.streaming.job import StreamJob
@@ -25,7 +24,7 @@ class WatchedSupportStream(StreamJob):
         self, spark: SparkSession, folder: str, watched: DataFrame, max_delay: timedelta
     ) -> None:
         super().__init__(spark, folder)
-        self.watched = ItemsetIndex(dedupe_items(watched.select("set_id", "items")))
+        self.watched = ItemsetIndex(watched.select("set_id", "items"))
         self.max_delay = max_delay
         self.supports = KeyedTable(spark, f"{folder}/supports", ["set_id", "bought_on"])
         self.days = KeyedTable(spark, f"{folder}/days", ["bought_on"])
@@ -38,7 +37,7 @@ class WatchedSupportStream(StreamJob):
     def store(self, batch: DataFrame, version: int) -> None:
         self.refused.append(batch.where(~F.col("accepted")).drop("accepted"), version)
         day = F.col("bought_at").cast("date").alias("bought_on")
-        accepted = dedupe_items(batch.where("accepted").select(day, "items"))
+        accepted = batch.where("accepted").select(day, "items")
         self.days.add(accepted.groupBy("bought_on").agg(F.count("*").alias("n_baskets")), version)
         held = self.watched.match(accepted).groupBy(*self.supports.key)
         self.supports.add(held.agg(F.count("*").alias("support")), version)

@@ -5,13 +5,15 @@ from datetime import datetime
 import pytest
 
 from pannier import ItemDictionary, Threshold, decode_baskets
+from pannier.jobs.basket_store import BasketStore
 from pannier.jobs.exports import export_encoded, export_shards
-from pannier.jobs.maintenance import BasketStore, PatternStore
+from pannier.jobs.pattern_store import PatternStore
 from pannier.jobs.restartable import RestartableMining
 from pannier.jobs.text_files import load_id_lines, mine_per_file
 from pannier.jobs.till_scans import mine_scans
 from pannier.sources.filesystem import SharedPath
 from pannier.sources.stored import StoredTable
+from pannier.sources.versions import DELTA, FULL
 from tests.support import (
     TEXTBOOK,
     basket_table,
@@ -118,11 +120,10 @@ def test_changes_apply_once_and_never_backwards(spark, tmp_path):
         (15, 3, None, LATE, None),
     ]
     stale = [(20, 0, "delete", EARLY, None), (21, 1, "put", EARLY, [8])]
-    counts = [
-        store.apply(spark.createDataFrame(rows, CHANGES)).count() for rows in (feed, stale, feed)
-    ]
-    assert counts == [3, 0, 0]
-    assert sorted(store.read().drop("changed_at").collect()) == [
+    for version, (rows, n_effective) in enumerate([(feed, 3), (stale, 0), (feed, 0)]):
+        store.apply(spark.createDataFrame(rows, CHANGES))
+        assert store.changed_since(version).count() == n_effective
+    assert sorted(store.read().drop("changed_at", "version").collect()) == [
         (0, [6, 7], 11),
         (2, [3], None),
         (3, [4], None),
@@ -133,11 +134,36 @@ def test_changes_apply_once_and_never_backwards(spark, tmp_path):
 
 def test_a_refresh_equals_fresh_mining_and_a_second_one_writes_nothing(spark, tmp_path):
     old, new = random_lists(13, 40), random_lists(13, 40)[10:] + random_lists(14, 10)
-    store = PatternStore(spark, str(tmp_path), TWICE)
-    store.build(basket_table(spark, old, "long"))
-    kinds = by_itemset(store.refresh(basket_table(spark, new, "long")), "change_kind")
+    baskets = BasketStore(spark, str(tmp_path))
+    store = PatternStore(baskets, str(tmp_path), TWICE)
+    baskets.load(basket_table(spark, old, "long"))
+    assert set(by_itemset(store.refresh(), "change_kind").values()) == {"insert"}
+    baskets.load(basket_table(spark, new, "long"))
+    kinds = by_itemset(store.refresh(), "change_kind")
     assert set(kinds.values()) == {"insert", "update", "delete", "same"}
     assert by_itemset(store.table.read()) == brute_force(new, 2)
     versions = store.table.folder.versions()
-    store.refresh(basket_table(spark, new, "long"))
+    store.refresh()
     assert store.table.folder.versions() == versions
+
+
+def test_all_baskets_are_mined_again_only_when_the_reserve_runs_out(spark, tmp_path):
+    lists = dict(enumerate(random_lists(16, 600)))
+    baskets = BasketStore(spark, str(tmp_path))
+    baskets.load(basket_table(spark, lists.values(), "long"))
+    store = PatternStore(baskets, str(tmp_path), Threshold(0.1))
+    store.refresh()
+
+    ordinary = dict(enumerate(random_lists(17, 20), start=590)) | dict.fromkeys(range(9))
+    novelty = dict.fromkeys(range(700, 780), [50, 51])
+    for feed in (ordinary, novelty):
+        rows = [(n, n, "delete" if new is None else "put", LATE, new) for n, new in feed.items()]
+        baskets.apply(spark.createDataFrame(rows[:5], CHANGES))
+        baskets.apply(spark.createDataFrame(rows[5:], CHANGES))
+        store.refresh()
+        lists = {n: items for n, items in (lists | feed).items() if feed.get(n, []) is not None}
+        assert by_itemset(store.table.read()) == brute_force(lists.values(), len(lists) // 10)
+    assert [v.kind for v in store.supports.table.folder.versions()] == [FULL, DELTA, FULL]
+
+    PatternStore(baskets, str(tmp_path), Threshold(0.0, 20)).refresh()
+    assert by_itemset(store.table.read()) == brute_force(lists.values(), 20)

@@ -7,7 +7,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from pannier import Threshold, dedupe_items
+from pannier import Threshold
 from pannier.models.classifier import train_classifier
 from pannier.models.clusters import cluster_baskets
 from pannier.models.completion import hide_last_item, train_completion
@@ -37,7 +37,7 @@ def test_the_classifier_learns_what_no_single_item_tells(spark):
         spark.createDataFrame(rows, LABELLED), "basket_id", "outcome", Threshold(0.1)
     )
     unseen = basket_table(spark, [[*"ax"], ["x", "new", "a", "a", None], [*"ay"], None])
-    risks = column_by_id(model.predict(dedupe_items(unseen), "basket_id"), "risk")
+    risks = column_by_id(model.predict(unseen, "basket_id"), "risk")
     assert risks[0] == risks[1] > 0.9 > risks[3] > 0.1 > risks[2]
 
 

@@ -56,14 +56,14 @@ def pick_one_at_a_time(lists, min_count, k):
 def test_matching_equals_subset_tests(spark, configure, limits):
     configure(limits)
     lists = [*random_lists(20, 200), list(range(21)), [*range(19), 20]]
-    itemsets = [sorted(clean(items)) for items in [*random_lists(21, 30), range(20), [0], [0]]]
+    itemsets = [*random_lists(21, 30), list(range(20)), [0], [0]]
     index = ItemsetIndex(basket_table(spark, itemsets, "long").toDF("number", "items"))
-    matches = index.match(dedupe_items(basket_table(spark, lists, "long")))
+    matches = index.match(basket_table(spark, lists, "long"))
     assert sorted(matches.select("basket_id", "number").collect()) == [
         (basket_id, number)
         for basket_id, items in enumerate(lists)
         for number, itemset in enumerate(itemsets)
-        if itemset and set(itemset) <= clean(items)
+        if clean(itemset) and clean(itemset) <= clean(items)
     ]
 
 

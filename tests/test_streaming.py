@@ -158,7 +158,7 @@ def test_pair_supports_follow_corrections_in_any_order(spark, folder, deliver, c
     assert by_itemset(job.result()) == {(1, 2): 10, (3, 4): 10}
     deliver(job, "basket_changes", [change(n, 7, [5, 6]) for n in [2, *range(100, 107)]])
     assert by_itemset(job.result()) == {(3, 4): 10, (5, 6): 10}
-    assert [version.kind for version in job.pairs.folder.versions()] == [FULL, DELTA, DELTA, FULL]
+    assert [version.kind for version in job.pairs.table.folder.versions()] == [FULL, DELTA, FULL]
 
 
 def test_heavy_pairs_stay_within_the_error_in_a_small_summary(spark, folder, inbox):
