@@ -96,6 +96,20 @@ def test_item_counts_survive_a_crash_within_a_batch(spark, folder, inbox, crash_
     assert sorted(resumed.quarantine.read().collect()) == [("8 x", "x"), ("n/a", "n/a")]
 
 
+def test_a_running_job_picks_up_new_files(spark, folder, inbox, tmp_path):
+    job = ItemCountStream(spark, folder, " ", Threshold(0.5))
+    query = job.start(stream_lines(spark, str(inbox)), every="100 milliseconds")
+    try:
+        for n_files in (1, 2):
+            draft = tmp_path / "draft.txt"
+            draft.write_text("7\n")
+            draft.rename(inbox / f"{n_files}.txt")
+            query.processAllAvailable()
+            assert job.result().collect() == [(7, n_files, True)]
+    finally:
+        query.stop()
+
+
 def test_receipts_are_amended_by_late_scans_but_not_by_copies(spark, folder, deliver, crash_once):
     def scans(*rows):
         return [dict(zip(["scan_id", "receipt_id", "product_id", "scanned_at"], r)) for r in rows]
