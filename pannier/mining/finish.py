@@ -18,6 +18,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 
+from pannier.runtime.batches import whole_groups
+
 # Executors receive this module inside the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -63,7 +65,7 @@ class GroupFinisher:
         return ["support", *self.least_totals]
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_groups(batches):
+        for batch in whole_groups(batches):
             roots, rows = _read_groups(batch, self.sums)
             sums = _sum_by(rows.owner, rows.weights, len(roots.prefix))
             if roots.prefix.shape[1] == 1:
@@ -160,20 +162,6 @@ def _conditional_rows(
     return Rows(keys >> n_bits, start[example], example - start[example], merged_weights)
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Re-cut batches that are sorted by group, so that no group spans two of them."""
-    held: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        groups = batch["group"].to_numpy()
-        cut = np.searchsorted(groups, groups[-1])
-        if cut or (held and held[-1]["group"][0].as_py() != groups[-1]):
-            yield pa.concat_batches([*held, batch[:cut]])
-            held = []
-        held.append(batch[cut:])
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _take(columns: Columns, index: np.ndarray | slice) -> Columns:
     return columns._make(column[index] for column in columns)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -34,9 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, within: str | None = None) -> str:
+    """A path that nothing has used yet, ``within`` a folder or else in the shared one."""
+    return f"{(within or shared_folder(spark)).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -77,22 +76,28 @@ class Measured:
 
 
 def measure(frame: DataFrame, **figures: Column) -> Measured:
-    """Materialize ``frame``, counting its rows and uncompressed bytes in the same pass.
+    """Materialize ``frame`` and count the rows and uncompressed bytes of the stored result.
 
     ``figures`` are further numeric aggregates to take on the way; each is 0 for an empty table.
     """
     row_bytes = sum(_bytes_of(F.col(column.name), column.dataType) for column in frame.schema)
     aggregates = {"n_rows": F.count("*"), "n_bytes": F.sum(row_bytes), **figures}
-    name = f"measure-{uuid.uuid4().hex}"
-    observed = frame.observe(name, *(value.alias(key) for key, value in aggregates.items()))
-    stored = materialize(observed)
-    # An Observation would wait on the listener bus, which may drop events, and in Spark 4.1 it
-    # leaves the session in a state in which fitted MLlib models can no longer be serialized.
-    row = observed._jdf.queryExecution().observedMetrics().apply(name)
-    values = {key: value or 0 for key, value in json.loads(row.json()).items()}
+    stored = materialize(frame)
+    (row,) = stored.agg(*aggregates.values()).collect()
+    values = {key: value or 0 for key, value in zip(aggregates, row, strict=True)}
     return Measured(stored, values.pop("n_rows"), values.pop("n_bytes"), values)
 
 
+def measure_and_release(frame: DataFrame) -> Measured:
+    """``measure``, then have Spark drop the shuffle files that led to the stored result.
+
+    A job of several large steps then needs disk for its largest step instead of for all together.
+    """
+    stored = measure(frame)
+    frame.rdd.cleanShuffleDependencies(blocking=True)
+    return stored
+
+
 def _bytes_of(value: Column, data_type: T.DataType) -> Column:
     """What ``value`` takes in a Spark row: one word, plus its content if the width varies."""
     word = F.lit(WORD_BYTES).cast("long")
