@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pannier.runtime.scratch import Measured, measure
+from pannier.runtime.scratch import Measured, materialize
 from pannier.runtime.settings import HOT_KEY_ROWS
 
 MAX_HOT_KEYS = 1_000
@@ -17,26 +17,40 @@ PROBE_SHARE = 0.01
 
 
 def join_lookup(
-    facts: DataFrame, lookup: Measured, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    load: str | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` without gathering the facts of a hot key in one task.
 
-    A small lookup is broadcast. Of a large one, only the rows of the hottest keys are, so their
-    facts stay where they lie, and all other keys go through a shuffle. ``how`` is inner, left, semi
-    or anti.
+    A small lookup is broadcast. Of a large one, the rows of the hottest keys are copied to every
+    partition, over which the facts of those keys are then spread. ``how`` is inner, left, semi or
+    anti. The facts are computed once: hot keys are read off the lookup's column ``load``, which
+    says how many facts a key has, or else off a sample of the stored facts.
     """
     keys = list(keys)
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = [] if lookup.is_small or facts.isStreaming else hot_values(facts, key_hash)
-    if not hot_hashes:
+    if lookup.is_small or facts.isStreaming:
         return facts.join(broadcast_if_small(lookup), keys, how)
 
+    fact_hash = F.xxhash64(*keys)
     # Equal keys of different numeric types would not hash alike.
-    as_in_facts = (F.col(key).try_cast(facts.schema[key].dataType) for key in keys)
-    hot_rows = measure(lookup.frame.where(F.xxhash64(*as_in_facts).isin(hot_hashes)))
-    is_hot = key_hash.isin(hot_hashes)
-    hot = facts.where(is_hot).join(broadcast_if_small(hot_rows), keys, how)
-    return hot.unionByName(facts.where(~is_hot).join(broadcast_if_small(lookup), keys, how))
+    lookup_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    if load is None:
+        facts = materialize(facts)
+        hot = hot_values(facts, fact_hash)
+    else:
+        hot = _heaviest(lookup.frame.select(lookup_hash, load), share_counted=1)
+    if not hot:
+        return facts.join(broadcast_if_small(lookup), keys, how)
+
+    n_salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.when(fact_hash.isin(hot), F.spark_partition_id() % n_salts).otherwise(0)
+    last_salt = F.when(lookup_hash.isin(hot), n_salts - 1).otherwise(0)
+    copied = lookup.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    joined = facts.withColumn("_salt", salt).join(copied.hint("merge"), [*keys, "_salt"], how)
+    return joined.drop("_salt")
 
 
 def broadcast_if_small(table: Measured) -> DataFrame:
@@ -46,6 +60,10 @@ def broadcast_if_small(table: Measured) -> DataFrame:
 
 def hot_values(facts: DataFrame, value: Column) -> list:
     """Up to ``MAX_HOT_KEYS`` values that very many of the ``facts`` share, commonest first."""
-    counts = facts.sample(PROBE_SHARE, seed=0).groupBy(value).count()
-    hot = counts.where(F.col("count") >= PROBE_SHARE * HOT_KEY_ROWS.of(facts.sparkSession))
-    return [row[0] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    return _heaviest(facts.sample(PROBE_SHARE, seed=0).groupBy(value).count(), PROBE_SHARE)
+
+
+def _heaviest(counts: DataFrame, share_counted: float) -> list:
+    least = share_counted * HOT_KEY_ROWS.of(counts.sparkSession)
+    hot = counts.toDF("value", "count").where(F.col("count") >= least)
+    return [row["value"] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

@@ -22,7 +22,7 @@ class Limit:
 #: The largest table, in measured uncompressed bytes, that is broadcast or sorted in one task.
 BROADCAST_BYTES = Limit("spark.pannier.broadcastBytes", 64 * 1024 * 1024)
 
-#: The number of rows from which a join key is kept out of the shuffle.
+#: The number of rows from which a join key is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.pannier.hotKeyRows", 100_000)
 
 #: The most item entries that the baskets of one itemset may hold to be mined within one task.

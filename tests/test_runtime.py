@@ -38,17 +38,34 @@ def test_figures_of_an_empty_table_are_zero(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_hot_key_bypasses_the_shuffle(spark, configure, how):
+def test_a_salted_join_equals_the_plain_one(spark, configure, how):
     configure({BROADCAST_BYTES.key: 500, HOT_KEY_ROWS.key: 1_000})
     key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 3 = 1 THEN id END"
     facts = spark.range(9_000).selectExpr("id", f"{key} AS key")
     lookup = spark.range(500).selectExpr("int(id) AS key", "-id AS value")
     joined = join_lookup(facts, measure(lookup), ["key"], how)
-    assert "BroadcastHashJoin" in physical_plan(joined)
-    assert "SortMergeJoin" in physical_plan(joined)
+    assert "Broadcast" not in physical_plan(joined)
+    assert "_salt" in physical_plan(joined)
     assert joined.orderBy("id").collect() == facts.join(lookup, "key", how).orderBy("id").collect()
 
 
+@pytest.mark.parametrize("load", [None, "n"])
+def test_facts_are_computed_once_and_a_hot_key_is_spread(spark, configure, load):
+    configure(NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    facts = spark.range(0, 6_000, 1, 8).selectExpr("7L AS key").mapInArrow(counted, "key long")
+    lookup = measure(spark.sql("SELECT 7L AS key, 6000 AS n"))
+    tasks = join_lookup(facts, lookup, ["key"], load=load).select(F.spark_partition_id()).collect()
+    assert len(tasks) == n_computed.value == 6_000
+    assert len(set(tasks)) > 3
+
+
 def test_a_large_table_is_numbered_across_partitions(spark, configure):
     configure(NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = number_rows(measure(spark.range(1_000)), [F.desc("id")], "place").frame
