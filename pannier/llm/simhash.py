@@ -19,7 +19,7 @@ from pannier.llm.blocks import block_column
 from pannier.llm.columns import pack, unpack, utf8
 from pannier.llm.hamming_trie import hamming_links
 from pannier.operators.graph import connected_components
-from pannier.operators.joins import join_lookup
+from pannier.operators.joins import broadcast_if_small, join_lookup
 from pannier.runtime.scratch import materialize, measure
 
 SHINGLE_WORDS = 3
@@ -81,7 +81,8 @@ def drop_near_duplicates(
         .where(~is_keeper | (F.col("count") > 1)),
         n_repeated=F.count_if(is_keeper),
     )
-    marked = join_lookup(pack(docs, doc=_identity(id_col, text_col)), surplus, ["doc"], "left")
+    packed = pack(docs, doc=_identity(id_col, text_col))
+    marked = packed.join(broadcast_if_small(surplus), "doc", "left")
     kept = marked.where(is_keeper.isNull())
     if surplus.figures["n_repeated"]:
         kept = kept.union(marked.where(is_keeper).dropDuplicates(["doc"]))
@@ -111,9 +112,10 @@ def _with_keepers(
         .where(F.col("component").isNotNull() | (F.col("n_docs") > 1))
         .withColumn("component", F.coalesce("component", "fingerprint"))
     )
-    firsts = measure(shared.groupBy("component").agg(F.min("keeper").alias("keeper")))
-    keepers = join_lookup(shared.select("fingerprint", "component"), firsts, ["component"])
-    found = join_lookup(hashed, measure(keepers.drop("component")), ["fingerprint"], "left")
+    first, size = F.min("keeper").alias("keeper"), F.count("*").alias("size")
+    firsts = measure(shared.groupBy("component").agg(first, size))
+    keepers = measure(join_lookup(shared.drop("keeper"), firsts, ["component"], load="size"))
+    found = join_lookup(hashed, keepers, ["fingerprint"], "left", load="n_docs")
     return found.withColumn("keeper", F.coalesce("keeper", "doc"))
 
 

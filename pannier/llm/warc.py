@@ -34,8 +34,8 @@ from pannier.llm.warc_format import (
     encode_record,
     salvage,
 )
-from pannier.operators.joins import join_lookup
-from pannier.runtime.scratch import materialize, measure
+from pannier.operators.joins import broadcast_if_small, join_lookup
+from pannier.runtime.scratch import Measured, materialize, measure
 from pannier.sources.filesystem import SharedPath
 
 #: A smaller payload is cheaper to store again than to refer to.
@@ -78,21 +78,14 @@ def write_warc(
     """
     if SharedPath(pages.sparkSession, folder).names():
         raise FileExistsError(f"{folder} is not empty")
-    page_id, payload = F.col("id"), utf8(html_col)
-    records = pages.select(F.col(id_col), F.col(url_col), payload, F.sha2(payload, 256))
-    records = records.toDF("id", "url", "payload", "digest")
-    originals = measure(
-        records.where(F.length("payload") >= MIN_REVISIT_BYTES)
-        .groupBy("digest")
-        .agg(F.min(page_id).alias("original"), F.count("*").alias("n_pages"))
-        .where(F.col("n_pages") > 1)
-    )
-    refers_to = F.when(~page_id.eqNullSafe(F.col("original")), F.col("original"))
-    planned = join_lookup(records, originals, ["digest"], "left").select(
-        page_id.cast("string"),
-        refers_to.cast("string").alias("refers_to"),
+    payload, refers_to = utf8(html_col), F.col("refers_to")
+    page = F.struct(F.col(id_col).alias("id"), F.sha2(payload, 256).alias("digest"))
+    records = pages.select(page, F.col(url_col), payload).toDF("page", "url", "payload")
+    planned = records.join(broadcast_if_small(_revisits(records)), "page", "left").select(
+        F.col("page.id").cast("string").alias("id"),
+        refers_to.cast("string"),
         "url",
-        "digest",
+        "page.digest",
         F.length("payload").alias("length"),
         F.when(refers_to.isNull(), F.col("payload")).alias("payload"),
     )
@@ -122,6 +115,20 @@ def read_warc(
     return files.select("path").mapInArrow(read, ENTRY_SCHEMA)
 
 
+def _revisits(records: DataFrame) -> Measured:
+    """Each ``page`` that ``refers_to`` another. Only ids and digests are shuffled to find them."""
+    large = records.where(F.length("payload") >= MIN_REVISIT_BYTES)
+    pages = materialize(large.select("page.*"))
+    first, size = F.min("id").alias("refers_to"), F.count("*").alias("size")
+    originals = measure(pages.groupBy("digest").agg(first, size).where(F.col("size") > 1))
+    return measure(
+        join_lookup(pages, originals, ["digest"], load="size")
+        .where(F.col("id").isNull() | (F.col("id") != F.col("refers_to")))
+        .select(F.struct("id", "digest").alias("page"), "refers_to")
+        .distinct()
+    )
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     """PyArrow's file system and path for a Hadoop path, which unlike a URI is not escaped."""
     if not (uri := re.fullmatch(r"(\w+):(//[^/]*)?(/.*)", path)):
