@@ -28,11 +28,12 @@ BLOCK_CELLS = 200_000
 
 
 class Itemsets(NamedTuple):
-    """Itemsets of one size, as a matrix of ranks with a segment and minimum count for each."""
+    """Itemsets of one size, as a matrix of ranks with a segment, minimum count and sums each."""
 
     segment: np.ndarray
     min_count: np.ndarray
     prefix: np.ndarray
+    sums: np.ndarray
 
 
 class Rows(NamedTuple):
@@ -59,6 +60,9 @@ class GroupFinisher:
     least_totals: dict[str, int]
     root_share: Fraction
     apart: Broadcast[pd.MultiIndex] | None
+    budget: int | None = None
+    absorb: bool = False
+    look_ahead: bool = False
 
     @property
     def sums(self) -> list[str]:
@@ -67,13 +71,12 @@ class GroupFinisher:
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches):
             roots, rows = _read_groups(batch, self.sums)
-            sums = _sum_by(rows.owner, rows.weights, len(roots.prefix))
             if roots.prefix.shape[1] == 1:
                 part, whole = self.root_share.as_integer_ratio()
-                needed = (sums[:, 0] * part + whole - 1) // whole
+                needed = (roots.sums[:, 0] * part + whole - 1) // whole
                 roots = roots._replace(min_count=np.maximum(roots.min_count, needed))
-            frequent = self._is_frequent(sums, roots.min_count)
-            yield self._as_batch(_take(roots, frequent), sums[frequent])
+            frequent = self._is_frequent(roots.sums, roots.min_count) & self._is_affordable(roots)
+            yield self._as_batch(_take(roots, frequent), np.zeros(frequent.sum(), bool))
             open_rows = _take(rows, frequent[rows.owner] & (rows.length > 0))
             if roots.prefix.shape[1] != self.max_size:
                 yield from self._extend_all(roots, open_rows, batch["rest"].flatten().to_numpy())
@@ -103,39 +106,56 @@ class GroupFinisher:
             pairs = pd.MultiIndex.from_arrays([parents.prefix[parent, -1], item])
             frequent &= self.apart.value.get_indexer(pairs) < 0
         parent = parent[frequent]
-        children = _take(parents, parent)
-        children = children._replace(prefix=np.column_stack([children.prefix, item[frequent]]))
-        yield self._as_batch(children, sums[frequent])
-
-        if children.prefix.shape[1] != self.max_size:
-            kept = frequent[cell_key]
-            cell_child = (np.cumsum(frequent) - 1)[cell_key[kept]]
-            conditional = _conditional_rows(cell_row[kept], cell_child, parent, rows.weights)
-            yield from self._extend_all(children, conditional, cell_item[kept])
+        prefix = np.column_stack([parents.prefix[parent], item[frequent]])
+        children = _take(parents, parent)._replace(prefix=prefix, sums=sums[frequent])
+        cells = np.flatnonzero(frequent[cell_key])
+        cell_child = (np.cumsum(frequent) - 1)[cell_key[cells]]
+
+        affordable = self._is_affordable(children)
+        absorbed = self.absorb & (children.sums[:, 0] == parents.sums[parent, 0])
+        if self.look_ahead:
+            n_children = np.bincount(parent, minlength=len(parents.prefix))[rows.owner]
+            has_all = np.bincount(cell_row[cells], minlength=len(n_children)) == n_children
+            joint = _sum_by(rows.owner[has_all], rows.weights[has_all], len(parents.prefix))[parent]
+            is_last = self._is_frequent(joint, children.min_count)
+            children.sums[is_last], absorbed = joint[is_last], absorbed | is_last
+        yield self._as_batch(_take(children, affordable), absorbed[affordable])
+
+        if prefix.shape[1] != self.max_size:
+            is_open = (affordable & ~absorbed)[cell_child]
+            cells, cell_child = cells[is_open], cell_child[is_open]
+            conditional = _conditional_rows(cell_row[cells], cell_child, parent, rows.weights)
+            yield from self._extend_all(children, conditional, cell_item[cells])
 
     def _is_frequent(self, sums: np.ndarray, min_count: np.ndarray) -> np.ndarray:
         reaches_totals = (sums[:, 1:] >= list(self.least_totals.values())).all(axis=1)
         return (sums[:, 0] >= min_count) & reaches_totals
 
-    def _as_batch(self, itemsets: Itemsets, sums: np.ndarray) -> pa.RecordBatch:
+    def _is_affordable(self, itemsets: Itemsets) -> np.ndarray:
+        if self.budget is None:
+            return np.ones(len(itemsets.prefix), bool)
+        return (itemsets.prefix % (self.budget + 1)).sum(axis=1) <= self.budget
+
+    def _as_batch(self, itemsets: Itemsets, absorbed: np.ndarray) -> pa.RecordBatch:
         count, size = itemsets.prefix.shape
         prefix = pa.ListArray.from_arrays(np.arange(count + 1) * size, itemsets.prefix.ravel())
-        names = ["segment", "prefix", *self.sums]
-        return pa.record_batch([itemsets.segment, prefix, *sums.T], names)
+        names = ["segment", "prefix", *self.sums, "absorbed"]
+        return pa.record_batch([itemsets.segment, prefix, *itemsets.sums.T, absorbed], names)
 
 
 def _read_groups(batch: pa.RecordBatch, sums: list[str]) -> tuple[Itemsets, Rows]:
     """Group the rows by segment and prefix themselves, so that equal hashes do no harm."""
     prefix = batch["prefix"].flatten().to_numpy().reshape(len(batch), -1)
-    per_row = Itemsets(batch["segment"].to_numpy(), batch["min_count"].to_numpy(), prefix)
+    weights = np.column_stack([batch[name].to_numpy() for name in sums])
+    per_row = Itemsets(batch["segment"].to_numpy(), batch["min_count"].to_numpy(), prefix, weights)
     keys = np.column_stack([per_row.segment, prefix])
     order = np.lexsort(keys.T)
     is_first = np.diff(keys[order], axis=0, prepend=-1).any(axis=1)
     length = batch["rest"].value_lengths().to_numpy()
     start = np.cumsum(length) - length
-    weights = np.column_stack([batch[name].to_numpy() for name in sums])
     rows = Rows(np.cumsum(is_first) - 1, start[order], length[order], weights[order])
-    return _take(per_row, order[is_first]), rows
+    totals = _sum_by(rows.owner, rows.weights, is_first.sum())
+    return _take(per_row, order[is_first])._replace(sums=totals), rows
 
 
 def _conditional_rows(

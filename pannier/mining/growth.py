@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass, field
 from fractions import Fraction
 from functools import reduce
@@ -22,12 +22,8 @@ from pyspark.sql import functions as F
 
 from pannier.functions.ratios import ceil_share
 from pannier.mining.finish import GroupFinisher
-from pannier.mining.projection import (
-    merge_equal,
-    project,
-    project_long_baskets,
-    project_with_giants,
-)
+from pannier.mining.projection import merge_equal, project, project_long_baskets
+from pannier.operators.items import ItemDictionary
 from pannier.operators.joins import broadcast_if_small, join_lookup
 from pannier.runtime.scratch import Measured, materialize, measure
 from pannier.runtime.settings import LONG_BASKET_ITEMS, TASK_CELLS
@@ -43,7 +39,7 @@ MAX_PARTITIONS = 200_000
 class RankedBaskets:
     """The conditional ``rows`` of the empty itemset, with upper bounds on their size.
 
-    ``giants`` are further baskets that are too large for one row; see ``project_with_giants``.
+    ``giants`` are further baskets that are too large for one row; see ``project_long_baskets``.
     """
 
     rows: DataFrame
@@ -51,6 +47,14 @@ class RankedBaskets:
     longest: int
     giants: DataFrame | None = None
 
+    @classmethod
+    def of(
+        cls, rows: DataFrame, dictionary: ItemDictionary, giants: DataFrame | None = None
+    ) -> RankedBaskets:
+        """Take the bounds from the counts behind a ``frequent_dictionary``."""
+        bounds = dictionary.table.figures
+        return cls(rows, bounds["n_cells"], min(bounds["longest"], dictionary.n_items), giants)
+
     @classmethod
     def from_stored(cls, rows: DataFrame) -> RankedBaskets:
         """Take the bounds from the rows themselves."""
@@ -64,6 +68,12 @@ class Search:
 
     An itemset must be in ``root_share`` of the baskets of its root, the member of highest rank.
     ``apart`` holds pairs of ranks, ``item`` above ``other``, that no itemset may hold together.
+    With a ``budget``, each rank modulo ``budget + 1`` is its item's cost, and an itemset's costs
+    must stay within the budget.
+
+    With ``absorb``, an item that all baskets of a prefix hold is reported once, as an extension
+    that is marked ``absorbed``, and left out of the search below that prefix. ``look_ahead`` does
+    the same for all its other items if they are frequent together, with that joint support.
     """
 
     max_size: int | None = None
@@ -71,6 +81,9 @@ class Search:
     root_share: Fraction = Fraction(0)
     apart: Measured | None = None
     num_groups: int | None = None
+    budget: int | None = None
+    absorb: bool = False
+    look_ahead: bool = False
 
     @property
     def sums(self) -> list[str]:
@@ -91,16 +104,16 @@ def grow(baskets: RankedBaskets, search: Search, roots: Column | None = None) ->
     if roots is not None:
         conditional = conditional.where(roots)
     found = _grow_by_size(conditional, baskets.n_cells, task_cells, search)
-    return reduce(DataFrame.union, (part.select(*ITEMSET_KEY, *search.sums) for part in found))
+    columns = [*ITEMSET_KEY, *search.sums, "absorbed"]
+    nodes = reduce(DataFrame.union, (part.select(columns) for part in found))
+    return nodes if search.absorb else nodes.drop("absorbed")
 
 
 def _by_single_item(baskets: RankedBaskets, sums: list[str], is_read_again: bool) -> DataFrame:
     """The conditional rows of every item, by the projection that suits the longest basket."""
     long_items = LONG_BASKET_ITEMS.of(baskets.rows.sparkSession)
-    if baskets.giants is not None:
-        return project_with_giants(materialize(baskets.rows), baskets.giants, sums)
-    if baskets.longest > long_items:
-        return project_long_baskets(materialize(baskets.rows), sums, long_items)
+    if baskets.giants is not None or baskets.longest > long_items:
+        return project_long_baskets(materialize(baskets.rows), sums, long_items, baskets.giants)
     return project(materialize(baskets.rows) if is_read_again else baskets.rows, sums)
 
 
@@ -122,8 +135,8 @@ def _grow_by_size(
             light_cells=F.sum(F.when(is_light, F.col("group_cells"))),
             n_heavy=F.sum((~is_light).cast("long")),
         )
-        details = groups.narrowed(groups.frame.drop(*search.sums))
-        rows = join_lookup(conditional.drop("min_count"), details, ITEMSET_KEY)
+        details = groups.narrowed(groups.frame.drop(*search.sums, "absorbed"))
+        rows = join_lookup(conditional.drop("min_count"), details, ITEMSET_KEY, load="group_cells")
         yield groups.frame.where(~is_light)
         if groups.figures["light_cells"]:
             yield _finish(rows.where(is_light), groups.figures["light_cells"], search)
@@ -133,8 +146,7 @@ def _grow_by_size(
         heavy = rows.where(~is_light & (F.col("cells") > 1))
         # The last size is only counted, so pruning for it would not pay.
         if size + 1 != search.max_size:
-            pruned = measure(_pruned(heavy, search, size), n_cells=F.sum(F.size("rest")))
-            heavy, n_cells = pruned.frame, pruned.figures["n_cells"]
+            heavy, n_cells = yield from _prune(heavy, groups, search, size)
         conditional = project(heavy, search.sums)
 
 
@@ -144,9 +156,13 @@ def _frequent_groups(conditional: DataFrame, search: Search, size: int) -> DataF
         conditional.groupBy(*ITEMSET_KEY, "min_count")
         .agg(F.sum("cells").alias("group_cells"), *(F.sum(s).alias(s) for s in search.sums))
         .where(F.col("support") >= F.col("min_count"))
+        .withColumn("absorbed", F.lit(False))
     )
     for name, least in search.least_totals.items():
         groups = groups.where(F.col(name) >= least)
+    if (budget := search.budget) is not None:
+        cost = F.aggregate("prefix", F.lit(0).cast("long"), lambda n, rank: n + rank % (budget + 1))
+        groups = groups.where(cost <= budget)
     if size == 1:
         needed = ceil_share("support", search.root_share)
         return groups.withColumn("min_count", F.greatest("min_count", needed))
@@ -156,20 +172,39 @@ def _frequent_groups(conditional: DataFrame, search: Search, size: int) -> DataF
     return groups.join(broadcast_if_small(search.apart), is_apart, "anti")
 
 
-def _pruned(rows: DataFrame, search: Search, size: int) -> DataFrame:
+def _prune(
+    rows: DataFrame, groups: Measured, search: Search, size: int
+) -> Generator[DataFrame, None, tuple[DataFrame, int]]:
     """Keep only the items that frequently extend a row's prefix, and merge rows that then agree.
 
-    A prefix has few such items, so most of its rows merge before they are shuffled.
+    A prefix has few such items, so most of its rows merge before they are shuffled. Yields the
+    absorbed extensions, and returns the rows with a bound on their cells.
     """
-    extensions = (
-        _frequent_groups(project(rows, search.sums), search, size + 1)
-        .groupBy("segment", F.slice("prefix", 1, size).alias("stem"))
-        .agg(F.sort_array(F.collect_list(F.col("prefix")[size])).alias("extensions"))
-        .withColumnRenamed("stem", "prefix")
+    children = _frequent_groups(project(rows, search.sums), search, size + 1)
+    children = children.withColumn("stem", F.slice("prefix", 1, size))
+    if search.absorb:
+        stems = groups.frame.select(*ITEMSET_KEY, "support").toDF("segment", "stem", "of_stem")
+        compared = join_lookup(children, groups.narrowed(stems), ["segment", "stem"])
+        is_certain = F.col("support") == F.col("of_stem")
+        children = materialize(compared.withColumn("absorbed", is_certain))
+        yield children.where("absorbed")
+    extensions = measure(
+        children.where(~F.col("absorbed"))
+        .groupBy("segment", "stem")
+        .agg(F.sort_array(F.collect_list(F.col("prefix")[size])), F.sum("group_cells"))
+        .toDF(*ITEMSET_KEY, "extensions", "load")
     )
-    kept = join_lookup(rows, measure(extensions), ITEMSET_KEY)
+    kept = join_lookup(rows, extensions, ITEMSET_KEY, load="load")
     shortened = kept.withColumn("rest", F.array_intersect("extensions", "rest"))
-    return merge_equal(shortened, search.sums)
+    pruned = measure(merge_equal(shortened, search.sums), n_cells=F.sum(F.size("rest")))
+    rows = pruned.frame
+    if search.look_ahead:
+        frequent = rows.where(F.col("support") >= F.col("min_count"))
+        whole = extensions.frame.withColumnRenamed("extensions", "rest")
+        ended = measure(frequent.join(whole, [*ITEMSET_KEY, "rest"], "semi"))
+        yield project(ended.frame, search.sums).withColumn("absorbed", F.lit(True))
+        rows = join_lookup(rows, ended, ITEMSET_KEY, "anti")
+    return rows, pruned.figures["n_cells"]
 
 
 def _finish(rows: DataFrame, n_cells: int, search: Search) -> DataFrame:
@@ -178,7 +213,8 @@ def _finish(rows: DataFrame, n_cells: int, search: Search) -> DataFrame:
     apart = None
     if search.apart is not None and search.apart.n_rows:
         apart = context.broadcast(pd.MultiIndex.from_frame(search.apart.frame.toPandas()))
-    finisher = GroupFinisher(search.max_size, search.least_totals, search.root_share, apart)
+    bounds = search.max_size, search.least_totals, search.root_share, apart, search.budget
+    finisher = GroupFinisher(*bounds, search.absorb, search.look_ahead)
     by_volume = min(MAX_PARTITIONS, math.ceil(n_cells / PARTITION_CELLS))
     group = F.xxhash64(*ITEMSET_KEY).alias("group")
     schema = ["segment long", "prefix array<long>", *(f"`{name}` long" for name in search.sums)]
@@ -186,5 +222,5 @@ def _finish(rows: DataFrame, n_cells: int, search: Search) -> DataFrame:
         rows.select(group, *ITEMSET_KEY, "min_count", "rest", *search.sums)
         .repartition(max(by_volume, search.num_groups or context.defaultParallelism), "group")
         .sortWithinPartitions("group")
-        .mapInArrow(finisher, ", ".join(schema))
+        .mapInArrow(finisher, ", ".join([*schema, "absorbed boolean"]))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,9 @@ from pannier.operators.ordering import number_rows
 from pannier.operators.thresholds import Threshold, as_threshold, resolve_min_count
 from pannier.runtime.scratch import Measured, materialize, measure
 
+#: What an itemset may cost. It is small so that an item's cost can travel inside its rank.
+BUDGET = 4095
+
 
 def frequent_itemsets(
     baskets: DataFrame,
@@ -30,6 +34,7 @@ def frequent_itemsets(
     rarest_share: Fraction = Fraction(0),
     commonest_share: Fraction = Fraction(0),
     apart: DataFrame | None = None,
+    costs: DataFrame | None = None,
     num_groups: int | None = None,
 ) -> DataFrame:
     """Find every set of items that enough baskets hold together.
@@ -49,6 +54,8 @@ def frequent_itemsets(
         commonest_share: The same for its commonest member. Both rely on one order of all items, so
             they exclude each other and ``by``.
         apart: Pairs of items, as ``item`` and ``other``, that no itemset may hold together.
+        costs: Each ``item`` that may be used, with a whole ``cost`` from 0 to ``BUDGET``. The costs
+            of an itemset's members must not add up to more than that.
         num_groups: The least number of tasks to divide the search among. It changes no result.
 
     Returns:
@@ -81,14 +88,12 @@ def frequent_itemsets(
         rows = one_segment(baskets.select("items", *sums), min_count)
 
     dictionary = frequent_dictionary(rows, commonest_first=not commonest_share)
+    if costs is not None:
+        dictionary = _with_costs(dictionary, costs)
     apart_ranks = None if apart is None else _ranked_pairs(apart, dictionary)
-    search = Search(max_size, totals, root_share, apart_ranks, num_groups)
-    bounds = dictionary.table.figures
-    ranked = RankedBaskets(
-        as_conditional(dictionary.to_ranks(rows), search.sums),
-        n_cells=bounds["n_cells"],
-        longest=min(bounds["longest"], dictionary.n_items),
-    )
+    budget = None if costs is None else BUDGET
+    search = Search(max_size, totals, root_share, apart_ranks, num_groups, budget)
+    ranked = RankedBaskets.of(as_conditional(dictionary.to_ranks(rows), search.sums), dictionary)
     found = decode_itemsets(grow(ranked, search), dictionary, min_size)
     if by:
         found = found.join(broadcast_if_small(segments), "segment")
@@ -100,28 +105,37 @@ def itemsets_by_key(baskets: DataFrame, key: str, min_count: int) -> DataFrame:
     return frequent_itemsets(baskets, min_count, by=[key])
 
 
-def itemsets_of_entries(entries: DataFrame, basket: str, item: str, min_count: int) -> DataFrame:
+def itemsets_of_entries(
+    entries: DataFrame,
+    basket: str,
+    item: str,
+    min_count: int,
+    totals: Mapping[str, int] | None = None,
+) -> DataFrame:
     """Mine a table with a row per ``basket`` and ``item``, whose vocabulary has no bound.
 
-    One basket of such a table may hold more items than fit in a row. The largest, as long as they
-    are fewer than ``min_count``, are therefore never put together: their items stay single rows.
+    A basket of such a table may hold more items than fit in a row. The hot ones are therefore never
+    put together: their items stay single rows. ``totals`` are as for ``frequent_itemsets``, with
+    one value in all rows of a basket.
     """
-    min_count = as_threshold(min_count).min_count(0)
+    min_count, totals = as_threshold(min_count).min_count(0), dict(totals or {})
     keyed = entries.where(F.col(basket).isNotNull())
-    giant_keys = hot_values(keyed, F.col(basket))[: min_count - 1]
-    if not giant_keys:
-        return frequent_itemsets(materialize(group_into_baskets(keyed, [basket], item)), min_count)
+    own_totals = [F.max(name).alias(name) for name in totals]
+    if not (giant_keys := hot_values(keyed, F.col(basket))):
+        baskets = materialize(group_into_baskets(keyed, [basket], item, *own_totals))
+        return frequent_itemsets(baskets, min_count, totals=totals)
 
-    is_giant = F.col(basket).isin(giant_keys)
+    is_giant, search = F.col(basket).isin(giant_keys), Search(least_totals=totals)
     piece = [basket, F.when(is_giant, F.col(item)).alias("piece")]
-    pieces = materialize(group_into_baskets(keyed, piece, item)).withColumn("support", F.lit(1))
-    rows = one_segment(pieces, min_count)
+    pieces = materialize(group_into_baskets(keyed, piece, item, *own_totals))
+    rows = one_segment(pieces.withColumn("support", F.lit(1)), min_count)
     dictionary = frequent_dictionary(rows)
-    ordinary = as_conditional(dictionary.to_ranks(rows.where(~is_giant)), ["support"])
-    giants = dictionary.to_ranks(rows.where(is_giant))
-    giants = giants.withColumnsRenamed({basket: "giant", "items": "rest"})
-    found = grow(RankedBaskets(ordinary, giants=giants, **dictionary.table.figures), Search())
-    return decode_itemsets(found, dictionary, min_size=2).select("items", "support")
+    ordinary = as_conditional(dictionary.to_ranks(rows.where(~is_giant)), search.sums)
+    giants = dictionary.to_ranks(rows.where(is_giant)).withColumns(
+        {"giant": -F.array_position(F.lit(giant_keys), F.col(basket)), "rest": F.col("items")}
+    )
+    found = grow(RankedBaskets.of(ordinary, dictionary, giants), search)
+    return decode_itemsets(found, dictionary, min_size=2).select("items", *search.sums)
 
 
 def require_groups(num_groups: int | None) -> None:
@@ -172,6 +186,13 @@ def _number_segments(keyed: DataFrame, threshold: Threshold) -> Measured:
     return measure(segments.withColumn("segment", F.monotonically_increasing_id()))
 
 
+def _with_costs(dictionary: ItemDictionary, costs: DataFrame) -> ItemDictionary:
+    """Spread the ranks out, in the same order, so that each ends in its item's cost."""
+    rank = F.col("rank") * (BUDGET + 1) + F.col("cost")
+    priced = measure(dictionary.ranks.join(costs, "item").withColumn("rank", rank))
+    return ItemDictionary(replace(priced, figures=dictionary.table.figures))
+
+
 def _ranked_pairs(pairs: DataFrame, dictionary: ItemDictionary) -> Measured:
     ranked = dictionary.to_ranks(pairs.select(F.array("item", "other").alias("items")))
     return measure(

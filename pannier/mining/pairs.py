@@ -1,7 +1,8 @@
 """Relations between two items: similarity, significance, rivalry and the families they form.
 
 Pair supports come from the miner with a size limit of two, so they are counted per item after
-pruning, and no table of each basket's pairs is ever built or shuffled.
+pruning. The shuffle carries a row per item of a basket, with an array entry for each of its pairs;
+giant baskets send only the pairs that they share with others.
 """
 
 from __future__ import annotations

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pannier.operators.joins import join_lookup
-from pannier.runtime.scratch import materialize, measure
+from pannier.runtime.scratch import Measured, materialize, measure
 
 
 def as_conditional(baskets: DataFrame, sums: Sequence[str]) -> DataFrame:
@@ -46,41 +46,30 @@ def merge_equal(rows: DataFrame, sums: Sequence[str]) -> DataFrame:
     )
 
 
-def project_long_baskets(baskets: DataFrame, sums: Sequence[str], long_items: int) -> DataFrame:
+def project_long_baskets(
+    baskets: DataFrame, sums: Sequence[str], long_items: int, pieces: DataFrame | None = None
+) -> DataFrame:
     """``project`` for whole baskets, at a cost that is not quadratic in a giant basket's length.
 
-    Baskets that together weigh less than the minimum count cannot make an itemset frequent on
-    their own. The longest ones, up to that weight, therefore keep only the combinations that some
-    ordinary basket shows too. No support changes.
+    A pair of items that only one basket holds cannot be frequent, unless that basket's own weight
+    suffices. So the giants, however many, are taken apart into single items and keep only the pairs
+    that they share with other baskets. No support changes. ``pieces`` are further giants, each
+    spread over any number of rows that agree in a negative number ``giant``.
     """
-    limits = measure(_giant_lengths(baskets.where(F.size("rest") > long_items)))
-    if not limits.n_rows:
-        return project(baskets, sums)
+    is_giant = F.size("rest") > long_items
+    columns = ["giant", "segment", "min_count", F.explode("rest").alias("item"), *sums]
+    giants = baskets.where(is_giant).withColumn("giant", F.monotonically_increasing_id())
+    entries = giants.select(columns)
+    cells = measure(entries if pieces is None else entries.union(pieces.select(columns)))
+    ordinary = project(baskets.where(~is_giant), sums)
+    if not cells.n_rows:
+        return ordinary
 
-    marked = join_lookup(baskets, limits, ["segment"], "left")
-    is_giant = F.coalesce(F.size("rest") >= F.col("giant_length"), F.lit(False))
-    giants = marked.where(is_giant).withColumn("giant", F.monotonically_increasing_id())
-    return project_with_giants(marked.where(~is_giant), giants, sums)
-
-
-def project_with_giants(baskets: DataFrame, giants: DataFrame, sums: Sequence[str]) -> DataFrame:
-    """Project ``baskets``, and add the ``giants`` cut down to the item pairs that those show.
-
-    The giants must weigh less than the minimum count together. Each may be spread over any number
-    of rows that agree in the column ``giant``.
-    """
-    ordinary = project(baskets, sums)
-    item = F.explode("rest").alias("item")
-    cells = measure(giants.select("giant", "segment", "min_count", item, *sums))
-    pairs = ordinary.select(
-        "segment", F.col("prefix")[0].alias("item"), F.explode("rest").alias("other")
-    )
-    members = cells.narrowed(cells.frame.select("giant", F.col("item").alias("other")))
-    begun = join_lookup(pairs.distinct(), cells, ["segment", "item"])
     rests = (
-        join_lookup(begun, members, ["giant", "other"], "semi")
+        _pairs_shown_by(ordinary, cells)
+        .unionByName(_pairs_among_giants(cells.frame))
         .groupBy("giant", "item")
-        .agg(F.sort_array(F.collect_list("other")).alias("rest"))
+        .agg(F.sort_array(F.collect_set("other")).alias("rest"))
     )
     rest = F.coalesce("rest", F.array())
     trimmed = cells.frame.join(rests, ["giant", "item"], "left").withColumns(
@@ -89,14 +78,40 @@ def project_with_giants(baskets: DataFrame, giants: DataFrame, sums: Sequence[st
     return ordinary.union(materialize(trimmed.select(*ordinary.columns)))
 
 
-def _giant_lengths(long_baskets: DataFrame) -> DataFrame:
-    """Per segment, the shortest length from which the baskets weigh less than its minimum count."""
-    longest_first = Window.partitionBy("segment").orderBy(F.desc("length"))
+def _pairs_shown_by(ordinary: DataFrame, cells: Measured) -> DataFrame:
+    """The pairs of ``item`` and ``other`` in each ``giant`` that an ordinary basket holds too."""
+    pairs = ordinary.select(
+        "segment", F.col("prefix")[0].alias("item"), F.explode("rest").alias("other")
+    )
+    members = cells.narrowed(cells.frame.select("giant", F.col("item").alias("other")))
+    begun = join_lookup(pairs.distinct(), cells, ["segment", "item"])
+    return join_lookup(begun, members, ["giant", "other"], "semi").select("giant", "item", "other")
+
+
+def _pairs_among_giants(cells: DataFrame) -> DataFrame:
+    """The pairs in each ``giant`` that the giants alone may make frequent.
+
+    Those lie in what two giants have in common, which a join on the item finds. Where giants are so
+    many, or so alike, that this would cost more than listing each one's pairs, they are listed.
+    """
+    key = ["segment", "item"]
+    holders = cells.groupBy(*key, "min_count").agg(F.sum("support"), F.count("*"))
+    holders = holders.toDF(*key, "least", "weight", "n").where(F.col("weight") >= F.col("least"))
+    common = measure(holders, cost=F.sum(F.col("n") ** 2))
+    held = join_lookup(cells, common, key, "semi", load="n")
+
+    def cost(members: DataFrame) -> float:
+        sizes = members.groupBy("giant", "partner").count()
+        return sizes.agg(F.sum(F.col("count") ** 2)).first()[0] or 0
+
+    members = held.withColumn("partner", F.col("giant"))
+    if common.n_rows and common.figures["cost"] < (listing := cost(members)):
+        is_shared = (F.col("giant") != F.col("partner")) | (F.col("support") >= F.col("min_count"))
+        shared = materialize(held.join(members.select(*key, "partner"), key).where(is_shared))
+        members = shared if cost(shared) < listing else members
     return (
-        long_baskets.groupBy("segment", "min_count", F.size("rest").alias("length"))
-        .agg(F.sum("support").alias("weight"))
-        .withColumn("weight", F.sum("weight").over(longest_first))
-        .where(F.col("weight") < F.col("min_count"))
-        .groupBy("segment")
-        .agg(F.min("length").alias("giant_length"))
+        members.groupBy("giant", "partner")
+        .agg(F.sort_array(F.collect_list("item")).alias("part"))
+        .select("giant", "part", F.posexplode("part").alias("position", "item"))
+        .select("giant", "item", F.explode(F.slice("part", 1, F.col("position"))).alias("other"))
     )

@@ -1,9 +1,9 @@
-"""The miner against known answers, brute force and MLlib, on each of its execution paths."""
+"""The miner against known answers, brute force and set intersection, on each execution path."""
 
+from collections import defaultdict
 from fractions import Fraction
 
 import pytest
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from pannier import Threshold, frequent_itemsets, itemsets_by_key, label_patterns
@@ -22,6 +22,7 @@ from tests.support import (
     brute_force,
     by_itemset,
     clean,
+    column_by_id,
     random_lists,
 )
 
@@ -80,11 +81,22 @@ def test_order_and_number_of_groups_change_nothing(spark, num_groups):
     assert by_itemset(found) == brute_force(lists, 2)
 
 
-def test_agrees_with_mllib(spark, medium_dir):
-    purchases = Tables(spark, medium_dir).purchases()
-    model = FPGrowth(minSupport=9.5 / purchases.count()).fit(purchases)
-    expected = model.freqItemsets.select(F.sort_array("items").alias("items"), "freq")
-    assert by_itemset(frequent_itemsets(purchases, 10, min_size=1)) == by_itemset(expected, "freq")
+def intersected(prefix, holders, min_count):
+    """Yield the frequent extensions of ``prefix``, given the baskets that hold it and each item."""
+    frequent = sorted(item for item in holders if len(holders[item]) >= min_count)
+    for place, item in enumerate(frequent):
+        yield (*prefix, item), len(holders[item])
+        joint = {other: holders[item] & holders[other] for other in frequent[place + 1 :]}
+        yield from intersected((*prefix, item), joint, min_count)
+
+
+def test_agrees_with_intersecting_sets_of_baskets(spark, medium_dir):
+    purchases, holders = Tables(spark, medium_dir).purchases(), defaultdict(set)
+    for number, items in enumerate(column_by_id(purchases)):
+        for item in items:
+            holders[item].add(number)
+    found = frequent_itemsets(purchases, 10, min_size=1)
+    assert by_itemset(found) == dict(intersected((), holders, 10))
 
 
 @BOTH_PATHS
@@ -187,7 +199,40 @@ def test_a_giant_basket_is_not_expanded_into_all_its_pairs(spark):
     assert by_itemset(frequent_itemsets(baskets, 2)) == dict.fromkeys(brute_force(lists[1:], 1), 2)
 
 
-def test_a_hot_key_of_an_entry_table_is_never_collected(spark, configure, monkeypatch):
+@pytest.mark.parametrize("n_giants", [2, 10])
+def test_many_giants_cost_only_what_they_share(spark, n_giants):
+    """Neighbouring giants share three items, and every item is frequent."""
+    giants = spark.range(n_giants).selectExpr("sequence(id * 11997, id * 11997 + 11999) AS items")
+    baskets = giants.union(spark.range(12_000 * n_giants).select(F.array("id")))
+    weighted = itemsets.one_segment(baskets.withColumn("support", F.lit(1)), 2)
+    projected = project_long_baskets(as_conditional(weighted, ["support"]), ["support"], 2_000)
+    assert projected.agg(F.sum("cells")).first()[0] < 24_010 * n_giants
+    overlaps = [range(11_997 * giant, 11_997 * giant + 3) for giant in range(1, n_giants)]
+    assert by_itemset(frequent_itemsets(baskets, 2)) == brute_force(overlaps * 2, 2)
+
+
+@pytest.mark.parametrize("min_count", [1, 2, 3])
+def test_giants_that_overlap_or_repeat_stay_exact(spark, configure, min_count):
+    configure(GIANT_BASKETS)
+    lists = [list(range(start, start + 8)) for start in (0, 0, 5, 6, 12, 30)] + [[6, 7, 31, 32]]
+    found = frequent_itemsets(basket_table(spark, lists, "long"), min_count)
+    assert by_itemset(found) == brute_force(lists, min_count)
+
+
+@BOTH_PATHS
+def test_costs_end_the_search_within_a_long_pattern(spark, configure, limits):
+    configure(limits)
+    cost_of = {item: 1_300 + 10 * item for item in range(40)}
+    costs = spark.createDataFrame(cost_of.items(), "item long, cost long")
+    found = frequent_itemsets(basket_table(spark, [list(range(41))] * 2, "long"), 2, costs=costs)
+    assert by_itemset(found) == {
+        itemset: 2
+        for itemset in brute_force([range(40)], 1, max_size=3)
+        if sum(map(cost_of.get, itemset)) <= itemsets.BUDGET
+    }
+
+
+def test_hot_keys_of_an_entry_table_are_never_collected(spark, configure, monkeypatch):
     configure({HOT_KEY_ROWS.key: 1_000})
     longest, count_items = [], itemsets.frequent_dictionary
 
@@ -199,8 +244,9 @@ def test_a_hot_key_of_an_entry_table_is_never_collected(spark, configure, monkey
     lists = random_lists(15)
     ordinary = basket_table(spark, lists, "long").select("basket_id", F.explode_outer("items"))
     giant = spark.range(9_000).selectExpr("-1L AS basket", "3 + id DIV 2 AS item")
-    found = itemsets.itemsets_of_entries(giant.union(ordinary), "basket", "item", 2)
-    assert by_itemset(found) == brute_force([*lists, range(3, 12)], 2)
+    second = spark.range(4_500, 12_000).selectExpr("-2L AS basket", "id AS item")
+    found = itemsets.itemsets_of_entries(giant.union(second).union(ordinary), "basket", "item", 2)
+    assert by_itemset(found) == brute_force([*lists, range(3, 12), *[range(4_500, 4_503)] * 2], 2)
     assert longest == [max(len(clean(items)) for items in lists)]
 
 
