@@ -1,14 +1,12 @@
-"""Labelling, merging, counting and condensing tables of ``items`` and ``support``."""
+"""Labelling, merging, counting and comparing tables of ``items`` and ``support``."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pannier.functions.items import id_label, subsets_less_one, text_label
-from pannier.operators.joins import join_lookup
-from pannier.runtime.scratch import materialize, measure
+from pannier.functions.items import id_label, text_label
 
 
 def label_patterns(patterns: DataFrame, column: str = "items", into: str = "pattern") -> DataFrame:
@@ -38,35 +36,6 @@ def count_patterns(patterns: DataFrame) -> DataFrame:
     return patterns.agg(F.count("*").alias("n_patterns"))
 
 
-def closed_patterns(frequent: DataFrame) -> DataFrame:
-    """Of all frequent itemsets, those that no larger one matches in support.
-
-    If any superset has the same support, so has one with a single further item. Checking those
-    takes one equi-join instead of a comparison of all itemsets with each other.
-    """
-    frequent = materialize(frequent)
-    matched = frequent.select(_immediate_subsets(), "support")
-    return frequent.join(matched, ["items", "support"], "anti")
-
-
-def maximal_patterns(frequent: DataFrame) -> DataFrame:
-    """Of all frequent itemsets, those that no frequent itemset strictly contains."""
-    frequent = materialize(frequent)
-    return frequent.join(frequent.select(_immediate_subsets()), "items", "anti")
-
-
-def minimal_generators(frequent: DataFrame, n_baskets: int) -> DataFrame:
-    """Of all frequent itemsets, single items too, those that no smaller one matches in support.
-
-    They are the shortest ways to name their sets of baskets; the empty set names all ``n_baskets``.
-    """
-    itemsets = measure(frequent)
-    subsets = itemsets.frame.select(F.col("items").alias("whole"), _immediate_subsets(), "support")
-    redundant = join_lookup(subsets, itemsets, ["items", "support"], "semi")
-    selective = itemsets.frame.where(F.col("support") < n_baskets)
-    return selective.join(redundant.select(F.col("whole").alias("items")), "items", "anti")
-
-
 def compare_patterns(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per itemset of either table: ``old_support``, ``new_support`` and the ``change_kind``."""
     before, after = F.col("old_support"), F.col("new_support")
@@ -81,7 +50,3 @@ def compare_patterns(old: DataFrame, new: DataFrame) -> DataFrame:
         .join(new.select("items", F.col("support").alias("new_support")), "items", "full")
         .withColumn("change_kind", change_kind)
     )
-
-
-def _immediate_subsets() -> Column:
-    return F.explode(subsets_less_one("items")).alias("items")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pannier.mining import condensed
 from pannier.mining.border import negative_border, threshold_sweep
 from pannier.mining.compression import compressing_patterns
 from pannier.mining.cover import greedy_cover
 from pannier.mining.itemsets import frequent_itemsets
 from pannier.mining.top import top_itemsets, top_patterns_per_item
-from pannier.operators.patterns import closed_patterns, maximal_patterns, minimal_generators
 from pannier.operators.thresholds import Threshold
 from pannier.plans.common import NOISE_FLOOR, STANDARD, listing, n_items
 from pannier.sources.tables import Tables
@@ -19,23 +19,23 @@ SWEPT_SHARES = ("0.005", "0.01", "0.02", "0.05", "0.1", "0.5")
 
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trait patterns from which the support of every frequent one can be read off."""
-    found = frequent_itemsets(Tables(spark, data_dir).trait_lists(), Threshold(0.05, NOISE_FLOOR))
-    return listing(closed_patterns(found), n_items(), "support")
+    profiles = Tables(spark, data_dir).trait_lists()
+    found = condensed.closed_itemsets(profiles, Threshold(0.05, NOISE_FLOOR))
+    return listing(found, n_items(), "support")
 
 
 def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent trait patterns that no further trait can extend."""
-    found = frequent_itemsets(Tables(spark, data_dir).trait_lists(), Threshold(0.02, NOISE_FLOOR))
-    return listing(maximal_patterns(found), n_items(), "support")
+    profiles = Tables(spark, data_dir).trait_lists()
+    found = condensed.maximal_itemsets(profiles, Threshold(0.02, NOISE_FLOOR))
+    return listing(found, n_items(), "support")
 
 
 def trait_generators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trait patterns without a superfluous trait: the shortest names of shopper groups."""
     profiles = Tables(spark, data_dir).trait_lists()
-    n_shoppers = profiles.count()
-    min_count = Threshold(0.05, NOISE_FLOOR).min_count(n_shoppers)
-    found = frequent_itemsets(profiles, min_count, min_size=1)
-    return listing(minimal_generators(found, n_shoppers), n_items(), "support")
+    found = condensed.minimal_generators(profiles, Threshold(0.05, NOISE_FLOOR))
+    return listing(found, n_items(), "support")
 
 
 def top_purchase_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
