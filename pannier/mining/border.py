@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pannier.functions.items import subsets_less_one
 from pannier.mining.itemsets import frequent_itemsets
+from pannier.operators.elements import ElementLookup
 from pannier.operators.items import ItemDictionary, frequent_items, item_counts
 from pannier.operators.joins import join_lookup
 from pannier.operators.matching import count_supports
@@ -49,7 +50,10 @@ def negative_border(baskets: DataFrame, threshold: Threshold | int) -> DataFrame
     item has become frequent, no other itemset can have. The baskets must hold sets.
     """
     frequent = measure(frequent_itemsets(baskets, threshold, min_size=1))
-    return count_supports(baskets, _just_outside(frequent))
+    singles = frequent.frame.where(F.size("items") == 1)
+    pairs = _item_pairs(singles).join(_pair_supports(baskets, singles), "items", "left")
+    rare_pairs = pairs.join(frequent.frame, "items", "anti").fillna({"support": 0})
+    return rare_pairs.unionByName(count_supports(baskets, _just_outside(frequent)))
 
 
 def audit_patterns(baskets: DataFrame, patterns: DataFrame, min_count: int) -> DataFrame:
@@ -62,29 +66,29 @@ def audit_patterns(baskets: DataFrame, patterns: DataFrame, min_count: int) -> D
     stored = patterns.select(F.sort_array("items").alias("items"), "support")
     singles = frequent_items(item_counts(baskets), min_count).select(F.array("item"), "occurrences")
     claimed = measure(stored.union(singles))
-    suspects = (
-        claimed.frame.where(F.size("items") > 1)
-        .withColumnRenamed("support", "stored_support")
-        .unionByName(_just_outside(claimed), allowMissingColumns=True)
-    )
+    claims, size = claimed.frame.withColumnRenamed("support", "stored_support"), F.size("items")
+    occurring = _pair_supports(baskets, claims.where(size <= 2))
+    pairs = claims.where(size == 2).join(occurring, "items", "full").fillna({"support": 0})
+    larger = claims.where(size > 2).unionByName(_just_outside(claimed), allowMissingColumns=True)
+    counted = pairs.unionByName(count_supports(baskets, larger))
     is_frequent = F.col("support") >= min_count
     finding = (
         F.when(F.isnull("stored_support"), F.when(is_frequent, "missing"))
         .when(~is_frequent, "infrequent")
         .when(F.col("stored_support") != F.col("support"), "miscounted")
     )
-    return count_supports(baskets, suspects).withColumn("finding", finding).dropna(subset="finding")
+    return counted.withColumn("finding", finding).dropna(subset="finding")
 
 
-def _just_outside(frequent: Measured) -> DataFrame:
-    """The itemsets that are not in ``frequent`` although all their immediate subsets are."""
-    candidates = _item_pairs(frequent).unionByName(_larger_candidates(frequent))
-    return join_lookup(candidates, frequent, ["items"], "anti")
+def _pair_supports(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """Count the pairs that occur among the members of ``itemsets``, straight from the baskets."""
+    members = measure(itemsets.select(F.explode("items").alias("item")).distinct())
+    pruned = ElementLookup(members).translate(baskets.select("items"), "items", "item", "item")
+    return frequent_itemsets(pruned, 1, max_size=2)
 
 
-def _item_pairs(frequent: Measured) -> DataFrame:
+def _item_pairs(singles: DataFrame) -> DataFrame:
     """Two frequent items are either a frequent pair or on the border, so none is listed in vain."""
-    singles = frequent.frame.where(F.size("items") == 1)
     dictionary = ItemDictionary.from_counts(
         singles.select(F.col("items")[0].alias("item"), F.col("support").alias("occurrences"))
     )
@@ -95,8 +99,11 @@ def _item_pairs(frequent: Measured) -> DataFrame:
     return named.select(F.sort_array(F.array("item", "later")).alias("items"))
 
 
-def _larger_candidates(frequent: Measured) -> DataFrame:
-    """Extend itemsets along the frequent pairs of their last item, then check all subsets."""
+def _just_outside(frequent: Measured) -> DataFrame:
+    """The itemsets of three or more items that ``frequent`` lacks, though it has their subsets.
+
+    Itemsets are extended along the frequent pairs of their last item, and then checked.
+    """
     links = frequent.frame.where(F.size("items") == 2).select(
         F.col("items")[0].alias("last"), F.col("items")[1].alias("next")
     )
@@ -112,4 +119,5 @@ def _larger_candidates(frequent: Measured) -> DataFrame:
         .count()
         .where(F.col("count") == F.size("items"))
         .select("items")
+        .join(frequent.frame, "items", "anti")
     )

@@ -9,13 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pannier.functions.items import as_set, value_of
-from pannier.mining.itemsets import frequent_itemsets
+from pannier.functions.ratios import exact, floor_div
+from pannier.mining.itemsets import BUDGET, frequent_itemsets, itemsets_of_entries
 from pannier.operators.elements import ElementLookup
 from pannier.operators.joins import join_lookup
 from pannier.operators.matching import ItemsetIndex
-from pannier.operators.thresholds import Threshold
+from pannier.operators.thresholds import Threshold, resolve_min_count
 from pannier.runtime.frames import spread
-from pannier.runtime.scratch import materialize, measure
+from pannier.runtime.scratch import Measured, materialize, measure
+from pannier.runtime.settings import LONG_BASKET_ITEMS
+
+#: Tightening the value bound goes on while a pass leaves at most this share of the entries.
+WORTH_ANOTHER_PASS = 0.8
 
 
 def cohesive_itemsets(
@@ -48,13 +53,14 @@ def priced_bundles(
     """Frequent itemsets of non-trivial items that span categories and stay within a total price.
 
     ``catalogue`` has one row per ``item`` with its ``price`` and ``category``. Items that no bundle
-    could hold leave the baskets before mining, and the two prices bound the bundle's size. Adds
+    could hold leave the baskets before mining, and a bundle that is too dear is not extended. Adds
     ``total_price`` and ``n_categories``.
     """
     eligible = ElementLookup(measure(catalogue.where(F.col("price").between(min_price, max_total))))
-    max_size = max(2, max_total // min_price) if min_price > 0 else None
-    kept = eligible.translate(baskets.select("items"), "items", "item", "item")
-    bundles = frequent_itemsets(kept, threshold, max_size=max_size)
+    # Rounding the costs down loses no bundle, and the exact prices decide below.
+    cost = floor_div(exact("price") * BUDGET, max(1, max_total)).alias("cost")
+    costs = eligible.table.frame.select("item", cost) if min_price >= 0 else None
+    bundles = frequent_itemsets(baskets, threshold, costs=costs)
     for attribute in ("price", "category"):
         bundles = bundles.withColumn(attribute, F.col("items"))
         bundles = eligible.translate(bundles, attribute, "item", attribute)
@@ -78,38 +84,66 @@ def high_value_itemsets(
     The exact ``value`` of the survivors is then summed in one more pass.
     """
     cells = measure(
-        entries.groupBy(basket, "item").agg(F.sum("value").alias("value")),
+        entries.groupBy(F.col(basket).alias("basket"), "item").agg(F.sum("value").alias("value")),
         all_value=F.sum(F.when(F.col("item").isNotNull(), F.col("value"))),
     )
     least = math.ceil(cells.figures["all_value"] * min_value_share)
-    baskets = spread(materialize(_valued_baskets(cells.frame, basket)))
-    candidates = frequent_itemsets(baskets, threshold, totals={"basket_value": least})
-    index = ItemsetIndex(candidates.drop("basket_value"))
+    min_count = resolve_min_count(threshold, cells.frame.select("basket").distinct())
+    promising = _promising_cells(cells, min_count, least)
+    candidates = itemsets_of_entries(promising, "basket", "item", min_count, {"bound": least})
+    index = ItemsetIndex(candidates.drop("bound"))
+    is_long = F.col("length") > LONG_BASKET_ITEMS.of(entries.sparkSession)
     return (
-        index.match(baskets)
-        .withColumn("member", F.explode("itemset"))
+        _values_in_rows(index, promising.where(~is_long))
+        .union(_values_by_join(index, promising.where(is_long)))
         .groupBy("itemset_id")
-        .agg(F.sum(value_of(F.col("member"), "items", "values")).alias("value"))
+        .agg(F.sum("value").alias("value"))
         .where(F.col("value") >= least)
         .join(index.itemsets, "itemset_id")
         .select("items", "support", "value")
     )
 
 
-def _valued_baskets(cells: DataFrame, basket: str) -> DataFrame:
-    """Each basket's ``items``, their ``values`` and the whole ``basket_value``.
+def _promising_cells(cells: Measured, min_count: int, least: int) -> DataFrame:
+    """Drop the items that no result can hold, and add each basket's value ``bound`` and ``length``.
 
-    The commonest items come first, so that even in a giant basket most searches end early.
+    Dropping items lowers the bounds of their baskets, which can rule out further items.
     """
-    popularity = measure(cells.groupBy("item").agg(F.count("*").alias("n_baskets")))
-    entry = F.when(F.col("item").isNotNull(), F.struct("n_baskets", "item", "value"))
-    return (
-        join_lookup(cells, popularity, ["item"], "left")
-        .groupBy(basket)
-        .agg(
-            F.sort_array(F.collect_list(entry), asc=False).alias("entries"),
-            F.sum(entry["value"]).alias("basket_value"),
+    while True:
+        items = measure(
+            _with_bounds(cells.frame.dropna(subset="item"))
+            .groupBy("item")
+            .agg(F.count("*").alias("n"), F.sum("bound").alias("bound"))
+            .where((F.col("n") >= min_count) & (F.col("bound") >= least))
         )
-        .select("entries.item", "entries.value", "basket_value")
-        .toDF("items", "values", "basket_value")
+        kept = measure(join_lookup(cells.frame, items, ["item"], "semi", load="n"))
+        if kept.n_rows >= WORTH_ANOTHER_PASS * cells.n_rows:
+            return materialize(_with_bounds(kept.frame))
+        cells = kept
+
+
+def _with_bounds(cells: DataFrame) -> DataFrame:
+    sizes = cells.groupBy("basket").agg(F.sum("value").alias("bound"), F.count("*").alias("length"))
+    return join_lookup(cells, measure(sizes), ["basket"], load="length")
+
+
+def _values_in_rows(index: ItemsetIndex, cells: DataFrame) -> DataFrame:
+    """The ``value`` of each member of each itemset, in each short basket that holds the itemset."""
+    entries = cells.groupBy("basket").agg(F.collect_list(F.struct("item", "value")).alias("all"))
+    baskets = spread(materialize(entries.select("all.item", "all.value").toDF("items", "values")))
+    members = index.match(baskets).withColumn("member", F.explode("itemset"))
+    return members.select("itemset_id", value_of(F.col("member"), "items", "values").alias("value"))
+
+
+def _values_by_join(index: ItemsetIndex, cells: DataFrame) -> DataFrame:
+    """The ``value`` of each itemset in each long basket that holds it, which never forms a row."""
+    members = index.itemsets.select(
+        "itemset_id", F.size("items").alias("size"), F.explode("items").alias("item")
+    )
+    return (
+        join_lookup(members, measure(cells), ["item"])
+        .groupBy("itemset_id", "size", "basket")
+        .agg(F.count("*").alias("n_held"), F.sum("value").alias("value"))
+        .where(F.col("n_held") == F.col("size"))
+        .select("itemset_id", "value")
     )

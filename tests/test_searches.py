@@ -9,7 +9,7 @@ from itertools import combinations, product
 import pytest
 
 from pannier import ItemsetIndex, anchored_itemsets, dedupe_items, frequent_itemsets
-from pannier.mining.border import audit_patterns
+from pannier.mining.border import audit_patterns, negative_border
 from pannier.mining.constrained import cohesive_itemsets, high_value_itemsets
 from pannier.mining.cover import greedy_cover
 from pannier.mining.hierarchy import cross_level_itemsets
@@ -18,6 +18,7 @@ from pannier.mining.sequences import frequent_sequences
 from pannier.mining.top import top_itemsets
 from pannier.operators.graph import ancestor_closure, connected_components
 from pannier.plans.summaries import greedy_pattern_cover
+from pannier.runtime.settings import HOT_KEY_ROWS
 from pannier.sources.tables import Tables
 from tests.support import (
     GIANT_BASKETS,
@@ -128,6 +129,35 @@ def test_an_itemset_can_be_valuable_although_its_subsets_are_not(spark):
     assert by_itemset(found, "value") == {("a", "b", "c"): 60}
 
 
+def test_values_in_long_and_hot_baskets_are_exact(spark, configure):
+    configure(GIANT_BASKETS | {HOT_KEY_ROWS.key: 1_000})
+    sets = [*map(clean, random_lists(28)), set(range(2, 5_000))]
+    rows = [(n, item, (n + item) % 7 * (item < 12)) for n, own in enumerate(sets) for item in own]
+    values = {
+        items: sum((n + x) % 7 for n, own in enumerate(sets) if own >= {*items} for x in items)
+        for items in brute_force([own & {*range(12)} for own in sets], 3)
+    }
+    entries = spark.createDataFrame(rows, "receipt long, item long, value long")
+    found = high_value_itemsets(entries, "receipt", 3, Fraction(1, 25))
+    total = sum(value for _, _, value in rows)
+    assert by_itemset(found, "value") == {s: v for s, v in values.items() if 25 * v >= total} != {}
+
+
+def test_border_pairs_are_counted_without_the_containment_join(spark, monkeypatch):
+    sizes, build = set(), ItemsetIndex.__init__
+
+    def record_and_build(index, itemsets):
+        sizes.update(len(row["items"]) for row in itemsets.collect())
+        build(index, itemsets)
+
+    monkeypatch.setattr(ItemsetIndex, "__init__", record_and_build)
+    baskets = basket_table(spark, [[*"ab"], [*"ac"], [*"bc"], ["d"]] * 2 + [[*"ad"]])
+    border = {(*"abc",): 0, (*"ad",): 1, (*"bd",): 0, (*"cd",): 0}
+    assert by_itemset(negative_border(baskets, 2)) == border
+    assert audit_patterns(baskets, frequent_itemsets(baskets, 2), 2).isEmpty()
+    assert sizes == {3}
+
+
 def test_substitutes_equal_checking_every_pair(spark):
     lists = random_lists(24, n_baskets=400, n_items=40, longest=3)
     supports = Counter(brute_force(lists, 1, min_size=1, max_size=2))
