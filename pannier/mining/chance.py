@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +17,40 @@ from pannier.operators.baskets import dedupe_items
 from pannier.operators.matching import ItemsetIndex
 from pannier.operators.ordering import number_rows
 from pannier.operators.thresholds import Threshold
-from pannier.runtime.scratch import measure
+from pannier.runtime.batches import whole_groups
+from pannier.runtime.scratch import materialize, measure
 
 #: A trade parts two items of a basket about every second time. After the first series next to
 #: nothing of the original baskets is left, and the shorter series make the copies differ.
 FIRST_TRADES = 16
 TRADES_BETWEEN_COPIES = 6
 
+#: About this many baskets trade among themselves in one task before all are dealt out anew.
+CIRCLE_BASKETS = 10_000
+
 
 def randomized_baskets(baskets: DataFrame, id_col: str, n_copies: int, seed: int = 0) -> DataFrame:
     """``n_copies`` random tables, numbered by ``copy``, with the same basket sizes and item counts.
 
-    Baskets are shuffled into random batches. Within a batch they are paired off again and again,
-    and each pair deals the items it does not share out anew (Strona et al., "A fast and unbiased
-    procedure to randomize ecological binary matrices with fixed row and column totals", 2014).
+    Baskets are paired off again and again, and each pair deals the items it does not share out anew
+    (Strona et al., "A fast and unbiased procedure to randomize ecological binary matrices with
+    fixed row and column totals", 2014). Each copy continues from the one before, with the baskets
+    dealt into fresh circles of trading partners by a seeded hash of their ids. The result depends
+    on the rows and the seed alone, not on partitions or batch sizes.
     """
+    table = dedupe_items(baskets).select(F.xxhash64(id_col), F.sort_array("items"))
+    table, copies = table.toDF("basket", "items"), []
+    n_circles = max(1, math.ceil(baskets.count() / CIRCLE_BASKETS))
+    for copy in range(n_copies):
+        circle = F.pmod(F.xxhash64(F.lit(seed), F.lit(copy), "basket"), F.lit(n_circles))
+        n_trades = TRADES_BETWEEN_COPIES if copy else FIRST_TRADES
+        table = materialize(_traded(table, circle, n_trades, [seed, copy]))
+        copies.append(table.select(F.lit(copy).alias("copy"), "items"))
+    return reduce(DataFrame.union, copies)
+
+
+def _traded(table: DataFrame, circle: Column, n_trades: int, seeds: list[int]) -> DataFrame:
+    """The table after each basket has made ``n_trades`` trades within its circle."""
 
     def trade(owner: np.ndarray, item: np.ndarray, n: int, rng: np.random.Generator) -> None:
         pair = (rng.permutation(n) // 2)[owner]
@@ -40,22 +61,28 @@ def randomized_baskets(baskets: DataFrame, id_col: str, n_copies: int, seed: int
         dealt = np.argsort(pair[unshared] + rng.random(len(unshared)) / 2)
         item[unshared] = item[unshared[dealt]]
 
-    def randomize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            rng = np.random.default_rng(abs(batch["draw"][0].as_py()))
-            cells = batch["items"].flatten().dictionary_encode()
-            item = cells.indices.to_numpy().astype(np.int64)
-            owner = batch["items"].value_parent_indices().to_numpy()
-            offsets = np.searchsorted(owner, np.arange(len(batch) + 1))
-            for copy in range(n_copies):
-                for _ in range(TRADES_BETWEEN_COPIES if copy else FIRST_TRADES):
-                    trade(owner, item, len(batch), rng)
-                items = pa.ListArray.from_arrays(offsets, cells.dictionary.take(item))
-                yield pa.record_batch([np.full(len(batch), copy), items], ["copy", "items"])
-
-    drawn = dedupe_items(baskets).select(F.xxhash64(F.lit(seed), id_col).alias("draw"), "items")
-    schema = f"copy long, items {drawn.schema['items'].dataType.simpleString()}"
-    return drawn.repartition("draw").sortWithinPartitions("draw").mapInArrow(randomize, schema)
+    def randomize(members: pa.RecordBatch) -> pa.RecordBatch:
+        rng = np.random.default_rng([*seeds, members["group"][0].as_py()])
+        cells = members["items"].flatten().dictionary_encode()
+        item = cells.indices.to_numpy().astype(np.int64)
+        owner = members["items"].value_parent_indices().to_numpy()
+        for _ in range(n_trades):
+            trade(owner, item, len(members), rng)
+        offsets = np.searchsorted(owner, np.arange(len(members) + 1))
+        items = pa.ListArray.from_arrays(offsets, cells.dictionary.take(item))
+        return pa.record_batch({"basket": members["basket"], "items": items})
+
+    def by_circle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches):
+            edges = np.flatnonzero(np.diff(batch["group"], prepend=-1, append=-1))
+            yield from (randomize(batch[low:high]) for low, high in pairwise(edges))
+
+    return (
+        table.withColumn("group", circle)
+        .repartition("group")
+        .sortWithinPartitions("group", "basket", "items")
+        .mapInArrow(by_circle, table.schema.simpleString())
+    )
 
 
 def compare_with_chance(

@@ -10,10 +10,8 @@ Vreeken, "Slim: Directly Mining Descriptive Patterns" (2012), but applies many m
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pannier.mining.growth import RankedBaskets, Search, grow
@@ -24,27 +22,16 @@ from pannier.operators.baskets import dedupe_items
 from pannier.operators.elements import ElementLookup
 from pannier.operators.items import ItemDictionary, frequent_items, item_counts
 from pannier.operators.matching import count_supports
+from pannier.operators.ordering import number_rows, top_per_group
 from pannier.runtime.frames import small_table, spread
-from pannier.runtime.scratch import Measured, measure
+from pannier.runtime.scratch import Measured, materialize_as_table, measure
 
-#: A merge must save this share of the original description. That bounds the code table, whatever
-#: the number of baskets, to about ``1 / TOLERANCE`` entries.
-TOLERANCE = 1e-4
-
-#: The search has converged once a pass adds less than this share to what was saved before.
-LEAST_PROGRESS = 0.01
-
-#: The best merges that a pass looks at. Others get their turn in a later pass.
-SHORTLIST = 5_000
-
-#: A common code may enter further merges of a pass until they have this share of its uses.
+#: A merge waits for a later pass if better ones may take over this share of either code's uses.
 MAX_SHARE_TAKEN = 0.25
 
-Parts = tuple[int, int]
 
-
-def compressing_patterns(baskets: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """The itemsets of the final code table.
+def compressing_patterns(baskets: DataFrame) -> DataFrame:
+    """The itemsets of the code table at which no further merge pays for its entry.
 
     ``usage`` counts the baskets that are described with an itemset's code, and ``support`` all that
     hold it. ``bits_saved`` is how much longer the description would be if those baskets named the
@@ -52,26 +39,22 @@ def compressing_patterns(baskets: DataFrame, tolerance: float = TOLERANCE) -> Da
     """
     baskets = dedupe_items(baskets.select("items"))
     n_baskets = max(1, baskets.count())
-    counts = measure(item_counts(baskets), bits=F.sum(_bits(F.col("occurrences"), n_baskets)))
+    counts = measure(item_counts(baskets))
     # An entry of the code table names its two parts and its usage.
     entry_bits = 2 * math.log2(counts.n_rows + 1) + math.log2(n_baskets)
-    least_saving = entry_bits + tolerance * counts.figures["bits"]
     # One use of a merged code saves at most log2(e * N) bits, so rarer items can be left alone.
-    min_count = max(2, math.floor(least_saving / math.log2(math.e * n_baskets)))
+    min_count = max(2, math.ceil(entry_bits / math.log2(math.e * n_baskets)))
     dictionary = ItemDictionary.from_counts(frequent_items(counts.frame, min_count))
 
     weighted = dictionary.to_ranks(baskets).withColumn("support", F.lit(1))
     covers = _measure_covers(one_segment(weighted, min_count))
-    members: dict[int, list[int]] = {}
-    saved = 0.0
-    while chosen := _choose_merges(covers, n_baskets, least_saving):
-        merges = dict(enumerate(chosen, start=dictionary.n_items + len(members)))
-        for code, parts in merges.items():
-            members[code] = [rank for part in parts for rank in members.get(part, [part])]
-        covers = _measure_covers(_apply(merges, covers.frame))
-        if sum(chosen.values()) < LEAST_PROGRESS * saved:
-            break
-        saved += sum(chosen.values())
+    codes = small_table(baskets.sparkSession, [], "code long, parts array<long>")
+    n_codes = dictionary.n_items
+    while (merges := _choose_merges(covers, n_baskets, entry_bits)).n_rows:
+        new = merges.frame.select((F.col("place") + n_codes).alias("code"), "parts")
+        covers = _measure_covers(_apply(new, covers.frame))
+        codes, n_codes = codes.union(new), n_codes + merges.n_rows
+    members = _members(codes, dictionary.n_items)
     return count_supports(baskets, _code_table(members, covers, dictionary, n_baskets, entry_bits))
 
 
@@ -87,34 +70,38 @@ def _measure_covers(covers: DataFrame) -> Measured:
     return measure(as_conditional(covers, ["support"]), n_cells=F.sum(size), longest=F.max(size))
 
 
-def _choose_merges(covers: Measured, n_baskets: int, least_saving: float) -> dict[Parts, float]:
-    """The pairs of codes to merge next, best first, with the bits that each saves."""
+def _choose_merges(covers: Measured, n_baskets: int, entry_bits: float) -> Measured:
+    """The ``parts`` to merge next, the rarer first, with each merge's ``place`` by its saving.
+
+    The best paying merge is always among them, so there are none only if none pays.
+    """
     found = grow(RankedBaskets(covers.frame, **covers.figures), Search(max_size=2))
     both, a, b = F.col("support"), F.col("n_a"), F.col("n_b")
     before = sum(_bits(usage, n_baskets) for usage in (a, b))
     after = sum(_bits(usage, n_baskets) for usage in (a - both, b - both, both))
-    best_first = (
+    ends = F.array(
+        *(F.struct(F.col(f"n_{x}").alias("uses"), F.col(f"item_{x}").alias("part")) for x in "ab")
+    )
+    paying = (
         pairs_with_counts(found.select(F.col("prefix").alias("items"), "support"))
-        .withColumn("saving", before - after)
-        .where(F.col("saving") > least_saving)
-        .orderBy(F.desc("saving"), "item_a", "item_b")
+        .select(F.sort_array(ends).alias("ends"), both, (before - after).alias("saving"))
+        .where(F.col("saving") > entry_bits)
+        .withColumns({"parts": F.col("ends.part"), "rarer": F.col("ends.part")[0]})
     )
-    return _compatible(best_first.take(SHORTLIST))
-
-
-def _compatible(shortlist: Sequence[Row]) -> dict[Parts, float]:
-    """Skip the merges whose joint uses the better ones may largely have taken away."""
-    taken: Counter[int] = Counter()
-    chosen = {}
-    for a, b, support, n_a, n_b, saving in shortlist:
-        rarer, commoner = (a, b) if n_a <= n_b else (b, a)
-        if not taken[rarer] and taken[commoner] <= MAX_SHARE_TAKEN * max(n_a, n_b):
-            chosen[rarer, commoner] = saving
-            taken.update({a: support, b: support})
-    return chosen
+    best_first = [F.desc("saving"), "parts"]
+    taken = F.sum(both).over(Window.partitionBy("part").orderBy(*best_first)) - both
+    chosen = (
+        top_per_group(paying, ["rarer"], best_first, 1)
+        .select("parts", "saving", both, F.inline("ends"))
+        .withColumn("is_free", taken <= MAX_SHARE_TAKEN * F.col("uses"))
+        .groupBy("parts", "saving")
+        .agg(F.every("is_free").alias("is_free"))
+        .where("is_free")
+    )
+    return number_rows(measure(chosen), best_first, "place")
 
 
-def _apply(merges: dict[int, Parts], covers: DataFrame) -> DataFrame:
+def _apply(merges: DataFrame, covers: DataFrame) -> DataFrame:
     """Add ``items``: each cover after the merges, in the order of their codes."""
 
     def merged(cover: Column, merge: Column) -> Column:
@@ -122,8 +109,7 @@ def _apply(merges: dict[int, Parts], covers: DataFrame) -> DataFrame:
         has_both = F.size(others) == F.size(cover) - 2
         return F.when(has_both, F.array_append(others, merge["code"])).otherwise(cover)
 
-    table = small_table(covers.sparkSession, list(merges.items()), "code long, parts array<long>")
-    offers = table.groupBy(F.col("parts")[0].alias("part")).agg(
+    offers = merges.groupBy(F.col("parts")[0].alias("part")).agg(
         F.collect_list(F.struct("code", "parts")).alias("merges")
     )
     offered = ElementLookup(measure(offers)).translate(
@@ -134,8 +120,18 @@ def _apply(merges: dict[int, Parts], covers: DataFrame) -> DataFrame:
     )
 
 
+def _members(codes: DataFrame, n_items: int) -> DataFrame:
+    """The ``ranks`` of the items behind each merged ``code``."""
+    links = members = materialize_as_table(codes.select("code", F.explode("parts").alias("part")))
+    while not members.where(F.col("part") >= n_items).isEmpty():
+        deeper = members.join(links.toDF("part", "inner"), "part", "left")
+        part = F.coalesce("inner", "part").alias("part")
+        members = materialize_as_table(deeper.select("code", part))
+    return members.groupBy("code").agg(F.collect_list("part").alias("ranks"))
+
+
 def _code_table(
-    members: dict[int, list[int]],
+    members: DataFrame,
     covers: Measured,
     dictionary: ItemDictionary,
     n_baskets: int,
@@ -147,10 +143,9 @@ def _code_table(
         .groupBy("code")
         .agg(F.sum("support").alias("usage"))
     )
-    codes = small_table(usages.sparkSession, list(members.items()), "code long, ranks array<long>")
     # Different orders of merging can arrive at the same itemset.
     itemsets = (
-        codes.join(usages, "code")
+        members.join(usages, "code")
         .groupBy(F.sort_array("ranks").alias("items"))
         .agg(F.sum("usage").alias("usage"))
     )

@@ -132,6 +132,17 @@ def test_randomized_copies_keep_sizes_and_item_counts(spark, planted_lists):
         assert sum(set(PLANTED[0]) <= set(items) for items in lists) < 15
 
 
+def test_randomized_copies_ignore_batches_and_partitions(
+    spark, configure, monkeypatch, planted_lists
+):
+    monkeypatch.setattr("pannier.mining.chance.CIRCLE_BASKETS", 300)
+    baskets = basket_table(spark, planted_lists, "long")
+    first = sorted(randomized_baskets(baskets, "basket_id", 2).collect())
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    configure({"spark.sql.shuffle.partitions": 3})
+    assert sorted(randomized_baskets(baskets.repartition(7), "basket_id", 2).collect()) == first
+
+
 def test_only_planted_patterns_beat_chance(spark, planted_lists):
     tested = compare_with_chance(basket_table(spark, planted_lists, "long"), "basket_id", 60)
     verdicts = by_itemset(tested, "significant")
@@ -148,6 +159,13 @@ def test_compression_finds_the_planted_bundles_and_nothing_else(spark, planted_l
         assert row["bits_saved"] > 0
 
 
+def test_compression_finds_a_rare_bundle_beside_a_common_one(spark):
+    lists = "CASE WHEN id < 4 THEN array(-1L, -2L, -3L) WHEN id % 2 = 0 THEN array(-8L, -9L) END"
+    baskets = spark.range(400_000).selectExpr(f"coalesce({lists}, array(id % 999)) AS items")
+    usages = by_itemset(compressing_patterns(baskets), "usage")
+    assert usages == {(-3, -2, -1): 4, (-9, -8): 199_998}
+
+
 def test_overlapping_codes_never_describe_an_entry_twice(spark):
     noise = [[item] for item in range(100, 900)]
     lists = [[1, 2, 3]] * 60 + [[1, 2]] * 90 + [[3, 4]] * 80 + [[1, 2, 3, 4]] * 5 + noise
