@@ -5,12 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pannier.mining.itemsets import frequent_itemsets
+from pannier.mining.condensed import closed_itemsets
+from pannier.models.vectors import with_indicator_vectors
 from pannier.operators.matching import ItemsetIndex
 from pannier.operators.ordering import number_rows
 from pannier.operators.thresholds import Threshold
@@ -42,35 +42,26 @@ def train_classifier(
     id_col: str,
     outcome: str,
     threshold: Threshold,
-    max_size: int = 3,
-    n_features: int = 200,
-    regularization: float = 0.01,
+    regularization: float = 0.02,
 ) -> PatternClassifier:
     """Mine the features from ``baskets`` alone and fit the model to their boolean ``outcome``.
 
-    Frequent single items come first. The other places go to the larger itemsets whose outcome rate
-    differs most clearly from the base rate, by chi-square.
+    Every closed itemset of any size is a feature. They stand for all frequent ones, each of which
+    lies in the same training rows as one of them. An elastic-net penalty selects among them.
     """
     labelled = baskets.select(id_col, "items", F.col(outcome).cast("long").alias("label"))
     labelled = labelled.where(F.col("label").isNotNull())
     n_baskets, base_rate = labelled.agg(
         F.count("*"), F.coalesce(F.avg("label"), F.lit(0.5))
     ).first()
-    candidates = frequent_itemsets(
-        labelled, threshold.min_count(n_baskets), min_size=1, max_size=max_size, totals={"label": 0}
-    )
-    support = F.col("support")
-    contrast = F.try_divide(
-        (F.col("label") - support * base_rate) ** 2 / support, n_baskets - support
-    )
-    order = [F.size("items") > 1, F.desc(contrast), "items"]
-    chosen = number_rows(measure(candidates.orderBy(*order).limit(n_features)), order, "feature")
-    features = ItemsetIndex(chosen.frame.select("items", F.col("feature").cast("string")))
+    closed = closed_itemsets(labelled, threshold.min_count(n_baskets), min_size=1)
+    chosen = number_rows(measure(closed.select("items")), ["items"], "feature")
+    features = ItemsetIndex(chosen.frame)
     if not chosen.n_rows or base_rate in (0.0, 1.0):
         return PatternClassifier(features, None, base_rate)
     training = materialize(_with_features(labelled, id_col, features).select("features", "label"))
-    regression = LogisticRegression(regParam=regularization, maxIter=30, tol=1e-4).fit(training)
-    return PatternClassifier(features, regression, base_rate)
+    learner = LogisticRegression(regParam=regularization, elasticNetParam=0.9, maxIter=30, tol=1e-4)
+    return PatternClassifier(features, learner.fit(training), base_rate)
 
 
 def _with_features(baskets: DataFrame, id_col: str, features: ItemsetIndex) -> DataFrame:
@@ -80,7 +71,5 @@ def _with_features(baskets: DataFrame, id_col: str, features: ItemsetIndex) -> D
         .groupBy(id_col)
         .agg(F.collect_list("feature").alias("held"))
     )
-    names = [str(number) for number in range(features.itemsets.count())]
-    return CountVectorizerModel.from_vocabulary(names, "held", "features").transform(
-        baskets.join(held, id_col, "left").withColumn("held", F.coalesce("held", F.array()))
-    )
+    joined = baskets.join(held, id_col, "left")
+    return with_indicator_vectors(joined, "held", features.itemsets.count(), "features")

@@ -3,25 +3,23 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pannier.models.vectors import with_indicator_vectors
 from pannier.operators.baskets import collapse_baskets, dedupe_items
 from pannier.operators.items import ItemDictionary
 from pannier.runtime.frames import spread
 from pannier.runtime.scratch import materialize, measure
 
-#: Every task holds all centres. A larger vocabulary is therefore hashed into this many dimensions.
-MAX_DIMENSIONS = 2**17
-
 
 def cluster_baskets(baskets: DataFrame, min_count: int, k: int, seed: int = 0) -> DataFrame:
     """Replace ``items`` by a ``cluster_id`` from 0 to ``k - 1``, found by k-means.
 
     A basket is the unit vector of its items that at least ``min_count`` baskets hold, so long and
     short trips weigh the same. A basket without such an item gets a null cluster. The model is
-    fitted to the distinct baskets with their weights.
+    fitted to the distinct baskets with their weights, starting from ``k`` random ones of them.
     """
     baskets = dedupe_items(baskets)
     dictionary = ItemDictionary.from_baskets(baskets, min_count)
@@ -31,9 +29,7 @@ def cluster_baskets(baskets: DataFrame, min_count: int, k: int, seed: int = 0) -
     if k < 2:
         assigned = encoded.withColumn("prediction", F.lit(0))
     else:
-        # Among a handful of points, the parallel start may find fewer than k centres and then fail.
-        start = "k-means||" if distinct.n_rows >= 10 * k else "random"
-        k_means = KMeans(k=k, seed=seed, initMode=start, weightCol="weight", maxIter=100)
+        k_means = KMeans(k=k, seed=seed, initMode="random", weightCol="weight", maxIter=100)
         model = k_means.fit(materialize(_with_vectors(spread(distinct.frame), dictionary.n_items)))
         assigned = model.transform(_with_vectors(encoded, dictionary.n_items))
     cluster = F.when(F.size("items") > 0, F.col("prediction"))
@@ -42,12 +38,5 @@ def cluster_baskets(baskets: DataFrame, min_count: int, k: int, seed: int = 0) -
 
 def _with_vectors(encoded: DataFrame, n_items: int) -> DataFrame:
     """Add ``features``, the sparse unit vector of the ranks in ``items``."""
-    if n_items <= MAX_DIMENSIONS:
-        names = [str(rank) for rank in range(n_items)]
-        vectorizer = CountVectorizerModel.from_vocabulary(names, "names", "ones")
-    else:
-        vectorizer = HashingTF(numFeatures=MAX_DIMENSIONS, inputCol="names", outputCol="ones")
-    named = encoded.withColumn("names", F.col("items").cast("array<string>"))
-    counted = vectorizer.transform(named)
-    scaled = Normalizer(inputCol="ones", outputCol="features").transform(counted)
-    return scaled.drop("names", "ones")
+    counted = with_indicator_vectors(encoded, "items", n_items, "ones")
+    return Normalizer(inputCol="ones", outputCol="features").transform(counted).drop("ones")

@@ -11,6 +11,7 @@ from pannier import Threshold
 from pannier.models.classifier import train_classifier
 from pannier.models.clusters import cluster_baskets
 from pannier.models.completion import hide_last_item, train_completion
+from pannier.models.vectors import with_indicator_vectors
 from pannier.plans import predictions
 from pannier.sources.tables import Tables
 from tests.support import basket_table, clean, column_by_id
@@ -41,6 +42,19 @@ def test_the_classifier_learns_what_no_single_item_tells(spark):
     assert risks[0] == risks[1] > 0.9 > risks[3] > 0.1 > risks[2]
 
 
+def test_a_combination_is_learned_among_many_frequent_noise_items(spark):
+    rng, noise = random.Random(41), [f"noise{number}" for number in range(250)]
+    traits = [[trait for trait in "ab" if rng.random() < 0.5] for _ in range(3_000)]
+    rows = [(n, own + rng.sample(noise, 10), len(own) == 1) for n, own in enumerate(traits)]
+    model = train_classifier(
+        spark.createDataFrame(rows, LABELLED), "basket_id", "outcome", Threshold(0.025)
+    )
+    assert model.features.itemsets.count() > 252
+    unseen = basket_table(spark, [[*own, "noise1"] for own in ("a", "b", "ab", "")])
+    risks = column_by_id(model.predict(unseen, "basket_id"), "risk")
+    assert min(risks[:2]) > 0.7 and max(risks[2:]) < 0.3
+
+
 @pytest.mark.parametrize(("rows", "risk"), [([], 0.5), ([(1, ["a"], True), (2, ["a"], None)], 1.0)])
 def test_the_classifier_falls_back_to_the_base_rate(spark, rows, risk):
     model = train_classifier(
@@ -75,11 +89,11 @@ def test_fewer_distinct_baskets_than_clusters(spark):
     assert ids[4:] == [None, None]
 
 
-def test_a_vocabulary_beyond_the_limit_is_hashed(spark, monkeypatch):
-    monkeypatch.setattr("pannier.models.clusters.MAX_DIMENSIONS", 16)
-    lists = [list(range(10)), list(range(50, 60))] * 2
-    ids = column_by_id(cluster_baskets(basket_table(spark, lists, "long"), 2, k=2), "cluster_id")
-    assert ids[0] == ids[2] != ids[1] == ids[3]
+def test_every_item_of_a_large_vocabulary_has_its_own_dimension(spark):
+    baskets = basket_table(spark, [[139_999, 0, 131_072], None], "long")
+    full, empty = column_by_id(with_indicator_vectors(baskets, "items", 140_000, "ones"), "ones")
+    assert (full.size, full.indices.tolist()) == (140_000, [0, 131_072, 139_999])
+    assert (full.values.tolist(), empty.numNonzeros()) == ([1, 1, 1], 0)
 
 
 def test_completion_beats_popularity_on_later_baskets(spark, medium_dir):
