@@ -72,11 +72,7 @@ class BasketStore:
 
     def _with_old_rows(self, rows: DataFrame, before: int) -> DataFrame:
         """Add the struct ``old``: each basket's stored row before the given version, if any."""
-        wanted = measure(rows, low=F.min("basket_id"), high=F.max("basket_id"))
-        stored = (
-            self.table.look_up(wanted, before)
-            # Ids tend to rise with time, so this range lets the scan skip most of the table.
-            .where(F.col("basket_id").between(wanted.figures["low"], wanted.figures["high"]))
-            .select("basket_id", F.struct("items", "changed_at", "change_id").alias("old"))
-        )
+        wanted = measure(rows)
+        old = F.struct("items", "changed_at", "change_id").alias("old")
+        stored = self.table.look_up(wanted, before).select("basket_id", old)
         return wanted.frame.join(stored, "basket_id", "left")

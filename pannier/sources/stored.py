@@ -11,13 +11,16 @@ from pyspark.sql import types as T
 
 from pannier.operators.joins import broadcast_if_small
 from pannier.operators.ordering import top_per_group
-from pannier.runtime.scratch import Measured, measure
+from pannier.runtime.scratch import Measured, materialize, measure
 from pannier.sources.versions import DELTA, FULL, ROLLUP, Version, VersionedFolder
 
 #: Rows of an upsert that have this column set to true remove their key.
 DELETED = "_deleted"
 VERSION = "_version"
 
+#: This many appended folders are merged into one, and this many of those again, and so on.
+MERGE_FAN_IN = 8
+
 Notes = Mapping[str, Any] | None
 
 
@@ -39,7 +42,7 @@ class StoredTable:
 
     def last_version(self) -> int:
         """The number of the latest write, or -1 before the first."""
-        return max((version.number for version in self.folder.versions()), default=-1)
+        return max((version.number for version in self.folder.current()), default=-1)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were before the given version."""
@@ -47,21 +50,35 @@ class StoredTable:
 
     def notes(self, before: int | None = None) -> dict[str, Any]:
         """The notes of the latest write, or of the latest before the given version."""
-        versions = self.folder.current(before)
-        return self.folder.notes(versions[-1])["notes"] if versions else {}
+        return self.folder.manifest(before).notes.get("notes", {})
 
     def replace(self, rows: DataFrame, version: int | None = None, notes: Notes = None) -> None:
         """Make ``rows`` the whole content of the table."""
         self._publish(rows, FULL, version, notes)
 
     def append(self, rows: DataFrame, version: int | None = None, notes: Notes = None) -> None:
-        """Add ``rows`` to the table."""
-        self._publish(rows, DELTA, version, notes)
-
-    def _publish(self, rows: DataFrame, kind: str, version: int | None, notes: Notes) -> None:
-        record = {"schema": rows.schema.jsonValue(), "notes": dict(notes or {})}
+        """Add ``rows``. After n appends the table has, and a row has been in, O(log n) folders."""
+        current, record = self.folder.manifest(version)
+        n_appends = record.get("n_appends", 0) + 1
+        n_kept, merged_size = len(current), MERGE_FAN_IN
+        while n_appends % merged_size == 0:
+            n_kept, merged_size = n_kept - (MERGE_FAN_IN - 1), merged_size * MERGE_FAN_IN
+        if merged := current[n_kept:]:
+            rows = rows.unionByName(self._scan(merged)).hint("rebalance", *self.partition_by)
+        self._publish(rows, ROLLUP if merged else DELTA, version, notes, n_kept, n_appends)
+
+    def _publish(
+        self,
+        rows: DataFrame,
+        kind: str,
+        version: int | None,
+        notes: Notes,
+        n_kept: int = 0,
+        n_appends: int = 0,
+    ) -> None:
+        record = {"schema": rows.schema.jsonValue(), "notes": notes or {}, "n_appends": n_appends}
         writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
-        self.folder.publish(writer.parquet, kind, version, record)
+        self.folder.publish(writer.parquet, kind, version, record, n_kept)
 
     def _current(self, before: int | None) -> list[Version]:
         versions = self.folder.current(before)
@@ -70,7 +87,8 @@ class StoredTable:
         return versions
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        schema = T.StructType.fromJson(self.folder.notes(versions[-1])["schema"])
+        record = self.folder.manifest(before=versions[-1].number + 1).notes
+        schema = T.StructType.fromJson(record["schema"])
         # Each version has partition folders of its own, which Spark accepts only on request.
         reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
         return reader.parquet(*map(self.folder.path, versions)).select(*schema.names)
@@ -79,9 +97,10 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per non-null key, in which an upsert writes only the changed rows.
 
-    Reading lays the changes over the last full version. So that this stays cheap however long a
-    stream runs, ``max_deltas`` changes are rolled up into one. The whole table is only rewritten
-    once they have grown to ``rewrite_share`` of its size.
+    Reading lays the changes over the last full version, which is sorted by key so that a look-up
+    can skip the files outside its range of keys. So that this stays cheap however long a stream
+    runs, ``max_deltas`` changes are rolled up into one. The whole table is only rewritten once they
+    have grown to ``rewrite_share`` of its size.
     """
 
     def __init__(
@@ -104,7 +123,17 @@ class KeyedTable(StoredTable):
     def look_up(self, keys: Measured, before: int | None = None) -> DataFrame:
         """The rows whose key occurs in ``keys``. If those are few, the table is not shuffled."""
         wanted = broadcast_if_small(keys.narrowed(keys.frame.select(*self.key)))
-        return self._merge_versions(before, lambda rows: rows.join(wanted, self.key, "semi"))
+        leading, in_range = self.key[0], F.lit(True)
+        if isinstance(keys.frame.schema[leading].dataType, T.IntegralType | T.DateType):
+            ends = keys.frame.agg(F.min(leading), F.max(leading)).first()
+            in_range = F.col(leading).between(*ends)
+        return self._merge_versions(
+            before, lambda rows: rows.where(in_range).join(wanted, self.key, "semi")
+        )
+
+    def replace(self, rows: DataFrame, version: int | None = None, notes: Notes = None) -> None:
+        """Make ``rows`` the whole content of the table."""
+        super().replace(materialize(rows).orderBy(self.key), version, notes)
 
     def upsert(self, rows: DataFrame, version: int | None = None, notes: Notes = None) -> None:
         """Insert or overwrite ``rows`` by key, and delete those that are marked ``DELETED``."""
@@ -118,12 +147,12 @@ class KeyedTable(StoredTable):
         number = current[-1].number + 1 if version is None else version
         changes = rows.withColumn(VERSION, F.lit(number).cast("long"))
         if len(deltas) < self.max_deltas:
-            self.append(changes, number, notes)
+            self._publish(changes, DELTA, number, notes, n_kept=len(current))
             return
 
         changes = self._latest(changes.unionByName(self._scan(deltas)))
         if self.folder.n_bytes(deltas) < self.rewrite_share * self.folder.n_bytes([full]):
-            self._publish(changes, ROLLUP, number, notes)
+            self._publish(changes, ROLLUP, number, notes, n_kept=1)
         else:
             self.replace(self._overlay(self._scan([full]), changes), number, notes)
 

@@ -1,39 +1,42 @@
 """Outputs that are replaced by publishing a newer version, never by deleting the old one.
 
-Every write goes to a new subfolder and counts only once its marker appears in ``_published``. So a
-reader never meets half-written output, a failed run leaves the previous result in place, and a
-mistyped output path cannot destroy anything.
+Every write goes to a new subfolder and counts only once its manifest appears in ``_published``. So
+a reader never meets half-written output, a failed run leaves the previous result in place, and a
+mistyped output path cannot destroy anything. Each manifest names all folders that are current, and
+manifests are numbered without gaps, so the history is never listed.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 from pannier.sources.filesystem import SharedPath
 
-#: A version holds the whole content, a change to it, or all changes since the last full version.
+#: A version holds the whole content, a change to it, or several changes merged into one.
 FULL = "full"
 DELTA = "delta"
 ROLLUP = "rollup"
 
 
-@dataclass(frozen=True)
-class Version:
+class Version(NamedTuple):
     """One published write."""
 
     number: int
     kind: str
     attempt: str
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.attempt}"
+
+class Manifest(NamedTuple):
+    """The versions that make up the content after a write, and what was noted with that write."""
+
+    versions: list[Version]
+    notes: dict[str, Any]
 
 
 class VersionedFolder:
@@ -42,21 +45,22 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._n_known = 0
 
-    def versions(self) -> list[Version]:
-        """The published versions, oldest first."""
-        markers = SharedPath(self.spark, f"{self.root}/_published").names()
-        names = (name.removesuffix(".json") for name in markers if name.endswith(".json"))
-        return [Version(int(number), *rest) for number, *rest in (n.split("-") for n in names)]
+    def manifest(self, before: int | None = None) -> Manifest:
+        """The state of the folder, now or before the given version number."""
+        n = self._n_manifests()
+        if n and before is not None and self._newest(n - 1).number >= before:
+            n = bisect_left(range(n - 1), before, key=lambda place: self._newest(place).number)
+        return self._read(n - 1) if n else Manifest([], {})
 
     def current(self, before: int | None = None) -> list[Version]:
         """The versions that make up the content, now or before the given number."""
-        current: list[Version] = []
-        for version in self.versions():
-            if before is None or version.number < before:
-                n_kept = {FULL: 0, ROLLUP: 1, DELTA: len(current)}[version.kind]
-                current[n_kept:] = [version]
-        return current
+        return self.manifest(before).versions
+
+    def versions(self) -> list[Version]:
+        """Every version that was ever published, oldest first."""
+        return [self._newest(place) for place in range(self._n_manifests())]
 
     def n_bytes(self, versions: Iterable[Version]) -> int:
         """The size of the files of ``versions``."""
@@ -64,11 +68,7 @@ class VersionedFolder:
 
     def path(self, version: Version) -> str:
         """The folder that holds the files of ``version``."""
-        return f"{self.root}/{version.name}"
-
-    def notes(self, version: Version) -> dict[str, Any]:
-        """What was recorded together with ``version``."""
-        return json.loads(self._marker(version).read_text())
+        return f"{self.root}/{version.number:010d}-{version.kind}-{version.attempt}"
 
     def publish(
         self,
@@ -76,21 +76,39 @@ class VersionedFolder:
         kind: str = FULL,
         number: int | None = None,
         notes: Mapping[str, Any] | None = None,
+        n_kept: int = 0,
     ) -> str:
         """Have ``write`` fill a new folder, publish that, and return its path.
 
-        A ``number`` that is published already is not written again, which makes a replayed
-        streaming batch harmless. By default the version gets the next free number.
+        It replaces all but the first ``n_kept`` current versions. Numbers only rise, by default in
+        steps of one. An earlier ``number`` writes nothing, which makes a replayed batch harmless.
         """
-        published = {version.number: version for version in self.versions()}
-        if number in published:
-            return self.path(published[number])
-        if number is None:
-            number = max(published, default=-1) + 1
-        version = Version(number, kind, uuid.uuid4().hex[:12])
+        current = self.current()
+        next_number = current[-1].number + 1 if current else 0
+        if current and number is not None and number < next_number:
+            return self.path(current[-1])
+        version = Version(next_number if number is None else number, kind, uuid.uuid4().hex[:12])
         write(self.path(version))
-        self._marker(version).create_text(json.dumps(dict(notes or {})))
+        manifest = Manifest([*current[:n_kept], version], dict(notes or {}))
+        self._file(self._n_known).create_text(json.dumps(manifest._asdict()))
+        self._n_known += 1
         return self.path(version)
 
-    def _marker(self, version: Version) -> SharedPath:
-        return SharedPath(self.spark, f"{self.root}/_published/{version.name}.json")
+    def _n_manifests(self) -> int:
+        """Probe beyond the known manifests in doubling steps, then bisect."""
+        step = 1
+        while self._file(self._n_known + step - 1).exists():
+            self._n_known, step = self._n_known + step, 2 * step
+        unsure = range(self._n_known, self._n_known + step - 1)
+        self._n_known += bisect_left(unsure, True, key=lambda place: not self._file(place).exists())
+        return self._n_known
+
+    def _newest(self, place: int) -> Version:
+        return self._read(place).versions[-1]
+
+    def _read(self, place: int) -> Manifest:
+        stored = json.loads(self._file(place).read_text())
+        return Manifest([Version(*version) for version in stored["versions"]], stored["notes"])
+
+    def _file(self, place: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.root}/_published/{place:010d}.json")

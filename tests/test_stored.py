@@ -1,10 +1,15 @@
 """Stored tables: atomic publishing, upserts and repeated writes."""
 
+from unittest import mock
+
 import pytest
 from pyspark.errors import PySparkException
 
+from pannier.runtime.scratch import measure
+from pannier.sources.filesystem import SharedPath
 from pannier.sources.stored import DELETED, KeyedTable, StoredTable
-from pannier.sources.versions import DELTA, FULL, ROLLUP
+from pannier.sources.versions import DELTA, FULL, ROLLUP, VersionedFolder
+from tests.support import physical_plan
 
 
 @pytest.fixture
@@ -68,3 +73,37 @@ def test_a_version_is_added_only_once(spark, tmp_path, rows):
     for version, batch in ((1, rows(a=1, b=2)), (2, rows(b=5, c=1)), (2, rows(b=5, c=1))):
         table.add(batch.drop(DELETED), version)
     assert dict(table.read().collect()) == {"a": 1, "b": 7, "c": 1}
+
+
+def test_metadata_reads_do_not_follow_the_history(spark, tmp_path):
+    writer = VersionedFolder(spark, str(tmp_path))
+    for number in range(0, 600, 2):
+        writer.publish(lambda path: None, number=number)
+
+    def n_files_touched(folder, before, expected):
+        with mock.patch("pannier.sources.versions.SharedPath", wraps=SharedPath) as paths:
+            assert [version.number for version in folder.current(before)] == expected
+        return paths.call_count
+
+    assert n_files_touched(writer, None, [598]) == 2
+    assert n_files_touched(writer, 101, [100]) <= 12
+    assert n_files_touched(VersionedFolder(spark, str(tmp_path)), None, [598]) <= 20
+
+
+def test_appends_are_merged_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pannier.sources.stored.MERGE_FAN_IN", 3)
+    table, n_folders = StoredTable(spark, str(tmp_path), partition_by=["part"]), []
+    for version in [*range(9), 8, 9]:
+        table.append(spark.range(version, version + 1).selectExpr("id % 2 AS part", "id"), version)
+        n_folders.append(len(table.folder.current()))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 1, 2]
+    assert sorted(row["id"] for row in table.read().collect()) == list(range(10))
+
+
+def test_a_look_up_pushes_its_range_of_keys_into_the_scan(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1_000})
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(1_000))
+    found = table.look_up(measure(spark.range(40, 43, 2)))
+    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,42)" in physical_plan(found)
+    assert sorted(found.collect()) == [(40,), (42,)]
