@@ -62,10 +62,10 @@ def prune_baskets(baskets: DataFrame, dictionary: ItemDictionary) -> DataFrame:
     return decode_baskets(encoded, dictionary).drop("item_ranks")
 
 
-def collapse_baskets(baskets: DataFrame) -> DataFrame:
-    """One row per distinct set of ``items``, sorted, with its number of baskets as ``weight``."""
+def collapse_baskets(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per segment and distinct sorted set of ``items``, with its count as ``weight``."""
     items = F.sort_array(as_set("items")).alias("items")
-    return baskets.groupBy(items).agg(F.count("*").alias("weight"))
+    return baskets.groupBy(*by, items).agg(F.count("*").alias("weight"))
 
 
 def conditional_baskets(baskets: DataFrame, dictionary: ItemDictionary) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pannier.operators.baskets import group_into_baskets
+from pannier.runtime.scratch import measure
 from pannier.sources.stored import KeyedTable
 from pannier.streaming.job import StreamJob
 
@@ -15,27 +16,30 @@ class ReceiptStream(StreamJob):
 
     A copy or a late scan may come at any time, so there is no watermark and Spark's state keeps
     every scan id. ``build_session`` puts that state in RocksDB, where it is bounded by disk rather
-    than by memory and a batch only touches its own keys.
+    than by memory and a batch only touches its own keys. The receipts are not in that state: each
+    batch is summed on its own and merged into their stored rows.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.baskets = KeyedTable(spark, f"{folder}/baskets", ["receipt_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         scans = stream.select("scan_id", "receipt_id", "product_id", "scanned_at")
-        return group_into_baskets(
-            scans.dropDuplicates(["scan_id"]),
-            ["receipt_id"],
-            "product_id",
-            F.count("*").alias("n_scans"),
-            F.min("scanned_at").alias("started_at"),
-        )
+        return scans.dropDuplicates(["scan_id"])
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self.baskets.upsert(batch.withColumn("items", F.sort_array("items")), version)
+        figures = F.count("*").alias("n_scans"), F.min("scanned_at").alias("started_at")
+        new = measure(group_into_baskets(batch, ["receipt_id"], "product_id", *figures))
+        parts = new.frame
+        if self.baskets.exists(version):
+            parts = parts.unionByName(self.baskets.look_up(new, version))
+        merged = parts.groupBy("receipt_id").agg(
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+            F.sum("n_scans").alias("n_scans"),
+            F.min("started_at").alias("started_at"),
+        )
+        self.baskets.upsert(merged, version)
 
     def result(self) -> DataFrame:
         """Every ``receipt_id`` with its sorted ``items``, ``n_scans`` and ``started_at``."""

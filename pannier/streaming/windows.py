@@ -2,21 +2,43 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+from collections.abc import Collection
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pannier.functions.dates import week_start
+from pannier.jobs.pattern_store import FEW_BASKETS
 from pannier.mining.itemsets import frequent_itemsets
+from pannier.operators.baskets import collapse_baskets
+from pannier.operators.matching import ItemsetIndex
 from pannier.operators.thresholds import Threshold
+from pannier.runtime.frames import small_table
+from pannier.runtime.scratch import materialize
 from pannier.sources.stored import DELETED, KeyedTable, StoredTable
 from pannier.streaming.job import StreamJob
 
+#: Itemsets are tracked from this part of the minimum count on.
+TRACKED_PART = 0.75
+
+
+class WindowState(NamedTuple):
+    """A window's number of baskets, and the most support that an untracked itemset has in it."""
+
+    n_baskets: int = 0
+    ceiling: int = 0
+
 
 class WindowItemsetStream(StreamJob):
-    """Mines windows that start every Monday and span ``n_weeks`` of ``bought_at``.
+    """Keeps the patterns of windows that start every Monday and span ``n_weeks`` of ``bought_at``.
 
-    Baskets are stored by week, as the day number of its Monday. A batch re-mines only the windows
-    that it touches, however late it is, and reads only their weeks.
+    Each window tracks the itemsets that are frequent or nearly so, and a batch, however late, only
+    adds its own baskets to their supports. It also raises a ceiling on all other itemsets. Only
+    when that reaches the threshold is the window mined again, from the stored distinct baskets of
+    its weeks. Weeks and windows go by the day number of their Monday.
     """
 
     def __init__(
@@ -24,37 +46,118 @@ class WindowItemsetStream(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.threshold = threshold
+        lowered = max(FEW_BASKETS + 1, math.floor(TRACKED_PART * threshold.at_least))
+        at_least = min(lowered, threshold.at_least)
+        self.tracked_from = Threshold(TRACKED_PART * threshold.share, at_least)
         self.lags = range(0, 7 * n_weeks, 7)
         self.baskets = StoredTable(spark, f"{folder}/baskets", partition_by=["week"])
-        self.patterns = KeyedTable(spark, f"{folder}/patterns", ["window_start", "items"])
+        self.supports = KeyedTable(spark, f"{folder}/supports", ["start", "items"])
+        self.patterns = KeyedTable(spark, f"{folder}/patterns", ["start", "items"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         dated = stream.where(F.col("bought_at").isNotNull())
         return dated.select(F.unix_date(week_start("bought_at")).alias("week"), "items")
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self.baskets.append(batch, version)
-        weeks = [row["week"] for row in batch.select("week").distinct().collect()]
-        starts = sorted({week - lag for week in weeks for lag in self.lags})
-        rows = self._mine(starts)
-        if self.patterns.exists(version):
-            stored = self.patterns.read(version).where(F.unix_date("window_start").isin(starts))
-            rows = rows.join(stored.select(*self.patterns.key), self.patterns.key, "full")
-        self.patterns.upsert(rows.withColumn(DELETED, F.isnull("support")), version)
+        weekly, n_new = materialize(collapse_baskets(batch, by=["week"])), Counter()
+        self.baskets.append(weekly, version)
+        for week, n_baskets in weekly.groupBy("week").sum("weight").collect():
+            n_new.update({week - lag: n_baskets for lag in self.lags})
+        self._update_supports(weekly, n_new, version)
+
+        states = self._states(version + 1)
+        sizes = [(start, states[start].n_baskets) for start in n_new]
+        frequent = (
+            self.supports.read()
+            .where(F.col("start").isin(*n_new))
+            .join(F.broadcast(small_table(self.spark, sizes, "start int, n_baskets long")), "start")
+            .where(F.col("support") >= self.threshold.min_count_column(F.col("n_baskets")))
+        )
+        self.patterns.upsert(_replacing(self.patterns, frequent, n_new, version), version)
 
     def result(self) -> DataFrame:
         """``window_start``, ``items``, their ``support`` and the window's ``n_baskets``."""
-        return self.patterns.read()
+        window_start = F.date_from_unix_date("start").alias("window_start")
+        return self.patterns.read().select(window_start, "items", "support", "n_baskets")
+
+    def _update_supports(self, weekly: DataFrame, n_new: Counter, version: int) -> None:
+        """Count the batch into the windows that can follow it, and mine the others again."""
+        states = dict.fromkeys(n_new, WindowState()) | self._states(version)
+        gains, to_mine = self._untracked_gains(weekly, n_new, states, version), []
+        for start, gain in gains.items():
+            n_baskets = states[start].n_baskets + n_new[start]
+            ceiling = states[start].ceiling + gain
+            if ceiling >= self.threshold.min_count(n_baskets):
+                to_mine.append(start)
+                ceiling = self.tracked_from.min_count(n_baskets) - 1
+            states[start] = WindowState(n_baskets, ceiling)
+
+        rows = small_table(self.spark, [], weekly.withColumnRenamed("week", "start").schema)
+        rows = rows.withColumnRenamed("weight", "support")
+        if to_mine:
+            rows = self._mine(self.baskets.read(), to_mine, self.tracked_from)
+        changes = _replacing(self.supports, rows, to_mine, version)
+        if self.supports.exists(version) and (following := n_new.keys() - to_mine):
+            changes = changes.unionByName(self._counted_on(weekly, following, version))
+        self.supports.upsert(changes, version, {str(start): states[start] for start in states})
 
-    def _mine(self, starts: list[int]) -> DataFrame:
+    def _untracked_gains(
+        self, weekly: DataFrame, n_new: Counter, states: dict[int, WindowState], version: int
+    ) -> dict[int, int]:
+        """Per window, an upper bound on how many new baskets hold any one untracked itemset."""
+        # Mining the batch pays where it is small against the window but not harmless as a whole.
+        unclear = [
+            start
+            for start, n in n_new.items()
+            if FEW_BASKETS < n < states[start].n_baskets
+            and states[start].ceiling + n >= self.threshold.min_count(states[start].n_baskets + n)
+        ]
+        if not unclear:
+            return dict(n_new)
+        probe = Threshold(self.tracked_from.share, FEW_BASKETS + 1)
+        tracked = _windows(self.supports, unclear, version)
+        untracked = self._mine(weekly, unclear, probe).join(tracked, self.supports.key, "anti")
+        unseen = {start: probe.min_count(n_new[start]) - 1 for start in unclear}
+        return dict(n_new) | unseen | dict(untracked.groupBy("start").max("support").collect())
+
+    def _counted_on(self, weekly: DataFrame, starts: Collection[int], version: int) -> DataFrame:
+        """The tracked itemsets of these windows that the batch holds, with their new supports."""
+        tracked = _windows(self.supports, starts, version)
+        return (
+            ItemsetIndex(tracked.select("items").distinct())
+            .match(self._by_window(weekly, starts))
+            .groupBy("start", F.col("itemset").alias("items"))
+            .agg(F.sum("weight").alias("gain"))
+            .join(tracked, self.supports.key)
+            .withColumns({"support": F.col("support") + F.col("gain"), DELETED: F.lit(False)})
+            .drop("gain")
+        )
+
+    def _mine(self, weekly: DataFrame, starts: Collection[int], threshold: Threshold) -> DataFrame:
+        baskets = self._by_window(weekly, starts)
+        return frequent_itemsets(baskets, threshold, by=["start"], weight="weight")
+
+    def _by_window(self, weekly: DataFrame, starts: Collection[int]) -> DataFrame:
         weeks = sorted({start + lag for start in starts for lag in self.lags})
-        baskets = (
-            self.baskets.read()
-            .where(F.col("week").isin(weeks))
+        return (
+            weekly.where(F.col("week").isin(weeks))
             .withColumn("start", F.explode(F.array(*(F.col("week") - lag for lag in self.lags))))
-            .where(F.col("start").isin(starts))
-            .select(F.date_from_unix_date("start").alias("window_start"), "items")
+            .where(F.col("start").isin(*starts))
         )
-        sizes = baskets.groupBy("window_start").agg(F.count("*").alias("n_baskets"))
-        found = frequent_itemsets(baskets, self.threshold, by=["window_start"])
-        return found.join(sizes, "window_start")
+
+    def _states(self, before: int) -> dict[int, WindowState]:
+        notes = self.supports.notes(before)
+        return {int(start): WindowState(*state) for start, state in notes.items()}
+
+
+def _windows(table: KeyedTable, starts: Collection[int], before: int) -> DataFrame:
+    return table.read(before).where(F.col("start").isin(*starts))
+
+
+def _replacing(
+    table: KeyedTable, rows: DataFrame, starts: Collection[int], version: int
+) -> DataFrame:
+    """The upsert that makes ``rows`` all that the table holds for these windows."""
+    if table.exists(version):
+        rows = rows.join(_windows(table, starts, version).select(table.key), table.key, "full")
+    return rows.withColumn(DELETED, F.isnull("support"))

@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime, timedelta
 from fractions import Fraction
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -132,6 +133,27 @@ def test_late_baskets_can_push_a_pattern_out_of_a_window(spark, folder, deliver)
     assert job.result().collect() == [earlier]
 
 
+def test_a_window_is_mined_again_only_when_a_new_pattern_may_be_frequent(
+    spark, folder, deliver, crash_once
+):
+    def supports():
+        return {(tuple(row["items"]), *row[2:]) for row in job.result().collect()}
+
+    job = WindowItemsetStream(spark, folder, Threshold(0.0, 20), n_weeks=4)
+    deliver(job, "baskets", [purchase(MONDAY, 1, 2)] * 19 + [purchase(MONDAY, 3, 4)] * 12)
+    with mock.patch.object(job.baskets, "read", side_effect=AssertionError("mined again")):
+        crash_once("supports")
+        with pytest.raises(StreamingQueryException, match="lost the machine"):
+            deliver(job, "baskets", [purchase(MONDAY, 2, 1)])
+        deliver(job, "baskets", [])
+        assert supports() == {((1, 2), 20, 32)}
+        deliver(job, "baskets", [purchase(MONDAY, 1, 2)] * 10)
+        assert supports() == {((1, 2), 30, 42)}
+    deliver(job, "baskets", [purchase(MONDAY, 3, 4)] * 8)
+    assert supports() == {((1, 2), 30, 50), ((3, 4), 20, 50)}
+    assert job.result().count() == 8
+
+
 def test_baskets_beyond_the_delay_go_to_the_side_table(spark, folder, deliver):
     watched = basket_table(spark, [[1, 2, 2], [], [1, 5]], "long").toDF("set_id", "items")
     limit = timedelta(hours=48)
