@@ -26,7 +26,8 @@ def build_parser() -> argparse.ArgumentParser:
         "method",
         choices=METHODS,
         help="parallel: integer items, '(pattern,support)' lines in a new folder; "
-        "sequential: string items, 'pattern support' lines that replace the earlier output",
+        "sequential: string items, 'pattern support' lines in a subfolder that is printed "
+        "and supersedes the earlier output",
     )
     parser.add_argument("threshold", type=share, help="share of the lines that must hold a pattern")
     parser.add_argument("input", help="file, folder or glob of text with one basket per line")
@@ -72,3 +73,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             print(*row)
     if listing or args.method == "sequential":
         print(f"count = {report.n_patterns}")
+    if report.folder != args.output:
+        print(f"output = {report.folder}")

@@ -80,7 +80,7 @@ def mine_text(
         output = VersionedFolder(spark, output).publish(write)
     elif output is not None:
         write(output)
-    logger.info("%d patterns in %d or more of %d baskets", found.n_rows, min_count, baskets.n_rows)
+    logger.info("mined %d baskets at a minimum count of %d", baskets.n_rows, min_count)
     return MiningReport(patterns, baskets.n_rows, min_count, found.n_rows, output)
 
 

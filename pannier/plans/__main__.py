@@ -1,4 +1,8 @@
-"""List the ready-made reports, or run one and store its rows as a table."""
+"""List the ready-made reports, or run one and store its rows as a table.
+
+Quarantines, dictionaries and other files that a report writes besides go into a subfolder of that
+table, whose path is printed.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pannier import plans
+from pannier.runtime.scratch import new_folder
 from pannier.runtime.session import build_session, log_progress
 from pannier.sources.stored import StoredTable
 
@@ -24,7 +29,7 @@ def find_reports() -> dict[str, Report]:
         module = importlib.import_module(f"{plans.__name__}.{entry.name}")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = list(inspect.signature(function).parameters)
-            if parameters == ["spark", "data_dir"] and not name.startswith("_"):
+            if parameters[:2] == ["spark", "data_dir"] and not name.startswith("_"):
                 reports[f"{entry.name}.{name}"] = function
     return reports
 
@@ -47,7 +52,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     else:
         log_progress()
         spark = spark or build_session()
-        StoredTable(spark, args.output).replace(reports[args.report](spark, args.data_dir))
+        report, options = reports[args.report], {}
+        if "folder" in inspect.signature(report).parameters:
+            options["folder"] = new_folder(spark, "files", within=args.output)
+        StoredTable(spark, args.output).replace(report(spark, args.data_dir, **options))
+        if options:
+            print(f"files = {options['folder']}")
 
 
 if __name__ == "__main__":

@@ -16,15 +16,20 @@ from pannier.runtime.scratch import materialize, new_folder
 from pannier.sources.tables import Tables
 
 
-def apply_basket_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_basket_changes(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The stored basket table after all puts and deletes, with the change that set each row."""
-    baskets = _corrected_baskets(Tables(spark, data_dir))
+    baskets = _corrected_baskets(Tables(spark, data_dir), folder)
     return baskets.select("basket_id", spaced("items").alias("products"), "change_id")
 
 
-def refresh_pattern_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_pattern_table(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Bring a stored pattern table up to date with the corrections, and show what changed."""
-    tables, folder = Tables(spark, data_dir), new_folder(spark, "pattern-store")
+    folder = folder or new_folder(spark, "pattern-store")
+    tables = Tables(spark, data_dir)
     baskets = BasketStore(spark, folder)
     patterns = PatternStore(baskets, folder, STANDARD)
     baskets.load(tables.product_lists())
@@ -33,17 +38,19 @@ def refresh_pattern_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing(patterns.refresh(), "old_support", "new_support", "change_kind")
 
 
-def audit_stale_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_stale_patterns(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Where patterns mined before the corrections no longer hold, found by counting alone."""
     tables, threshold = Tables(spark, data_dir), Threshold(0.005, NOISE_FLOOR)
     stale = frequent_itemsets(tables.product_lists(), threshold)
-    baskets = spread(materialize(_corrected_baskets(tables).select("items")))
+    baskets = spread(materialize(_corrected_baskets(tables, folder).select("items")))
     findings = audit_patterns(baskets, stale, resolve_min_count(threshold, baskets))
     return listing(findings, "stored_support", "support", "finding")
 
 
-def _corrected_baskets(tables: Tables) -> DataFrame:
-    store = BasketStore(tables.spark, new_folder(tables.spark, "basket-store"))
+def _corrected_baskets(tables: Tables, folder: str | None) -> DataFrame:
+    store = BasketStore(tables.spark, folder or new_folder(tables.spark, "basket-store"))
     store.load(tables.product_lists())
     store.apply(tables.product_lists("basket_changes"))
     return store.read()

@@ -39,17 +39,19 @@ def short_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing(found, n_items(), "support")
 
 
-def mine_till_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+def mine_till_scans(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Form receipts from the till scans, set unreadable scans aside, and store the patterns."""
     scans = Tables(spark, data_dir).read("till_scans")
-    stored = mine_scans(scans, STANDARD, new_folder(spark, "till-scans"))
+    folder = folder or new_folder(spark, "till-scans")
+    stored = mine_scans(scans, STANDARD, folder)
     return listing(stored, n_items(), "support", "share")
 
 
-def mine_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def mine_with_restart(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Mine the purchases in two sittings, the second of which resumes the stored work."""
     purchases = Tables(spark, data_dir).product_lists()
-    threshold, folder = Threshold(0.001, NOISE_FLOOR), new_folder(spark, "restartable")
+    folder = folder or new_folder(spark, "restartable")
+    threshold = Threshold(0.001, NOISE_FLOOR)
     RestartableMining(purchases, threshold, folder, n_parts=2).run(max_steps=3)
     resumed = RestartableMining(purchases, threshold, folder, n_parts=2)
     resumed.run()
@@ -88,17 +90,19 @@ def count_tag_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_patterns(frequent_itemsets(Tables(spark, data_dir).tag_lists(), STANDARD))
 
 
-def purchase_pattern_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_pattern_files(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write the patterns of the purchases as ``(pattern,support)`` lines, and return those."""
     found = frequent_itemsets(Tables(spark, data_dir).product_lists(), STANDARD)
-    folder = new_folder(spark, "purchase-patterns")
+    folder = folder or new_folder(spark, "purchase-patterns")
     write_patterns_tuple(label_patterns(found), folder)
     return read_patterns(spark, folder, TUPLE)
 
 
-def tag_pattern_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_pattern_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the patterns of the recipe posts as ``pattern support`` lines, and return those."""
     found = frequent_itemsets(Tables(spark, data_dir).tag_lists(), STANDARD)
-    folder = new_folder(spark, "tag-patterns")
+    folder = folder or new_folder(spark, "tag-patterns")
     write_patterns_plain(label_patterns(found), folder)
     return read_patterns(spark, folder, PLAIN)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pannier.functions.items import spaced
-from pannier.functions.tokens import COMMA, SPACES_AND_TABS
+from pannier.functions.tokens import COMMA, SPACES_AND_TABS, first_invalid_id
 from pannier.jobs.text_files import load_id_lines, mine_per_file
 from pannier.operators.baskets import basket_entries
 from pannier.operators.items import frequent_items, item_counts, item_statistics, rank_items
-from pannier.operators.lines import check_item_ids, split_items
+from pannier.operators.lines import check_item_ids, parse_item_ids, split_items
 from pannier.operators.patterns import label_patterns
 from pannier.operators.profile import profile_baskets
 from pannier.operators.thresholds import Threshold, resolve_min_count, support_threshold
@@ -35,17 +35,19 @@ def split_id_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def parse_id_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_id_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the exported lines into a typed table, and show which would fail a run and why."""
     lines = Tables(spark, data_dir).lines("id_lines")
-    loaded = load_id_lines(lines, SPACES_AND_TABS, new_folder(spark, "id-lines"))
+    folder = folder or new_folder(spark, "id-lines")
+    loaded = load_id_lines(lines, SPACES_AND_TABS, folder)
     return loaded.select("line_id", "status", spaced("items").alias("ids"), "bad_token")
 
 
 def line_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of all valid exported lines as typed rows, ready to join to the catalogue."""
-    entries = basket_entries(_id_baskets(spark, data_dir), "line_id")
-    return entries.toDF("line_id", "id_no", "item_id")
+    tokens = split_items(Tables(spark, data_dir).lines("id_lines"), SPACES_AND_TABS)
+    valid = parse_item_ids(tokens.where(first_invalid_id(F.col("items")).isNull()))
+    return basket_entries(valid, "line_id").toDF("line_id", "id_no", "item_id")
 
 
 def exported_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +60,11 @@ def file_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return support_threshold(Tables(spark, data_dir).read("id_lines"), PER_FILE, ["file_name"])
 
 
-def mine_each_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def mine_each_file(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Mine every exported file with its own line count, threshold and result folder."""
     lines = Tables(spark, data_dir).lines("id_lines")
-    patterns = mine_per_file(lines, PER_FILE, SPACES_AND_TABS, new_folder(spark, "per-file"))
+    folder = folder or new_folder(spark, "per-file")
+    patterns = mine_per_file(lines, PER_FILE, SPACES_AND_TABS, folder)
     return patterns.select("file_name", "pattern", "support", "n_lines")
 
 

@@ -68,10 +68,11 @@ def collapse_equal_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapsed.select(spaced(F.sort_array("items")).alias("products"), "weight")
 
 
-def encoded_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def encoded_purchases(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the baskets as ascending lists of ranks together with their dictionary."""
     lists = Tables(spark, data_dir).product_lists().select("basket_id", "items")
-    stored = export_encoded(lists, frequency_list(lists), new_folder(spark, "encoded"))
+    folder = folder or new_folder(spark, "encoded")
+    stored = export_encoded(lists, frequency_list(lists), folder)
     return stored.select("basket_id", spaced("item_ranks").alias("item_ranks"))
 
 
@@ -83,10 +84,11 @@ def product_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def purchase_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_shards(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the baskets as overlapping shards, each of which can be read and mined alone."""
     lists = Tables(spark, data_dir).product_lists().select("basket_id", "items")
-    stored = export_shards(lists, frequency_list(lists), N_SHARDS, new_folder(spark, "shards"))
+    folder = folder or new_folder(spark, "shards")
+    stored = export_shards(lists, frequency_list(lists), N_SHARDS, folder)
     return stored.select("basket_id", "group_id", spaced("items").alias("products"))
 
 

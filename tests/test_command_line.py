@@ -31,10 +31,11 @@ def test_all_line_ends_and_blank_lines_are_read(spark, tmp_path):
     assert sorted(row["line"] for row in lines.collect()) == ["", "", "a", "b", "b", "c"]
 
 
-def test_integer_items_are_written_as_tuples(run, tmp_path, capsys):
+def test_integer_items_are_written_as_tuples(run, tmp_path, capsys, caplog):
     run("2 10\n010  +2 2\n3 4\n\n", "parallel")
     assert written(tmp_path / "out") == b"(10 2,2)\n"
-    assert capsys.readouterr().out == ""
+    assert capsys.readouterr() == ("", "")
+    assert caplog.messages == ["mined 4 baskets at a minimum count of 2"]
     with pytest.raises(FileExistsError):
         run("5 6\n", "parallel")
     assert written(tmp_path / "out") == b"(10 2,2)\n"
@@ -43,8 +44,10 @@ def test_integer_items_are_written_as_tuples(run, tmp_path, capsys):
 def test_string_items_are_written_plain_and_replace_the_last_run(spark, run, tmp_path, capsys):
     run(",a,\nb,,a\n007,8\n7,8\n", "sequential", splitter=",")
     assert written(tmp_path / "out") == b" a 2\r\n"
-    assert capsys.readouterr().out == "count = 1\n"
+    assert capsys.readouterr().out.startswith("count = 1\noutput = ")
     run("x y\n", "sequential")
+    stated = capsys.readouterr().out.split("output = ")[1].strip()
+    assert spark.read.text(stated).collect() == [("x y 1",)]
     assert read_patterns(spark, str(tmp_path / "out"), PLAIN).collect() == [("x y", 1)]
 
 
@@ -107,3 +110,11 @@ def test_reports_are_listed_with_their_purpose(capsys):
 def test_a_report_is_stored_as_a_table(spark, odd_dir, tmp_path):
     run_report(["run", "lines.file_thresholds", odd_dir, "--output", str(tmp_path)], spark)
     assert ("blank.txt", 1, 5) in StoredTable(spark, str(tmp_path)).read().collect()
+
+
+def test_a_reports_other_files_land_under_its_output(spark, odd_dir, tmp_path, capsys):
+    run_report(["run", "lines.parse_id_lines", odd_dir, "--output", str(tmp_path)], spark)
+    folder = capsys.readouterr().out.removeprefix("files = ").strip()
+    rejected = StoredTable(spark, str(tmp_path)).read().where("status = 'rejected'")
+    assert folder.startswith(str(tmp_path))
+    assert StoredTable(spark, f"{folder}/quarantine").read().count() == rejected.count() > 0
