@@ -26,7 +26,7 @@ from pannier.plans import (
     warehouse,
     warehouse_sql,
 )
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import HEAVY_GROUPS, NO_BROADCAST, assert_matches_sql, physical_plan
 
 STATEMENTS = {
     lines.mine_each_file: lines_sql.PATTERNS_PER_FILE,
@@ -131,6 +131,28 @@ def test_report_equals_its_sql(spark, request, checkpointed_plans, report, table
     assert [operator for operator in UNWANTED_OPERATORS if operator in plans] == []
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        lines.mine_each_file,
+        preparation.product_prefixes,
+        itemsets.itemsets_by_outlet,
+        warehouse.order_brand_itemsets,
+        corrections.audit_stale_patterns,
+        summaries.maximal_itemsets,
+        merchandising.affordable_bundles,
+        tags.significant_tag_pairs,
+        rules.recommend_for_baskets,
+        contrasts.lapse_subgroups,
+        habits.shopper_itemsets,
+    ],
+    ids=lambda report: report.__name__,
+)
+def test_the_plans_for_large_data_give_the_same_rows(spark, configure, odd_dir, report):
+    configure(HEAVY_GROUPS | NO_BROADCAST)
+    assert_matches_sql(report(spark, odd_dir), STATEMENTS[report], odd_dir)
+
+
 def test_mining_reads_only_the_item_column(spark, small_dir, checkpointed_plans):
     result = summaries.purchase_threshold_sweep(spark, small_dir)
     for plan in [*checkpointed_plans, physical_plan(result)]:
