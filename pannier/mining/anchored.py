@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pannier.functions.items import as_set
 from pannier.mining.itemsets import frequent_itemsets
+from pannier.operators.items import ItemDictionary
 from pannier.operators.joins import join_lookup
 from pannier.operators.matching import ItemsetIndex
 from pannier.runtime.scratch import materialize, measure
@@ -15,16 +16,17 @@ from pannier.runtime.scratch import materialize, measure
 def anchored_itemsets(baskets: DataFrame, anchors: DataFrame, min_count: int) -> DataFrame:
     """For each row of ``anchors``, the frequent itemsets that strictly extend its ``items``.
 
-    Only the baskets that hold an anchor are mined, without the anchor's own items, and equal
-    anchors share that work. An empty anchor gives no rows.
+    Only the baskets that hold an anchor are mined, without the anchor's own items or rare ones, and
+    equal anchors share that work. An empty anchor gives no rows.
 
     Returns the other columns of ``anchors``, the whole ``items``, ``support`` and
     ``anchor_support``.
     """
     anchors = anchors.withColumn("anchor", F.sort_array(as_set("items"))).drop("items")
     index = ItemsetIndex(anchors.select(F.col("anchor").alias("items")).distinct())
+    pruned = ItemDictionary.from_baskets(baskets, min_count).keep_ranked(baskets.select("items"))
     remainders = materialize(
-        index.match(baskets.select("items")).select(
+        index.match(pruned).select(
             "itemset_id", F.array_except("items", "itemset").alias("items")
         )
     )
