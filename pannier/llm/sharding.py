@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 
 from pannier.functions.hashing import uniform_hash
 from pannier.llm.columns import pack, unpack
+from pannier.runtime.scratch import measure
 
 #: Shards are numbered in about ``2 ** SECTION_BITS`` sections together, each sorted on its own.
 SECTION_BITS = 16
 
+#: A section is crowded, by a much-repeated key, beyond this many rows and this share of all rows.
+CROWDED_ROWS = 1_000
+CROWDED_SHARE = 0.002
+
 
 def rendezvous_shard(key: Column, weights: Sequence[float], seed: int = 0) -> Column:
     """The index of the shard that wins ``key``; a shard's chance is its share of the ``weights``.
@@ -46,8 +51,9 @@ def assign_shards(
     a whole shard: ranges of that hash are counted first, which reads only the key column, and each
     range then continues from the count of those before it. ``records`` is read twice.
 
-    Rows with equal keys, null included, share a shard and get consecutive slots in the order of
-    their content. Other columns may hold anything, and an empty table gives an empty result.
+    Rows with equal keys, null included, share a shard and get slots of their own. Where they crowd
+    a range, its rows are dealt over all ranges of the shard by their content. Other columns may
+    hold anything, and an empty table gives an empty result.
     """
     key = F.col(key_col)
     order = F.xxhash64(key.cast("string"), F.lit(seed))
@@ -58,12 +64,18 @@ def assign_shards(
         section=F.shiftright(order, 64 - bits),
         order=order,
     )
-    earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("section")) - F.col("count")
+    section, content = F.col("section"), F.col("row").cast("string")
     # One row per section, however many records there are.
-    offsets = placed.groupBy("shard", "section").count().withColumn("offset", earlier)
-    in_section = Window.partitionBy("shard", "section").orderBy(
-        "order", F.col("row").cast("string")
-    )
+    counted = measure(placed.groupBy("shard", "section").count(), n_records=F.sum("count"))
+    sizes, limit = counted.frame, max(CROWDED_ROWS, CROWDED_SHARE * counted.figures["n_records"])
+    if crowded := [row["section"] for row in sizes.where(F.col("count") > limit).collect()]:
+        dealt = F.when(section.isin(crowded), F.shiftright(F.xxhash64(content), 64 - bits))
+        placed = placed.withColumn("section", dealt.otherwise(section))
+        sizes = placed.groupBy("shard", "section").count()
+
+    earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("section")) - F.col("count")
+    offsets = sizes.withColumn("offset", earlier)
+    in_section = Window.partitionBy("shard", "section").orderBy("order", content)
     numbered = placed.withColumn("place", F.row_number().over(in_section) - 1)
     return unpack(
         numbered.join(F.broadcast(offsets), ["shard", "section"]),

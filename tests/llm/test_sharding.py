@@ -48,13 +48,20 @@ def test_only_the_changed_shard_gains_or_loses(spark):
 
 
 def test_slots_do_not_depend_on_partitions_and_survive_a_hot_key(spark):
-    rows = [(key, "text") for key in range(600)] + [(None, f"t{n % 7}") for n in range(300)]
+    rows = [(key, "text") for key in range(600)]
+    rows += [(None, f"t{n % 700}") for n in range(1_400)]
     results = [assign_shards(documents(spark, rows, n), [1, 2, 1]) for n in (1, 5)]
     assert tuples(results[0]) == tuples(results[1])
     assert_gapless(results[0].collect())
     assert results[0].where("doc_id is null").select("shard").distinct().count() == 1
 
 
+def test_a_hot_key_is_not_numbered_in_one_task(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    placed = assign_shards(spark.range(4_000).withColumn("doc_id", F.lit(7)), [1, 1])
+    assert max(Counter(placed.select(F.spark_partition_id(), "slot").toArrow()[0]).values()) < 800
+
+
 def test_other_columns_are_kept_and_results_replace_theirs(spark):
     docs = with_clashing_columns(documents(spark, [(1, "a")])).withColumn("Slot", F.lit("old"))
     assert_keeps_clashing_columns(assign_shards(docs, [1]))
