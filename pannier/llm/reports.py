@@ -149,7 +149,7 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_toxicity(tables: Tables) -> ToxicityModel:
-    """Train on the labelled documents, except for a third that is held out to judge the model."""
+    """Train on the labelled documents, except for a third that is held out for evaluation."""
     labels = tables.read("labels").where(~_is_held_out())
     return train_toxicity_model(tables.read("documents"), labels)
 

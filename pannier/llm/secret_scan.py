@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pannier.llm.columns import or_empty, pack, unpack
 from pannier.llm.trigram_query import ANY_TEXT, Query, trigram_query
-from pannier.operators.joins import join_lookup
+from pannier.operators.joins import broadcast_if_small
 from pannier.runtime.scratch import measure
 
 #: Texts are indexed in overlapping pieces of this many bytes, so no row grows with a text.
@@ -92,7 +92,8 @@ def scan_secrets(
     packed = pack(docs, doc=_key(id_col), text=or_empty(text_col))
     if indexed:
         postings = trigram_index(docs, id_col, text_col) if index is None else index
-        packed = join_lookup(packed, measure(_candidates(postings, indexed)), ["doc"], "left")
+        candidates = measure(_candidates(postings, indexed))
+        packed = packed.join(broadcast_if_small(candidates), "doc", "left")
 
     found = []
     for number, rule in enumerate(rules):

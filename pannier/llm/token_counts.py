@@ -1,6 +1,6 @@
 """Counting byte-level BPE tokens by rank-synchronous merging on arrays.
 
-The distinct pre-tokens of a block of texts lie end to end in one array of symbols. In each round
+The distinct pre-tokens of a block of texts lie end to end in one array of symbols. In each step
 every one of them applies its own lowest-ranked pair, all at once, and those with nothing left to
 merge leave the array. What survives of a pre-token is its number of tokens. Nothing is shuffled.
 """
@@ -121,7 +121,7 @@ class Vocabulary:
 
         letters = np.frombuffer("".join(pre_tokens).encode("utf-16-le"), "<u2")
         letter_bounds = bounds_of(np.fromiter(map(len, pre_tokens), np.int64))
-        # Cutting where no merge can ever reach across spares very long pre-tokens many rounds.
+        # Cutting where no merge can ever reach across spares very long pre-tokens many steps.
         is_start = ~self.joinable[np.roll(letters, 1), letters]
         is_start[letter_bounds[:-1]] = True
         starts = np.flatnonzero(is_start)
