@@ -3,7 +3,7 @@
 1. Every window of words is represented by an anchor, the shorter word sequence in it with the
    lowest hash (winnowing; Schleimer, Wilkerson and Aiken, 2003). Equal windows have equal anchors
    and neighbouring windows mostly share theirs, so counting anchors is cheap and misses nothing.
-2. Only the windows around anchors that recur get a 128-bit hash. Those that are confirmed to occur
+2. Only the windows around anchors that recur get a 96-bit hash. Those that are confirmed to occur
    earlier are joined into passages.
 3. The words of each passage are cut from that earlier place, as a phrase to search for.
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pannier.llm.blocks import block_rows
 from pannier.llm.words import Words
-from pannier.operators.joins import join_lookup
+from pannier.operators.joins import broadcast_if_small, join_lookup
 from pannier.runtime.scratch import Measured, measure_and_release
 
 #: The columns that name a document and order it among the others.
@@ -37,22 +37,22 @@ PHRASE_WINDOWS = 1_000
 #: The most phrases that are cut from a document at a time.
 PHRASES_AT_ONCE = 10_000
 
-#: Odd multipliers for the two halves of a window's hash.
+#: Odd multipliers for the two parts of a window's hash.
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
-def recurring_phrases(texts: DataFrame, window: int) -> Measured:
+def recurring_phrases(texts: DataFrame, window: int) -> DataFrame:
     """For each document that repeats anything, the ``phrases`` from earlier places that it holds.
 
     ``texts`` has the non-null columns ``id``, ``tie`` and ``text``, the last as bytes. A phrase has
     its ``words`` and the ``origin_id``, ``origin_tie`` and ``start`` at which they stand. Together
     the phrases hold every window of the document that also starts earlier.
     """
-    suspects = join_lookup(texts, _suspect_spans(texts, window), DOCUMENT)
+    suspects = texts.join(broadcast_if_small(_suspect_spans(texts, window)), DOCUMENT)
     passages = _confirmed_passages(suspects, window)
     phrase_key = [*ORIGIN, "start", "stop"]
     phrases = _cut_phrases(texts, passages.frame.select(phrase_key).distinct())
-    return measure_and_release(
+    return (
         join_lookup(passages.frame, phrases, phrase_key)
         .groupBy(DOCUMENT)
         .agg(F.collect_list(F.struct("words", *ORIGIN, "start")).alias("phrases"))
@@ -72,14 +72,14 @@ def _suspect_spans(texts: DataFrame, window: int) -> Measured:
     recurring = anchors.withColumn("recurs", F.col("in_block") | (n_blocks > 1)).where("recurs")
     reach = window - _anchor_words(window)
     span = F.struct((F.col("first") - reach).alias("start"), (F.col("last") + 1).alias("stop"))
-    runs = _runs(recurring, [], max_step=reach + 1)
+    runs = _runs(recurring.repartition(*DOCUMENT), [], max_step=reach + 1)
     return measure_and_release(runs.groupBy(DOCUMENT).agg(F.collect_list(span).alias("spans")))
 
 
 def _confirmed_passages(suspects: DataFrame, window: int) -> Measured:
     """A row per document and earlier passage that it repeats, from word ``start`` to ``stop``."""
     schema = (
-        "id long, tie int, position int, hash long, check long, "
+        "id long, tie int, position int, hash long, check int, "
         "origin_id long, origin_tie int, origin_position int"
     )
     windows = block_rows(suspects, partial(_windows, window), schema)
@@ -96,9 +96,9 @@ def _confirmed_passages(suspects: DataFrame, window: int) -> Measured:
         *ORIGIN,
         F.col("origin_position").alias("position"),
         (F.col("position") - F.col("origin_position")).alias("shift"),
-        F.floor(F.col("origin_position") / PHRASE_WINDOWS).alias("part"),
-    )
-    runs = _runs(aligned, [*ORIGIN, "shift", "part"], max_step=1)
+    ).repartition(*DOCUMENT)
+    parts = aligned.withColumn("part", F.floor(F.col("position") / PHRASE_WINDOWS))
+    runs = _runs(parts, [*ORIGIN, "shift", "part"], max_step=1)
     words = F.col("first").alias("start"), (F.col("last") + window).alias("stop")
     return measure_and_release(runs.select(*DOCUMENT, *ORIGIN, *words).distinct())
 
@@ -113,7 +113,8 @@ def _cut_phrases(texts: DataFrame, passages: DataFrame) -> Measured:
         .withColumnsRenamed(dict(zip(ORIGIN, DOCUMENT)))
     )
     schema = "origin_id long, origin_tie int, start int, stop int, words binary"
-    return measure_and_release(block_rows(join_lookup(texts, orders, DOCUMENT), _cut, schema))
+    origins = texts.join(broadcast_if_small(orders), DOCUMENT)
+    return measure_and_release(block_rows(origins, _cut, schema))
 
 
 def _salt(is_settled: Column) -> Column:
@@ -126,8 +127,7 @@ def _runs(rows: DataFrame, keys: Sequence[str], max_step: int) -> DataFrame:
     along = Window.partitionBy(*DOCUMENT, *keys).orderBy("position")
     begins = F.col("position") - F.lag("position").over(along) > max_step
     return (
-        rows.repartition(*DOCUMENT)
-        .withColumn("run", F.count_if(begins).over(along))
+        rows.withColumn("run", F.count_if(begins).over(along))
         .groupBy(*DOCUMENT, *keys, "run")
         .agg(F.min("position").alias("first"), F.max("position").alias("last"))
     )
@@ -159,15 +159,15 @@ def _windows(window: int, block: pa.RecordBatch) -> Iterator[dict]:
     words = Words.split(block["text"])
     index = np.flatnonzero(words.within(block["spans"]) & words.starts_window(window))
     word_hashes = _word_hashes(words)
-    halves = [_sequence_hashes(word_hashes, window, factor)[index] for factor in MULTIPLIERS]
-    origin = index[_first_equal(*halves)]
+    hashes, checks = (_sequence_hashes(word_hashes, window, odd)[index] for odd in MULTIPLIERS)
+    origin = index[_first_equal(hashes, checks)]
     is_first = origin == index
     origins = _places(block, words, origin)
     yield {
         **_places(block, words, index),
         **{f"origin_{name}": pa.array(origins[name], mask=is_first) for name in origins},
-        "hash": pa.array(halves[0].view(np.int64), mask=~is_first),
-        "check": pa.array(halves[1].view(np.int64), mask=~is_first),
+        "hash": pa.array(hashes.view(np.int64), mask=~is_first),
+        "check": pa.array(checks.view(np.int64) >> 32, mask=~is_first),
     }
 
 
@@ -175,6 +175,8 @@ def _cut(block: pa.RecordBatch) -> Iterator[dict]:
     words = Words.split(block["text"])
     text = block["spans"].value_parent_indices().to_numpy()
     start, stop = (edge.to_numpy() for edge in block["spans"].flatten().flatten())
+    # Two texts may agree in id and tie by chance, and then each receives the spans of both.
+    text, start, stop = np.compress(stop <= words.per_text[text], [text, start, stop], axis=1)
     low, high = words.start[words.bounds[text] + start], words.stop[words.bounds[text] + stop - 1]
     for offset in range(0, len(text), PHRASES_AT_ONCE):
         some = slice(offset, offset + PHRASES_AT_ONCE)

@@ -21,13 +21,11 @@ from pannier.llm.blocks import block_column, struct_of
 from pannier.llm.columns import pack, unpack, utf8
 from pannier.llm.recurring_phrases import DOCUMENT, ORIGIN, recurring_phrases
 from pannier.llm.words import SPANS, Words, covered
-from pannier.operators.joins import join_lookup
 
 WINDOW_WORDS = 20
 LAST_ID = 2**63 - 1
 
-#: The bytes of text in a shard, and the letters of phrases after which an automaton is full.
-SHARD_BYTES = 1024 * 1024
+#: The letters of phrases after which an automaton is full.
 AUTOMATON_LETTERS = 1_000_000
 
 MATCHES_AT_ONCE = 500_000
@@ -62,11 +60,11 @@ def remove_repeated_passages(
         _remove_occurrences,
         f"n_words long, n_removed long, removed_spans {SPANS}, cut binary",
         *map(F.col, ["text", *DOCUMENT, "phrases"]),
-        block_bytes=SHARD_BYTES,
     )
-    searched = join_lookup(packed, phrases, DOCUMENT, "left").select("row", result.alias("result"))
+    # The phrases are a share of the corpus at any size, so they are never broadcast.
+    delivered = packed.join(phrases.hint("merge"), DOCUMENT, "left")
     return unpack(
-        searched,
+        delivered.select("row", result.alias("result")),
         **{name: F.col("result")[name] for name in ("n_words", "n_removed", "removed_spans")},
         kept_text=F.coalesce(F.col("result.cut").cast("string"), F.col("row")[text_col]),
     )
