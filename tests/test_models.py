@@ -14,7 +14,7 @@ from pannier.models.completion import hide_last_item, train_completion
 from pannier.models.vectors import with_indicator_vectors
 from pannier.plans import predictions
 from pannier.sources.tables import Tables
-from tests.support import basket_table, clean, column_by_id
+from tests.support import NO_BROADCAST, basket_table, clean, column_by_id
 
 LABELLED = "basket_id long, items array<string>, outcome boolean"
 
@@ -30,7 +30,9 @@ def test_lapse_risks_rank_and_calibrate_on_held_out_shoppers(spark, medium_dir):
     assert np.mean((risk - lapsed) ** 2) < np.mean((base_rate - lapsed) ** 2)
 
 
-def test_the_classifier_learns_what_no_single_item_tells(spark):
+@pytest.mark.parametrize("limits", [{}, NO_BROADCAST], ids=["in place", "joined"])
+def test_the_classifier_learns_what_no_single_item_tells(spark, configure, limits):
+    configure(limits)
     rng = random.Random(40)
     traits = [[rng.choice("ab"), rng.choice("xy")] for _ in range(200)]
     rows = [(n, items, items in (["a", "x"], ["b", "y"])) for n, items in enumerate(traits)]
@@ -49,7 +51,7 @@ def test_a_combination_is_learned_among_many_frequent_noise_items(spark):
     model = train_classifier(
         spark.createDataFrame(rows, LABELLED), "basket_id", "outcome", Threshold(0.025)
     )
-    assert model.features.itemsets.count() > 252
+    assert model.features.n_rows > 252
     unseen = basket_table(spark, [[*own, "noise1"] for own in ("a", "b", "ab", "")])
     risks = column_by_id(model.predict(unseen, "basket_id"), "risk")
     assert min(risks[:2]) > 0.7 and max(risks[2:]) < 0.3
