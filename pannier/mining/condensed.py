@@ -29,6 +29,9 @@ from pannier.runtime.scratch import materialize, measure
 CHECKSUMS = ["checksum_a", "checksum_b"]
 CHECKSUM_RANGE = 2**20
 
+#: Up to this many items, listing a candidate's immediate subsets is cheap.
+SHORT_ITEMS = 32
+
 
 def closed_itemsets(baskets: DataFrame, threshold: Threshold | int, min_size: int = 2) -> DataFrame:
     """The frequent itemsets that no larger one matches in ``support``."""
@@ -55,8 +58,12 @@ def maximal_itemsets(
     nodes, dictionary = _search(baskets, resolve_min_count(threshold, baskets), search)
     branches = nodes.where(~F.col("absorbed"))
     tips = branches.join(branches.select(_stem().alias("prefix")).distinct(), "prefix", "anti")
-    candidates = _with_absorbed(tips, nodes).select(F.col("prefix").alias("items"), "support")
-    index = ItemsetIndex(candidates)
+    items = F.sort_array("prefix").alias("items")
+    candidates = materialize(_with_absorbed(tips, nodes).select(items, "support"))
+    # Most false candidates lack just one item of another, which a plain equi-join shows.
+    short = candidates.where(F.size("items") <= SHORT_ITEMS)
+    outgrown = short.select(F.explode(subsets_less_one("items")).alias("items")).distinct()
+    index = ItemsetIndex(candidates.join(outgrown, "items", "anti"))
     within = index.match(spread(index.itemsets.select("items")))
     contained = within.where(F.size("itemset") < F.size("items")).select("itemset_id").distinct()
     maximal = index.itemsets.join(contained, "itemset_id", "anti")

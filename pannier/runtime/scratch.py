@@ -83,7 +83,9 @@ def measure(frame: DataFrame, **figures: Column) -> Measured:
     row_bytes = sum(_bytes_of(F.col(column.name), column.dataType) for column in frame.schema)
     aggregates = {"n_rows": F.count("*"), "n_bytes": F.sum(row_bytes), **figures}
     stored = materialize(frame)
-    (row,) = stored.agg(*aggregates.values()).collect()
+    # Told that a single partition is one, Spark adds it up without a shuffle.
+    counted = stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
+    (row,) = counted.agg(*aggregates.values()).collect()
     values = {key: value or 0 for key, value in zip(aggregates, row, strict=True)}
     return Measured(stored, values.pop("n_rows"), values.pop("n_bytes"), values)
 
