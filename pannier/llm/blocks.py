@@ -8,13 +8,18 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 #: A block holds about this many bytes of text. A text is never cut, so one may make it longer.
-BLOCK_BYTES = 2 * 1024 * 1024
+BLOCK_BYTES = 1024 * 1024
+
+#: Spark hands Python this much at a time, unless the session says otherwise. Its own default lets
+#: batches of documents take several times as much outside the heap, on both sides of the pipe.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 * 1024 * 1024
 
 
 def block_column(
@@ -25,6 +30,7 @@ def block_column(
     block_bytes: int = BLOCK_BYTES,
 ) -> Column:
     """The column that ``compute`` returns, given blocks of a non-null text and of other columns."""
+    _limit_batches(SparkSession.active())
     spark_type = T.DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -41,6 +47,7 @@ def block_rows(
     frame: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[dict]], schema: str
 ) -> DataFrame:
     """The rows that ``compute`` yields, as arrays by name, for each block of non-null ``text``."""
+    _limit_batches(frame.sparkSession)
     arrow_schema = to_arrow_schema(T.DataType.fromDDL(schema))
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,6 +69,11 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def _block_slices(texts: pa.Array, block_bytes: int) -> list[slice]:
     block = bounds_of(pc.binary_length(texts).to_numpy())[:-1] // block_bytes
     edges = np.flatnonzero(np.diff(block, prepend=-1, append=-1))

@@ -19,13 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from pannier.llm.blocks import block_column, bounds_of
+from pannier.llm.blocks import BATCH_BYTES, block_column, bounds_of
 from pannier.llm.columns import or_empty
 from pannier.llm.words import byte_class, byte_strings, flat_bytes
 
-#: Larger blocks than usual, because a word is merged once per block in which it occurs.
-BLOCK_BYTES = 16 * 1024 * 1024
-
 #: The distinct words of a block are merged this many at a time.
 WORDS_AT_ONCE = 20_000
 
@@ -44,7 +41,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -
     """
     count = Vocabulary.load(tokenizer_path).count_texts
     text = F.make_valid_utf8(or_empty(text_col))
-    return docs.withColumn("n_tokens", block_column(count, "long", text, block_bytes=BLOCK_BYTES))
+    # Larger blocks than usual, because a word is merged once per block in which it occurs.
+    return docs.withColumn("n_tokens", block_column(count, "long", text, block_bytes=BATCH_BYTES))
 
 
 @dataclass(frozen=True)
