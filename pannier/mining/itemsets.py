@@ -87,7 +87,9 @@ def frequent_itemsets(
         min_count = resolve_min_count(threshold, baskets, weight)
         rows = one_segment(baskets.select("items", *sums), min_count)
 
-    dictionary = frequent_dictionary(rows, commonest_first=not commonest_share)
+    # Pairs to keep apart are stated once for all segments, which must then share their ranks.
+    scope = "segment" if by and apart is None else None
+    dictionary = frequent_dictionary(rows, commonest_first=not commonest_share, scope=scope)
     if costs is not None:
         dictionary = _with_costs(dictionary, costs)
     apart_ranks = None if apart is None else _ranked_pairs(apart, dictionary)
@@ -150,16 +152,22 @@ def one_segment(baskets: DataFrame, min_count: int) -> DataFrame:
     return baskets.withColumns({name: F.lit(n).cast("long") for name, n in constants.items()})
 
 
-def frequent_dictionary(rows: DataFrame, commonest_first: bool = True) -> ItemDictionary:
-    """Rank the ``items`` whose summed ``support`` reaches the ``min_count`` of some segment.
+def frequent_dictionary(
+    rows: DataFrame, commonest_first: bool = True, scope: str | None = None
+) -> ItemDictionary:
+    """Rank the ``items`` whose summed ``support`` reaches the least ``min_count`` of their rows.
+
+    With a ``scope`` column, items are counted and ranked for each of its values, so that one which
+    sells well elsewhere is still dropped where it is rare.
 
     Repeats within a basket are counted too. That only admits a few items more, and removing
     repeats is much cheaper once the items are ranks. The same pass finds the ``n_cells`` entries of
     these items and the ``longest`` basket.
     """
+    key = ["item", scope] if scope else ["item"]
     counts = (
         rows.select("*", F.size("items").alias("length"), F.explode_outer("items").alias("item"))
-        .groupBy("item")
+        .groupBy(key)
         .agg(
             F.sum("support").alias("occurrences"),
             F.min("min_count").alias("min_count"),
@@ -170,7 +178,7 @@ def frequent_dictionary(rows: DataFrame, commonest_first: bool = True) -> ItemDi
     )
     table = measure(counts, n_cells=F.sum("n_cells"), longest=F.max("longest"))
     by_count = F.desc("occurrences") if commonest_first else F.asc("occurrences")
-    return ItemDictionary(number_rows(table, [by_count, "item"], "rank"))
+    return ItemDictionary(number_rows(table, [by_count, *key], "rank"), scope)
 
 
 def decode_itemsets(found: DataFrame, dictionary: ItemDictionary, min_size: int) -> DataFrame:
@@ -190,7 +198,7 @@ def _with_costs(dictionary: ItemDictionary, costs: DataFrame) -> ItemDictionary:
     """Spread the ranks out, in the same order, so that each ends in its item's cost."""
     rank = F.col("rank") * (BUDGET + 1) + F.col("cost")
     priced = measure(dictionary.ranks.join(costs, "item").withColumn("rank", rank))
-    return ItemDictionary(replace(priced, figures=dictionary.table.figures))
+    return ItemDictionary(replace(priced, figures=dictionary.table.figures), dictionary.scope)
 
 
 def _ranked_pairs(pairs: DataFrame, dictionary: ItemDictionary) -> Measured:

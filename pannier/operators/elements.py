@@ -26,45 +26,59 @@ class ElementLookup:
     def __init__(self, table: Measured) -> None:
         self.table = table
 
-    def translate(self, frame: DataFrame, column: str, key: str, value: str) -> DataFrame:
+    def translate(
+        self, frame: DataFrame, column: str, key: str, value: str, scope: str | None = None
+    ) -> DataFrame:
         """Replace each ``key`` in the array ``column`` by its ``value``; keys must be unique.
 
+        ``scope`` names a non-null integer column of both tables. A row then sees only the entries
+        of its own scope, and keys need only be unique within one.
+
         Order and repeats are kept, null and unknown elements are dropped, and a null array becomes
         empty. No row is lost.
         """
-        key_type = self.table.frame.schema[key].dataType
+        key_type, scopes = self.table.frame.schema[key].dataType, [scope] if scope else []
         if self.table.is_small and isinstance(key_type, T.IntegralType | T.StringType):
-            return self._through_broadcast(frame, column, key, value)
-        return self._through_join(frame, column, key, value)
+            return self._through_broadcast(frame, column, key, value, scopes)
+        return self._through_join(frame, column, key, value, scopes)
 
     @cached_property
     def _entries(self) -> pa.Table:
         return self.table.frame.toArrow()
 
-    def _through_broadcast(self, frame: DataFrame, column: str, key: str, value: str) -> DataFrame:
+    def _through_broadcast(
+        self, frame: DataFrame, column: str, key: str, value: str, scopes: list[str]
+    ) -> DataFrame:
+        key_places, distinct = pd.Index(self._entries[key].to_numpy()).factorize()
+        scope_ids = [self._entries[name].to_numpy() for name in scopes]
+        scoped = pd.MultiIndex.from_arrays([*scope_ids, key_places]) if scopes else None
         shipped = frame.sparkSession.sparkContext.broadcast(
-            (pd.Index(self._entries[key].to_numpy()), self._entries[value].combine_chunks())
+            (distinct, scoped, self._entries[value].combine_chunks())
         )
 
         @F.arrow_udf(T.ArrayType(self.table.frame.schema[value].dataType))
-        def look_up(lists: pa.Array) -> pa.Array:
-            keys, values = shipped.value
+        def look_up(lists: pa.Array, *row_scopes: pa.Array) -> pa.Array:
+            keys, scoped_keys, values = shipped.value
+            lengths = lists.value_lengths().fill_null(0).to_numpy()
             cells = lists.flatten().dictionary_encode()
             places = keys.get_indexer(cells.dictionary.to_numpy(zero_copy_only=False))
             places = pa.array(places).take(cells.indices).fill_null(-1).to_numpy()
+            if cell_scopes := [np.repeat(ids.to_numpy(), lengths) for ids in row_scopes]:
+                places = scoped_keys.get_indexer(pd.MultiIndex.from_arrays([*cell_scopes, places]))
             kept_before = np.cumulative_sum(places >= 0, include_initial=True)
-            lengths = lists.value_lengths().fill_null(0).to_numpy()
             offsets = kept_before[np.cumulative_sum(lengths, include_initial=True)]
             return pa.ListArray.from_arrays(offsets, values.take(places[places >= 0]))
 
         # Spark would otherwise repeat the call inside each filter on its result.
-        return frame.withColumn(column, look_up.asNondeterministic()(column))
+        return frame.withColumn(column, look_up.asNondeterministic()(column, *scopes))
 
-    def _through_join(self, frame: DataFrame, column: str, key: str, value: str) -> DataFrame:
+    def _through_join(
+        self, frame: DataFrame, column: str, key: str, value: str, scopes: list[str]
+    ) -> DataFrame:
         rows = materialize(frame.withColumn("_row", F.monotonically_increasing_id()))
-        cells = rows.select("_row", F.posexplode(column).alias("_position", key))
+        cells = rows.select("_row", *scopes, F.posexplode(column).alias("_position", key))
         translated = (
-            join_lookup(cells, self.table, [key])
+            join_lookup(cells, self.table, [*scopes, key])
             .groupBy("_row")
             .agg(F.sort_array(F.collect_list(F.struct("_position", value)))[value].alias("_values"))
         )

@@ -47,10 +47,14 @@ def rank_items(counts: DataFrame) -> DataFrame:
 
 
 class ItemDictionary:
-    """A table of ``item`` and ``rank`` that turns lists of either into lists of the other."""
+    """A table of ``item`` and ``rank`` that turns lists of either into lists of the other.
 
-    def __init__(self, table: Measured) -> None:
-        self.table = table
+    With a ``scope`` column, such as a segment number, each scope ranks its own items. No two scopes
+    share a rank, so only the way from items to ranks needs that column.
+    """
+
+    def __init__(self, table: Measured, scope: str | None = None) -> None:
+        self.table, self.scope = table, scope
         self._lookup = ElementLookup(table)
 
     @classmethod
@@ -80,11 +84,11 @@ class ItemDictionary:
 
     def to_ranks(self, frame: DataFrame, column: str = "items") -> DataFrame:
         """Replace items by their ranks in place, dropping the entries that have none."""
-        return self._lookup.translate(frame, column, "item", "rank")
+        return self._lookup.translate(frame, column, "item", "rank", self.scope)
 
     def keep_ranked(self, frame: DataFrame, column: str = "items") -> DataFrame:
         """Drop the entries that have no rank, and leave the others as they are."""
-        return self._lookup.translate(frame, column, "item", "item")
+        return self._lookup.translate(frame, column, "item", "item", self.scope)
 
     def to_items(self, frame: DataFrame, column: str = "items") -> DataFrame:
         """Replace ranks by their items in place."""

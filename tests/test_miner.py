@@ -126,6 +126,20 @@ def test_segments_have_their_own_thresholds(spark, configure, limits):
     }
 
 
+@pytest.mark.parametrize("limits", [{}, NO_BROADCAST])
+def test_a_segment_drops_and_ranks_items_by_its_own_counts(spark, configure, limits):
+    configure(limits)
+    lists = [(0, "ab"), (0, "abc"), (0, "a"), (2**40, "abc"), (2**40, "bc"), (2**40, "c"), (7, "a")]
+    rows = spark.createDataFrame(
+        [(segment, name, [*name, None], 1, 2) for segment, name in lists],
+        "segment long, name string, items array<string>, support long, min_count long",
+    )
+    dictionary = itemsets.frequent_dictionary(rows, scope="segment")
+    ranked = dictionary.to_ranks(rows).selectExpr("segment", "name", "sort_array(items) AS items")
+    kept = {row[:2]: "".join(row["items"]) for row in dictionary.to_items(ranked).collect()}
+    assert [kept[basket] for basket in lists] == ["ab", "ab", "a", "cb", "cb", "c", ""]
+
+
 def test_keys_never_pool_their_baskets(spark):
     rows = [(1, [*"ab"]), (2, [*"ab"]), (2, [*"cd"]), (2, [*"cd"])]
     found = itemsets_by_key(spark.createDataFrame(rows, "key int, items array<string>"), "key", 2)
