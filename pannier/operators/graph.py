@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pannier.runtime.scratch import materialize_as_table
+from pannier.operators.joins import join_lookup
+from pannier.runtime.scratch import materialize_as_table, measure
+from pannier.runtime.settings import HOT_KEY_ROWS
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,15 +15,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is the alternating large-star and small-star method of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014). A node's neighbours are only ever reduced to their
-    minimum, never collected, so hubs are harmless.
+    minimum, never collected, and the links of a hub stay spread over many tasks.
     """
     edges = materialize_as_table(
         links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .where(F.col("high") != F.col("low"))
         .distinct()
     )
-    while not _are_stars(edges):
-        edges = materialize_as_table(_small_star(_large_star(edges)))
+    while (shape := _shape(edges))["is_tangled"]:
+        has_hubs = shape["max_degree"] >= HOT_KEY_ROWS.of(links.sparkSession)
+        edges = materialize_as_table(_small_star(_large_star(edges, has_hubs), has_hubs))
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return members.unionByName(centres)
@@ -51,23 +54,33 @@ def ancestor_closure(parents: DataFrame) -> DataFrame:
     return known.where(F.col("node") != F.col("ancestor")).drop("distance")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, has_hubs: bool) -> DataFrame:
     """Link each node's larger neighbours to the smallest of itself and its neighbours."""
-    least = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    moved = edges.join(least, F.col("low") == F.col("node"), "left")
+    moved = _with_least_neighbour(edges, "low", has_hubs)
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, has_hubs: bool) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
     node = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    moved = edges.join(least, "high").select(node.alias("high"), F.col("least").alias("low"))
-    return moved.distinct()
+    moved = _with_least_neighbour(edges, "high", has_hubs)
+    return moved.select(node.alias("high"), F.col("least").alias("low")).distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node is either a centre or has that centre as its only neighbour."""
+def _with_least_neighbour(edges: DataFrame, end: str, has_hubs: bool) -> DataFrame:
+    """Add the ``least`` of the smaller neighbours of one ``end`` of each edge, if it has any."""
+    least = edges.groupBy("high").agg(F.min("low")).toDF(end, "least")
+    if has_hubs:
+        return join_lookup(edges, measure(least), [end], "left")
+    return edges.join(least, end, "left")
+
+
+def _shape(edges: DataFrame) -> Row:
+    """The ``max_degree``, and whether the graph ``is_tangled`` rather than a set of stars.
+
+    In a star, every node is either the centre or has that centre as its only neighbour.
+    """
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    tangled = ends.groupBy("node").agg(((F.max("is_high") == 1) & (F.count("*") > 1)).alias("yes"))
-    return tangled.where("yes").isEmpty()
+    nodes = ends.groupBy("node").agg(F.max("is_high"), F.count("*")).toDF("id", "is_high", "degree")
+    is_tangled = F.bool_or((F.col("is_high") == 1) & (F.col("degree") > 1))
+    return nodes.agg(is_tangled.alias("is_tangled"), F.max("degree").alias("max_degree")).first()

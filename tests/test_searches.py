@@ -188,6 +188,14 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     )
 
 
+def test_components_with_hubs_at_both_ends_of_the_order(spark, configure):
+    configure(NO_BROADCAST)
+    links = [(0, n) for n in range(1, 1_500)] + [(9_999, n) for n in range(1_499, 3_000)]
+    table = spark.createDataFrame([*links, (5_000, 5_001)], "a long, b long")
+    expected = dict.fromkeys([*range(3_000), 9_999], 0) | {5_000: 5_000, 5_001: 5_000}
+    assert sorted(connected_components(table).collect()) == sorted(expected.items())
+
+
 def test_ancestors_stop_at_a_cycle(spark):
     links = [(1, 2), (2, 3), (3, 4), (4, 2), (9, 9)]
     closure = ancestor_closure(spark.createDataFrame(links, "node long, parent long"))
