@@ -1,10 +1,9 @@
 """Approximate nearest neighbours with random-projection forests and exact reranking.
 
-Rows are dealt by a hash of their id into index shards of bounded size, so neither a dense region
-nor a much-copied vector overloads a task. A task grows one shard's forest, measures against brute
-force how many candidates the wanted recall takes, and then streams the queries past it in blocks.
-Spark merges the shards' best. Every query visits every shard, so for very many queries choose
-``shard_rows`` as large as an executor's memory allows.
+``vector_routing`` deals the rows into index shards of bounded size by where they lie, and sends
+each query to the shards around it. A task grows one shard's forest, measures against brute force
+how many candidates the wanted recall takes, and then streams its queries past it in blocks. Spark
+merges the shards' best.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pannier.llm.blocks import bounds_of
 from pannier.llm.projection_forest import ProjectionForest
+from pannier.llm.vector_routing import route
 from pannier.operators.ordering import top_per_group
 
 
@@ -31,21 +31,23 @@ class ForestSettings:
 
     Attributes:
         recall: The share of the true neighbours that the search in each shard is tuned to find.
-        n_probes: The vectors per shard with which that is measured.
+        routing_recall: The share of the true neighbours that the visited shards are to hold.
+        n_probes: The trial queries with which each of these is measured.
     """
 
     n_trees: int = 12
     leaf_size: int = 64
     shard_rows: int = 16_384
     recall: float = 0.97
+    routing_recall: float = 0.995
     n_probes: int = 100
     seed: int = 0
 
     def __post_init__(self) -> None:
         if min(self.n_trees, self.leaf_size, self.shard_rows, self.n_probes) < 1:
             raise ValueError(f"sizes must be at least 1, got {self}")
-        if not 0 < self.recall <= 1:
-            raise ValueError(f"recall must lie above 0 and up to 1, got {self.recall}")
+        if not (0 < self.recall <= 1 and 0 < self.routing_recall <= 1):
+            raise ValueError(f"recalls must lie above 0 and up to 1, got {self}")
 
 
 def nearest_neighbours(
@@ -65,25 +67,28 @@ def nearest_neighbours(
     Rows without id, and vectors that are null, empty or zero or have a null or non-finite entry,
     take no part. A vector is only compared with others of its length. An id that several rows share
     is listed once, at the least distance found. Other columns are ignored, and an empty table on
-    either side gives an empty result.
+    either side gives an empty result. ``rows`` is read five times and shuffled once.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    n_shards = max(1, math.ceil(rows.count() / settings.shard_rows))
-    indexed = _usable(rows, id_col, vector_col).withColumns(
-        {"shard": F.pmod(F.xxhash64("id"), F.lit(n_shards)), "is_query": F.lit(False)}
-    )
-    asking = _usable(queries, id_col, vector_col).select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))), F.lit(True)
+    routed = route(
+        _usable(rows, id_col, vector_col),
+        _usable(queries, id_col, vector_col),
+        k,
+        settings.shard_rows,
+        settings.routing_recall,
+        settings.n_probes,
+        settings.seed,
     )
     found = (
-        indexed.union(asking)
-        .repartitionById(n_shards, F.col("shard").cast("int"))
+        routed.rows.withColumn("is_query", F.lit(False))
+        .union(routed.queries.withColumn("is_query", F.lit(True)))
+        .repartitionById(routed.n_shards, F.col("shard"))
         .sortWithinPartitions("shard", "n_dims", "is_query")
         .mapInArrow(partial(_search, k, settings), "query_id long, id long, distance double")
     )
     nearest_first = ["distance", "id"]
-    # An id lies in one shard, so only queries that share an id can report it twice.
+    # Rows or queries that share an id can report a pair twice.
     best = found.groupBy("query_id", "id").agg(F.min("distance").alias("distance"))
     return top_per_group(best, ["query_id"], nearest_first, k, "rank").select(
         "query_id", "rank", F.col("id").alias("neighbour_id"), "distance"

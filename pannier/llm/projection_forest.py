@@ -1,4 +1,4 @@
-"""A forest of random-projection trees over the vectors of one index shard.
+"""Random-projection trees, and a forest of them over the vectors of one index shard.
 
 Each fork halves its vectors by a hyperplane across a random direction (Dasgupta and Freund, 2008).
 A search keeps the open branches of all trees in one priority queue and always follows the one whose
@@ -8,7 +8,7 @@ cell may lie nearest to the query, so it spends its effort in whichever trees su
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,12 +23,48 @@ class Fork(NamedTuple):
     above: Fork | np.ndarray
 
 
+def grow_tree(
+    vectors: np.ndarray, leaf_size: int, random: np.random.Generator
+) -> Fork | np.ndarray:
+    """A tree over distinct ``vectors`` whose leaves hold up to ``leaf_size`` row numbers."""
+
+    def grow(rows: np.ndarray) -> Fork | np.ndarray:
+        if len(rows) <= leaf_size:
+            return rows
+        # The line through two random members follows the spread of the data.
+        one, other = vectors[random.choice(rows, 2, replace=False)]
+        normal = (one - other) / (np.linalg.norm(one - other) or 1.0)
+        along = vectors[rows] @ normal
+        order, half = np.argsort(along), len(rows) // 2
+        below, above = map(grow, np.split(rows[order], [half]))
+        return Fork(normal, float(along[order[half - 1 : half + 1]].mean()), below, above)
+
+    return grow(np.arange(len(vectors)))
+
+
+def nearest_leaves(roots: Sequence[Fork | np.ndarray], query: np.ndarray) -> Iterator[np.ndarray]:
+    """The leaves of all trees, the most promising first.
+
+    A branch waits with the sum of the squared margins by which the query missed the way to it.
+    """
+    queue = [(0.0, number, root) for number, root in enumerate(roots)]
+    n_queued = len(queue)
+    while queue:
+        detour, _, node = heapq.heappop(queue)
+        while isinstance(node, Fork):
+            margin = float(query @ node.normal) - node.offset
+            node, far = (node.above, node.below) if margin > 0 else (node.below, node.above)
+            heapq.heappush(queue, (detour + margin * margin, n_queued, far))
+            n_queued += 1
+        yield node
+
+
 class ProjectionForest:
     """An index of distinct ``vectors``, which it names by their row numbers."""
 
     def __init__(self, vectors: np.ndarray, n_trees: int, leaf_size: int, seed: int) -> None:
         self.vectors, self._random = vectors, np.random.default_rng(seed)
-        self._roots = [self._grow(np.arange(len(vectors)), leaf_size) for _ in range(n_trees)]
+        self._roots = [grow_tree(vectors, leaf_size, self._random) for _ in range(n_trees)]
 
     def distances(self, query: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
         """The exact Euclidean distances from the query to some of the vectors."""
@@ -60,31 +96,10 @@ class ProjectionForest:
                     break
         return max(k + 1, int(np.quantile(needed or [0], recall, method="higher")))
 
-    def _grow(self, rows: np.ndarray, leaf_size: int) -> Fork | np.ndarray:
-        if len(rows) <= leaf_size:
-            return rows
-        # The line through two random members follows the spread of the data.
-        one, other = self.vectors[self._random.choice(rows, 2, replace=False)]
-        normal = (one - other) / (np.linalg.norm(one - other) or 1.0)
-        along = self.vectors[rows] @ normal
-        order, half = np.argsort(along), len(rows) // 2
-        below, above = (self._grow(part, leaf_size) for part in np.split(rows[order], [half]))
-        return Fork(normal, float(along[order[half - 1 : half + 1]].mean()), below, above)
-
     def _new_rows(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """For leaf after leaf, the rows that no earlier leaf had.
-
-        A branch waits with the sum of the squared margins by which the query missed the way to it.
-        """
-        queue = [(0.0, number, root) for number, root in enumerate(self._roots)]
-        n_queued, is_new = len(queue), np.ones(len(self.vectors), bool)
-        while queue:
-            detour, _, node = heapq.heappop(queue)
-            while isinstance(node, Fork):
-                margin = float(query @ node.normal) - node.offset
-                node, far = (node.above, node.below) if margin > 0 else (node.below, node.above)
-                heapq.heappush(queue, (detour + margin * margin, n_queued, far))
-                n_queued += 1
-            rows = node[is_new[node]]
+        """For leaf after leaf, the rows that no earlier leaf had."""
+        is_new = np.ones(len(self.vectors), bool)
+        for leaf in nearest_leaves(self._roots, query):
+            rows = leaf[is_new[leaf]]
             is_new[rows] = False
             yield rows

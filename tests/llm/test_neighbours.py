@@ -8,6 +8,7 @@ import pytest
 from pannier.llm.neighbours import ForestSettings, nearest_neighbours
 from pannier.llm.projection_forest import ProjectionForest
 from pannier.llm.reports import similar_embeddings
+from pannier.llm.vector_routing import route
 from pannier.runtime.frames import small_table
 from tests.llm.support import assert_rows, read_rows, with_clashing_columns
 from tests.support import TINY_BATCHES
@@ -58,11 +59,49 @@ def test_recall_holds_over_many_shards_with_a_hot_vector(spark, configure):
     assert_rows(found.where("query_id = 0").select("neighbour_id"), first_copies)
 
 
+def clustered(n_clusters, size, n_dims=16):
+    rng = np.random.default_rng(2)
+    centres = np.tile(rng.normal(size=(n_clusters, n_dims)), (size, 1))
+    return centres + rng.normal(size=centres.shape) / 20
+
+
+def routed(spark, matrix, shard_rows):
+    table = vector_table(spark, enumerate(matrix.tolist()))
+    rows = table.selectExpr("vec_id AS id", "embedding AS vector", "size(embedding) AS n_dims")
+    return route(rows, rows.where("id % 50 = 0"), 10, shard_rows, 0.995, n_probes=50, seed=0)
+
+
+def test_a_query_among_clusters_visits_few_shards_and_still_finds_its_neighbours(spark):
+    matrix = clustered(199, 30)
+    plan = routed(spark, matrix, shard_rows=200)
+    assert_rows(plan.rows.select("id"), [(n,) for n in range(len(matrix))])
+    assert plan.queries.count() / (len(matrix) / 50) < plan.n_shards / 4
+
+    vectors = dict(enumerate(matrix.tolist()))
+    table, settings = vector_table(spark, vectors.items()), ForestSettings(3, 16, 200, n_probes=50)
+    found = nearest_neighbours(table, table.where("vec_id % 50 = 0"), settings=settings)
+    assert recall(found, vectors, range(0, len(matrix), 50)) >= 0.9
+
+
+def test_the_region_of_a_hot_vector_is_split(spark):
+    matrix = clustered(100, 30)
+    matrix[::3] = matrix[0]
+    sizes = routed(spark, matrix, shard_rows=200).rows.groupBy("shard").count().collect()
+    assert sum(n for _, n in sizes) == 3_000 and max(n for _, n in sizes) < 250
+
+
+def test_tiny_shards_still_give_every_query_ten_neighbours(spark):
+    table = vector_table(spark, [(n, [float(n * n)]) for n in range(1, 25)])
+    settings = ForestSettings(shard_rows=4, routing_recall=0.01)
+    assert nearest_neighbours(table, table, settings=settings).count() == 24 * 10
+
+
 def test_repeated_and_null_ids_other_lengths_and_clashing_columns(spark):
     rows = [(1, [1.0]), (1, [1.0]), (2, [3.0]), (2, [9.0]), (None, [1.0]), (3, [1.0, 1.0])]
     table = with_clashing_columns(vector_table(spark, rows))
     assert_rows(nearest_neighbours(table, table), [(1, 1, 2, 2.0), (2, 1, 1, 2.0)])
     assert nearest_neighbours(table.limit(0), table).isEmpty()
+    assert nearest_neighbours(table, table.limit(0)).isEmpty()
 
 
 def test_the_report_finds_nine_in_ten_true_neighbours(spark, corpus):
