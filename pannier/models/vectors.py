@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+
+#: What MLlib stores as the ``type`` of a sparse vector.
+SPARSE = 0
 
 
 def with_indicator_vectors(frame: DataFrame, numbers: str, n_dims: int, into: str) -> DataFrame:
-    """Add a vector of ``n_dims`` entries that is 1 at each of the distinct ``numbers``, else 0."""
-    names = [str(number) for number in range(n_dims)]
-    named = frame.withColumn("_names", F.coalesce(numbers, F.array()).cast("array<string>"))
-    vectorizer = CountVectorizerModel.from_vocabulary(names, "_names", into)
-    return vectorizer.transform(named).drop("_names")
+    """Add a vector of ``n_dims`` entries that is 1 at each of the distinct ``numbers``, else 0.
+
+    The vectors are written in MLlib's stored layout, so nothing of size ``n_dims`` is shipped.
+    """
+    layout = to_arrow_type(VectorUDT.sqlType())
+
+    @F.arrow_udf(VectorUDT())
+    def as_vectors(indices: pa.Array) -> pa.Array:
+        bounds = np.cumulative_sum(indices.value_lengths().to_numpy(), include_initial=True)
+        ones = pa.ListArray.from_arrays(bounds, np.ones(bounds[-1]))
+        parts = [np.full(len(indices), SPARSE), np.full(len(indices), n_dims), indices, ones]
+        return pa.StructArray.from_arrays(parts, layout.names).cast(layout)
+
+    ascending = F.sort_array(F.coalesce(numbers, F.array()).cast("array<int>"))
+    return frame.withColumn(into, as_vectors(ascending))
