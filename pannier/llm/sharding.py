@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pannier.functions.hashing import uniform_hash
 from pannier.llm.columns import pack, unpack
-from pannier.runtime.scratch import measure
+from pannier.runtime.scratch import materialize, measure
 
 #: Shards are numbered in about ``2 ** SECTION_BITS`` sections together, each sorted on its own.
 SECTION_BITS = 16
@@ -25,6 +25,12 @@ SECTION_BITS = 16
 CROWDED_ROWS = 1_000
 CROWDED_SHARE = 0.002
 
+#: The parts into which a crowd of wholly equal rows is split within its section.
+LANES = 256
+
+#: The rows that agree in these columns are numbered by one task.
+RANGE = ["shard", "section", "lane"]
+
 
 def rendezvous_shard(key: Column, weights: Sequence[float], seed: int = 0) -> Column:
     """The index of the shard that wins ``key``; a shard's chance is its share of the ``weights``.
@@ -52,8 +58,9 @@ def assign_shards(
     range then continues from the count of those before it. ``records`` is read twice.
 
     Rows with equal keys, null included, share a shard and get slots of their own. Where they crowd
-    a range, its rows are dealt over all ranges of the shard by their content. Other columns may
-    hold anything, and an empty table gives an empty result.
+    a range, its rows are dealt over all ranges of the shard by their content, and a crowd of wholly
+    equal rows is split too. Other columns may hold anything, and an empty table gives an empty
+    result.
     """
     key = F.col(key_col)
     order = F.xxhash64(key.cast("string"), F.lit(seed))
@@ -62,23 +69,42 @@ def assign_shards(
         records,
         shard=rendezvous_shard(key, weights, seed),
         section=F.shiftright(order, 64 - bits),
+        lane=F.lit(0),
         order=order,
     )
-    section, content = F.col("section"), F.col("row").cast("string")
     # One row per section, however many records there are.
-    counted = measure(placed.groupBy("shard", "section").count(), n_records=F.sum("count"))
+    counted = measure(placed.groupBy(RANGE).count(), n_records=F.sum("count"))
     sizes, limit = counted.frame, max(CROWDED_ROWS, CROWDED_SHARE * counted.figures["n_records"])
     if crowded := [row["section"] for row in sizes.where(F.col("count") > limit).collect()]:
-        dealt = F.when(section.isin(crowded), F.shiftright(F.xxhash64(content), 64 - bits))
-        placed = placed.withColumn("section", dealt.otherwise(section))
-        sizes = placed.groupBy("shard", "section").count()
-
-    earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("section")) - F.col("count")
-    offsets = sizes.withColumn("offset", earlier)
-    in_section = Window.partitionBy("shard", "section").orderBy("order", content)
-    numbered = placed.withColumn("place", F.row_number().over(in_section) - 1)
+        placed = _spread_out(placed, F.col("section").isin(crowded), bits, limit)
+        sizes = placed.groupBy(RANGE).count()
+
+    in_shard = Window.partitionBy("shard").orderBy("section", "lane")
+    offsets = sizes.withColumn("offset", F.sum("count").over(in_shard) - F.col("count"))
+    in_range = Window.partitionBy(RANGE).orderBy("order", _content())
+    numbered = placed.withColumn("place", F.row_number().over(in_range) - 1)
     return unpack(
-        numbered.join(F.broadcast(offsets), ["shard", "section"]),
+        numbered.join(F.broadcast(offsets), RANGE),
         shard=F.col("shard"),
         slot=F.col("offset") + F.col("place"),
     )
+
+
+def _content() -> Column:
+    return F.col("row").cast("string")
+
+
+def _spread_out(placed: DataFrame, is_crowded: Column, bits: int, limit: float) -> DataFrame:
+    """Deal crowded rows over all sections by content, and over ``limit`` equal rows over lanes.
+
+    Which copy takes which lane is chance, so the choice is stored. It cannot show in the result,
+    because the copies are alike and their lanes adjoin.
+    """
+    digest = F.xxhash64(_content())
+    copies = placed.where(is_crowded).groupBy(digest).count().where(F.col("count") > limit)
+    dealt = F.when(is_crowded, F.shiftright(digest, 64 - bits)).otherwise(F.col("section"))
+    placed = placed.withColumn("section", dealt)
+    if not (copied := [row[0] for row in copies.collect()]):
+        return placed
+    lane = digest - F.pmod(digest, F.lit(LANES)) + F.monotonically_increasing_id() % LANES
+    return materialize(placed.withColumn("lane", F.when(digest.isin(copied), lane).otherwise(0)))

@@ -62,6 +62,16 @@ def test_a_hot_key_is_not_numbered_in_one_task(spark, configure):
     assert max(Counter(placed.select(F.spark_partition_id(), "slot").toArrow()[0]).values()) < 800
 
 
+def test_a_crowd_of_equal_rows_is_split_without_changing_the_result(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(key, "text") for key in range(300)] + [(7, "copy"), (None, None)] * 2_000
+    results = [assign_shards(documents(spark, rows, n), [1, 1]) for n in (1, 5)]
+    assert tuples(results[0]) == tuples(results[1])
+    placed = results[0].withColumn("task", F.spark_partition_id()).collect()
+    assert_gapless(placed)
+    assert max(Counter(row["task"] for row in placed).values()) < 1_000
+
+
 def test_other_columns_are_kept_and_results_replace_theirs(spark):
     docs = with_clashing_columns(documents(spark, [(1, "a")])).withColumn("Slot", F.lit("old"))
     assert_keeps_clashing_columns(assign_shards(docs, [1]))
