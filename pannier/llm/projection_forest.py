@@ -13,6 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+#: Distances are taken over this many numbers at a time, which stay in the processor's cache.
+VALUES_AT_ONCE = 16_000
+
 
 class Fork(NamedTuple):
     """The vectors up to ``offset`` along the unit ``normal``, and the others; leaves are arrays."""
@@ -52,7 +55,7 @@ def nearest_leaves(roots: Sequence[Fork | np.ndarray], query: np.ndarray) -> Ite
     while queue:
         detour, _, node = heapq.heappop(queue)
         while isinstance(node, Fork):
-            margin = float(query @ node.normal) - node.offset
+            margin = float(query.dot(node.normal)) - node.offset
             node, far = (node.above, node.below) if margin > 0 else (node.below, node.above)
             heapq.heappush(queue, (detour + margin * margin, n_queued, far))
             n_queued += 1
@@ -66,9 +69,14 @@ class ProjectionForest:
         self.vectors, self._random = vectors, np.random.default_rng(seed)
         self._roots = [grow_tree(vectors, leaf_size, self._random) for _ in range(n_trees)]
 
-    def distances(self, query: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
+    def distances(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The exact Euclidean distances from the query to some of the vectors."""
-        return np.sqrt(np.square(self.vectors[rows] - query).sum(axis=1))
+        squares, step = np.empty(len(rows)), max(1, VALUES_AT_ONCE // len(query))
+        for low in range(0, len(rows), step):
+            differences = self.vectors.take(rows[low : low + step], axis=0)
+            differences -= query
+            squares[low : low + step] = np.einsum("ij,ij->i", differences, differences)
+        return np.sqrt(squares)
 
     def candidates(self, query: np.ndarray, budget: int) -> np.ndarray:
         """The rows of the most promising leaves, best first, until there are ``budget`` of them."""
@@ -87,7 +95,7 @@ class ProjectionForest:
         n, needed = len(self.vectors), []
         for probe in self._random.permutation(n)[:n_probes]:
             query, is_wanted, n_seen = self.vectors[probe], np.zeros(n, bool), 0
-            is_wanted[np.argsort(self.distances(query, slice(None)))[1 : k + 1]] = True
+            is_wanted[np.argsort(self.distances(query, np.arange(n)))[1 : k + 1]] = True
             enough = len(needed) + is_wanted.sum()
             for rows in self._new_rows(query):
                 needed.extend(n_seen + 1 + np.flatnonzero(is_wanted[rows]))
