@@ -89,11 +89,13 @@ def scan_secrets(
         raise ValueError("a scan needs at least one rule")
     queries = {number: trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     indexed = {number: query for number, query in queries.items() if query != ANY_TEXT}
-    packed = pack(docs, doc=_key(id_col), text=or_empty(text_col))
+    packed = pack(docs, doc=_key(id_col))
     if indexed:
         postings = trigram_index(docs, id_col, text_col) if index is None else index
         candidates = measure(_candidates(postings, indexed))
         packed = packed.join(broadcast_if_small(candidates), "doc", "left")
+    # Only now, or a join that shuffles would carry each text twice.
+    packed = packed.withColumn("text", or_empty(F.col("row")[text_col]))
 
     found = []
     for number, rule in enumerate(rules):

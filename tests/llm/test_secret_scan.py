@@ -24,6 +24,7 @@ from tests.llm.support import (
     prose,
     read_rows,
     sha256,
+    times_shuffled,
     with_clashing_columns,
 )
 from tests.support import NO_BROADCAST, physical_plan
@@ -107,6 +108,12 @@ def test_jumbled_fragments_equal_plain_regexes(spark, configure, limits):
     assert found == dict(enumerate(map(base_spans, texts)))
 
 
+@pytest.mark.parametrize("limits, n_copies", [({}, 0), (NO_BROADCAST, 1)])
+def test_texts_are_shuffled_only_for_many_candidates(spark, configure, limits, n_copies):
+    configure(limits)
+    assert times_shuffled(spark, lambda docs: scan_secrets(docs, [Rule("w", "w12")])) == n_copies
+
+
 def test_known_formats_are_found_whatever_the_ids_and_columns(spark):
     examples = {
         "private_key": "-----BEGIN MADE UP PRIVATE KEY-----",
