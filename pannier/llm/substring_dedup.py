@@ -49,17 +49,16 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError(f"a window needs at least one word, got {window}")
-    packed = pack(
-        docs,
-        id=F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)),
-        tie=F.hash(text_col),
-        text=utf8(text_col),
-    )
-    phrases = recurring_phrases(packed.drop("row"), window)
+    doc_id = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID))
+    packed = pack(docs, id=doc_id, tie=F.hash(text_col))
+    # Taken from the row where it is needed: as a column beside it, it would be shuffled twice.
+    text = utf8(F.col("row")[text_col])
+    phrases = recurring_phrases(packed.select(*DOCUMENT, text.alias("text")), window)
     result = block_column(
         _remove_occurrences,
         f"n_words long, n_removed long, removed_spans {SPANS}, cut binary",
-        *map(F.col, ["text", *DOCUMENT, "phrases"]),
+        text,
+        *map(F.col, [*DOCUMENT, "phrases"]),
     )
     # The phrases are a share of the corpus at any size, so they are never broadcast.
     delivered = packed.join(phrases.hint("merge"), DOCUMENT, "left")
