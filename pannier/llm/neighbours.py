@@ -3,7 +3,8 @@
 ``vector_routing`` deals the rows into index shards of bounded size by where they lie, and sends
 each query to the shards around it. A task grows one shard's forest, measures against brute force
 how many candidates the wanted recall takes, and then streams its queries past it in blocks. Spark
-merges the shards' best.
+merges the shards' best. Queries with equal vectors are searched for once, so a much-copied vector
+does not meet all of its copies.
 """
 
 from __future__ import annotations
@@ -22,7 +23,11 @@ from pyspark.sql import functions as F
 from pannier.llm.blocks import bounds_of
 from pannier.llm.projection_forest import ProjectionForest
 from pannier.llm.vector_routing import route
+from pannier.operators.joins import join_lookup
 from pannier.operators.ordering import top_per_group
+from pannier.runtime.scratch import materialize, measure
+
+PAIRS = "query_id long, neighbour_id long, distance double"
 
 
 @dataclass(frozen=True)
@@ -71,9 +76,30 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
+    asked = _usable(queries, id_col, vector_col)
+    copies = asked.groupBy("vector", "n_dims").count()
+    distinct = materialize(copies.withColumn("id", F.monotonically_increasing_id()))
+    # One neighbour more than wanted, since each copy of a query then strikes out its own id.
+    found = _nearest_rows(
+        _usable(rows, id_col, vector_col), distinct.select(asked.columns), k + 1, settings
+    )
+    lists = found.groupBy(F.col("query_id").alias("id")).agg(
+        F.collect_list(F.struct("neighbour_id", "distance")).alias("found")
+    )
+    answers = measure(distinct.join(lists, "id").select("vector", "count", "found"))
+    pairs = join_lookup(asked, answers, ["vector"], load="count").select(
+        F.col("id").alias("query_id"), F.inline("found")
+    )
+    return _best(pairs.where(F.col("neighbour_id") != F.col("query_id")), k)
+
+
+def _nearest_rows(
+    rows: DataFrame, queries: DataFrame, k: int, settings: ForestSettings
+) -> DataFrame:
+    """The best ``k`` that the shards around each query find, whatever their ids."""
     routed = route(
-        _usable(rows, id_col, vector_col),
-        _usable(queries, id_col, vector_col),
+        rows,
+        queries,
         k,
         settings.shard_rows,
         settings.routing_recall,
@@ -85,14 +111,16 @@ def nearest_neighbours(
         .union(routed.queries.withColumn("is_query", F.lit(True)))
         .repartitionById(routed.n_shards, F.col("shard"))
         .sortWithinPartitions("shard", "n_dims", "is_query")
-        .mapInArrow(partial(_search, k, settings), "query_id long, id long, distance double")
-    )
-    nearest_first = ["distance", "id"]
-    # Rows or queries that share an id can report a pair twice.
-    best = found.groupBy("query_id", "id").agg(F.min("distance").alias("distance"))
-    return top_per_group(best, ["query_id"], nearest_first, k, "rank").select(
-        "query_id", "rank", F.col("id").alias("neighbour_id"), "distance"
+        .mapInArrow(partial(_search, k, settings), PAIRS)
     )
+    return _best(found, k)
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    """Rank the ``k`` nearest of ``PAIRS``, in which rows or queries that share an id may recur."""
+    distinct = pairs.groupBy("query_id", "neighbour_id").agg(F.min("distance").alias("distance"))
+    ranked = top_per_group(distinct, ["query_id"], ["distance", "neighbour_id"], k, "rank")
+    return ranked.select("query_id", "rank", "neighbour_id", "distance")
 
 
 def _usable(frame: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -145,12 +173,11 @@ class ShardIndex:
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray) -> pa.RecordBatch:
         """The shard's ``k`` best for each query."""
-        found = [self._rerank(own_id, query) for own_id, query in zip(query_ids, queries)]
-        ids, distances = zip(*found)
+        ids, distances = zip(*map(self._rerank, queries))
         columns = np.repeat(query_ids, list(map(len, ids))), *map(np.concatenate, (ids, distances))
-        return pa.record_batch(list(columns), ["query_id", "id", "distance"])
+        return pa.record_batch(list(columns), ["query_id", "neighbour_id", "distance"])
 
-    def _rerank(self, own_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _rerank(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows = self.forest.candidates(query, self.budget)
         distances = self.forest.distances(query, rows)
         best, farthest = {}, -1.0
@@ -159,8 +186,7 @@ class ShardIndex:
                 break
             farthest = distances[place]
             # Further copies of a vector lose every tie to these.
-            for other_id in self.ids_of[rows[place]][: self.k + 1]:
-                if other_id != own_id:
-                    best.setdefault(other_id, farthest)
-        ids = sorted(best, key=lambda other_id: (best[other_id], other_id))[: self.k]
-        return np.array(ids, np.int64), np.array([best[other_id] for other_id in ids], np.float64)
+            for row_id in self.ids_of[rows[place]][: self.k]:
+                best.setdefault(row_id, farthest)
+        ids = sorted(best, key=lambda row_id: (best[row_id], row_id))[: self.k]
+        return np.array(ids, np.int64), np.array([best[row_id] for row_id in ids], np.float64)

@@ -51,7 +51,7 @@ class Regions:
         n_sampled = n_regions * SAMPLE_PER_REGION
         # Thinning first keeps each task from offering a whole sample of its own.
         thinned = rows.where(uniform_hash("id", seed) <= 2 * n_sampled / n_rows)
-        _, sample = _draw(thinned, n_dims, n_sampled, seed)
+        sample = _draw(thinned, "id", n_dims, n_sampled, seed)
         distinct = np.unique(sample, axis=0) if len(sample) else np.zeros((1, n_dims))
         leaf_size = math.ceil(len(distinct) / n_regions)
         return cls(grow_tree(distinct, leaf_size, np.random.default_rng(seed)), n_dims)
@@ -107,8 +107,8 @@ def route(
     ranges = list(zip(sizes, bounds, bounds[1:]))
     shards = F.broadcast(small_table(rows.sparkSession, ranges, "region long, low int, high int"))
 
-    probes = _draw(queries, regions.n_dims, n_probes, seed + 1)
-    n_visits = _visits_needed(located, regions, *probes, k, recall)
+    probes = _draw(queries, "vector", regions.n_dims, n_probes, seed + 1)
+    n_visits = _visits_needed(located, regions, probes, k, recall)
     visits = queries.withColumn("region", F.explode(_visited(regions, sizes, n_visits, k)))
     low, high = F.col("low"), F.col("high")
     own = (low + F.pmod(F.hash("id"), high - low)).alias("shard")
@@ -120,11 +120,11 @@ def route(
     )
 
 
-def _draw(frame: DataFrame, n_dims: int, n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and vectors of up to ``n`` rows of one length, chosen by a hash of the id."""
+def _draw(frame: DataFrame, key: str, n_dims: int, n: int, seed: int) -> np.ndarray:
+    """The vectors of up to ``n`` rows of one length, chosen by a hash of the column ``key``."""
     usual = frame.where(F.col("n_dims") == n_dims)
-    drawn = usual.orderBy(uniform_hash("id", seed), "vector").limit(n).toArrow()
-    return drawn["id"].to_numpy(), _matrix(drawn["vector"].combine_chunks(), n_dims)
+    drawn = usual.orderBy(uniform_hash(key, seed), "vector").limit(n).toArrow()
+    return _matrix(drawn["vector"].combine_chunks(), n_dims)
 
 
 def _matrix(vectors: pa.Array, n_dims: int) -> np.ndarray:
@@ -142,16 +142,11 @@ def _leaf_names(node: Fork | np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 def _visits_needed(
-    located: DataFrame,
-    regions: Regions,
-    probe_ids: np.ndarray,
-    probes: np.ndarray,
-    k: int,
-    recall: float,
+    located: DataFrame, regions: Regions, probes: np.ndarray, k: int, recall: float
 ) -> int:
     """How many regions, best first, hold the share ``recall`` of the probes' true neighbours."""
     of_batches = located.mapInArrow(
-        partial(_brute_force, probe_ids, probes, k), "probe long, distance double, region long"
+        partial(_brute_force, probes, k), "probe long, distance double, region long"
     )
     true = top_per_group(of_batches, ["probe"], ["distance", "region"], k)
     needed = []
@@ -162,15 +157,14 @@ def _visits_needed(
 
 
 def _brute_force(
-    probe_ids: np.ndarray, probes: np.ndarray, k: int, batches: Iterable[pa.RecordBatch]
+    probes: np.ndarray, k: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The regions of each batch's ``k`` nearest to every probe, but for the probe's own id."""
+    """The regions of each batch's ``k`` nearest to every probe."""
     for batch in batches:
         usual = batch.filter(batch["region"].to_numpy() != OTHER_LENGTHS)
         vectors = _matrix(usual["vector"], probes.shape[1])
         # Squared, and without the probe's own length, which does not change its order of rows.
         distances = np.square(vectors).sum(axis=1) - 2 * probes @ vectors.T
-        distances[probe_ids[:, None] == usual["id"].to_numpy()] = np.inf
         best = np.argsort(distances, axis=1)[:, :k]
         probe, row = np.indices(best.shape)[0].ravel(), best.ravel()
         yield pa.record_batch(

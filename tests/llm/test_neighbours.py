@@ -1,6 +1,7 @@
 """The neighbour search, against brute force."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pannier.llm.reports import similar_embeddings
 from pannier.llm.vector_routing import route
 from pannier.runtime.frames import small_table
 from tests.llm.support import assert_rows, read_rows, with_clashing_columns
-from tests.support import TINY_BATCHES
+from tests.support import NO_BROADCAST, TINY_BATCHES
 
 
 def vector_table(spark, rows):
@@ -59,6 +60,17 @@ def test_recall_holds_over_many_shards_with_a_hot_vector(spark, configure):
     assert_rows(found.where("query_id = 0").select("neighbour_id"), first_copies)
 
 
+@pytest.mark.parametrize("limits", [{}, NO_BROADCAST])
+def test_equal_queries_are_searched_once_and_each_lacks_only_itself(spark, configure, limits):
+    configure(limits)
+    vectors = {n: [1.0, -0.0 if n % 2 else 0.0] for n in range(300)} | {300: [1.0, 2.0]}
+    table = vector_table(spark, vectors.items())
+    with mock.patch("pannier.llm.neighbours.route", wraps=route) as routing:
+        found = nearest_neighbours(table, table)
+    assert routing.call_args.args[1].count() == 2
+    assert recall(found, vectors, vectors) == 1
+
+
 def clustered(n_clusters, size, n_dims=16):
     rng = np.random.default_rng(2)
     centres = np.tile(rng.normal(size=(n_clusters, n_dims)), (size, 1))
