@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,16 +76,21 @@ class Measured:
 
 
 def measure(frame: DataFrame, **figures: Column) -> Measured:
-    """Materialize ``frame`` and count the rows and uncompressed bytes of the stored result.
+    """Materialize ``frame`` and take the size of the result; see ``measure_stored``."""
+    stored = materialize(frame)
+    # Told that a single partition is one, Spark adds it up without a shuffle.
+    counted = stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
+    return replace(measure_stored(counted, **figures), frame=stored)
+
+
+def measure_stored(stored: DataFrame, **figures: Column) -> Measured:
+    """Count the rows and uncompressed bytes of a table that is stored already, by one aggregate.
 
     ``figures`` are further numeric aggregates to take on the way; each is 0 for an empty table.
     """
-    row_bytes = sum(_bytes_of(F.col(column.name), column.dataType) for column in frame.schema)
+    row_bytes = sum(_bytes_of(F.col(column.name), column.dataType) for column in stored.schema)
     aggregates = {"n_rows": F.count("*"), "n_bytes": F.sum(row_bytes), **figures}
-    stored = materialize(frame)
-    # Told that a single partition is one, Spark adds it up without a shuffle.
-    counted = stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
-    (row,) = counted.agg(*aggregates.values()).collect()
+    (row,) = stored.agg(*aggregates.values()).collect()
     values = {key: value or 0 for key, value in zip(aggregates, row, strict=True)}
     return Measured(stored, values.pop("n_rows"), values.pop("n_bytes"), values)
 
