@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pannier.llm.columns import or_empty, pack, unpack
 from pannier.llm.trigram_query import ANY_TEXT, Query, trigram_query
 from pannier.operators.joins import broadcast_if_small
-from pannier.runtime.scratch import measure
+from pannier.runtime.scratch import materialize, measure_stored
 
 #: Texts are indexed in overlapping pieces of this many bytes, so no row grows with a text.
 PIECE_BYTES = 4096
@@ -92,7 +92,7 @@ def scan_secrets(
     packed = pack(docs, doc=_key(id_col))
     if indexed:
         postings = trigram_index(docs, id_col, text_col) if index is None else index
-        candidates = measure(_candidates(postings, indexed))
+        candidates = measure_stored(materialize(_candidates(postings, indexed)))
         packed = packed.join(broadcast_if_small(candidates), "doc", "left")
     # Only now, or a join that shuffles would carry each text twice.
     packed = packed.withColumn("text", or_empty(F.col("row")[text_col]))

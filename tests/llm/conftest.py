@@ -22,6 +22,12 @@ def corpus(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def without_rdds(spark, monkeypatch):
+    """Makes any use of a DataFrame's RDD fail."""
+    monkeypatch.setattr(type(spark.range(0)), "rdd", None)
+
+
 @pytest.fixture(scope="session")
 def tokenizer_dir():
     return os.environ.get("TOKENIZER_DIR") or pytest.fail("set TOKENIZER_DIR to the vocabularies")

@@ -129,7 +129,7 @@ def test_known_formats_are_found_whatever_the_ids_and_columns(spark):
     assert_rows(scanned.select("secrets.kind", "text"), expected)
 
 
-def test_the_report_equals_plain_regexes_without_python(spark, corpus):
+def test_the_report_equals_plain_regexes_without_python(spark, corpus, without_rdds):
     expected = []
     for doc_id, text in read_rows(corpus, "documents", "doc_id", "text"):
         spans = base_spans(text)
