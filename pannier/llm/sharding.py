@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pannier.functions.hashing import uniform_hash
 from pannier.llm.columns import pack, unpack
-from pannier.runtime.scratch import materialize, measure
+from pannier.runtime.scratch import materialize
 
 #: Shards are numbered in about ``2 ** SECTION_BITS`` sections together, each sorted on its own.
 SECTION_BITS = 16
@@ -73,15 +73,16 @@ def assign_shards(
         order=order,
     )
     # One row per section, however many records there are.
-    counted = measure(placed.groupBy(RANGE).count(), n_records=F.sum("count"))
-    sizes, limit = counted.frame, max(CROWDED_ROWS, CROWDED_SHARE * counted.figures["n_records"])
+    sizes = materialize(placed.groupBy(RANGE).count())
+    n_records = sizes.agg(F.sum("count")).first()[0] or 0
+    limit = max(CROWDED_ROWS, CROWDED_SHARE * n_records)
     if crowded := [row["section"] for row in sizes.where(F.col("count") > limit).collect()]:
         placed = _spread_out(placed, F.col("section").isin(crowded), bits, limit)
         sizes = placed.groupBy(RANGE).count()
 
     in_shard = Window.partitionBy("shard").orderBy("section", "lane")
     offsets = sizes.withColumn("offset", F.sum("count").over(in_shard) - F.col("count"))
-    in_range = Window.partitionBy(RANGE).orderBy("order", _content())
+    in_range = Window.partitionBy(RANGE).orderBy("order", _digest())
     numbered = placed.withColumn("place", F.row_number().over(in_range) - 1)
     return unpack(
         numbered.join(F.broadcast(offsets), RANGE),
@@ -90,8 +91,9 @@ def assign_shards(
     )
 
 
-def _content() -> Column:
-    return F.col("row").cast("string")
+def _digest() -> Column:
+    """A hash of a row's content, which orders rows without sending them through a sort twice."""
+    return F.xxhash64(F.col("row").cast("string"))
 
 
 def _spread_out(placed: DataFrame, is_crowded: Column, bits: int, limit: float) -> DataFrame:
@@ -100,7 +102,7 @@ def _spread_out(placed: DataFrame, is_crowded: Column, bits: int, limit: float)
     Which copy takes which lane is chance, so the choice is stored. It cannot show in the result,
     because the copies are alike and their lanes adjoin.
     """
-    digest = F.xxhash64(_content())
+    digest = _digest()
     copies = placed.where(is_crowded).groupBy(digest).count().where(F.col("count") > limit)
     dealt = F.when(is_crowded, F.shiftright(digest, 64 - bits)).otherwise(F.col("section"))
     placed = placed.withColumn("section", dealt)

@@ -13,6 +13,7 @@ from tests.llm.support import (
     assert_rows,
     documents,
     read_rows,
+    times_shuffled,
     tuples,
     with_clashing_columns,
 )
@@ -72,6 +73,10 @@ def test_a_crowd_of_equal_rows_is_split_without_changing_the_result(spark, confi
     assert max(Counter(row["task"] for row in placed).values()) < 1_000
 
 
+def test_each_row_is_shuffled_once(spark):
+    assert times_shuffled(spark, lambda docs: assign_shards(docs, [1, 1])) == 1
+
+
 def test_other_columns_are_kept_and_results_replace_theirs(spark):
     docs = with_clashing_columns(documents(spark, [(1, "a")])).withColumn("Slot", F.lit("old"))
     assert_keeps_clashing_columns(assign_shards(docs, [1]))
@@ -84,7 +89,7 @@ def test_unusable_weights_are_refused(spark, weights):
         rendezvous_shard(F.lit(1), weights)
 
 
-def test_the_report_describes_every_document_without_python(spark, corpus):
+def test_the_report_describes_every_document_without_python(spark, corpus, without_rdds):
     report = document_shards(spark, corpus)
     texts = [(i, (t or "").encode()) for i, t in read_rows(corpus, "documents", "doc_id", "text")]
     expected = [(doc_id, len(text) + 1, zlib.crc32(text), "key") for doc_id, text in texts]
