@@ -1,6 +1,8 @@
 """The Spark session, the data folders and the size limits that the tests share."""
 
 import os
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 
@@ -39,6 +41,20 @@ def configure(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def scratch_bytes(spark):
+    """A function that gives the size of the intermediate results stored since the test began."""
+
+    def sizes():
+        for folder, _, names in os.walk(spark.conf.get("spark.checkpoint.dir")):
+            for path in (Path(folder, name) for name in names):
+                with suppress(FileNotFoundError):
+                    yield path, path.stat().st_size
+
+    earlier = dict(sizes())
+    return lambda: sum(size for path, size in sizes() if path not in earlier)
+
+
 def data_folder(name):
     if not (root := os.environ.get("TEST_DATA_DIR")):
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
