@@ -1,8 +1,10 @@
 """The in-task growth step on many generated inputs; it needs no Spark session."""
 
+import tracemalloc
 from fractions import Fraction
 from unittest import mock
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -52,3 +54,33 @@ def test_more_siblings_than_bits_in_a_word():
 def test_ranks_beyond_32_bits():
     baskets = [{2**35, 2**35 + 1, 5}, {2**35, 2**35 + 1, 6}, {2**35 + 1, 5, 6}]
     assert mine(baskets, 1) == sorted(brute_force(baskets, 1, min_size=1).items())
+
+
+def one_large_group(n_batches):
+    """Batches of 10,000 baskets with about 4 of 24 items each, all below the same prefix."""
+    rng, ones = np.random.default_rng(0), np.ones(10_000, np.int64)
+    for _ in range(n_batches):
+        basket, item = np.nonzero(rng.random((len(ones), 24)) < 1 / 6)
+        offsets = np.arange(len(ones) + 1)
+        lists = {
+            "prefix": pa.ListArray.from_arrays(offsets, 24 * ones),
+            "rest": pa.ListArray.from_arrays(np.searchsorted(basket, offsets), item.copy()),
+        }
+        constants = dict.fromkeys(["group", "segment", "support"], ones)
+        yield pa.record_batch({**lists, **constants, "min_count": 20 * n_batches * ones})
+
+
+def mine_traced(batches):
+    """The number of itemsets, and the most bytes that arrays took while they were mined."""
+    tracemalloc.start()
+    try:
+        n_found = sum(map(len, finish.GroupFinisher(None, {}, Fraction(0), None)(batches)))
+        return n_found, tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_largest_group_that_a_task_gets_needs_little_memory():
+    n_found, peak = mine_traced(one_large_group(40))
+    assert n_found == 1 + 24 + 276 + 2024
+    assert peak < 50_000_000
