@@ -9,7 +9,14 @@ from pannier.mining.identifying import identifying_itemsets
 from pannier.models.zones import assign_zones
 from pannier.plans import operations
 from pannier.sources.tables import Tables
-from tests.support import GIANT_BASKETS, basket_table, clean, column_by_id, random_lists
+from tests.support import (
+    GIANT_BASKETS,
+    HEAVY_GROUPS,
+    basket_table,
+    clean,
+    column_by_id,
+    random_lists,
+)
 
 
 def smallest_rare_subsets(lists, crowd):
@@ -46,6 +53,25 @@ def test_identifying_itemsets_equal_brute_force(spark, configure, limits):
     assert answers(found) == smallest_rare_subsets(lists, 3)
 
 
+def test_the_subsets_of_long_baskets_are_not_stored(spark, scratch_bytes):
+    lists = [list(range(600))] + [[item] for item in range(600)]
+    found = identifying_itemsets(basket_table(spark, lists, "long"), crowd=2)
+    assert answers(found) == [("0 1", 2, 1)] + [(None, None, None)] * 600
+    assert scratch_bytes() < 500_000
+
+
+def test_identifying_itemsets_with_heavy_prefixes_and_several_shuffles(
+    spark, configure, monkeypatch
+):
+    configure(HEAVY_GROUPS)
+    monkeypatch.setattr("pannier.mining.identifying.SHUFFLE_CELLS", 1)
+    lists = random_lists(61, n_baskets=40, n_items=6, longest=6)
+    lists += [list(range(n, n + 20)) for n in range(90, 200, 20)]
+    lists += [[item] for item in range(90, 130)] * 2
+    found = identifying_itemsets(basket_table(spark, lists, "long"), crowd=3)
+    assert answers(found) == smallest_rare_subsets(lists, 3)
+
+
 def test_the_identifying_report_equals_brute_force(spark, small_dir):
     lists = column_by_id(Tables(spark, small_dir).product_lists())
     found = operations.identifying_products(spark, small_dir)
