@@ -2,7 +2,8 @@
 
 import re
 
-from pannier import Threshold, frequent_itemsets
+from pannier import Threshold, frequent_itemsets, shard_baskets
+from pannier.operators.items import ItemDictionary
 from tests.support import TEXTBOOK, basket_table
 
 
@@ -15,3 +16,10 @@ def test_itemsets_are_decoded_apart_from_mining(spark, capsys):
     found = frequent_itemsets(basket_table(spark, TEXTBOOK), Threshold(0.6))
     assert python_steps(found, capsys) == 1
     assert found.count() == 12
+
+
+def test_shards_are_decoded_apart_from_encoding(spark, capsys):
+    baskets = basket_table(spark, TEXTBOOK)
+    shards = shard_baskets(baskets, ItemDictionary.from_baskets(baskets, 3), num_groups=3)
+    assert python_steps(shards, capsys) == 1
+    assert shards.count() == 14
