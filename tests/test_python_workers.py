@@ -3,6 +3,7 @@
 import re
 
 from pannier import Threshold, frequent_itemsets, shard_baskets
+from pannier.models import completion
 from pannier.operators.items import ItemDictionary
 from tests.support import TEXTBOOK, basket_table
 
@@ -23,3 +24,16 @@ def test_shards_are_decoded_apart_from_encoding(spark, capsys):
     shards = shard_baskets(baskets, ItemDictionary.from_baskets(baskets, 3), num_groups=3)
     assert python_steps(shards, capsys) == 1
     assert shards.count() == 14
+
+
+def test_completion_leaves_the_ranking_of_baskets_to_the_miner(spark, capsys, monkeypatch):
+    steps, frequent_pairs = [], completion.frequent_pairs
+
+    def watched(baskets, *args, **options):
+        steps.append(python_steps(baskets, capsys))
+        return frequent_pairs(baskets, *args, **options)
+
+    monkeypatch.setattr(completion, "frequent_pairs", watched)
+    model = completion.train_completion(basket_table(spark, [[*"ab"]] * 5))
+    assert steps == [0]
+    assert sorted(model.votes.frame.collect()) == [(0, 1, 200_000), (1, 0, 200_000)]
