@@ -5,6 +5,7 @@ import re
 from pannier import Threshold, frequent_itemsets, shard_baskets
 from pannier.models import completion
 from pannier.operators.items import ItemDictionary
+from pannier.runtime.settings import TASK_CELLS
 from tests.support import TEXTBOOK, basket_table
 
 
@@ -13,7 +14,8 @@ def python_steps(frame, capsys):
     return len(re.findall("ArrowEvalPython|MapInArrow", capsys.readouterr().out))
 
 
-def test_itemsets_are_decoded_apart_from_mining(spark, capsys):
+def test_itemsets_are_decoded_apart_from_mining(spark, configure, capsys):
+    configure({TASK_CELLS.key: 15})
     found = frequent_itemsets(basket_table(spark, TEXTBOOK), Threshold(0.6))
     assert python_steps(found, capsys) == 1
     assert found.count() == 12
@@ -37,3 +39,11 @@ def test_completion_leaves_the_ranking_of_baskets_to_the_miner(spark, capsys, mo
     model = completion.train_completion(basket_table(spark, [[*"ab"]] * 5))
     assert steps == [0]
     assert sorted(model.votes.frame.collect()) == [(0, 1, 200_000), (1, 0, 200_000)]
+
+
+def test_weighted_windows_are_decoded_apart_from_mining(spark, configure, capsys):
+    configure({TASK_CELLS.key: 3})
+    windows = spark.range(2).selectExpr("id AS start", "array(1, 2) AS items", "id + 5 AS weight")
+    found = frequent_itemsets(windows, Threshold(0.5), by=["start"], weight="weight")
+    assert python_steps(found, capsys) == 1
+    assert sorted(found.collect()) == [(0, [1, 2], 5), (1, [1, 2], 6)]
