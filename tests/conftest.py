@@ -8,6 +8,7 @@ import pytest
 
 from pannier.runtime.session import build_session
 from tests.odd_tables import write_odd_tables
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +56,21 @@ def scratch_bytes(spark):
     return lambda: sum(size for path, size in sizes() if path not in earlier)
 
 
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch):
+    """The plans of all intermediate results, which the final plan no longer shows."""
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def record_and_checkpoint(frame):
+        stored = checkpoint(frame)
+        plans.append(physical_plan(frame))
+        return stored
+
+    monkeypatch.setattr(frame_type, "checkpoint", record_and_checkpoint)
+    return plans
+
+
 def data_folder(name):
     if not (root := os.environ.get("TEST_DATA_DIR")):
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)

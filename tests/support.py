@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import combinations
 from pathlib import Path
@@ -71,6 +72,12 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_by(column, plans):
+    """The partition count of each shuffle that these plans ran on a key led by ``column``."""
+    ran = "".join(plan.partition("== Initial Plan ==")[0] for plan in plans)
+    return [int(n) for n in re.findall(rf"Exchange hashpartitioning\({column}#.*?, (\d+)\)", ran)]
+
+
 def run_sql(statement, data_dir):
     """The Arrow result of a DuckDB statement over the tables in ``data_dir``."""
     with duckdb.connect() as connection:

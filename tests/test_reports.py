@@ -106,21 +106,6 @@ STATEMENTS = {
 UNWANTED_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
-@pytest.fixture
-def checkpointed_plans(spark, monkeypatch):
-    """The plans of all intermediate results, which the final plan no longer shows."""
-    frame_type, plans = type(spark.range(0)), []
-    checkpoint = frame_type.checkpoint
-
-    def record_and_checkpoint(frame):
-        stored = checkpoint(frame)
-        plans.append(physical_plan(frame))
-        return stored
-
-    monkeypatch.setattr(frame_type, "checkpoint", record_and_checkpoint)
-    return plans
-
-
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("report", STATEMENTS, ids=lambda report: report.__name__)
 def test_report_equals_its_sql(spark, request, checkpointed_plans, report, tables):
