high_revenue_itemsets: prune and value receipts within their rows

Symptom: The query shuffled 340 MB for 50 MB of till scans, and broadcast a table with a row per receipt.
Evidence: On 4,025,329 scans, receipts were regrouped to count them (14 MB), three times for their value bounds (75 MB), for mining (37 MB) and for the exact values (34 MB).
Fix: A short receipt is gathered into a row once, over a number of tasks that follows the scans, and is pruned, bounded and valued there. Receipts left with fewer than two products drop out early. Only long and hot receipts are still joined to their bounds.
Effect: at 1 GB of input CPU 1300 -> 721 s, shuffle 4.27 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 671 -> 403 MB; at 6 GB of input CPU 6539 -> 4068 s, shuffle 26.14 -> 11.33 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 36 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1106 -> 1030 s, shuffle 4.12 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 671 -> 336 MB.

@@ -12,7 +12,7 @@ from pannier.functions.items import as_set, value_of
 from pannier.functions.ratios import exact, floor_div
 from pannier.mining.itemsets import BUDGET, frequent_itemsets, itemsets_of_entries
 from pannier.operators.elements import ElementLookup
-from pannier.operators.joins import join_lookup
+from pannier.operators.joins import hot_values, join_lookup
 from pannier.operators.matching import ItemsetIndex
 from pannier.operators.thresholds import Threshold, resolve_min_count
 from pannier.runtime.frames import spread
@@ -22,6 +22,9 @@ from pannier.runtime.settings import LONG_BASKET_ITEMS
 #: Tightening the value bound goes on while a pass leaves at most this share of the entries.
 WORTH_ANOTHER_PASS = 0.8
 
+#: A task puts the baskets of about this many entries together.
+PARTITION_ENTRIES = 250_000
+
 
 def cohesive_itemsets(
     baskets: DataFrame, threshold: Threshold | int, min_cohesion: Fraction
@@ -82,20 +85,28 @@ def high_value_itemsets(
     upper bound that does shrink with every item: the whole value of the baskets that hold it (Liu,
     Liao and Choudhary, "A Two-Phase Algorithm for Fast Discovery of High Utility Itemsets", 2005).
     The exact ``value`` of the survivors is then summed in one more pass.
+
+    A short basket is shuffled once to form a row, and is pruned, bounded and valued within that
+    row. A long one is split into a cell per item again, and a hot one is never put together.
     """
-    cells = measure(
-        entries.groupBy(F.col(basket).alias("basket"), "item").agg(F.sum("value").alias("value")),
+    stored = measure(
+        entries.select(F.col(basket).alias("basket"), "item", "value"),
         all_value=F.sum(F.when(F.col("item").isNotNull(), F.col("value"))),
     )
-    least = math.ceil(cells.figures["all_value"] * min_value_share)
-    min_count = resolve_min_count(threshold, cells.frame.select("basket").distinct())
-    promising = _promising_cells(cells, min_count, least)
+    least = math.ceil(stored.figures["all_value"] * min_value_share)
+    long_items = LONG_BASKET_ITEMS.of(entries.sparkSession)
+    rows, cells = _rows_and_cells(stored, long_items)
+    baskets = rows.select("basket").union(cells.frame.select("basket").distinct())
+    min_count = resolve_min_count(threshold, baskets)
+    rows, cells = _promising_cells(rows, cells, min_count, least)
+    promising = _bounded_entries(rows, cells)
     candidates = itemsets_of_entries(promising, "basket", "item", min_count, {"bound": least})
     index = ItemsetIndex(candidates.drop("bound"))
-    is_long = F.col("length") > LONG_BASKET_ITEMS.of(entries.sparkSession)
+    is_long = F.col("length") > long_items
+    short = rows.drop("bound").union(_as_rows(cells.where(~is_long)))
     return (
-        _values_in_rows(index, promising.where(~is_long))
-        .union(_values_by_join(index, promising.where(is_long)))
+        _values_in_rows(index, short)
+        .union(_values_by_join(index, cells.where(is_long)))
         .groupBy("itemset_id")
         .agg(F.sum("value").alias("value"))
         .where(F.col("value") >= least)
@@ -104,22 +115,69 @@ def high_value_itemsets(
     )
 
 
-def _promising_cells(cells: Measured, min_count: int, least: int) -> DataFrame:
-    """Drop the items that no result can hold, and add each basket's value ``bound`` and ``length``.
+def _rows_and_cells(entries: Measured, long_items: int) -> tuple[DataFrame, Measured]:
+    """The short baskets as rows of ``items`` and ``values``, and all others as a cell per item.
+
+    The entries of a hot basket are summed where they lie, and never meet in one task.
+    """
+
+    def summed(part: DataFrame) -> DataFrame:
+        return part.groupBy("basket", "item").agg(F.sum("value").alias("value"))
+
+    frame, basket_hash = entries.frame, F.xxhash64("basket")
+    n_cores = frame.sparkSession.sparkContext.defaultParallelism
+    n_partitions = max(n_cores, math.ceil(entries.n_rows / PARTITION_ENTRIES))
+    is_hot = basket_hash.isin(hot_values(frame, basket_hash))
+    rows = materialize(_as_rows(summed(frame.where(~is_hot).repartition(n_partitions, "basket"))))
+    is_long = F.size("items") > long_items
+    of_long = rows.where(is_long).select("basket", F.inline(F.arrays_zip("items", "values")))
+    return rows.where(~is_long), measure(summed(frame.where(is_hot)).union(of_long))
+
+
+def _as_rows(cells: DataFrame) -> DataFrame:
+    """Each ``basket`` with its non-null ``items``, which may be none, and their ``values``."""
+    entry = F.when(F.col("item").isNotNull(), F.struct("item", "value"))
+    entries = cells.groupBy("basket").agg(F.collect_list(entry).alias("all"))
+    return entries.select("basket", "all.item", "all.value").toDF("basket", "items", "values")
 
-    Dropping items lowers the bounds of their baskets, which can rule out further items.
+
+def _promising_cells(
+    rows: DataFrame, cells: Measured, min_count: int, least: int
+) -> tuple[DataFrame, DataFrame]:
+    """Drop the items that no result can hold, and add each basket's value ``bound``.
+
+    Dropping items lowers the bounds of their baskets, which can rule out further items. The cells
+    also get the ``length`` of their basket.
     """
+    rows = _with_row_bounds(rows.dropna(subset="basket"))
+    n_entries = (rows.agg(F.sum(F.size("items"))).first()[0] or 0) + cells.n_rows
     while True:
         items = measure(
-            _with_bounds(cells.frame.dropna(subset="item"))
+            _bounded_entries(rows, _with_bounds(cells.frame.dropna(subset="item")))
             .groupBy("item")
             .agg(F.count("*").alias("n"), F.sum("bound").alias("bound"))
             .where((F.col("n") >= min_count) & (F.col("bound") >= least))
         )
-        kept = measure(join_lookup(cells.frame, items, ["item"], "semi", load="n"))
-        if kept.n_rows >= WORTH_ANOTHER_PASS * cells.n_rows:
-            return materialize(_with_bounds(kept.frame))
-        cells = kept
+        kept = measure(_with_row_bounds(_with_only(rows, items)), n=F.sum(F.size("items")))
+        cells = measure(join_lookup(cells.frame, items, ["item"], "semi", load="n"))
+        rows, n_kept = kept.frame, kept.figures["n"] + cells.n_rows
+        if n_kept >= WORTH_ANOTHER_PASS * n_entries:
+            return rows, materialize(_with_bounds(cells.frame))
+        n_entries = n_kept
+
+
+def _with_only(rows: DataFrame, items: Measured) -> DataFrame:
+    """Reduce the ``items`` and ``values`` of each row to those of the listed items."""
+    whole = rows.withColumn("all_items", F.col("items"))
+    values = F.transform("items", lambda item: value_of(item, "all_items", "values"))
+    kept = ElementLookup(items).translate(whole, "items", "item", "item")
+    return kept.select("basket", "items", values.alias("values"))
+
+
+def _with_row_bounds(rows: DataFrame) -> DataFrame:
+    """The rows that can hold an itemset of two or more, with their whole value as ``bound``."""
+    bound = F.aggregate(F.array_compact("values"), F.lit(0).cast("long"), lambda a, b: a + b)
+    return rows.where(F.size("items") > 1).withColumn("bound", bound)
 
 
 def _with_bounds(cells: DataFrame) -> DataFrame:
@@ -127,16 +185,21 @@ def _with_bounds(cells: DataFrame) -> DataFrame:
     return join_lookup(cells, measure(sizes), ["basket"], load="length")
 
 
-def _values_in_rows(index: ItemsetIndex, cells: DataFrame) -> DataFrame:
+def _bounded_entries(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each ``basket`` of either form once for every ``item``, with the basket's ``bound``."""
+    of_rows = rows.select("basket", "bound", F.explode("items").alias("item"))
+    return of_rows.union(cells.select(*of_rows.columns))
+
+
+def _values_in_rows(index: ItemsetIndex, rows: DataFrame) -> DataFrame:
     """The ``value`` of each member of each itemset, in each short basket that holds the itemset."""
-    entries = cells.groupBy("basket").agg(F.collect_list(F.struct("item", "value")).alias("all"))
-    baskets = spread(materialize(entries.select("all.item", "all.value").toDF("items", "values")))
+    baskets = spread(materialize(rows.select("items", "values")))
     members = index.match(baskets).withColumn("member", F.explode("itemset"))
     return members.select("itemset_id", value_of(F.col("member"), "items", "values").alias("value"))
 
 
 def _values_by_join(index: ItemsetIndex, cells: DataFrame) -> DataFrame:
-    """The ``value`` of each itemset in each long basket that holds it, which never forms a row."""
+    """The ``value`` of each itemset in each long basket that holds it, taken from its cells."""
     members = index.itemsets.select(
         "itemset_id", F.size("items").alias("size"), F.explode("items").alias("item")
     )
