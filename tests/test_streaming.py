@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from pannier import Threshold, split_items
+from pannier.operators.matching import ItemsetIndex
 from pannier.runtime.frames import small_table
 from pannier.sources.streams import stream_lines, stream_table
 from pannier.sources.tables import SCHEMAS
@@ -179,6 +180,36 @@ def test_a_rule_is_flagged_in_the_week_it_stops_holding(spark, folder, deliver):
     ]
 
 
+def test_rules_that_share_an_antecedent_are_matched_together(spark, folder, deliver, monkeypatch):
+    indexed, build = [], ItemsetIndex.__init__
+
+    def record_and_build(index, itemsets):
+        indexed.append([row["items"] for row in itemsets.collect()])
+        build(index, itemsets)
+
+    monkeypatch.setattr(ItemsetIndex, "__init__", record_and_build)
+    job = RuleMonitorStream(spark, folder, Fraction(1, 2))
+    history = [[1, 2], [1, 3]] * 2 + [[2], [3]] * 3
+    job.learn(basket_table(spark, history, "long"), Threshold(0.0, 2))
+    unlisted = purchase(MONDAY) | {"product_ids": None}
+    deliver(job, "baskets", [purchase(MONDAY, 1, 1, 2, None)] * 2 + [purchase(MONDAY), unlisted])
+    deliver(job, "baskets", [purchase(MONDAY + WEEK, 1), purchase(MONDAY, 3, 1), purchase(None, 1)])
+    assert sorted(job.result().collect()) == [
+        ([1], 2, MONDAY.date(), 3, 2, False),
+        ([1], 2, (MONDAY + WEEK).date(), 1, 0, True),
+        ([1], 3, MONDAY.date(), 3, 1, True),
+        ([1], 3, (MONDAY + WEEK).date(), 1, 0, True),
+    ]
+    assert indexed == [[[1]], [[1]]]
+
+
+def test_a_history_without_rules_leaves_nothing_to_monitor(spark, folder, deliver):
+    job = RuleMonitorStream(spark, folder, Fraction(1, 2))
+    job.learn(basket_table(spark, [[1], [], None], "long"), Threshold(0.0, 2))
+    deliver(job, "baskets", [purchase(MONDAY, 1, 2)])
+    assert job.result().isEmpty()
+
+
 def test_pair_supports_follow_corrections_in_any_order(spark, folder, deliver, crash_once):
     def change(basket_id, day, items):
         kind = "delete" if items is None else "put"
